@@ -1,0 +1,29 @@
+"""Submitting independent jobs at the same time, so that small ones fill the gaps that large ones leave."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from uuid import uuid4
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, jobs: Mapping[str, Callable], timeout_seconds: float | None = None) -> list:
+    """Give the results of the named jobs in order. On the first failure or the timeout, cancel the rest."""
+    context, tag = spark.sparkContext, f"tillhouse-{uuid4().hex}"
+
+    def tagged(job: Callable):
+        context.addJobTag(tag)
+        return job()
+
+    with ThreadPoolExecutor(max(1, len(jobs))) as pool:
+        futures = {name: pool.submit(inheritable_thread_target(spark)(tagged), job) for name, job in jobs.items()}
+        finished, unfinished = wait(futures.values(), timeout_seconds, FIRST_EXCEPTION)
+        # A job may be between two Spark actions, so one cancellation isn't enough.
+        while wait(unfinished, timeout=0.1).not_done:
+            context.cancelJobsWithTag(tag)
+    results = [future.result() for future in futures.values() if future in finished]
+    if unfinished:
+        late = ", ".join(name for name, future in futures.items() if future in unfinished)
+        raise TimeoutError(f"not finished within {timeout_seconds} seconds: {late}")
+    return results
