@@ -11,8 +11,9 @@ QUANTITY = "decimal(28,3)"
 FINE_MONEY = "decimal(28,7)"
 
 # Types of one line's measures on their way to a result. Up to 18 digits, Spark shuffles a decimal as a long.
+# A quantity is narrower still, so that its product with a unit cost keeps all its places.
 LINE_MONEY = "decimal(18,2)"
-LINE_QUANTITY = "decimal(18,3)"
+LINE_QUANTITY = "decimal(14,3)"
 
 AMOUNT_PATTERN = r"^ *-?[0-9]{1,13}(\.[0-9]{1,2})? *\z"
 

@@ -2,6 +2,8 @@
 
 A product's score estimates the chance that it is on the customer's next invoice: its share of all
 invoices, plus the mean over the customer's products of how much more often it accompanies them than that.
+Going together on one invoice need not carry over to a later one, so that second part is weighted by how
+far it did carry over to the customers' latest purchases.
 """
 
 from datetime import date
@@ -10,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
-from tillhouse.functions.money import or_zero
+from tillhouse.functions.money import or_zero, ratio
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import flag_members, lookup
 from tillhouse.operators.ordered import numbered_up_to, running_totals
 from tillhouse.operators.picks import top_per_key
 from tillhouse.operators.shapes import stack
@@ -54,35 +56,45 @@ def _companions(contents: DataFrame, popularity: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(purchases: DataFrame, companions: DataFrame, *others: DataFrame) -> DataFrame:
+    """Each customer's unbought companions and other offers, with their share and their mean excess."""
+    related = purchases.withColumnRenamed("item", "bought").join(companions, ["bought", "src"])
+    offers = (
+        stack(related, purchases.withColumn("owned", F.lit(True)), *others)
+        .groupBy(*CUSTOMER, "item")
+        .agg(F.max("share").alias("share"), F.sum("excess").alias("excess"), F.max("owned").alias("owned"))
+        .where(F.isnull("owned"))
+    )
+    return lookup(offers, purchases.groupBy(*CUSTOMER).count(), CUSTOMER).withColumn("excess", ratio("excess", "count"))
+
+
+def _carry_over(purchases: DataFrame, companions: DataFrame) -> float:
+    """The part of the predicted excess that came true on each customer's last day of buying something new."""
+    last_days = purchases.groupBy(*CUSTOMER).agg(F.max("first_on").alias("last_on"))
+    dated = lookup(purchases, last_days, CUSTOMER)
+    predicted = _candidates(dated.where(F.col("first_on") < F.col("last_on")), companions)
+    outcomes = flag_members(predicted, dated.where(F.col("first_on") == F.col("last_on")), [*CUSTOMER, "item"], "hit")
+    beyond_share = F.count_if("hit") - or_zero(F.sum("share"))
+    # One imaginary success gives full weight where there is too little history to tell.
+    weight = outcomes.agg((beyond_share + 1) / (or_zero(F.sum("excess")) + 1)).first()[0]
+    return min(1.0, max(0.0, weight))
+
+
 def recommend(contents: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """The `count` best products that each customer in `purchases` (src, kunag, item) hasn't bought.
+    """The `count` best products that each customer in `purchases` (src, kunag, item, first_on) hasn't bought.
 
     Customers are never paired with the whole assortment. A product that accompanies none of theirs scores
     its share alone, so it can only win if it is among the `count + products bought` most popular.
     """
     popularity = _popularity(contents)
-    histories = purchases.groupBy(*CUSTOMER).agg(F.count("*").alias("bought_count"))
-    ranks = numbered_up_to(histories, F.col("bought_count") + count, "rank").drop("bought_count")
+    companions = materialize(_companions(contents, popularity))
+    ranks = numbered_up_to(purchases.groupBy(*CUSTOMER).count(), F.col("count") + count, "rank")
     popular = lookup(ranks, popularity, ["rank", "src"], how="inner")
-    related = purchases.withColumnRenamed("item", "bought").join(
-        materialize(_companions(contents, popularity)), ["bought", "src"]
-    )
-    candidates = (
-        stack(popular, related, purchases.withColumn("owned", F.lit(True)))
-        .groupBy(*CUSTOMER, "item")
-        .agg(F.max("share").alias("share"), F.sum("excess").alias("excess"), F.max("owned").alias("owned"))
-        .where(F.isnull("owned"))
-    )
-    score = F.col("share") + or_zero("excess") / F.col("bought_count")
-    scored = lookup(candidates, histories, CUSTOMER).withColumn("score", F.round(score, 12))
-    return top_per_key(scored, CUSTOMER, [F.desc("score"), "item"], count).select(
-        "src",
-        "kunag",
-        "place",
-        F.col("item").alias("matnr"),
-        "score",
-        F.when(F.isnull("excess"), "POPULAR").otherwise("BOUGHT_TOGETHER").alias("reason"),
-    )
+    boost = or_zero("excess") * _carry_over(purchases, companions)
+    scored = _candidates(purchases, companions, popular).withColumn("score", F.round(F.col("share") + boost, 12))
+    reason = F.when(boost > 0, "BOUGHT_TOGETHER").otherwise("POPULAR")
+    best = top_per_key(scored, CUSTOMER, [F.desc("score"), "item"], count)
+    return best.select("src", "kunag", "place", F.col("item").alias("matnr"), "score", reason.alias("reason"))
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str, count: int = 10, until: date = date.max) -> DataFrame:
@@ -91,6 +103,6 @@ def product_recommendations(spark: SparkSession, raw_dir: str, count: int = 10,
     invoices = invoice_headers(raw).where(F.isnull("sale_date") | (F.col("sale_date") <= day(until)))
     assortment = raw.live("products").select("src", F.col("matnr").alias("item"))
     contents = materialize(lookup(basket_contents(raw, invoices), assortment, PRODUCT, how="inner"))
-    buyers = identified_buyers(invoices, raw).select("src", F.col("vbeln").alias("basket"), "kunag")
-    purchases = lookup(contents, buyers, ["basket", "src"], how="inner").select(*CUSTOMER, "item").distinct()
-    return recommend(contents, materialize(purchases), count)
+    buyers = identified_buyers(invoices, raw).select("src", F.col("vbeln").alias("basket"), "kunag", "sale_date")
+    purchases = lookup(contents, buyers, ["basket", "src"], how="inner").groupBy(*CUSTOMER, "item")
+    return recommend(contents, materialize(purchases.agg(F.min("sale_date").alias("first_on"))), count)

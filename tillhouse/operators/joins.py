@@ -47,9 +47,9 @@ def lookup(
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
-        null_lane = F.pmod(F.xxhash64(*spread), F.lit(NULL_KEY_LANES)) + 1 if spread else F.lit(1)
-        fact_lane = F.when(all_present(*pairs.values()), 0).otherwise(null_lane)
-        matches.append(fact_lane == F.when(all_present(*hidden.values()), 0).otherwise(-1))
+        # Complete keys are all in lane 0. It is computed, since Spark would drop a constant from the join keys.
+        lanes = F.when(all_present(*pairs.values()), 1).otherwise(NULL_KEY_LANES)
+        matches.append(F.pmod(F.hash(*(spread or pairs.values())), lanes) == F.pmod(F.hash(*hidden.values()), 1))
     return facts.join(dimension, matches, how).drop(*hidden.values())
 
 
