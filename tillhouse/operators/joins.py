@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, all_present, as_column
 from tillhouse.functions.dates import month_start
+from tillhouse.storage.scratch import materialize
 
 # Shared column names, or each key column of the dimension with the fact expression that it must equal.
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
@@ -30,6 +31,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def measured(dimension: DataFrame) -> DataFrame:
+    """Write down a dimension that is usually far smaller than its inputs, so that its own size is checked.
+
+    Adaptive execution would find that size too, but only after it has shuffled the facts.
+    """
+    return dimension if fits_broadcast(dimension) else materialize(dimension)
+
+
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: JoinKeys, *, spread: Sequence[str] = (), how: str = "left"
 ) -> DataFrame:

@@ -25,10 +25,7 @@ def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
         raise BatchRefused(f"unknown columns: {', '.join(unknown)}")
     if mistyped := [name for name, kind in found.items() if kind not in (expected[name], "void")]:
         raise BatchRefused("; ".join(f"{name} is {found[name]}, not {expected[name]}" for name in mistyped))
-    padding = {
-        field.name: F.lit(None).cast(field.dataType) for field in schema if found.get(field.name, "void") == "void"
-    }
-    return rows.withColumns(padding).select(*schema.names)
+    return rows if rows.dtypes == list(expected.items()) else rows.to(schema.toNullable())
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

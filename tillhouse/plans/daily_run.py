@@ -20,7 +20,7 @@ from tillhouse.catalogs.stores import store_catalog_load
 from tillhouse.mart import Mart
 from tillhouse.operators.shapes import stack
 from tillhouse.payments.collections_fact import payment_collections_load
-from tillhouse.plans.concurrency import run_together
+from tillhouse.concurrency import run_together
 from tillhouse.sales.fact import sales_fact_ec_load, sales_fact_pe_load
 from tillhouse.sales.open_orders import open_orders_refresh
 from tillhouse.settings import EC, PE, SOURCES, RunSettings

@@ -7,7 +7,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.concurrency import run_together
+from tillhouse.concurrency import run_together
 from tillhouse.plans.publish_lists import RAW_EXTRACT, Publication
 from tillhouse.publishing.warehouse import (
     DEFAULT_REPROCESS_DAYS,

@@ -1,11 +1,16 @@
 """The folder of raw tables, each a Parquet file or folder named `<table>.parquet`."""
 
+from collections.abc import Mapping
+from functools import cache, partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tillhouse.concurrency import run_together
 from tillhouse.functions.columns import any_of
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.picks import first_per_key
 from tillhouse.session import apply_defaults
 from tillhouse.settings import LIVE_LANGUAGE, LIVE_TENANTS, SOURCES
@@ -21,25 +26,30 @@ def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int) -> Da
 class RawTables:
     """Reads raw tables with their declared schemas. Methods that take sources read both if given none."""
 
-    def __init__(self, spark: SparkSession, folder: str, tenants: dict[str, str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, tenants: Mapping[str, str] | None = None):
         self.spark = apply_defaults(spark)
         self.folder = folder
         self.tenants = LIVE_TENANTS | dict(tenants or {})
-        self._listed: dict[str, DataFrame] = {}
+        # Files are listed once per reader, so that all steps of a job see the same state of a table.
+        self.read = cache(self.read)
+        self.live = cache(self.live)
+        self.lookup_rows = cache(self.lookup_rows)
+        self._live_lookups = cache(self._live_lookups)
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def check(self, *tables: str) -> None:
         """Compare the stored schemas with the declared ones; a dropped column would read as all null."""
-        for table in tables:
+
+        def compare(table: str) -> None:
             check_schema(table, self.spark.read.parquet(self.path(table)).schema)
 
+        run_together(self.spark, {table: partial(compare, table) for table in tables})
+
     def read(self, table: str) -> DataFrame:
-        """Every row of every tenant. Files are listed once, so one job sees one state of the table."""
-        if table not in self._listed:
-            self._listed[table] = self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
-        return self._listed[table]
+        """Every row of every tenant."""
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
     def stream(self, table: str, batch_bytes: int) -> DataFrame:
         """The table as a stream of its files."""
@@ -48,9 +58,8 @@ class RawTables:
 
     def is_live(self, *sources: str) -> Column:
         """Holds for rows of the live tenant of their source; other tenants are test copies."""
-        return any_of(
-            (F.col("src") == source) & (F.col("mandt") == self.tenants[source]) for source in sources or SOURCES
-        )
+        src, tenant = F.col("src"), F.col("mandt")
+        return any_of((src == source) & (tenant == self.tenants[source]) for source in sources or SOURCES)
 
     def live(self, table: str, *sources: str) -> DataFrame:
         """The live rows of the given sources."""
@@ -68,10 +77,14 @@ class RawTables:
 
     def lookup_rows(self, kind: str, *sources: str) -> DataFrame:
         """All live rows of one kind of lookup, repeats included: src, row_id and the kind's fields."""
-        of_kind = (F.col("kind") == kind) & (F.col("spras") == LIVE_LANGUAGE)
-        return self.live("lookups", *sources).where(of_kind).select("src", "row_id", f"{kind}.*")
+        return self._live_lookups(*sources).where(F.col("kind") == kind).select("src", "row_id", f"{kind}.*")
 
     def lookup(self, kind: str, *sources: str) -> DataFrame:
         """One kind of lookup with one row per source and key: the one loaded last."""
         rows = self.lookup_rows(kind, *sources)
         return first_per_key(rows, [*LOOKUP_KEYS[kind], "src"], [F.desc("row_id")]).drop("row_id")
+
+    def _live_lookups(self, *sources: str) -> DataFrame:
+        """Master data that is checked to be small stays in one partition, where grouping it needs no shuffle."""
+        rows = self.live("lookups", *sources).where(F.col("spras") == LIVE_LANGUAGE)
+        return rows.coalesce(1) if fits_broadcast(rows) else rows

@@ -2,38 +2,41 @@
 
 import json
 import re
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file, but other file systems don't, so threads take turns.
+_RENAMING = Lock()
+
 
 class Folder:
     """A folder that need not exist yet. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def _glob(self, pattern: str):
-        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        return self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or []
-
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in sorted order."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        if not matches:
+            return []
+        # The paths are fetched as one text, since a table may have thousands of folders.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\t\n")
         levels = pattern.count("/") + 1
-        return ["/".join(found.getPath().toString().split("/")[-levels:]) for found in self._glob(pattern)]
-
-    def find_last(self, pattern: str) -> str | None:
-        """The matching name that sorts last."""
-        found = self._glob(pattern)
-        return found[len(found) - 1].getPath().getName() if found else None
+        return sorted("/".join(path.split("/")[-levels:]) for path in listing.split("\t\n"))
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._at(name))
@@ -47,13 +50,14 @@ class Folder:
         draft = self._at(f".draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
-        if not self.has(name) and self._fs.rename(draft, self._at(name)):
-            return True
-        self._fs.delete(draft, False)
-        return False
+        with _RENAMING:
+            created = not self.has(name) and self._fs.rename(draft, self._at(name))
+        if not created:
+            self._fs.delete(draft, False)
+        return created
 
 
 class NewFolder(Folder):

@@ -22,7 +22,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 Share = Mapping[str, object]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Layout:
     """The physical order of a table.
 
@@ -35,6 +35,9 @@ class Layout:
     date_column: str | None = None
     cluster_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        self.partition_by, self.cluster_by = tuple(self.partition_by), tuple(self.cluster_by)
+
     @property
     def folder_columns(self) -> list[str]:
         return [*self.partition_by, MONTH] if self.date_column else list(self.partition_by)

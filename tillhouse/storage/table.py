@@ -1,15 +1,14 @@
-"""Parquet tables in which a replacement is seen whole or not at all.
+"""Partitioned Parquet tables in which a replacement is seen whole or not at all.
 
-Overwriting Parquet in place deletes before it writes, so a stopped job leaves a mix. Here a change only
-adds a new batch folder under `_data`, and then one small file under `_versions` that lists the folders
-making up the table. Until that file appears, readers see the old table. A table has one writer at a
-time. Superseded folders are never deleted here; `superseded` lists them for the storage's own clean-up.
+Spark overwrites Parquet by deleting and renaming folder by folder, so a stopped job leaves a mix. Here
+Spark writes every change as a new batch under `_data`, and then one small file under `_versions` lists
+the folders that make up the table. Until that file appears, readers see the old table. Superseded
+folders are never deleted here; `superseded` lists them for the storage's own clean-up.
 """
 
 from __future__ import annotations
 
 import dataclasses
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -29,8 +28,6 @@ from tillhouse.settings import DateWindow
 from tillhouse.storage.files import Folder, NewFolder
 from tillhouse.storage.layout import Layout, Share, folder_in_share, folder_month, row_in_share
 
-log = logging.getLogger(__name__)
-
 BATCH = "_batch"
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -42,7 +39,7 @@ Progress = Mapping[str, int]
 
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table."""
+    """One state of a table. Number 0 stands for a table that hasn't been written yet."""
 
     number: int
     schema: StructType
@@ -66,11 +63,17 @@ class Version:
             return [folder for folder in folders if (month := folder_month(folder)) and window.overlaps(month)]
         return folders
 
+    def agrees_with(self, other: Version, share: Share | None) -> bool:
+        """Whether a change to the share that was prepared on one of the two versions also fits the other."""
+        same_shape = self.schema.simpleString() == other.schema.simpleString() and self.layout == other.layout
+        return same_shape and self.folders_of(share) == other.folders_of(share)
+
 
 class StoredTable:
-    """A table at a path. `layout` applies when the table is created or overwritten.
+    """A table at a path. Its first write creates it; `layout` applies then and when it is overwritten.
 
-    Methods that take rows give the number of rows written.
+    Methods that take rows give the number of rows written. Writers may replace different shares at the
+    same time. Of two that touch the same rows, the slower fails with `ConcurrentWrite`.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
@@ -81,24 +84,22 @@ class StoredTable:
         self._data = Folder(spark, f"{path}/_data")
 
     def exists(self) -> bool:
-        return self._versions.find_last("*.json") is not None
+        return bool(self._versions.find("*.json"))
 
     def version(self) -> Version:
         """The table's current state."""
-        latest = self._versions.find_last("*.json")
-        if latest is None:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        return Version.from_json(self._versions.read_json(latest))
+        if latest := self._latest():
+            return latest
+        raise FileNotFoundError(f"there is no table at {self.path}")
 
     def has_rows(self, share: Share | None = None) -> bool:
-        return self.exists() and bool(self.version().folders_of(share))
+        latest = self._latest()
+        return bool(latest and latest.folders_of(share))
 
     def has_applied(self, progress: Progress) -> bool:
         """Whether the table already holds every named feed up to the given position."""
-        if not self.exists():
-            return False
-        applied = self.version().progress
-        return all(applied.get(feed, -1) >= position for feed, position in progress.items())
+        latest = self._latest()
+        return bool(latest) and all(latest.progress.get(feed, -1) >= place for feed, place in progress.items())
 
     def read(self, share: Share | None = None, window: DateWindow | None = None) -> DataFrame:
         """The current rows, or those of a share and of a window on the layout's date column."""
@@ -108,22 +109,18 @@ class StoredTable:
 
     def superseded(self) -> list[str]:
         """The folders that earlier versions used and the current one doesn't."""
-        used = {folder for name in self._versions.find("*.json") for folder in self._versions.read_json(name)["folders"]}
-        return [f"{self._data.path}/{folder}" for folder in sorted(used - set(self.version().folders))]
-
-    def create_if_missing(self, schema: StructType) -> Version:
-        if not self.exists():
-            self._commit(Version(0, schema.toNullable(), self._layout or Layout()))
-        return self.version()
+        history = [self._versions.read_json(name)["folders"] for name in self._versions.find("*.json")]
+        unused = set().union(*history).difference(*history[-1:])
+        return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Replace all rows, and the schema with theirs."""
-        old = self.version() if self.exists() else Version(-1, rows.schema, Layout())
+        old = self._version_for(rows)
         version = dataclasses.replace(old, schema=rows.schema.toNullable(), layout=self._layout or old.layout)
         return self._swap(version, version.folders, rows, progress=progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> int:
-        return self._swap(self.create_if_missing(rows.schema), [], rows, progress=progress)
+        return self._swap(self._version_for(rows), [], rows, progress=progress)
 
     def replace(
         self, rows: DataFrame, share: Share, window: DateWindow | None = None, date_column: str | None = None
@@ -133,10 +130,10 @@ class StoredTable:
         Columns are matched by name, and missing ones become null. A batch with an unknown column or a row
         outside the replaced part is refused whole. `date_column` defaults to the layout's.
         """
-        version = self.create_if_missing(rows.schema)
+        version = self._version_for(rows)
         rows = align_to(rows, version.schema)
         if window is None:
-            return self._swap(version, version.folders_of(share), rows, allowed=row_in_share(share))
+            return self._swap(version, version.folders_of(share), rows, share=share, allowed=row_in_share(share))
 
         date_column = date_column or version.layout.date_column
         in_window = dated_within(rows, date_column, window)
@@ -146,7 +143,7 @@ class StoredTable:
         else:
             stale = mixed = version.folders_of(share)
         kept = delete_where(self._read(version, mixed), in_window) if mixed else None
-        return self._swap(version, stale, rows, kept=kept, allowed=row_in_share(share) & in_window)
+        return self._swap(version, stale, rows, share=share, kept=kept, allowed=row_in_share(share) & in_window)
 
     def delete_window(self, window: DateWindow, date_column: str | None = None) -> None:
         """Delete the rows dated within a window. Undated rows stay."""
@@ -173,27 +170,39 @@ class StoredTable:
         progress: Progress | None = None,
         window: DateWindow | None = None,
     ) -> None:
-        """Keep one row per key: the first by `prefer`, and on a tie the offered one. Null is a key value."""
+        """Keep one row per key: the first by `prefer`, and on a tie the offered one. Null is a key value.
+
+        Without `prefer`, the offered rows must not repeat a key.
+        """
 
         def winners(stored: DataFrame) -> DataFrame:
             contenders = stack(stored, rows.withColumn("_offered", F.lit(True)))
             return first_per_key(contenders, keys, [*prefer, F.desc("_offered")]).drop("_offered")
 
-        self.create_if_missing(rows.schema)
-        self.rewrite(lambda stored: with_keys_of(stored, rows, keys), winners, progress, window)
+        if self.has_rows():
+            self.rewrite(lambda stored: with_keys_of(stored, rows, keys), winners, progress, window)
+        else:
+            self.append(first_per_key(rows, keys, prefer) if prefer else rows, progress)
+
+    def _latest(self) -> Version | None:
+        names = self._versions.find("*.json")
+        return Version.from_json(self._versions.read_json(names[-1])) if names else None
 
-    def _read(self, version: Version, folders: Sequence[str], *extra: Column) -> DataFrame:
+    def _version_for(self, rows: DataFrame) -> Version:
+        return self._latest() or Version(0, rows.schema.toNullable(), self._layout or Layout())
+
+    def _read(self, version: Version, folders: Sequence[str], *extra: str) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, version.schema)
         schema = StructType(list(version.schema.fields)).add(BATCH, StringType())
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
         files = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
-        return files.select(*version.schema.names, *extra)
+        return files.selectExpr(*(f"`{name}`" for name in version.schema.names), *extra)
 
     def _folders_holding(self, version: Version, candidates: Sequence[str], affected: Transform) -> list[str]:
         if not candidates:
             return []
-        located = self._read(version, candidates, F.col("_metadata.file_path").alias("_file"))
+        located = self._read(version, candidates, "_metadata.file_path AS _file")
         levels = len(version.layout.folder_columns) + 1
         folder = F.substring_index(F.substring_index("_file", "/", -levels - 1), "/", levels)
         return [unquote(row[0]) for row in affected(located).select(folder).distinct().collect()]
@@ -204,6 +213,7 @@ class StoredTable:
         stale: Sequence[str],
         rows: DataFrame,
         *,
+        share: Share | None = None,
         kept: DataFrame | None = None,
         allowed: Column | None = None,
         progress: Progress | None = None,
@@ -211,23 +221,22 @@ class StoredTable:
         """Write `rows` and `kept` as a new batch, and commit it in place of the stale folders."""
         batch = NewFolder(self.spark, self._data.path, f"{BATCH}=")
         try:
-            written, folders = self._write(version, batch, rows, kept, allowed)
-        except Exception as error:
-            log.warning("%s is unchanged after %s", self.path, type(error).__name__)
+            written, fresh = self._write(version, batch, rows, kept, allowed)
+        except Exception:
             batch.remove()
             raise
-        successor = dataclasses.replace(
-            version,
-            number=version.number + 1,
-            folders=sorted(set(version.folders) - set(stale)) + folders,
-            progress={**version.progress, **(progress or {})},
-        )
-        committed = self._commit(successor)
-        if not (committed and folders):
+        if not fresh:
             batch.remove()
-        if not committed:
-            raise ConcurrentWrite(f"{self.path} was changed by another writer")
-        return written
+        while True:
+            folders = sorted(set(version.folders).difference(stale).union(fresh))
+            applied = {**version.progress, **(progress or {})}
+            if self._commit(Version(version.number + 1, version.schema, version.layout, folders, applied)):
+                return written
+            newer = self.version()
+            if not (share and newer.agrees_with(version, share)):
+                batch.remove()
+                raise ConcurrentWrite(f"{self.path} was changed by another writer")
+            version = newer
 
     def _write(
         self, version: Version, batch: NewFolder, rows: DataFrame, kept: DataFrame | None, allowed: Column | None
@@ -246,7 +255,7 @@ class StoredTable:
         writer.partitionBy(*columns).parquet(batch.path)
         counts = seen.get
         if counts["foreign"]:
-            raise BatchRefused(f"{counts['foreign']} rows lie outside the part of {self.path} to be replaced")
+            raise BatchRefused(f"{counts['foreign']} rows lie outside the part of the table to be replaced")
         pattern = "/".join([batch.name, *["*=*"] * len(columns)])
         return counts["offered"], self._data.find(pattern) if counts["stored"] else []
 
