@@ -29,14 +29,9 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in sorted order."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
-        if not matches:
-            return []
-        # The paths are fetched as one text, since a table may have thousands of folders.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = getattr(self._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\t\n")
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or ()
         levels = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-levels:]) for path in listing.split("\t\n"))
+        return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._at(name))
