@@ -13,12 +13,12 @@ from tillhouse.functions.dates import (
     erp_date_within,
 )
 from tillhouse.mart import Mart
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, without_keys_of
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import stack
 from tillhouse.orders.milestones import with_milestones
 from tillhouse.settings import EC, DateWindow, RunSettings
-from tillhouse.sources.documents import billed_lines, billing_headers, billing_items, order_lines
+from tillhouse.sources.documents import DOCUMENT_KEY, billed_lines, billing_headers, order_lines, within_numbers_of
 from tillhouse.sources.raw import RawTables
 
 # The two kinds of rows in the catalog.
@@ -59,9 +59,12 @@ def _order_rows(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame
 
 
 def _invoice_rows(raw: RawTables, window: DateWindow) -> DataFrame:
-    lines = billed_lines(billing_items(raw, EC), billing_headers(raw, EC, window=window), keep_empty=True)
+    """Headers without lines are found apart, since an outer join couldn't split the lines of a huge document."""
+    headers = billing_headers(raw, EC, window=window)
+    items = within_numbers_of(raw.live("billing_lines", EC), headers)
     return (
-        lines.transform(_with_label, raw, "FKART", "fkart", "class_text")
+        stack(billed_lines(items, headers), without_keys_of(headers, items, DOCUMENT_KEY))
+        .transform(_with_label, raw, "FKART", "fkart", "class_text")
         .transform(_with_label, raw, "ZTERM", "zterm", "terms_text")
         .withColumn("doc_kind", F.lit(INVOICE))
         .withColumnsRenamed({"sale_date": "doc_date", "fkart": "doc_class", "xblnr": "reference"})
@@ -72,7 +75,11 @@ def _invoice_rows(raw: RawTables, window: DateWindow) -> DataFrame:
 def document_catalog(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame:
     """The order and invoice lines dated in a window. The carrier's name is cipher."""
     documents = _with_type_text(stack(_order_rows(raw, cipher, window), _invoice_rows(raw, window)), raw)
-    derived = {"created_on": erp_date("erdat"), "created_time": erp_clock("erzet"), "carrier": cipher.encrypt("carrier")}
+    derived = {
+        "created_on": erp_date("erdat"),
+        "created_time": erp_clock("erzet"),
+        "carrier": cipher.encrypt("carrier"),
+    }
     return documents.withColumns(derived).select("src", *COLUMNS, *MILESTONE_TIMES)
 
 

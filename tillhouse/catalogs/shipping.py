@@ -14,7 +14,6 @@ from tillhouse.sources.raw import RawTables
 
 PLACE_LEVELS = ("province", "city", "district")
 TARIFF_TERMS = ("min_days", "max_days", "price")
-CIPHER_COLUMNS = ("doc_number", "phone")
 COLUMNS = (
     "code status recipient email doc_number phone street province city district zone pickup_zone "
     "min_days max_days price pickup_werks order_time"
@@ -55,8 +54,8 @@ def shipping_catalog(raw: RawTables, cipher: Cipher, excluded_codes: Sequence[st
         "status",
         F.coalesce("address.name", "buyer.name").alias("recipient"),
         F.coalesce("address.email", "buyer.email").alias("email"),
-        F.coalesce("address.doc_number", cipher.decrypt("buyer.doc_number")).alias("doc_number"),
-        F.coalesce(cipher.decrypt("address.phone"), "buyer.mobile").alias("phone"),
+        F.coalesce(cipher.encrypt("address.doc_number"), cipher.if_readable("buyer.doc_number")).alias("doc_number"),
+        F.coalesce(cipher.if_readable("address.phone"), cipher.encrypt("buyer.mobile")).alias("phone"),
         F.coalesce("address.street", "pickup_street").alias("street"),
         *(F.coalesce(f"{level}_name", f"pickup_{level}_name").alias(level) for level in PLACE_LEVELS),
         F.coalesce("city_zone", "district_zone").alias("zone"),
@@ -65,7 +64,7 @@ def shipping_catalog(raw: RawTables, cipher: Cipher, excluded_codes: Sequence[st
         F.when(trusted, F.col("pickup_werks")).alias("pickup_werks"),
         clock_text("created_ts").alias("order_time"),
     )
-    return details.withColumns({name: cipher.encrypt(name) for name in CIPHER_COLUMNS}).distinct()
+    return details.distinct()
 
 
 def shipping_catalog_load(

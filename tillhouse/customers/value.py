@@ -10,10 +10,9 @@ from tillhouse.functions.money import MONEY, total
 from tillhouse.operators.ordered import running_totals
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.measures import signed_sales
-from tillhouse.sales.parties import with_ec_customer
+from tillhouse.sales.parties import with_ec_customer, with_readable_ids
 from tillhouse.settings import EC, SAMPLE_TODAY, DateWindow
-from tillhouse.sources.documents import DOCUMENT_KEY
-from tillhouse.sources.raw import RawTables
+from tillhouse.sources.documents import DOCUMENT_KEY, billing_headers
 from tillhouse.storage.scratch import materialize
 
 TOP_SCORE = 5
@@ -41,8 +40,9 @@ def with_scores(customers: DataFrame, merits: dict[str, Column]) -> DataFrame:
 
 def customer_value(spark: SparkSession, raw_dir: str, today: date = SAMPLE_TODAY) -> DataFrame:
     """Each identified EC customer's first purchase, recency, documents and net spend, with their scores."""
-    inputs = SalesInputs(RawTables(spark, raw_dir), (EC,), DateWindow(date.min, today))
-    identified = with_ec_customer(inputs.headers, inputs.raw).where(F.isnotnull("customer_id"))
+    inputs = SalesInputs.from_raw(spark, raw_dir, EC)
+    headers = billing_headers(inputs.raw, EC, window=DateWindow(date.min, today))
+    identified = with_ec_customer(headers, inputs.raw).where(F.isnotnull("customer_id"))
     documents = signed_sales(inputs, identified).groupBy(*DOCUMENT_KEY, "customer_id", "sale_date")
     customers = (
         documents.agg(F.sum("net").alias("net"))
@@ -55,4 +55,4 @@ def customer_value(spark: SparkSession, raw_dir: str, today: date = SAMPLE_TODAY
         )
     )
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("documents"), "m_score": F.col("net")}
-    return with_scores(materialize(customers), merits)
+    return with_readable_ids(with_scores(materialize(customers), merits))

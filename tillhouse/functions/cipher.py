@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName
+from tillhouse.functions.columns import ColumnOrName, as_column
 from tillhouse.settings import check_cipher_key
 
 BLOCK_MODE = "ECB"
@@ -35,6 +35,10 @@ class Cipher:
         clear = F.try_aes_decrypt(value, self._key, F.lit(BLOCK_MODE), F.lit(PADDING))
         return F.when(F.length(value) > 0, F.try_validate_utf8(clear.cast("string")))
 
+    def if_readable(self, value: ColumnOrName) -> Column:
+        """The cipher itself, or null if it is damaged."""
+        return F.when(self.decrypt(value).isNotNull(), as_column(value))
+
     def decrypt_all(self, rows: DataFrame) -> DataFrame:
         """Replace every cipher column by its clear text."""
         return rows.withColumns({name: self.decrypt(name) for name in cipher_columns(rows)})

@@ -1,12 +1,14 @@
 """Joins that attach attributes to facts without losing or multiplying any."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName, all_present, as_column
 from tillhouse.functions.dates import month_start
+from tillhouse.operators.shapes import stack
 from tillhouse.storage.scratch import materialize
 
 # Shared column names, or each key column of the dimension with the fact expression that it must equal.
@@ -62,6 +64,39 @@ def lookup(
     return facts.join(dimension, matches, how).drop(*hidden.values())
 
 
+@dataclass(frozen=True)
+class Series:
+    """A figure that varies by day, month or country: `rows` has one `value` per key and `point`.
+
+    A fact gets the value whose point equals the fact's own `at`.
+    """
+
+    rows: DataFrame
+    point: ColumnOrName
+    value: str
+    at: ColumnOrName
+
+
+def lookup_with_series(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], series: Mapping[str, Series], spread: Sequence[str] = ()
+) -> DataFrame:
+    """Like `lookup`, and add a column for each series in the same join, so the facts are shuffled only once.
+
+    A key's series travel as maps beside its row, whether or not the dimension lists it. A map has an
+    entry per point, so the calendar bounds it however frequent the key is.
+    """
+    if series:
+        entries = (
+            one.rows.where(F.isnotnull(one.point)).select(*keys, F.struct(one.point, one.value).alias(name))
+            for name, one in series.items()
+        )
+        attributes = (F.max(name).alias(name) for name in dimension.columns if name not in keys)
+        maps = (F.map_from_entries(F.collect_list(name)).alias(name) for name in series)
+        dimension = stack(dimension, *entries).groupBy(*keys).agg(*attributes, *maps)
+    values = {name: F.try_element_at(name, as_column(one.at)) for name, one in series.items()}
+    return lookup(facts, dimension, keys, spread=spread).withColumns(values)
+
+
 def lookup_roles(facts: DataFrame, dimension: DataFrame, key: str, roles: Mapping[str, ColumnOrName]) -> DataFrame:
     """Look one dimension up several times. Each role's columns are named `<role>_<column>`."""
     attributes = [name for name in dimension.columns if name != key]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import erp_date
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.shapes import stack
 from tillhouse.settings import EC
 from tillhouse.sources.raw import RawTables
 
@@ -13,10 +14,11 @@ SELLER_ROLE = "VE"
 
 
 def seller_mentions(raw: RawTables) -> DataFrame:
-    """vbeln and seller_id for each seller role on an EC order; a null seller_id for an unknown seller."""
-    roles = raw.live("order_lines", EC).select("vbeln", F.inline("roles")).where(F.col("parvw") == SELLER_ROLE)
-    staff = raw.partners("STAFF", EC).select("partner_no", F.hex("tax_id").alias("seller_id"))
-    return lookup(roles, staff, {"partner_no": "pernr"}, spread=["vbeln"]).select("vbeln", "seller_id")
+    """vbeln and tax_id for each staff number in a seller role on an EC order; null for an unknown one."""
+    roles = raw.live("order_lines", EC).select("vbeln", F.inline("roles"))
+    sellers = roles.where(F.col("parvw") == SELLER_ROLE).select("vbeln", "pernr").distinct()
+    staff = raw.partners("STAFF", EC).select("partner_no", "tax_id")
+    return lookup(sellers, staff, {"partner_no": "pernr"}, spread=["vbeln"]).select("vbeln", "tax_id")
 
 
 def order_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -24,8 +26,8 @@ def order_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     raw = RawTables(spark, raw_dir)
     orders = raw.live("order_lines", EC).groupBy("vbeln")
     named = orders.agg(F.count_if(F.array_contains("roles.parvw", SELLER_ROLE)).alias("mentions"))
-    without_seller = named.where(F.col("mentions") == 0).select("vbeln")
-    return seller_mentions(raw).distinct().unionByName(without_seller, allowMissingColumns=True)
+    sellers = stack(seller_mentions(raw).distinct(), named.where(F.col("mentions") == 0))
+    return sellers.select("vbeln", F.hex("tax_id").alias("seller_id"))
 
 
 def seller_master_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:

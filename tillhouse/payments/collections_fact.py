@@ -9,7 +9,7 @@ from tillhouse.functions.dates import clock_text, utc_date
 from tillhouse.functions.money import parse_amount
 from tillhouse.functions.text import NULL_TEXT, UNDEFINED_CODE, null_if, null_if_blank
 from tillhouse.mart import LEGACY_ERP, Mart
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, lookup_roles, measured
 from tillhouse.operators.shapes import cast_columns
 from tillhouse.settings import EC, LOCAL_OFFSET_HOURS, SAMPLE_KEY, RunSettings
 from tillhouse.sources.raw import RawTables
@@ -25,21 +25,26 @@ COLUMNS = (
 ).split()
 
 
-def _with_medium(reports: DataFrame, cipher: Cipher) -> DataFrame:
-    return reports.withColumn("card_type", cipher.decrypt("card_type")).withColumns(
+def with_card_details(reports: DataFrame, cipher: Cipher) -> DataFrame:
+    """Add the cleaned card_mask, card_type, brand and bank that each report names.
+
+    Decrypting is slow and there are few card types and banks, so each distinct value is decrypted once.
+    """
+    values = reports.select(F.explode(F.array("card_type", "issuing_bank")).alias("value")).distinct()
+    texts = measured(values.withColumn("text", cipher.decrypt("value")))
+    return lookup_roles(reports, texts, "value", {"type": "card_type", "bank": "issuing_bank"}).withColumns(
         {
             "card_mask": F.col("masked_credit_card"),
-            "card_type": null_if_blank("card_type"),
+            "card_type": null_if_blank("type_text"),
             "brand": null_if_blank("payment_brand"),
+            "bank": null_if("bank_text", NULL_TEXT),
         }
     )
 
 
-def media(reports: DataFrame, cipher: Cipher) -> DataFrame:
-    """One issuing bank per card mask, card type and brand. Each spelling of a card is decrypted once."""
-    cards = reports.select("masked_credit_card", "card_type", "payment_brand", "issuing_bank").distinct()
-    clear = _with_medium(cards, cipher).withColumn("bank", cipher.decrypt("issuing_bank"))
-    return clear.groupBy(*MEDIUM).agg(F.max(null_if("bank", NULL_TEXT)).alias("bank"))
+def media(detailed_reports: DataFrame) -> DataFrame:
+    """One issuing bank per card mask, card type and brand, although reports may disagree about it."""
+    return detailed_reports.groupBy(*MEDIUM).agg(F.max("bank").alias("bank"))
 
 
 def collections(raw: RawTables, cipher: Cipher) -> DataFrame:
@@ -47,12 +52,12 @@ def collections(raw: RawTables, cipher: Cipher) -> DataFrame:
 
     The time of day is local, but a payment stays on its UTC date, which is the gateway's settlement day.
     """
-    reports = raw.read("card_payments")
+    reports = with_card_details(raw.read("card_payments"), cipher)
     currencies = raw.lookup("label", EC).where(F.col("domname") == "WAERS")
     country = raw.lookup_rows("country", EC).where(F.col("land1") == EC).agg(F.max("land1")).scalar()
     ticket = F.when(F.col("ticket_number") == NULL_TEXT, UNDEFINED_CODE).otherwise(F.col("ticket_number"))
     cleaned = (
-        lookup(_with_medium(reports, cipher), media(reports, cipher), MEDIUM, spread=["transaction_id"])
+        lookup(reports.drop("bank"), media(reports), MEDIUM, spread=["transaction_id"])
         .transform(lookup, currencies.select("code", F.col("code").alias("currency")), {"code": "currency_code"})
         .withColumns(
             {
@@ -79,7 +84,7 @@ def collections(raw: RawTables, cipher: Cipher) -> DataFrame:
 
 def payment_media(spark: SparkSession, raw_dir: str, cipher_key: str = SAMPLE_KEY) -> DataFrame:
     """The payment medium dimension."""
-    return media(RawTables(spark, raw_dir).read("card_payments"), Cipher(spark, cipher_key))
+    return media(with_card_details(RawTables(spark, raw_dir).read("card_payments"), Cipher(spark, cipher_key)))
 
 
 def payment_collections_load(

@@ -17,10 +17,10 @@ from tillhouse.catalogs.geography import city_catalog_load, country_catalog_load
 from tillhouse.catalogs.rates import rate_catalog_load
 from tillhouse.catalogs.shipping import shipping_catalog_load
 from tillhouse.catalogs.stores import store_catalog_load
+from tillhouse.concurrency import run_together
 from tillhouse.mart import Mart
 from tillhouse.operators.shapes import stack
 from tillhouse.payments.collections_fact import payment_collections_load
-from tillhouse.concurrency import run_together
 from tillhouse.sales.fact import sales_fact_ec_load, sales_fact_pe_load
 from tillhouse.sales.open_orders import open_orders_refresh
 from tillhouse.settings import EC, PE, SOURCES, RunSettings
@@ -33,31 +33,30 @@ log = logging.getLogger(__name__)
 
 @dataclasses.dataclass(frozen=True)
 class Load:
-    """A job, the table that it writes, and the sources that it can write it for."""
+    """A table, the sources whose rows are loaded into it, and the jobs that do so one after the other."""
 
-    job: Callable[..., DataFrame]
     table: str
     sources: tuple[str, ...]
+    jobs: Sequence[Callable[..., DataFrame]]
 
 
-# A stage starts when the one before is stored. Within a stage, only loads of the same table wait for each other.
+# The loads of a stage run side by side. The facts read the catalogs, so these are stored first.
 STAGES = (
     (
-        Load(store_catalog_load, "store_catalog", SOURCES),
-        Load(rate_catalog_load, "rate_catalog", (PE,)),
-        Load(country_catalog_load, "country_catalog", SOURCES),
-        Load(city_catalog_load, "city_catalog", (EC,)),
+        Load("store_catalog", SOURCES, [store_catalog_load]),
+        Load("rate_catalog", (PE,), [rate_catalog_load]),
+        Load("country_catalog", SOURCES, [country_catalog_load]),
+        Load("city_catalog", (EC,), [city_catalog_load]),
     ),
     (
-        Load(sales_fact_ec_load, "sales_fact", (EC,)),
-        Load(sales_fact_pe_load, "sales_fact", (PE,)),
-        Load(open_orders_refresh, "sales_fact", (PE,)),
-        Load(floor_area_ec_load, "floor_area", (EC,)),
-        Load(floor_area_pe_load, "floor_area", (PE,)),
-        Load(document_catalog_load, "document_catalog", (EC,)),
-        Load(shipping_catalog_load, "shipping_catalog", (EC,)),
-        Load(payment_collections_load, "payment_collections", (EC,)),
-        Load(stock_movements_load, "stock_movements", (EC,)),
+        Load("sales_fact", (EC,), [sales_fact_ec_load]),
+        Load("sales_fact", (PE,), [sales_fact_pe_load, open_orders_refresh]),
+        Load("floor_area", (EC,), [floor_area_ec_load]),
+        Load("floor_area", (PE,), [floor_area_pe_load]),
+        Load("document_catalog", (EC,), [document_catalog_load]),
+        Load("shipping_catalog", (EC,), [shipping_catalog_load]),
+        Load("payment_collections", (EC,), [payment_collections_load]),
+        Load("stock_movements", (EC,), [stock_movements_load]),
     ),
 )
 
@@ -106,23 +105,19 @@ def mart_daily_run(
     journal = Journal(mart)
     settings = dataclasses.replace(mart.settings, run_ts=journal.run_ts)
 
-    def run_in_order(loads: Sequence[Load]) -> None:
-        for load in loads:
-            name = load.job.__name__
-            if journal.has(name):
-                log.info("%s was already completed", name)
+    def run(load: Load) -> None:
+        for job in load.jobs:
+            if journal.has(job.__name__):
+                log.info("%s was already completed", job.__name__)
             else:
-                load.job(spark, raw_dir, mart.folder, settings)
-                journal.record(name)
+                job(spark, raw_dir, mart.folder, settings)
+                journal.record(job.__name__)
 
-    tables = []
+    tables = set()
     for stage in STAGES:
-        per_table: dict[str, list[Load]] = {}
-        for load in stage:
-            if set(load.sources) & set(settings.sources):
-                per_table.setdefault(load.table, []).append(load)
-        run_together(spark, {table: partial(run_in_order, loads) for table, loads in per_table.items()})
-        tables += per_table
+        loads = [load for load in stage if set(load.sources) & set(settings.sources)]
+        run_together(spark, {load.jobs[0].__name__: partial(run, load) for load in loads})
+        tables.update(load.table for load in loads)
     journal.record("end")
     stored = stack(*(mart.read(table).select(F.lit(table).alias("table_name"), "src") for table in tables))
     return stored.groupBy("table_name", "src").agg(F.count("*").alias("row_count"))

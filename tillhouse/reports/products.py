@@ -10,7 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.picks import top_per_key
 from tillhouse.operators.shapes import stack
-from tillhouse.sales.costs import with_real_cost
+from tillhouse.sales.costs import sales_at_real_cost
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.measures import dated_sales
 from tillhouse.sources.documents import (
@@ -38,7 +38,7 @@ def margin_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     inputs = SalesInputs.from_raw(spark, raw_dir)
     scope, levels = ["src", "waerk"], ["sale_year", "product_group", "brand"]
     sums = [F.sum(name).cast(MONEY).alias(name) for name in ("net", "real_cost")]
-    lines = with_real_cost(dated_sales(inputs).where(F.isnotnull("net")), inputs)
+    lines = sales_at_real_cost(inputs, inputs.headers.where(F.isnotnull("sale_date"))).where(F.isnotnull("net"))
     per_product = lines.groupBy(*scope, F.year("sale_date").alias("sale_year"), "matnr").agg(*sums)
     per_brand = lookup(per_product, inputs.products, ["matnr", "src"]).groupBy(*scope, *levels).agg(*sums)
     subtotals = [scope + levels[:depth] for depth in range(len(levels) + 1)]
@@ -46,7 +46,13 @@ def margin_rollup(spark: SparkSession, raw_dir: str) -> DataFrame:
     rolled = per_brand.groupingSets(subtotals, *scope, *levels).agg(depth.alias("depth"), *sums)
     margin = F.col("net") - F.col("real_cost")
     return rolled.select(
-        *scope, "depth", *levels, "net", "real_cost", margin.cast(MONEY).alias("margin"), ratio(margin, "net").alias("margin_rate")
+        *scope,
+        "depth",
+        *levels,
+        "net",
+        "real_cost",
+        margin.cast(MONEY).alias("margin"),
+        ratio(margin, "net").alias("margin_rate"),
     )
 
 

@@ -13,6 +13,7 @@ from tillhouse.operators.joins import lookup, lookup_as_of
 from tillhouse.operators.shapes import stack
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.measures import dated_sales, signed_sales
+from tillhouse.sources.documents import DOCUMENT_KEY
 
 # Fifty-two weeks, so that a day is compared with the same weekday.
 DAYS_TO_LAST_YEAR = 364
@@ -23,9 +24,12 @@ def sales_by_concept(spark: SparkSession, raw_dir: str, mart_dir: str | None = N
     mart = Mart(spark, raw_dir, mart_dir)
     inputs = SalesInputs(mart.raw)
     group = ["src", "month_start", "concept", "waerk"]
-    lines = lookup(dated_sales(inputs), inputs.centres.select("src", "werks", "concept"), ["werks", "src"])
+    # Counting two things distinctly triples the rows, so they are first summed per ticket, which needs no shuffle.
+    tickets = dated_sales(inputs).groupBy(*DOCUMENT_KEY, "sale_date", "waerk", "werks")
     summary = (
-        lines.withColumn("month_start", month_start("sale_date"))
+        tickets.agg(*(F.sum(name).alias(name) for name in ("qty", "net", "tax")))
+        .transform(lookup, inputs.centres, ["werks", "src"])
+        .withColumn("month_start", month_start("sale_date"))
         .fillna({"concept": UNDEFINED_LABEL})
         .groupBy(*group)
         .agg(

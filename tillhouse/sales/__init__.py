@@ -1,5 +1,10 @@
 """The sales fact and the business rules behind it.
 
-Each rule is a step that adds columns to a frame of billing lines, so the fact is one pass over the lines
-with no joins between the steps' results. Every step can also be run alone, to explain a figure.
+Each rule is a step that adds columns to a frame of billing lines, and can also be run alone to explain
+a figure. Steps are ordered so that rows are shuffled as seldom and as narrow as possible:
+
+1. Lookups by order (the order itself, its booked cost, its seller), for the lines that name an order.
+2. The join with the headers, which already have their customer.
+3. One lookup by product, which brings the master and all of its costs.
+4. Small catalogs and arithmetic, which need no shuffle.
 """

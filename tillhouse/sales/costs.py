@@ -7,20 +7,20 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present, holds
 from tillhouse.functions.dates import day, within
 from tillhouse.functions.money import FINE_MONEY, MONEY, or_zero
-from tillhouse.operators.joins import flag_members, lookup
+from tillhouse.operators.joins import Series, flag_members, lookup
 from tillhouse.operators.mutations import update_where
 from tillhouse.operators.shapes import cast_columns
-from tillhouse.sales.inputs import SalesInputs
+from tillhouse.sales.inputs import BOLIVIA, PERU, SalesInputs
 from tillhouse.sales.labels import SERVICE_GROUP, with_product
-from tillhouse.sales.measures import signed_sales, with_ec_unit_figures
-from tillhouse.sales.parties import with_ec_seller
-from tillhouse.sales.stores import CENTRE_KEY, with_ec_store, with_pe_store
+from tillhouse.sales.measures import with_ec_unit_figures, with_signed_measures
+from tillhouse.sales.parties import with_ec_seller, with_order_seller
+from tillhouse.sales.stores import with_ec_store, with_pe_store
 from tillhouse.settings import EC, PE
 from tillhouse.sources.documents import CANCELLATION, LINE_KEY, WEB_CHANNEL
 from tillhouse.stock.valuation import (
@@ -45,55 +45,82 @@ EC_IMPUTATION_START = date(2020, 9, 28)
 PE_PRICE_CENTRES = ("ETR1", "ETB1")
 
 
-def with_real_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Add real_cost and margin to signed lines, before any imputation changes their cost.
+def with_booked_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
+    """Add booked_cost, the cost of goods that the ledger holds for the order line billed.
 
     The ledger may post one cost again in another item, so equal amounts on one account count once.
     """
-    order_item = ["vbel2", "posn2", "matnr", "werks", "src"]
+    keys = {"vbel2": "vgbel", "posn2": "vgpos", "matnr": "matnr", "werks": "werks", "src": "src"}
     postings = inputs.raw.live("ledger_lines", *inputs.sources).where(F.col("hkont").startswith(COST_ACCOUNT_PREFIX))
-    booked = (
-        postings.select(*order_item, "hkont", "dmbtr")
-        .distinct()
-        .groupBy(*order_item)
-        .agg(F.sum("dmbtr").alias("_booked"))
-    )
-    on_web = F.col("vtweg") == WEB_CHANNEL
-    billed_item = [F.when(on_web, F.col("vgbel")), "vgpos", "matnr", "werks", "src"]
-    lines = lookup(lines, booked, dict(zip(order_item, billed_item, strict=True)), spread=LINE_KEY)
-    from_ledger = F.when(F.col("vbtyp") == CANCELLATION, -F.col("_booked")).otherwise(F.col("_booked"))
-    real_cost = or_zero(F.when(on_web, from_ledger).otherwise(F.col("cost")))
-    return lines.withColumns({"real_cost": real_cost, "margin": F.col("net") - real_cost}).drop("_booked")
+    booked = postings.select(*keys, "hkont", "dmbtr").distinct().groupBy(*keys).agg(F.sum("dmbtr").alias("booked_cost"))
+    return lookup(lines, booked, keys, spread=LINE_KEY)
 
 
-def _web_centres(inputs: SalesInputs) -> DataFrame:
-    return inputs.centres.where(F.col("centre_channel") == WEB_CHANNEL)
+def with_real_cost(lines: DataFrame) -> DataFrame:
+    """Add real_cost and margin to signed lines with their booked_cost, before imputation changes their cost."""
+    booked = F.when(F.col("vbtyp") == CANCELLATION, -F.col("booked_cost")).otherwise(F.col("booked_cost"))
+    real_cost = or_zero(F.when(F.col("vtweg") == WEB_CHANNEL, booked).otherwise(F.col("cost")))
+    return lines.withColumns({"real_cost": real_cost, "margin": F.col("net") - real_cost})
 
 
-def _with_ec_fallbacks(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Mark lines in web storage, and add the month's stock cost and the moving price of their product.
+def sales_at_real_cost(inputs: SalesInputs, headers: DataFrame | None = None) -> DataFrame:
+    """Each sales line once, with its header, its signed measures, its real cost and its margin."""
+    return with_real_cost(with_signed_measures(inputs.lines(headers, by_order=[with_booked_cost]), inputs))
 
-    A storage code counts as web storage in every centre, once any web centre uses it.
-    """
-    web_storage = inputs.stores.join(_web_centres(inputs), ["src", "werks"], "left_semi")
-    stock_costs = monthly_unit_costs(stock_snapshots(inputs.raw)).withColumnRenamed("unit_cost", "_stock_cost")
-    prices = moving_prices(inputs.raw, EC, [EC_WEB_CENTRE]).groupBy("matnr").agg(F.max("amount").alias("_price"))
-    return (
-        flag_members(lines, web_storage, {"lgort": "store_lgort"}, "_in_web_storage")
-        .transform(lookup, stock_costs, {"matnr": "matnr", "month_end": F.last_day("sale_date")}, spread=LINE_KEY)
-        .transform(lookup, prices, ["matnr"], spread=LINE_KEY)
-    )
+
+def ec_fallback_costs(inputs: SalesInputs) -> dict[str, Series]:
+    """The product figures that EC imputes from: the month's stock cost, and the web centre's moving price."""
+    stock_costs = monthly_unit_costs(stock_snapshots(inputs.raw)).withColumn("src", F.lit(EC))
+    prices = moving_prices(inputs.raw, EC, [EC_WEB_CENTRE]).groupBy("src", "matnr", "werks")
+    return {
+        "stock_cost": Series(stock_costs, "month_end", "unit_cost", at=F.last_day("sale_date")),
+        "moving_price": Series(prices.agg(F.max("amount").alias("price")), "werks", "price", at=F.lit(EC_WEB_CENTRE)),
+    }
+
+
+def pe_fallback_costs(inputs: SalesInputs) -> dict[str, Series]:
+    """The product figure that PE imputes from: the moving price at the price centres of the line's country."""
+    prices = lookup(moving_prices(inputs.raw, PE, PE_PRICE_CENTRES), inputs.centres, ["werks", "src"])
+    greatest = prices.groupBy("src", "matnr", "centre_country").agg(F.max("amount").alias("price"))
+    return {"moving_price": Series(greatest, "centre_country", "price", at="land1")}
+
+
+def ec_day_cost(inputs: SalesInputs) -> Series:
+    """The web unit cost of an EC product on the day of the sale."""
+    costs = inputs.web_costs.where(F.col("cost_date") >= day(WEB_COST_START))
+    if inputs.window:
+        costs = costs.where(within("cost_date", inputs.window))
+    return Series(costs, "cost_date", "reprocess_cost", at="sale_date")
+
+
+def pe_day_cost(inputs: SalesInputs) -> Series:
+    """The web unit cost of a PE product in the line's country, on the day that the line is booked on."""
+
+    def country_day(column: str) -> Column:
+        # One number for both is found much faster than a pair.
+        return F.unix_date(column) * 2 + (F.col("land1") == BOLIVIA).cast("int")
+
+    costs = inputs.web_costs.where(F.col("land1").isin(PERU, BOLIVIA))
+    return Series(costs, country_day("cost_date"), "reprocess_cost", at=country_day("booked_on"))
+
+
+def _at_web_centre() -> Column:
+    return F.col("centre_channel") == WEB_CHANNEL
 
 
 def with_ec_imputed_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Impute cost and unit_cost of EC lines that have their unit figures, store, product and seller.
+    """Impute cost and unit_cost of EC lines that have their unit figures, store, seller and fallback costs.
 
-    The cost billed in web storage isn't trusted. It is set pending, and then the steps below apply in
-    order, each seeing the result of those before: the moving price also replaces the zeros of the first.
+    The cost billed in web storage isn't trusted; a storage code counts as such in every centre, once any
+    web centre uses it. That cost is set pending, and then the steps below apply in order, each seeing
+    the result of those before: the moving price also replaces the zeros of the first.
     """
-    qty, stock_cost, price = F.col("qty"), F.col("_stock_cost"), F.col("_price")
+    web_storage = inputs.stores.join(inputs.centres.where(_at_web_centre()), ["src", "werks"], "left_semi")
+    lines = flag_members(lines, web_storage, {"lgort": "store_lgort"}, "_in_web_storage")
+
+    qty, stock_cost, price = F.col("qty"), F.col("stock_cost"), F.col("moving_price")
     pending, in_web_storage = F.col("cost") == PENDING, F.col("_in_web_storage")
-    traceable = F.col("known_product") & F.isnotnull("seller_id")
+    traceable = all_present("known_product", "seller_id")
     unpriced_at_web_centre = F.col("unit_cost").isin(PENDING, 0) & (F.col("store_werks") == EC_WEB_CENTRE)
     steps = [
         (pending & ((qty == 0) | ~F.col("grp").isin(*GOODS_GROUPS)), 0, 0),
@@ -105,97 +132,81 @@ def with_ec_imputed_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
         (unpriced_at_web_centre & traceable & price.isNotNull(), F.coalesce(qty * price, "cost"), price),
         (pending & in_web_storage & (F.col("unit_cost") == PENDING), 0, 0),
     ]
-    lines = update_where(_with_ec_fallbacks(lines, inputs), in_web_storage, {"cost": PENDING, "unit_cost": PENDING})
+    lines = update_where(lines, in_web_storage, {"cost": PENDING, "unit_cost": PENDING})
     imputable = F.col("sale_date") >= day(EC_IMPUTATION_START)
     for applies, cost, unit_cost in steps:
         lines = update_where(lines, imputable & applies, {"cost": cost, "unit_cost": unit_cost})
-    return cast_columns(lines, FINE_MONEY, "cost", "unit_cost").drop("_in_web_storage", "_stock_cost", "_price")
-
+    return cast_columns(lines, FINE_MONEY, "cost", "unit_cost").drop("_in_web_storage")
 
-def with_pe_imputed_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Impute the cost of PE lines that have their store and product. Web centres carry no standard cost."""
-    countries = inputs.centres.where(F.col("src") == PE).select("werks", "centre_country")
-    prices = (
-        lookup(moving_prices(inputs.raw, PE, PE_PRICE_CENTRES), countries, ["werks"])
-        .groupBy("matnr", "centre_country")
-        .agg(F.max("amount").alias("_price"))
-    )
-    lines = lookup(lines, prices, {"matnr": "matnr", "centre_country": "land1"}, spread=LINE_KEY)
-    lines = flag_members(lines, _web_centres(inputs), CENTRE_KEY, "_at_web_centre")
 
+def with_pe_imputed_cost(lines: DataFrame) -> DataFrame:
+    """Impute the cost of signed PE lines that have their store and fallback costs. Web centres carry none."""
     cost, qty = F.col("cost"), F.col("qty")
-    complete = F.col("known_product") & all_present("store_werks", "store_lgort", "sale_date", "waerk", "kunag")
+    complete = all_present("known_product", "store_werks", "store_lgort", "sale_date", "waerk", "kunag")
     imputed = (
-        F.when(F.col("_at_web_centre"), 0)
-        .when(complete & cost.isin(PENDING, 0) & F.isnotnull("_price"), qty * F.col("_price"))
+        F.when(_at_web_centre(), 0)
+        .when(complete & cost.isin(PENDING, 0) & F.isnotnull("moving_price"), qty * F.col("moving_price"))
         .when(complete & (cost == PENDING) & ((qty == 0) | ~F.col("grp1").isin(*GOODS_GROUPS)), 0)
         .otherwise(cost)
     )
-    return lines.withColumn("cost", imputed.cast(FINE_MONEY)).drop("_price", "_at_web_centre")
+    return lines.withColumn("cost", imputed.cast(FINE_MONEY))
 
 
-def with_ec_web_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Add web_cost and web_unit_cost to imputed EC lines; away from web centres they are the standard ones."""
-    costs = inputs.web_costs.drop("land1").where(F.col("cost_date") >= day(WEB_COST_START))
-    if inputs.window:
-        costs = costs.where(within("cost_date", inputs.window))
-    lines = flag_members(lines, _web_centres(inputs), CENTRE_KEY, "_at_web_centre")
-    web_product = F.when(F.col("_at_web_centre"), F.col("matnr"))
-    lines = lookup(lines, costs, {"matnr": web_product, "cost_date": "sale_date"}, spread=LINE_KEY)
-
+def with_ec_web_cost(lines: DataFrame) -> DataFrame:
+    """Value imputed EC lines at their day_cost. Away from web centres, the web costs are the standard ones."""
     qty, day_cost = F.col("qty"), F.col("day_cost")
     in_force = holds(F.col("sale_date") >= day(WEB_COST_START))
     free = in_force & ((qty == 0) | (F.col("grp") == SERVICE_GROUP))
-    by_day = in_force & F.col("_at_web_centre")
+    by_day = in_force & _at_web_centre()
     web_cost = F.when(free, 0).when(by_day, day_cost * qty).otherwise(F.col("cost"))
     web_unit_cost = (
-        F.when(free, 0).when(by_day & (qty > 0), day_cost).when(by_day & (qty < 0), -day_cost).otherwise(F.col("unit_cost"))
+        F.when(free, 0)
+        .when(by_day & (qty > 0), day_cost)
+        .when(by_day & (qty < 0), -day_cost)
+        .otherwise(F.col("unit_cost"))
     )
-    valued = {"web_cost": web_cost.cast(FINE_MONEY), "web_unit_cost": web_unit_cost.cast(FINE_MONEY)}
-    return lines.withColumns(valued).drop("day_cost", "_at_web_centre")
+    return lines.withColumns({"web_cost": web_cost.cast(FINE_MONEY), "web_unit_cost": web_unit_cost.cast(FINE_MONEY)})
 
 
-def with_pe_web_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Add web_cost to booked PE lines, at the cost of the day that each is booked on."""
-    keys = {"matnr": "matnr", "cost_date": "booked_on", "land1": "land1"}
+def with_pe_web_cost(lines: DataFrame) -> DataFrame:
+    """Value signed PE lines at their day_cost."""
     in_force = F.col("sale_date") >= day(WEB_COST_START)
-    web_cost = F.when(in_force, F.col("qty") * F.col("day_cost")).otherwise(0).cast(FINE_MONEY)
-    return lookup(lines, inputs.web_costs, keys, spread=LINE_KEY).withColumn("web_cost", web_cost).drop("day_cost")
+    web_cost = F.when(in_force, F.col("qty") * F.col("day_cost")).otherwise(0)
+    return lines.withColumn("web_cost", web_cost.cast(FINE_MONEY))
 
 
-def with_ec_costs(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Take signed EC lines through everything that their imputed cost depends on, and impute it."""
+def _imputed_ec_sales(inputs: SalesInputs, **more_figures: Series) -> DataFrame:
     return (
-        with_ec_seller(lines, inputs.raw)
-        .transform(with_product, inputs)
-        .transform(with_ec_store, inputs)
+        inputs.lines(by_order=[with_order_seller])
+        .transform(with_ec_seller, inputs)
+        .transform(with_signed_measures, inputs)
         .transform(with_ec_unit_figures)
+        .transform(with_product, inputs, **ec_fallback_costs(inputs), **more_figures)
+        .transform(with_ec_store, inputs)
         .transform(with_ec_imputed_cost, inputs)
     )
 
 
 def ledger_real_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The real cost and margin of every billing line."""
-    inputs = SalesInputs.from_raw(spark, raw_dir)
-    lines = cast_columns(with_real_cost(signed_sales(inputs), inputs), MONEY, "real_cost", "margin")
+    lines = cast_columns(sales_at_real_cost(SalesInputs.from_raw(spark, raw_dir)), MONEY, "real_cost", "margin")
     return lines.select("src", "vbeln", "posnr", "real_cost", "margin")
 
 
 def cost_cascade_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cost and unit cost of every EC billing line after imputation."""
-    inputs = SalesInputs.from_raw(spark, raw_dir, EC)
-    return with_ec_costs(signed_sales(inputs), inputs).select("vbeln", "posnr", "cost", "unit_cost")
+    return _imputed_ec_sales(SalesInputs.from_raw(spark, raw_dir, EC)).select("vbeln", "posnr", "cost", "unit_cost")
 
 
 def cost_cascade_pe(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cost of every billing line of Peru and Bolivia after imputation."""
     inputs = SalesInputs.from_raw(spark, raw_dir, PE)
-    lines = with_product(with_pe_store(signed_sales(inputs)), inputs)
-    return with_pe_imputed_cost(lines, inputs).select("vbeln", "posnr", "cost")
+    lines = with_signed_measures(with_product(inputs.lines(), inputs, **pe_fallback_costs(inputs)), inputs)
+    return with_pe_imputed_cost(with_pe_store(lines, inputs)).select("vbeln", "posnr", "cost")
 
 
 def web_cost_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every EC billing line at the day's web cost if a web centre sold it, else at its standard cost."""
     inputs = SalesInputs.from_raw(spark, raw_dir, EC)
-    lines = with_ec_web_cost(with_ec_costs(signed_sales(inputs), inputs), inputs)
+    lines = with_ec_web_cost(_imputed_ec_sales(inputs, day_cost=ec_day_cost(inputs)))
     return lines.select("vbeln", "posnr", "web_cost", "web_unit_cost")

@@ -6,20 +6,20 @@ from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, Str
 
 from tillhouse.mart import Mart
 from tillhouse.operators.shapes import align_to, cast_columns
-from tillhouse.sales.costs import (
-    with_ec_costs,
-    with_ec_web_cost,
-    with_pe_imputed_cost,
-    with_pe_web_cost,
-    with_real_cost,
-)
+from tillhouse.sales import costs
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_labels, with_product
-from tillhouse.sales.measures import signed_sales, with_pe_unit_figures
+from tillhouse.sales.measures import with_ec_unit_figures, with_pe_unit_figures, with_signed_measures
 from tillhouse.sales.order_links import book_returns, with_microsite, with_order
-from tillhouse.sales.parties import with_ec_customer, with_pe_customer
+from tillhouse.sales.parties import (
+    with_ec_customer,
+    with_ec_seller,
+    with_order_seller,
+    with_pe_customer,
+    with_readable_ids,
+)
 from tillhouse.sales.restatement import billed_in_dollars, restate
-from tillhouse.sales.stores import with_pe_store
+from tillhouse.sales.stores import with_ec_store, with_pe_store
 from tillhouse.sales.wholesale import with_wholesale
 from tillhouse.settings import EC, PE, RunSettings
 
@@ -59,7 +59,7 @@ PE_COLUMNS = (
 
 def as_fact_rows(lines: DataFrame) -> DataFrame:
     """Bring finished lines into the fact's shape. Only here do exact amounts become doubles."""
-    lines = lines.withColumns({"werks": F.col("store_werks"), "lgort": F.col("store_lgort")})
+    lines = with_readable_ids(lines).withColumns({"werks": F.col("store_werks"), "lgort": F.col("store_lgort")})
     present = [field for field in SCHEMA if field.name in lines.columns]
     measures = (field.name for field in present if field.dataType == DoubleType())
     return align_to(cast_columns(lines.select(*(field.name for field in present)), "double", *measures), SCHEMA)
@@ -67,12 +67,17 @@ def as_fact_rows(lines: DataFrame) -> DataFrame:
 
 def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of the EC source."""
+    headers = with_ec_customer(inputs.headers, inputs.raw)
     return (
-        signed_sales(inputs, with_ec_customer(inputs.headers, inputs.raw))
-        .transform(with_real_cost, inputs)
-        .transform(with_order, inputs)
-        .transform(with_ec_costs, inputs)
-        .transform(with_ec_web_cost, inputs)
+        inputs.lines(headers, by_order=[costs.with_booked_cost, with_order_seller, with_order])
+        .transform(with_ec_seller, inputs)
+        .transform(with_signed_measures, inputs)
+        .transform(with_ec_unit_figures)
+        .transform(costs.with_real_cost)
+        .transform(with_product, inputs, **costs.ec_fallback_costs(inputs), day_cost=costs.ec_day_cost(inputs))
+        .transform(with_ec_store, inputs)
+        .transform(costs.with_ec_imputed_cost, inputs)
+        .transform(costs.with_ec_web_cost)
         .transform(with_microsite)
         .transform(book_returns)
         .transform(with_labels, inputs)
@@ -82,16 +87,17 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
 
 def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of Peru and Bolivia, with Peru's dollar sales already restated."""
+    headers = with_pe_customer(inputs.headers, inputs.raw)
     return (
-        signed_sales(inputs, with_pe_customer(inputs.headers, inputs.raw))
-        .transform(with_real_cost, inputs)
+        inputs.lines(headers, by_order=[costs.with_booked_cost, with_order])
+        .transform(with_signed_measures, inputs)
+        .transform(costs.with_real_cost)
         .transform(with_wholesale)
-        .transform(with_pe_store)
-        .transform(with_order, inputs)
         .transform(book_returns)
-        .transform(with_pe_web_cost, inputs)
-        .transform(with_product, inputs)
-        .transform(with_pe_imputed_cost, inputs)
+        .transform(with_product, inputs, **costs.pe_fallback_costs(inputs), day_cost=costs.pe_day_cost(inputs))
+        .transform(with_pe_store, inputs)
+        .transform(costs.with_pe_imputed_cost)
+        .transform(costs.with_pe_web_cost)
         .transform(with_microsite)
         .transform(with_pe_unit_figures)
         .withColumnRenamed("discount_ratio", "discount_rate")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -13,9 +13,17 @@ from tillhouse.catalogs.rates import daily_rates, rate_catalog
 from tillhouse.catalogs.stores import store_catalog
 from tillhouse.functions.text import UNDEFINED_LABEL, null_if
 from tillhouse.mart import Mart
+from tillhouse.operators.picks import drop_copies
 from tillhouse.operators.shapes import stack
 from tillhouse.settings import PE, SOURCES, DateWindow, Mode
-from tillhouse.sources.documents import billed_lines, billing_headers, billing_items
+from tillhouse.sources.documents import (
+    LINE_KEY,
+    billed_lines,
+    billing_headers,
+    billing_items,
+    with_header,
+    within_numbers_of,
+)
 from tillhouse.sources.raw import RawTables
 from tillhouse.stock.valuation import web_costs
 
@@ -24,6 +32,8 @@ ECUADOR = "EC"
 PERU = "PE"
 BOLIVIA = "BO"
 
+Step = Callable[[DataFrame, "SalesInputs"], DataFrame]
+
 
 @dataclass(frozen=True)
 class SalesInputs:
@@ -43,8 +53,11 @@ class SalesInputs:
     @classmethod
     def from_mart(cls, mart: Mart, source: str) -> SalesInputs:
         """One source's sales in a run's window and mode, with the catalogs that the mart already holds."""
-        owners = {"store_catalog": {"src": source}, "rate_catalog": {"src": PE}}
-        stored = {name: mart.table(name).read(share) for name, share in owners.items() if mart.table(name).has_rows(share)}
+        stored = {
+            name: mart.table(name).read({"src": owner})
+            for name, owner in (("store_catalog", source), ("rate_catalog", PE))
+            if mart.table(name).has_rows({"src": owner})
+        }
         return cls(mart.raw, (source,), mart.settings.window, mart.settings.mode, stored)
 
     @cached_property
@@ -52,9 +65,23 @@ class SalesInputs:
         headers = billing_headers(self.raw, *self.sources, window=self.window)
         return headers.where((F.col("src") != PE) | F.col("land1").isin(PERU, BOLIVIA))
 
-    def lines(self, headers: DataFrame | None = None) -> DataFrame:
-        """Each sales line once, with its header. Pass `headers` to bring header-level columns along."""
-        return billed_lines(billing_items(self.raw, *self.sources), self.headers if headers is None else headers)
+    def lines(self, headers: DataFrame | None = None, by_order: Sequence[Step] = ()) -> DataFrame:
+        """Each sales line once, with its header. Pass `headers` to narrow them or to bring columns along.
+
+        The steps in `by_order` look something up by a line's order. Till sales, which are most lines,
+        name none; they bypass those joins and get nulls.
+        """
+        headers = self.headers if headers is None else headers
+        items = billing_items(self.raw, *self.sources)
+        if self.window:
+            items = within_numbers_of(items, self.headers)
+        if not by_order:
+            return billed_lines(items, headers)
+        names_order = F.isnotnull("vgbel") | F.isnotnull("aubel")
+        ordered, at_till = (drop_copies(items.where(part), LINE_KEY) for part in (names_order, ~names_order))
+        for step in by_order:
+            ordered = step(ordered, self)
+        return with_header(stack(ordered, at_till), headers)
 
     @cached_property
     def sign_rules(self) -> DataFrame:
@@ -63,13 +90,13 @@ class SalesInputs:
     @cached_property
     def centres(self) -> DataFrame:
         names = {"name": "centre_name", "land1": "centre_country", "vtweg": "centre_channel", "bukrs": "company"}
-        return self.raw.lookup("centre", *self.sources).withColumnsRenamed(names)
+        return self.raw.lookup("centre", *self.sources).withColumnsRenamed(names).drop("origin")
 
     @cached_property
     def products(self) -> DataFrame:
         names = {"name": "product_name", "microsite": "product_microsite"}
         products = self.raw.live("products", *self.sources).withColumnsRenamed(names)
-        return products.withColumn("product_group", F.coalesce("grp", "grp1"))
+        return products.withColumns({"product_group": F.coalesce("grp", "grp1"), "known_product": F.lit(True)})
 
     @cached_property
     def stores(self) -> DataFrame:
@@ -77,8 +104,11 @@ class SalesInputs:
         catalog = self.catalogs.get("store_catalog")
         if catalog is None:
             catalog = stack(*(store_catalog(self.raw, source) for source in self.sources))
-        return catalog.where(F.isnotnull("werks")).groupBy("src", "werks", "lgort").agg(
-            F.max("name").alias("store_name"), F.max(null_if("store_type", UNDEFINED_LABEL)).alias("store_type")
+        locations = catalog.where(F.isnotnull("werks")).groupBy("src", "werks", "lgort")
+        return locations.agg(
+            F.max("name").alias("store_name"),
+            F.max(null_if("store_type", UNDEFINED_LABEL)).alias("store_type"),
+            F.lit(True).alias("store_listed"),
         )
 
     @cached_property
@@ -90,5 +120,4 @@ class SalesInputs:
     @cached_property
     def web_costs(self) -> DataFrame:
         """The day's web unit cost per country and product, from the feeds that the mode allows."""
-        costs = web_costs(self.raw, *self.sources, with_history=self.mode == Mode.REPROCESS)
-        return costs.select("matnr", "cost_date", "land1", F.col("reprocess_cost").alias("day_cost"))
+        return web_costs(self.raw, *self.sources, with_history=self.mode == Mode.REPROCESS)

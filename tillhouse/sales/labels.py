@@ -5,10 +5,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Series, lookup, lookup_with_series
 from tillhouse.operators.shapes import stack
 from tillhouse.sales.inputs import ECUADOR, SalesInputs
-from tillhouse.sales.stores import CENTRE_KEY, STORE_KEY, with_ec_store, with_pe_store
+from tillhouse.sales.stores import with_ec_store, with_pe_store
 from tillhouse.settings import EC, PE
 from tillhouse.sources.documents import LINE_KEY
 
@@ -19,12 +19,9 @@ SERVICE_LABEL = "SERVICIOS"
 LABELS = ("centre_name", "concept", "store_name", "store_type", "product_group", "group_name", "brand", "country_name")
 
 
-def with_product(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Add the product master's columns, the group's name, and known_product."""
-    products = inputs.products.withColumn("known_product", F.lit(True))
-    group_name = F.when(F.col("product_group") == SERVICE_GROUP, SERVICE_LABEL).otherwise(F.col("grp_name"))
-    lines = lookup(lines, products, ["matnr", "src"], spread=LINE_KEY)
-    return lines.withColumns({"known_product": F.isnotnull("known_product"), "group_name": group_name})
+def with_product(lines: DataFrame, inputs: SalesInputs, **figures: Series) -> DataFrame:
+    """Add the product master's columns, and in the same join any figures that are kept per product."""
+    return lookup_with_series(lines, inputs.products, ["matnr", "src"], figures, spread=LINE_KEY)
 
 
 def with_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -34,25 +31,19 @@ def with_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def with_labels(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Add the labels of the assigned store and of the country, and the rate.
-
-    These come from small catalogs and make rows much wider, so they are best added after all shuffles.
-    """
-    centres = inputs.centres.select("src", "werks", "centre_name", "concept", "company")
-    countries = inputs.raw.lookup("country", *inputs.sources).select("src", "land1", F.col("landx50").alias("country_name"))
-    return (
-        lines.transform(lookup, centres, CENTRE_KEY)
-        .transform(lookup, inputs.stores, STORE_KEY)
-        .withColumn("store_type", F.coalesce("store_type", "concept"))
-        .transform(lookup, countries, ["land1", "src"])
-        .transform(with_rate, inputs.rates)
-    )
+    """Complete the labels of lines that have their store and product, and add their rate."""
+    countries = inputs.raw.lookup("country", *inputs.sources).select("src", "land1", "landx50")
+    labels = {
+        "store_type": F.coalesce("store_type", "concept"),
+        "group_name": F.when(F.col("product_group") == SERVICE_GROUP, SERVICE_LABEL).otherwise(F.col("grp_name")),
+        "country_name": F.col("landx50"),
+    }
+    return with_rate(lookup(lines, countries, ["land1", "src"]), inputs.rates).withColumns(labels)
 
 
 def sales_labels(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The labels and the exchange rate of every billing line."""
     inputs = SalesInputs.from_raw(spark, raw_dir)
     ec, pe = (SalesInputs(inputs.raw, (source,)) for source in (EC, PE))
-    assigned = stack(with_ec_store(ec.lines(), ec), with_pe_store(pe.lines()))
-    labelled = with_labels(with_product(assigned, inputs), inputs)
-    return labelled.select("src", "vbeln", "posnr", *LABELS, F.col("rate").cast("double"))
+    assigned = stack(with_ec_store(with_product(ec.lines(), ec), ec), with_pe_store(with_product(pe.lines(), pe), pe))
+    return with_labels(assigned, inputs).select("src", "vbeln", "posnr", *LABELS, F.col("rate").cast("double"))

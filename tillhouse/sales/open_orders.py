@@ -10,12 +10,13 @@ from tillhouse.functions.dates import erp_date, erp_date_or_unset
 from tillhouse.functions.text import null_if
 from tillhouse.mart import Mart
 from tillhouse.operators.mutations import refresh_subset
-from tillhouse.sales.costs import with_pe_web_cost
+from tillhouse.sales.costs import pe_day_cost, with_pe_web_cost
 from tillhouse.sales.fact import as_fact_rows, load_sales
 from tillhouse.sales.inputs import BOLIVIA, PERU, SalesInputs
 from tillhouse.sales.labels import with_labels, with_product
 from tillhouse.sales.order_links import with_microsite
 from tillhouse.sales.parties import with_pe_customer
+from tillhouse.sales.stores import with_store_details
 from tillhouse.settings import PE, Mode, RunSettings
 from tillhouse.sources.documents import order_lines
 
@@ -50,8 +51,9 @@ def open_order_rows(inputs: SalesInputs) -> DataFrame:
     )
     return (
         with_pe_customer(as_sales, inputs.raw, buyer="kunnr")
-        .transform(with_pe_web_cost, inputs)
-        .transform(with_product, inputs)
+        .transform(with_product, inputs, day_cost=pe_day_cost(inputs))
+        .transform(with_pe_web_cost)
+        .transform(with_store_details, inputs)
         .transform(with_microsite)
         .transform(with_labels, inputs)
         .transform(as_fact_rows)
@@ -67,10 +69,10 @@ def open_orders_refresh(
     them loaded first.
     """
     mart = Mart(spark, raw_dir, mart_dir, settings)
-    fact = mart.table("sales_fact")
-    if not fact.has_rows({"src": PE}):
+    fact, share = mart.table("sales_fact"), {"src": PE}
+    if not fact.has_rows(share):
         load_sales(mart, PE)
-    stale = has_values({"src": [PE], "order_status": [IN_PREPARATION], "land1": [BOLIVIA, PERU]})
+    stale = has_values({"order_status": [IN_PREPARATION], "land1": [BOLIVIA, PERU]})
     current = mart.stamp(open_order_rows(SalesInputs.from_mart(mart, PE)))
-    fact.rewrite(lambda sales: sales.where(stale), lambda sales: refresh_subset(sales, stale, current))
-    return fact.read({"src": PE}).select(*COLUMNS)
+    fact.rewrite(lambda sales: sales.where(stale), lambda sales: refresh_subset(sales, stale, current), share=share)
+    return fact.read(share).select(*COLUMNS)

@@ -75,18 +75,19 @@ def book_returns(lines: DataFrame) -> DataFrame:
 def invoice_order_link(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The order that each billing line bills, with its date, status and web code."""
     inputs = SalesInputs.from_raw(spark, raw_dir)
-    lines = with_order(inputs.lines(), inputs)
+    lines = inputs.lines(by_order=[with_order])
     return lines.select("src", "vbeln", "posnr", "order_no", "order_date", "order_status", "web_code")
 
 
 def microsite_attribution(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The web microsite that each billing line is credited to."""
     inputs = SalesInputs.from_raw(spark, raw_dir)
-    lines = with_microsite(with_product(with_order(inputs.lines(), inputs), inputs))
+    lines = with_microsite(with_product(inputs.lines(by_order=[with_order]), inputs))
     return lines.select("src", "vbeln", "posnr", "microsite")
 
 
 def returns_double_entry(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The date that each billing line is booked on; two dates for a return billed apart from its order."""
     inputs = SalesInputs.from_raw(spark, raw_dir)
-    return book_returns(with_order(inputs.lines(), inputs)).select("src", "vbeln", "posnr", "return_flag", "booked_on")
+    lines = book_returns(inputs.lines(by_order=[with_order]))
+    return lines.select("src", "vbeln", "posnr", "return_flag", "booked_on")

@@ -1,9 +1,9 @@
-"""Who bought and who sold. People are identified by the hex of their tax id's cipher; nothing is decrypted."""
+"""Who bought and who sold. People are identified by the cipher of their tax id; nothing is decrypted."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import flag_members, lookup
+from tillhouse.operators.joins import flag_members, lookup, measured
 from tillhouse.orders.sellers import seller_mentions
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.settings import EC, PE
@@ -27,23 +27,33 @@ def with_ec_customer(headers: DataFrame, raw: RawTables) -> DataFrame:
     headers = flag_members(headers, customers, {"tax_id": "till_tax_id"}, "_registered", spread=DOCUMENT_KEY)
     named = ~F.col("_anonymous").eqNullSafe(True)
     tax_id = F.when(F.col("_registered"), F.col("till_tax_id")).when(named, F.col("_payer_tax_id"))
-    parties = {"payer": F.when(named, F.col("kunrg")), "customer_id": F.hex(tax_id)}
+    parties = {"payer": F.when(named, F.col("kunrg")), "customer_id": tax_id}
     return headers.withColumns(parties).drop("_anonymous", "_payer_tax_id", "_registered")
 
 
 def with_pe_customer(documents: DataFrame, raw: RawTables, buyer: str = "kunag") -> DataFrame:
     """Add the customer_id of the buyer to PE documents."""
-    customers = raw.partners("CUSTOMER", PE).select("partner_no", F.hex("tax_id").alias("customer_id"))
+    customers = raw.partners("CUSTOMER", PE).select("partner_no", F.col("tax_id").alias("customer_id"))
     return lookup(documents, customers, {"partner_no": buyer}, spread=DOCUMENT_KEY)
 
 
-def with_ec_seller(lines: DataFrame, raw: RawTables) -> DataFrame:
-    """Add seller_id to EC lines: the originating order's seller, else the one at the till if on the staff."""
-    of_order = seller_mentions(raw).groupBy("vbeln").agg(F.min("seller_id").alias("_order_seller"))
-    lines = lookup(lines, of_order, {"vbeln": "aubel"}, spread=LINE_KEY)
-    lines = flag_members(lines, raw.partners("STAFF", EC), {"tax_id": "till_seller"}, "_on_staff", spread=LINE_KEY)
-    seller = F.coalesce("_order_seller", F.when(F.col("_on_staff"), F.hex("till_seller")))
-    return lines.withColumn("seller_id", seller).drop("_order_seller", "_on_staff")
+def with_order_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
+    """Add order_seller to EC lines: the least tax id among the sellers of the originating order."""
+    sellers = seller_mentions(inputs.raw).groupBy("vbeln").agg(F.min("tax_id").alias("order_seller"))
+    return lookup(lines, sellers, {"vbeln": "aubel"}, spread=LINE_KEY)
+
+
+def with_ec_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
+    """Add seller_id to EC lines: their order_seller, else the one at the till if on the staff."""
+    staff = measured(inputs.raw.partners("STAFF", EC).select("tax_id"))
+    lines = flag_members(lines, staff, {"tax_id": "till_seller"}, "_on_staff", spread=LINE_KEY)
+    seller = F.coalesce("order_seller", F.when(F.col("_on_staff"), F.col("till_seller")))
+    return lines.withColumn("seller_id", seller).drop("_on_staff")
+
+
+def with_readable_ids(rows: DataFrame) -> DataFrame:
+    """Spell out customer_id and seller_id as hex. That doubles their size, so it is best done last."""
+    return rows.withColumns({name: F.hex(name) for name in ("customer_id", "seller_id") if name in rows.columns})
 
 
 def identified_buyers(headers: DataFrame, raw: RawTables) -> DataFrame:
@@ -55,5 +65,6 @@ def identified_buyers(headers: DataFrame, raw: RawTables) -> DataFrame:
 def sales_parties_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The payer, customer and seller of every EC billing line."""
     inputs = SalesInputs.from_raw(spark, raw_dir, EC)
-    lines = with_ec_seller(inputs.lines(with_ec_customer(inputs.headers, inputs.raw)), inputs.raw)
+    lines = inputs.lines(with_ec_customer(inputs.headers, inputs.raw), by_order=[with_order_seller])
+    lines = with_readable_ids(with_ec_seller(lines, inputs))
     return lines.select("vbeln", "posnr", "payer", "customer_id", "seller_id")

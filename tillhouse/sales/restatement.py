@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +33,19 @@ def billed_in_dollars() -> Column:
 
 def restate(sales: DataFrame, amounts: Sequence[str], due: Column, rate: str = "rate") -> DataFrame:
     """Convert the amounts of the due rows to soles, unrounded. Without a rate they become null."""
-    converted = {name: F.col(name) * F.col(rate) for name in amounts}
-    return update_where(sales, due, {**converted, "waerk": F.lit(SOL)})
+    factor = F.when(due, F.col(rate)).otherwise(F.lit(Decimal(1)))
+    converted = {name: F.col(name) * F.col("_factor") for name in amounts}
+    sales = sales.withColumn("_factor", factor).withColumns(converted).drop("_factor")
+    return update_where(sales, due, {"waerk": F.lit(SOL)})
 
 
 def restate_stored_sales(
     table: StoredTable, rates: DataFrame, window: DateWindow, amounts: Sequence[str]
 ) -> RestatementReport:
-    """Restate a window of a stored table with land1, waerk and sale_date, at one rate per country and day.
+    """Restate a window of a stored table, at one rate per country and day.
 
-    Restated rows are no longer in dollars, so a second run finds nothing to do.
+    The table has land1 and waerk, and is filed by sale_date. Restated rows are no longer in dollars, so a
+    second run finds nothing to do.
     """
     due = billed_in_dollars() & within("sale_date", window)
     day_rates = rates.select("land1", F.col("valid_on").alias("sale_date"), F.col("rate").alias("_rate"))
@@ -50,10 +54,10 @@ def restate_stored_sales(
         restated = restate(lookup(sales, day_rates, ["land1", "sale_date"]), amounts, due, "_rate")
         return restated.select(*(F.col(field.name).cast(field.dataType) for field in sales.schema))
 
-    pending = lookup(table.read().where(due), day_rates, ["land1", "sale_date"])
+    pending = lookup(table.read(window=window).where(due), day_rates, ["land1", "sale_date"])
     report = RestatementReport(*pending.agg(F.count("*"), F.count_if(F.isnull("_rate"))).first())
     if report.restated:
-        table.rewrite(lambda sales: sales.where(due), convert)
+        table.rewrite(lambda sales: sales.where(due), convert, window=window)
     level = logging.WARNING if report.without_rate else logging.INFO
     log.log(level, "restated %d rows from %s; %d had no rate", report.restated, window, report.without_rate)
     return report

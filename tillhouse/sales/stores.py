@@ -1,7 +1,7 @@
 """The centre and storage location that a sale is reported under.
 
 Web sales are billed wherever they were picked or taken back, but are reported under the web centres.
-Both steps add store_werks and store_lgort and leave the line's own codes alone.
+Both steps add store_werks and store_lgort with their details, and leave the line's own codes alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, has_values
 from tillhouse.functions.text import UNDEFINED_CODE, null_if
-from tillhouse.operators.joins import flag_members, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.sales.inputs import BOLIVIA, ECUADOR, PERU, SalesInputs
 from tillhouse.settings import EC, PE
 from tillhouse.sources.documents import SHOP_CHANNEL, WEB_CHANNEL
@@ -18,6 +18,7 @@ from tillhouse.stock.valuation import EC_WEB_CENTRE, MAIN_STORAGE
 # Join keys from a catalog to the assigned centre, and to the assigned storage location.
 CENTRE_KEY = {"werks": "store_werks", "src": "src"}
 STORE_KEY = {**CENTRE_KEY, "lgort": "store_lgort"}
+STORE_COLUMNS = "store_werks store_lgort company centre_name centre_channel concept store_name store_type".split()
 
 # EC's web overrides in order of precedence: the values that a line must have, and the centre that it gets.
 EC_OVERRIDES = (
@@ -45,21 +46,32 @@ def with_ec_store(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     """Assign EC lines. A store that the catalog doesn't list in Ecuador becomes null."""
     override = F.coalesce(*(F.when(has_values(values), centre) for values, centre in EC_OVERRIDES))
     lines = lines.withColumn("_override", override).withColumn("store_werks", F.coalesce("_override", "werks"))
-    domestic = inputs.centres.where((F.col("src") == EC) & (F.col("centre_country") == ECUADOR))
-    single_storage = F.col("local_type").eqNullSafe(SINGLE_STORAGE_TYPE).alias("_single_storage")
-    lines = lookup(lines, domestic.select("werks", single_storage), {"werks": "store_werks"})
+    lines = lookup(lines, inputs.centres, CENTRE_KEY)
 
-    from_main = F.isnotnull("_override") | (F.col("_single_storage") & F.col("fkart").isin(*TILL_BILLING_TYPES))
-    storage = F.when(from_main, MAIN_STORAGE).when(F.col("lgort") == "", UNDEFINED_CODE).otherwise(F.col("lgort"))
-    lines = flag_members(lines.withColumn("store_lgort", storage), inputs.stores, STORE_KEY, "_listed")
+    at_till = has_values({"local_type": [SINGLE_STORAGE_TYPE], "fkart": TILL_BILLING_TYPES})
+    storage = (
+        F.when(F.isnotnull("_override") | at_till, MAIN_STORAGE)
+        .when(F.col("lgort") == "", UNDEFINED_CODE)
+        .otherwise(F.col("lgort"))
+    )
+    lines = lookup(lines.withColumn("store_lgort", storage), inputs.stores, STORE_KEY)
 
-    known = F.col("_listed") & F.isnotnull("_single_storage") & (F.col("land1") == ECUADOR)
-    assigned = {name: F.when(known, F.col(name)) for name in ("store_werks", "store_lgort")}
-    return lines.withColumns(assigned).drop("_override", "_single_storage", "_listed")
+    known = F.col("store_listed") & has_values({"centre_country": [ECUADOR], "land1": [ECUADOR]})
+    assigned = {name: F.when(F.col("_known"), F.col(name)) for name in STORE_COLUMNS}
+    return lines.withColumn("_known", known).withColumns(assigned).drop("_override", "_known")
 
 
-def with_pe_store(lines: DataFrame) -> DataFrame:
+def with_pe_store(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     """Assign lines of Peru and Bolivia, whether or not a catalog lists the result."""
+    return with_store_details(_with_pe_codes(lines), inputs)
+
+
+def with_store_details(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
+    """Add what the catalogs say about store_werks and store_lgort."""
+    return lookup(lookup(lines, inputs.centres, CENTRE_KEY), inputs.stores, STORE_KEY)
+
+
+def _with_pe_codes(lines: DataFrame) -> DataFrame:
     on_web = F.col("vtweg") == WEB_CHANNEL
     returned_in_shop = has_values({"vtweg": [SHOP_CHANNEL], "fkart": [SHOP_RETURN]}) & any_of(
         F.col("zuonr").startswith(series) for series in WEB_INVOICE_SERIES
@@ -87,4 +99,4 @@ def store_assignment_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def store_assignment_pe(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The centre and storage location that each billing line of Peru and Bolivia is reported under."""
-    return _assignments(with_pe_store(SalesInputs.from_raw(spark, raw_dir, PE).lines()))
+    return _assignments(_with_pe_codes(SalesInputs.from_raw(spark, raw_dir, PE).lines()))

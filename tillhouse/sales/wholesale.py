@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import holds
 from tillhouse.functions.money import MONEY, QUANTITY
-from tillhouse.sales.costs import with_real_cost
+from tillhouse.sales.costs import sales_at_real_cost
 from tillhouse.sales.inputs import PERU, SalesInputs
-from tillhouse.sales.measures import signed_sales
 from tillhouse.settings import PE
 
 # How the codes of wholesale centres begin, and the billing types that wholesale uses.
@@ -34,8 +33,7 @@ def with_wholesale(lines: DataFrame) -> DataFrame:
 
 def wholesale_split(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The wholesale part of every billing line of Peru and Bolivia; 0 on retail lines."""
-    inputs = SalesInputs.from_raw(spark, raw_dir, PE)
-    return with_wholesale(with_real_cost(signed_sales(inputs), inputs)).select(
+    return with_wholesale(sales_at_real_cost(SalesInputs.from_raw(spark, raw_dir, PE))).select(
         "vbeln",
         "posnr",
         "wholesale",

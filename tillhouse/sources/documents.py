@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import erp_date, erp_date_within
 from tillhouse.functions.money import LINE_MONEY, or_zero
+from tillhouse.operators.joins import broadcast_if_small, fits_broadcast
 from tillhouse.operators.picks import drop_copies
 from tillhouse.settings import DateWindow
 from tillhouse.sources.raw import RawTables
@@ -62,13 +63,30 @@ def billing_items(raw: RawTables, *sources: str) -> DataFrame:
     return with_condition_totals(raw.live("billing_lines", *sources))
 
 
-def billed_lines(items: DataFrame, headers: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """Each line once, with its header. `keep_empty` adds a row for each header without lines.
+def within_numbers_of(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Leave out lines that are numbered outside the range of the headers, and so can't belong to any.
 
-    Copies are dropped after the join: a filter on headers then thins the lines first, and dropping
-    reuses the join's partitioning instead of shuffling the largest table a second time.
+    Lines carry no date, but numbers mostly rise with time. The range reaches the scan, where it lets a
+    run for a short window skip the files of all earlier years.
     """
-    return drop_copies(items.join(headers, DOCUMENT_KEY, "right" if keep_empty else "inner"), LINE_KEY)
+    if fits_broadcast(items):
+        return items
+    first, last = (headers.agg(end("vbeln")).scalar() for end in (F.min, F.max))
+    return items.where(F.col("vbeln").between(first, last))
+
+
+def with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines that have one of the headers, with its columns."""
+    return lines.join(broadcast_if_small(headers), DOCUMENT_KEY)
+
+
+def billed_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
+    """Each line once, with its header.
+
+    Copies go first, most of them before any shuffle. Dropping them after the join would save a shuffle,
+    but would send all copies of a line to one task.
+    """
+    return with_header(drop_copies(items, LINE_KEY), headers)
 
 
 def invoice_headers(raw: RawTables, *sources: str, window: DateWindow | None = None) -> DataFrame:

@@ -52,8 +52,8 @@ def monthly_unit_costs(snapshots: DataFrame) -> DataFrame:
 
 def moving_prices(raw: RawTables, source: str, centres: Sequence[str]) -> DataFrame:
     """The nonzero moving average prices at some centres; a product may have several."""
-    prices = raw.cost_feed(["PRICE"], source)
-    return prices.where(F.col("werks").isin(*centres) & (F.col("amount") != 0)).select("matnr", "werks", "amount")
+    prices = raw.cost_feed(["PRICE"], source).where(F.col("werks").isin(*centres) & (F.col("amount") != 0))
+    return prices.select("src", "matnr", "werks", "amount")
 
 
 def web_costs(raw: RawTables, *sources: str, with_history: bool = True) -> DataFrame:

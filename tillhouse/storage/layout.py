@@ -43,11 +43,16 @@ class Layout:
         return [*self.partition_by, MONTH] if self.date_column else list(self.partition_by)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Distribute rows for writing, such that a hot folder or key is shared by several tasks."""
+        """Distribute rows for writing, such that a hot folder or key is shared by several tasks.
+
+        Dates make many folders, and every task would write a small file into each, so rows are brought
+        together by folder first. The few folders of sources or feeds aren't worth that shuffle.
+        """
         if self.date_column:
             rows = rows.withColumn(MONTH, month_start(date_of(rows, self.date_column)))
         if not self.cluster_by:
-            return rows.hint("rebalance", *self.folder_columns) if self.folder_columns else rows
+            by_date = any(kind == "date" for name, kind in rows.dtypes if name in self.folder_columns)
+            return rows.hint("rebalance", *self.folder_columns) if by_date else rows
         order = [*self.folder_columns, *self.cluster_by]
         # A hash of the row and the partition it comes from lets ranges cut through equal keys and copies.
         hashable = [name for name, kind in rows.dtypes if "map<" not in kind]

@@ -150,17 +150,24 @@ class StoredTable:
         self.replace(empty_frame(self.spark, self.version().schema), {}, window, date_column)
 
     def rewrite(
-        self, affected: Transform, change: Transform, progress: Progress | None = None, window: DateWindow | None = None
+        self,
+        affected: Transform,
+        change: Transform,
+        *,
+        share: Share | None = None,
+        window: DateWindow | None = None,
+        progress: Progress | None = None,
     ) -> None:
         """Change some rows, rewriting only the folders that hold them.
 
         `affected` filters the table down to the rows that may change. `change` gets all rows of their
         folders and gives the rows to store instead, to which it may add new ones. If the affected rows
-        are known to be dated within a window, passing it spares the search all other months.
+        are known to lie in a share or a window, passing it spares the search all other folders.
         """
         version = self.version()
-        stale = self._folders_holding(version, version.folders_of({}, window), affected)
-        self._swap(version, stale, change(self._read(version, stale)), progress=progress)
+        stale = self._folders_holding(version, version.folders_of(share, window), affected)
+        changed = change(self._read(version, stale))
+        self._swap(version, stale, changed, share=share, allowed=row_in_share(share or {}), progress=progress)
 
     def upsert(
         self,
@@ -180,7 +187,7 @@ class StoredTable:
             return first_per_key(contenders, keys, [*prefer, F.desc("_offered")]).drop("_offered")
 
         if self.has_rows():
-            self.rewrite(lambda stored: with_keys_of(stored, rows, keys), winners, progress, window)
+            self.rewrite(lambda stored: with_keys_of(stored, rows, keys), winners, window=window, progress=progress)
         else:
             self.append(first_per_key(rows, keys, prefer) if prefer else rows, progress)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import QUANTITY, total
 from tillhouse.mart import Mart
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.picks import drop_copies
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.measures import with_signed_measures
@@ -20,7 +21,7 @@ DAY_KEY = ("sale_date", "werks")
 
 def _signed_lines(items: DataFrame, inputs: SalesInputs) -> DataFrame:
     """Each line of a batch once, signed, with the reason if it can't be counted."""
-    lines = drop_copies(with_condition_totals(items).join(inputs.headers, DOCUMENT_KEY, "left"), LINE_KEY)
+    lines = lookup(drop_copies(with_condition_totals(items), LINE_KEY), inputs.headers, DOCUMENT_KEY)
     reason = F.when(F.isnull("header_loaded_at"), "NO_HEADER").when(F.isnull("sale_date"), "BAD_DATE")
     return with_signed_measures(lines, inputs).select(*LINE_KEY, *DAY_KEY, "qty", "net", "tax", reason.alias("reason"))
 
