@@ -18,12 +18,14 @@ from tillhouse.sources.raw import RawTables
 # The lengths of reprocess window, in days, that are compared.
 WINDOW_LENGTHS = (0, 1, 3, 7, 15, 30, 60, 90, 180)
 
+REPEATED = "repeated"
+
 
 def _checks() -> dict[str, Column]:
     """Each check's name, and when a line fails it."""
     has_header = F.isnotnull("header_loaded_at")
     return {
-        "repeated": F.col("copies") > 1,
+        REPEATED: F.col("copies") > 1,
         "no_header": ~has_header,
         "bad_date": has_header & F.isnull("sale_date"),
         "no_sign_rule": has_header & ~F.col("has_rule"),
@@ -36,7 +38,7 @@ def _checks() -> dict[str, Column]:
 
 
 def billing_findings(raw: RawTables) -> DataFrame:
-    """The key of every distinct billing line that fails a check, once per check that it fails."""
+    """The key and the number of copies of every billing line that fails a check, once per check that it fails."""
     lines = (
         billing_items(raw)
         .groupBy(*LINE_KEY, "matnr", "werks", "vgbel", "vgpos", "listed_cost", "fkimg", "netwr")
@@ -52,7 +54,7 @@ def billing_findings(raw: RawTables) -> DataFrame:
     for flag, (master, keys) in masters.items():
         lines = flag_members(lines, master, keys, flag, spread=LINE_KEY)
     failed = F.array(*(F.when(fails, name) for name, fails in _checks().items()))
-    return lines.select(*LINE_KEY, F.explode(failed).alias("check_name")).where(F.isnotnull("check_name"))
+    return lines.select(*LINE_KEY, "copies", F.explode(failed).alias("check_name")).where(F.isnotnull("check_name"))
 
 
 def billing_quality_audit(spark: SparkSession, raw_dir: str, mart_dir: str | None = None) -> DataFrame:
@@ -60,12 +62,14 @@ def billing_quality_audit(spark: SparkSession, raw_dir: str, mart_dir: str | Non
     mart = Mart(spark, raw_dir, mart_dir)
     findings = mart.table("billing_findings")
     findings.overwrite(billing_findings(mart.raw))
-    lines = mart.raw.live("billing_lines").select(*LINE_KEY).distinct().groupBy("src").agg(F.count("*").alias("checked"))
-    per_check = lines.withColumn("check_name", F.explode(F.lit(list(_checks()))))
+    # The findings tell how many rows are surplus copies, so the distinct lines are counted without a shuffle.
+    delivered = mart.raw.live("billing_lines").select("src", F.lit(1).alias("lines"))
+    surplus = findings.read({"check_name": REPEATED}).select("src", (1 - F.col("copies")).alias("lines"))
+    checked = stack(delivered, surplus).groupBy("src").agg(F.sum("lines").alias("checked"))
     return (
-        stack(per_check, findings.read())
+        stack(checked.withColumn("check_name", F.explode(F.lit(list(_checks())))), findings.read())
         .groupBy("src", "check_name")
-        .agg(F.max("checked").alias("checked"), F.count_if(F.isnull("checked")).alias("failed"))
+        .agg(F.max("checked").alias("checked"), F.count("copies").alias("failed"))
     )
 
 

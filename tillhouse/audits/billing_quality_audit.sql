@@ -12,7 +12,8 @@ WITH verdicts AS (
             AS no_sign_rule,
         NOT EXISTS (FROM products p WHERE p.src = l.src AND p.matnr = l.matnr) AS unknown_product,
         NOT EXISTS (FROM latest_centres c WHERE c.src = l.src AND c.werks = l.werks) AS unknown_centre,
-        vgbel IS NOT NULL AND NOT EXISTS (FROM live_orders o WHERE o.src = l.src AND o.vbeln = vgbel AND o.posnr = vgpos)
+        vgbel IS NOT NULL
+            AND NOT EXISTS (FROM live_orders o WHERE o.src = l.src AND o.vbeln = vgbel AND o.posnr = vgpos)
             AS dangling_order,
         vprs IS NULL AS no_cost,
         fkimg IS NULL OR netwr IS NULL AS null_measure

@@ -12,7 +12,8 @@ both_kinds AS (
 )
 SELECT doc_kind, vbeln, posnr, doc_date, created_on,
     erzet[1:2] || ':' || erzet[3:4] || ':' || erzet[5:6] AS created_time, doc_class, reference, matnr,
-    (SELECT upper(arg_max_null(ddtext, row_id)) FROM texts WHERE domname = 'VBTYP' AND code[:1] = vbtyp[:1]) AS type_text,
+    (SELECT upper(arg_max_null(ddtext, row_id)) FROM texts WHERE domname = 'VBTYP' AND code[:1] = vbtyp[:1])
+        AS type_text,
     status,
     (SELECT arg_max_null(ddtext, row_id) FROM texts WHERE domname = 'STATUS' AND code = status) AS status_text,
     packed_on, shipped_on, delivered_on, carrier,

@@ -30,7 +30,9 @@ COLUMNS = (
     "doc_kind vbeln posnr doc_date created_on created_time doc_class reference matnr type_text status "
     "status_text packed_on shipped_on delivered_on carrier class_text terms_text ref_order ref_posnr"
 ).split()
-MILESTONE_TIMES = ("packed_time", "shipped_time", "delivered_time")
+
+# Stored too, but not given back by the load.
+DETAILS = "vbtyp vtweg zterm assignment payment_ticket rejection_reason packed_time shipped_time delivered_time".split()
 
 
 def _with_label(rows: DataFrame, raw: RawTables, domain: str, code: str, name: str) -> DataFrame:
@@ -55,20 +57,21 @@ def _order_rows(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame
         _with_label(lines, raw, "STATUS", "zzestado", "status_text")
         .withColumns({"doc_kind": F.lit(ORDER), "doc_date": erp_date_or_unset("bstdk")})
         .withColumnsRenamed({"auart": "doc_class", "bstnk": "reference", "zzestado": "status"})
+        .withColumnsRenamed({"zzidpago": "payment_ticket", "abgru": "rejection_reason"})
     )
 
 
 def _invoice_rows(raw: RawTables, window: DateWindow) -> DataFrame:
     """Headers without lines are found apart, since an outer join couldn't split the lines of a huge document."""
     headers = billing_headers(raw, EC, window=window)
-    items = within_numbers_of(raw.live("billing_lines", EC), headers)
+    items = within_numbers_of(raw.live("billing_lines", EC), headers, window)
     return (
         stack(billed_lines(items, headers), without_keys_of(headers, items, DOCUMENT_KEY))
         .transform(_with_label, raw, "FKART", "fkart", "class_text")
         .transform(_with_label, raw, "ZTERM", "zterm", "terms_text")
         .withColumn("doc_kind", F.lit(INVOICE))
         .withColumnsRenamed({"sale_date": "doc_date", "fkart": "doc_class", "xblnr": "reference"})
-        .withColumnsRenamed({"vgbel": "ref_order", "vgpos": "ref_posnr"})
+        .withColumnsRenamed({"vgbel": "ref_order", "vgpos": "ref_posnr", "zuonr": "assignment"})
     )
 
 
@@ -80,7 +83,7 @@ def document_catalog(raw: RawTables, cipher: Cipher, window: DateWindow) -> Data
         "created_time": erp_clock("erzet"),
         "carrier": cipher.encrypt("carrier"),
     }
-    return documents.withColumns(derived).select("src", *COLUMNS, *MILESTONE_TIMES)
+    return documents.withColumns(derived).select("src", *COLUMNS, *DETAILS)
 
 
 def document_catalog_load(

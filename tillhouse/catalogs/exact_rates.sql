@@ -1,7 +1,8 @@
 -- Usable dollar quotes per country, with the rate as a decimal.
 -- uses: live_lookups
 WITH quotes AS (
-    SELECT rate.*, CASE WHEN rate.gdatu SIMILAR TO '[0-9]{8}' THEN translate(rate.gdatu, '0123456789', '9876543210') END AS digits
+    SELECT rate.*,
+        CASE WHEN rate.gdatu SIMILAR TO '[0-9]{8}' THEN translate(rate.gdatu, '0123456789', '9876543210') END AS digits
     FROM live_lookups WHERE kind = 'rate' AND src = 'PE'
 ),
 countries AS (SELECT country.* FROM live_lookups WHERE kind = 'country' AND src = 'PE')

@@ -11,4 +11,5 @@ UNION
 SELECT src, NULL, budget.almacen, budget.name, NULL, 'JDE' FROM live_lookups
 WHERE kind = 'budget' AND src = 'EC' AND budget.almacen NOT IN (SELECT lgort FROM locations WHERE src = 'EC')
 UNION
-SELECT src, werks, lgort, lgobe, NULL, 'SAP' FROM locations WHERE src = 'PE' AND lgobe NOT IN ('NO USAR', 'DETERIORADOS')
+SELECT src, werks, lgort, lgobe, NULL, 'SAP' FROM locations
+WHERE src = 'PE' AND lgobe NOT IN ('NO USAR', 'DETERIORADOS')

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cipher import Cipher
 from tillhouse.settings import DateWindow, RunSettings
 from tillhouse.sources.raw import RawTables
+from tillhouse.storage.area import TableArea
 from tillhouse.storage.layout import Layout, Share
-from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +31,7 @@ LAYOUTS = {
     "document_catalog": Layout(BY_SOURCE, date_column="doc_date"),
     "shipping_catalog": Layout(("source_system", "src"), cluster_by=("code",)),
     "sales_fact": Layout(BY_SOURCE, date_column="sale_date"),
+    "order_fact": Layout(BY_SOURCE, date_column="order_created_on"),
     "billed_lines": Layout(BY_SOURCE, date_column="sale_date"),
     "payment_collections": Layout(("src", "feed")),
     "stock_movements": Layout(("src", "posted_on")),
@@ -50,7 +50,7 @@ LAYOUTS = {
 }
 
 
-class Mart:
+class Mart(TableArea):
     """One run's raw tables, stored tables and settings.
 
     Without `mart_dir` the run is a trial: its tables go to a scratch folder that ends with the application.
@@ -59,21 +59,14 @@ class Mart:
     def __init__(
         self, spark: SparkSession, raw_dir: str, mart_dir: str | None = None, settings: RunSettings | None = None
     ):
-        self.spark = spark
+        super().__init__(spark, mart_dir, LAYOUTS)
         self.settings = settings or RunSettings()
         self.raw = RawTables(spark, raw_dir, self.settings.tenants)
-        self.folder = mart_dir or scratch_folder(spark, "mart")
 
     @cached_property
     def cipher(self) -> Cipher:
         return Cipher(self.spark, self.settings.cipher_key)
 
-    def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", LAYOUTS.get(name))
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
     def stamp(self, rows: DataFrame, system: str = ERP) -> DataFrame:
         """Add the system that the rows come from and the run that loads them."""
         return rows.withColumns({"source_system": F.lit(system), "run_ts": F.lit(self.settings.run_ts)})

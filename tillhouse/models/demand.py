@@ -16,7 +16,7 @@ from tillhouse.mart import Mart
 from tillhouse.models.quality import record_absolute_error
 from tillhouse.operators.joins import lookup
 from tillhouse.settings import DateWindow
-from tillhouse.sources.documents import DOCUMENT_KEY, billed_lines, billed_units, invoice_headers
+from tillhouse.sources.documents import billed_totals, billed_units, invoice_headers
 from tillhouse.sources.raw import RawTables
 from tillhouse.storage.scratch import materialize
 
@@ -33,10 +33,10 @@ CENTRE = ("src", "werks")
 def weekly_demand(raw: RawTables, origin: date, weeks: int) -> DataFrame:
     """Units and invoices per centre and week. Week 0 starts at the origin; earlier weeks are negative."""
     until_horizon = DateWindow(date.min, origin + timedelta(weeks=weeks, days=-1))
-    lines = billed_lines(raw.live("billing_lines").where(F.isnotnull("werks")), invoice_headers(raw, window=until_horizon))
-    week = F.floor(F.datediff("sale_date", day(origin)) / 7).cast("int")
-    invoices = lines.groupBy(*DOCUMENT_KEY, "werks", week.alias("week")).agg(F.sum(billed_units()).alias("units"))
-    return invoices.groupBy(*CENTRE, "week").agg(F.sum("units").alias("units"), F.count("*").alias("invoices"))
+    items = raw.live("billing_lines").where(F.isnotnull("werks"))
+    invoices = billed_totals(items, invoice_headers(raw, window=until_horizon), ["werks"], units=F.sum(billed_units()))
+    week = F.floor(F.datediff("sale_date", day(origin)) / 7).cast("int").alias("week")
+    return invoices.groupBy(*CENTRE, week).agg(F.sum("units").alias("units"), F.count("*").alias("invoices"))
 
 
 def _expected_traffic(traffic: DataFrame, weeks: int) -> DataFrame:
@@ -74,7 +74,11 @@ def forecast_units(history: DataFrame, weeks: int) -> DataFrame:
 
 
 def store_demand_forecast(
-    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, origin: date = SAMPLE_ORIGIN, weeks: int = HORIZON_WEEKS
+    spark: SparkSession,
+    raw_dir: str,
+    mart_dir: str | None = None,
+    origin: date = SAMPLE_ORIGIN,
+    weeks: int = HORIZON_WEEKS,
 ) -> DataFrame:
     """Forecast the weeks from a Monday on, knowing only earlier sales, and set the actual units beside them.
 

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
-from tillhouse.functions.money import or_zero, ratio
+from tillhouse.functions.money import or_zero
 from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import flag_members, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered_up_to, running_totals
 from tillhouse.operators.picks import top_per_key
 from tillhouse.operators.shapes import stack
@@ -28,6 +28,10 @@ from tillhouse.storage.scratch import materialize
 MIN_SHARED_INVOICES = 3
 MIN_SURPRISE = 4
 
+# It must also be on this share of the product's invoices beyond chance. On many invoices the faintest
+# effect is significant, and a carrier bag would otherwise recommend the whole assortment.
+MIN_EXCESS = 0.02
+
 CUSTOMER = ("kunag", "src")
 PRODUCT = ("item", "src")
 
@@ -45,38 +49,49 @@ def _companions(contents: DataFrame, popularity: DataFrame) -> DataFrame:
     """The products (item) that accompany a product (bought) beyond chance, and by how much (excess)."""
     pairs = frequent_pairs(contents, ["src"], MIN_SHARED_INVOICES)
     directions = (
-        F.struct(F.col(f"item_{one}").alias("bought"), F.col(f"item_{other}").alias("item"), F.col(f"baskets_{one}").alias("baskets"))
+        F.struct(
+            F.col(f"item_{one}").alias("bought"),
+            F.col(f"item_{other}").alias("item"),
+            F.col(f"baskets_{one}").alias("baskets"),
+        )
         for one, other in ("ab", "ba")
     )
     rules = lookup(pairs.select("src", "together", F.inline(F.array(*directions))), popularity, PRODUCT)
     by_chance = F.col("baskets") * F.col("share")
     surplus = F.col("together") - by_chance
-    return rules.where(surplus >= MIN_SURPRISE * F.sqrt(by_chance)).select(
-        "src", "bought", "item", "share", (surplus / F.col("baskets")).alias("excess")
+    return (
+        rules.where(surplus >= MIN_SURPRISE * F.sqrt(by_chance))
+        .select("src", "bought", "item", "share", (surplus / F.col("baskets")).alias("excess"))
+        .where(F.col("excess") >= MIN_EXCESS)
     )
 
 
-def _candidates(purchases: DataFrame, companions: DataFrame, *others: DataFrame) -> DataFrame:
-    """Each customer's unbought companions and other offers, with their share and their mean excess."""
-    related = purchases.withColumnRenamed("item", "bought").join(companions, ["bought", "src"])
-    offers = (
-        stack(related, purchases.withColumn("owned", F.lit(True)), *others)
+def _candidates(purchases: DataFrame, companions: DataFrame, others: DataFrame) -> DataFrame:
+    """Each customer's unbought companions and other products, with their share and their mean excess.
+
+    `listed` tells whether a product is among the others.
+    """
+    counted = lookup(purchases, purchases.groupBy(*CUSTOMER).count(), CUSTOMER)
+    related = counted.withColumnRenamed("item", "bought").join(companions, ["bought", "src"])
+    return (
+        stack(related, purchases.withColumn("owned", F.lit(True)), others.withColumn("listed", F.lit(True)))
         .groupBy(*CUSTOMER, "item")
-        .agg(F.max("share").alias("share"), F.sum("excess").alias("excess"), F.max("owned").alias("owned"))
+        .agg(
+            F.sum(F.col("excess") / F.col("count")).alias("excess"),
+            *(F.max(name).alias(name) for name in ("share", "owned", "listed")),
+        )
         .where(F.isnull("owned"))
     )
-    return lookup(offers, purchases.groupBy(*CUSTOMER).count(), CUSTOMER).withColumn("excess", ratio("excess", "count"))
 
 
 def _carry_over(purchases: DataFrame, companions: DataFrame) -> float:
     """The part of the predicted excess that came true on each customer's last day of buying something new."""
-    last_days = purchases.groupBy(*CUSTOMER).agg(F.max("first_on").alias("last_on"))
-    dated = lookup(purchases, last_days, CUSTOMER)
-    predicted = _candidates(dated.where(F.col("first_on") < F.col("last_on")), companions)
-    outcomes = flag_members(predicted, dated.where(F.col("first_on") == F.col("last_on")), [*CUSTOMER, "item"], "hit")
-    beyond_share = F.count_if("hit") - or_zero(F.sum("share"))
+    dated = lookup(purchases, purchases.groupBy(*CUSTOMER).agg(F.max("first_on").alias("last_on")), CUSTOMER)
+    is_latest = F.col("first_on") == F.col("last_on")
+    predicted = _candidates(dated.where(~is_latest), companions, dated.where(is_latest)).where(F.isnotnull("excess"))
+    beyond_share = F.count("listed") - or_zero(F.sum("share"))
     # One imaginary success gives full weight where there is too little history to tell.
-    weight = outcomes.agg((beyond_share + 1) / (or_zero(F.sum("excess")) + 1)).first()[0]
+    weight = predicted.agg((beyond_share + 1) / (or_zero(F.sum("excess")) + 1)).first()[0]
     return min(1.0, max(0.0, weight))
 
 

@@ -14,7 +14,7 @@ from tillhouse.functions.money import QUANTITY, total
 from tillhouse.mart import Mart
 from tillhouse.sales.parties import identified_buyers
 from tillhouse.settings import SAMPLE_TODAY, DateWindow
-from tillhouse.sources.documents import DOCUMENT_KEY, billed_lines, billed_units, invoice_headers
+from tillhouse.sources.documents import billed_totals, billed_units, invoice_headers
 from tillhouse.sources.raw import RawTables
 from tillhouse.storage.scratch import materialize, materialize_and_count
 
@@ -31,9 +31,7 @@ def buying_habits(raw: RawTables, today: date) -> DataFrame:
     """Days since the last invoice, invoices and units of each identified buyer."""
     invoices = identified_buyers(invoice_headers(raw, window=DateWindow(date.min, today)), raw)
     return (
-        billed_lines(raw.live("billing_lines"), invoices)
-        .groupBy(*DOCUMENT_KEY, "kunag", "sale_date")
-        .agg(F.sum(billed_units()).alias("units"))
+        billed_totals(raw.live("billing_lines"), invoices, units=F.sum(billed_units()))
         .groupBy("src", "kunag")
         .agg(
             F.datediff(day(today), F.max("sale_date")).alias("recency_days"),
@@ -45,7 +43,7 @@ def buying_habits(raw: RawTables, today: date) -> DataFrame:
 
 def _point(means: Sequence[float], deviations: Sequence[float]) -> Column:
     axes = zip(HABITS, means, deviations, strict=True)
-    return F.array(*((F.log1p(habit) - mean) / deviation if deviation else F.lit(0.0) for habit, mean, deviation in axes))
+    return F.array(*((F.log1p(habit) - mean) / spread if spread else F.lit(0.0) for habit, mean, spread in axes))
 
 
 def fit_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
@@ -58,9 +56,10 @@ def fit_segments(customers: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if distinct_points:
         features = points.select(array_to_vector(_point(means, deviations)).alias("features"), "count")
         centres = KMeans(k=segments, weightCol="count", seed=1, tol=0.005, maxIter=100).fit(features).clusterCenters()
+    by_units = sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1])
     rows = [
         {"segment": segment, "centre": centre, "means": means, "deviations": deviations}
-        for segment, centre in enumerate(sorted((centre.tolist() for centre in centres), key=lambda centre: centre[::-1]))
+        for segment, centre in enumerate(by_units)
     ]
     return customers.sparkSession.createDataFrame(pa.Table.from_pylist(rows, MODEL_SCHEMA))
 
@@ -74,7 +73,7 @@ def with_segment(customers: DataFrame, model: DataFrame) -> DataFrame:
     def distance(centre: Sequence[float]) -> Column:
         return sum((F.col("_point")[axis] - value) ** 2 for axis, value in enumerate(centre))
 
-    choices = (F.struct(distance(row.centre).alias("distance"), F.lit(row.segment).alias("segment")) for row in segments)
+    choices = (F.struct(distance(row.centre), F.lit(row.segment).alias("segment")) for row in segments)
     placed = customers.withColumn("_point", _point(segments[0].means, segments[0].deviations))
     return placed.withColumn("segment", F.array_min(F.array(*choices))["segment"]).drop("_point")
 

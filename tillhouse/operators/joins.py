@@ -78,7 +78,12 @@ class Series:
 
 
 def lookup_with_series(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], series: Mapping[str, Series], spread: Sequence[str] = ()
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    series: Mapping[str, Series],
+    *,
+    spread: Sequence[str] = (),
 ) -> DataFrame:
     """Like `lookup`, and add a column for each series in the same join, so the facts are shuffled only once.
 

@@ -10,7 +10,7 @@ from tillhouse.functions.columns import all_present, holds
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.shapes import align_to
 
-Assignments = Mapping[str, Column | int | bool]
+Assignments = Mapping[str, Column | int | bool | str]
 
 
 def update_where(rows: DataFrame, condition: Column, assignments: Assignments) -> DataFrame:

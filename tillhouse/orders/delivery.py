@@ -21,10 +21,9 @@ def carrier_lead_times(spark: SparkSession, raw_dir: str, cipher_key: str = SAMP
     raw = RawTables(spark, raw_dir)
     lines = with_milestones(order_lines(raw, EC), raw, Cipher(spark, cipher_key))
     ordered_on = erp_date("erdat")
+    days = F.datediff("delivered_on", ordered_on)
     histogram = (
-        lines.groupBy(
-            "carrier", month_start(ordered_on).alias("month_start"), F.datediff("delivered_on", ordered_on).alias("days")
-        )
+        lines.groupBy("carrier", month_start(ordered_on).alias("month_start"), days.alias("days"))
         .agg(F.count("*").alias("lines"))
         .where(F.col("days") >= 0)
     )

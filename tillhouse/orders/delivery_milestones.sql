@@ -7,7 +7,8 @@ WITH links AS (
     WHERE f.src = 'EC'
 )
 SELECT o.vbeln, o.posnr, max(x.dated) AS packed_on, max(x.clock) AS packed_time, max(s.dated) AS shipped_on,
-    max(s.clock) AS shipped_time, max(r.dated) AS delivered_on, max(r.clock) AS delivered_time, max(s.carrier) AS carrier
+    max(s.clock) AS shipped_time, max(r.dated) AS delivered_on, max(r.clock) AS delivered_time,
+    max(s.carrier) AS carrier
 FROM live_orders o
 LEFT JOIN links j ON j.vbtyp_n = 'J' AND j.vbelv = o.vbeln AND j.matnr = o.matnr
 LEFT JOIN links x ON x.vbtyp_n = 'X' AND x.vbelv = j.vbeln

@@ -18,5 +18,6 @@ SELECT code, ordered_on, promised_days, delivered_on,
         WHEN delivered_on <= ordered_on + promised_days THEN 'ON_TIME'
         ELSE 'LATE'
     END AS outcome,
-    CASE outcome WHEN 'LATE' THEN delivered_on - (ordered_on + promised_days) WHEN 'ON_TIME' THEN 0 END::INT AS days_late
+    CASE outcome WHEN 'LATE' THEN delivered_on - (ordered_on + promised_days) WHEN 'ON_TIME' THEN 0 END::INT
+        AS days_late
 FROM followed

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.cipher import Cipher
 from tillhouse.functions.dates import erp_clock, erp_date_or_unset
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, measured
 from tillhouse.operators.shapes import stack
 from tillhouse.settings import EC, SAMPLE_KEY
 from tillhouse.sources.documents import LINE_KEY, order_lines
@@ -32,9 +32,10 @@ def _milestone(name: str, kind: str) -> dict[str, Column]:
 
 def _dispatch_per_delivery(links: DataFrame, carriers: DataFrame) -> DataFrame:
     steps = links.where(F.col("vbtyp_n").isin(PACKING, SHIPMENT))
-    steps = lookup(steps, carriers, {"partner_no": F.when(F.col("vbtyp_n") == SHIPMENT, F.col("tdlnr"))}, spread=["vbelv"])
+    shipped_by = F.when(F.col("vbtyp_n") == SHIPMENT, F.col("tdlnr"))
     return (
-        steps.withColumns(_milestone("packed", PACKING) | _milestone("shipped", SHIPMENT))
+        lookup(steps, carriers, {"partner_no": shipped_by}, spread=["vbelv"])
+        .withColumns(_milestone("packed", PACKING) | _milestone("shipped", SHIPMENT))
         .groupBy(F.col("vbelv").alias("delivery"))
         .agg(*(F.max(name).alias(name) for name in DISPATCH_COLUMNS))
     )
@@ -47,12 +48,13 @@ def with_milestones(lines: DataFrame, raw: RawTables, cipher: Cipher) -> DataFra
     at every step, before the next join, keeps that fan-out from ever being spelled out.
     """
     links = raw.live("doc_flow", EC)
-    carriers = raw.partners("CARRIER", EC).select("partner_no", cipher.decrypt("name1").alias("carrier"))
+    carriers = measured(raw.partners("CARRIER", EC).select("partner_no", cipher.decrypt("name1").alias("carrier")))
     of_product = links.where(F.isnotnull("matnr"))
     deliveries = of_product.where(F.col("vbtyp_n") == DELIVERY)
     dispatched = lookup(deliveries, _dispatch_per_delivery(links, carriers), {"delivery": "vbeln"}, how="inner")
     handed_over = of_product.where(F.col("vbtyp_n") == HANDOVER).withColumns(_milestone("delivered", HANDOVER))
-    latest = stack(dispatched, handed_over).groupBy("vbelv", "matnr").agg(*(F.max(name).alias(name) for name in COLUMNS))
+    ordered_products = stack(dispatched, handed_over).groupBy("vbelv", "matnr")
+    latest = ordered_products.agg(*(F.max(name).alias(name) for name in COLUMNS))
     return lookup(lines, latest, {"vbelv": "vbeln", "matnr": "matnr"}, spread=LINE_KEY)
 
 

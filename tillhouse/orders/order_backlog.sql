@@ -9,7 +9,8 @@ WITH progress AS (
     WHERE kwmeng > 0 AND coalesce(abgru, '') = '' AND zzestado IS DISTINCT FROM '05'
 )
 SELECT src, vbeln, posnr, waerk, billed_qty, (kwmeng - billed_qty)::DECIMAL(28, 3) AS open_qty,
-    (sign(netwr) * ((abs(netwr * 200)::HUGEINT * (open_qty * 1000)::HUGEINT + whole) // (2 * whole)) * 0.01)::DECIMAL(28, 2)
+    (sign(netwr) * ((abs(netwr * 200)::HUGEINT * (open_qty * 1000)::HUGEINT + whole) // (2 * whole))
+        * 0.01)::DECIMAL(28, 2)
         AS open_net,
     (DATE '2023-04-30' - created_on)::INT AS age_days
 FROM progress WHERE billed_qty < kwmeng

@@ -14,4 +14,5 @@ SELECT DISTINCT concat(ticket, strftime(local_time, '%Y-%m-%d %H:%M:%S'), masked
         SELECT "label".code FROM live_lookups WHERE kind = 'label' AND src = 'EC' AND "label".domname = 'WAERS'
     ) THEN currency_code END AS currency,
     net::DOUBLE AS net, (r.net + tax)::DOUBLE AS total, ice::DOUBLE AS ice, 12 AS tax_percent
-FROM shifted r LEFT JOIN payment_media m ON m.card_mask = r.card_mask AND m.card_type = r.card_type AND m.brand = r.brand
+FROM shifted r
+LEFT JOIN payment_media m ON m.card_mask = r.card_mask AND m.card_type = r.card_type AND m.brand = r.brand

@@ -10,7 +10,8 @@ charges AS (
     GROUP BY ALL
 ),
 card_side AS (
-    SELECT ticket, sum(if(transaction_type = 'SALE', amount, -amount))::DECIMAL(28, 2) AS collected FROM charges GROUP BY 1
+    SELECT ticket, sum(if(transaction_type = 'SALE', amount, -amount))::DECIMAL(28, 2) AS collected
+    FROM charges GROUP BY 1
 )
 SELECT ticket, ordered, collected, CASE
     WHEN ordered = collected THEN 'MATCHED'

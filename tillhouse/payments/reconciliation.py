@@ -1,4 +1,4 @@
-"""Whether what was collected by card equals what was ordered."""
+"""Whether what was collected by card equals what was ordered, and whether anybody paid twice."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,17 @@ from tillhouse.sources.documents import order_lines
 from tillhouse.sources.raw import RawTables
 
 
+def approved_transactions(raw: RawTables) -> DataFrame:
+    """The sales, voids and refunds that moved money on a ticket, each once and at its greatest reported amount."""
+    moves_money = has_values({"transaction_status": [APPROVED], "transaction_type": [SALE, VOID, REFUND]})
+    return (
+        raw.read("card_payments")
+        .where(moves_money & is_ticket("ticket_number"))
+        .groupBy("transaction_id", F.col("ticket_number").alias("ticket"), "transaction_type")
+        .agg(F.max(charged_amount()).alias("amount"), F.min("created").alias("created"))
+    )
+
+
 def payment_order_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per payment ticket: the EC order value, the card amount net of voids and refunds, and how they compare.
 
@@ -21,14 +32,8 @@ def payment_order_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame
     ordered = order_lines(raw, EC, where=is_ticket("zzidpago")).select(
         F.col("zzidpago").alias("ticket"), (or_zero("netwr") + or_zero("mwsbp")).alias("ordered")
     )
-    moves_money = has_values({"transaction_status": [APPROVED], "transaction_type": [SALE, VOID, REFUND]})
     direction = F.when(F.col("transaction_type") == SALE, 1).otherwise(-1)
-    collected = (
-        raw.read("card_payments")
-        .where(moves_money & is_ticket("ticket_number"))
-        .groupBy("transaction_id", F.col("ticket_number").alias("ticket"), "transaction_type")
-        .agg((F.max(charged_amount()) * direction).alias("collected"))
-    )
+    collected = approved_transactions(raw).select("ticket", (F.col("amount") * direction).alias("collected"))
     outcome = (
         F.when(F.isnull("collected"), "NO_PAYMENT")
         .when(F.isnull("ordered"), "NO_ORDER")
@@ -37,3 +42,25 @@ def payment_order_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame
     )
     totals = (F.sum(side).cast(MONEY).alias(side) for side in ("ordered", "collected"))
     return stack(ordered, collected).groupBy("ticket").agg(*totals).withColumn("outcome", outcome)
+
+
+def duplicate_charges(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The tickets on which one amount was charged more than once, and what is still owed to the customer.
+
+    A void or refund of exactly that amount settles one surplus charge.
+    """
+    is_sale = F.col("transaction_type") == SALE
+    charged_at = F.when(is_sale, F.col("created"))
+    unsettled = F.greatest(F.col("charges") - 1 - F.col("reversals"), F.lit(0))
+    return (
+        approved_transactions(RawTables(spark, raw_dir))
+        .groupBy("ticket", F.col("amount").cast(MONEY).alias("amount"))
+        .agg(
+            F.count_if(is_sale).alias("charges"),
+            F.count_if(~is_sale).alias("reversals"),
+            F.min(charged_at).alias("first_charged_at"),
+            F.max(charged_at).alias("last_charged_at"),
+        )
+        .where((F.col("charges") > 1) & (F.col("amount") > 0))
+        .withColumn("owed", (F.col("amount") * unsettled).cast(MONEY))
+    )

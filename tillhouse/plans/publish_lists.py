@@ -27,7 +27,11 @@ _CATALOGS = (
     Publication("document_catalog", "doc_date"),
     Publication("payment_collections"),
 )
-_SALES = (Publication("floor_area", "area_date"), Publication("sales_fact", "sale_date"))
+_SALES = (
+    Publication("floor_area", "area_date"),
+    Publication("sales_fact", "sale_date"),
+    Publication("order_fact", "order_created_on"),
+)
 _STOCK = (Publication("stock_movements", "posted_on"), Publication("stock_counts", "stock_date", snapshot=True))
 
 # Runs over the mart's tables.
@@ -49,4 +53,4 @@ RAW_EXTRACT = (
 )
 
 # The published tables that the retention rule applies to, with their date columns.
-RETAINED = {"sales_fact": "sale_date", "document_catalog": "doc_date"}
+RETAINED = {"sales_fact": "sale_date", "order_fact": "order_created_on"}

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
-from tillhouse.publishing.warehouse import DayParameter, Warehouse, given, given_window
+from tillhouse.publishing.warehouse import DayParameter, given, given_window
 from tillhouse.settings import DateWindow, local_today
+from tillhouse.storage.area import TableArea
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,12 @@ def expired_dates(now: datetime) -> DateWindow:
 
 
 def purge(
-    warehouse: Warehouse, table: str, date_column: str, now: datetime, start: DayParameter = None, end: DayParameter = None
+    warehouse: TableArea,
+    table: str,
+    date_column: str,
+    now: datetime,
+    start: DayParameter = None,
+    end: DayParameter = None,
 ) -> PurgeReport:
     """Delete a range of dates or, unless both its ends are given, the expired ones. Undated rows stay.
 
@@ -39,6 +45,6 @@ def purge(
     return PurgeReport(table, window)
 
 
-def purge_expired(warehouse: Warehouse, date_columns: Mapping[str, str], now: datetime) -> list[PurgeReport]:
+def purge_expired(warehouse: TableArea, date_columns: Mapping[str, str], now: datetime) -> list[PurgeReport]:
     """Apply the retention rule to each of the tables, given with its date column."""
     return [purge(warehouse, table, date_column, now) for table, date_column in date_columns.items()]

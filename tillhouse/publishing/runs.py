@@ -34,13 +34,14 @@ REPORT_SCHEMA = pa.schema(
 )
 
 
-def _publish(tables: Tables, warehouse: Warehouse, entry: Publication, window: DateWindow) -> PublishReport:
-    if entry.snapshot and not entry.initial:
-        return warehouse.publish_snapshot(tables, entry.table, entry.date_column, window, entry.source)
+def _publish(
+    tables: Tables, warehouse: Warehouse, entry: Publication, window: DateWindow, initial: bool
+) -> PublishReport:
+    window = window.last_day() if entry.snapshot else window
     return warehouse.publish(
         tables,
         entry.table,
-        initial=entry.initial,
+        initial=initial or entry.initial,
         start=window.start,
         end=window.end,
         date_column=entry.date_column,
@@ -53,16 +54,18 @@ def publish_waves(
     warehouse: Warehouse,
     waves: Sequence[Sequence[Publication]],
     window: DateWindow,
+    *,
+    initial: bool = False,
     seconds_per_table: float = SECONDS_PER_TABLE,
 ) -> DataFrame:
     """Publish each wave's tables side by side, and report what was written.
 
     A table that fails or runs out of time ends the run before the next wave. Every load replaces what it
-    covers, so the run can simply be started again.
+    covers, so the run can simply be started again. An `initial` run loads every table whole.
     """
     lines = []
     for number, wave in enumerate(waves, start=1):
-        loads = {entry.table: partial(_publish, tables, warehouse, entry, window) for entry in wave}
+        loads = {entry.table: partial(_publish, tables, warehouse, entry, window, initial) for entry in wave}
         if len(loads) < len(wave):
             raise ValueError(f"wave {number} names a table twice")
         for report in run_together(warehouse.spark, loads, seconds_per_table):

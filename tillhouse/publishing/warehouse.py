@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cipher import Cipher
 from tillhouse.functions.dates import dated_within
 from tillhouse.settings import SAMPLE_KEY, DateWindow
+from tillhouse.storage.area import TableArea
 from tillhouse.storage.layout import Layout
-from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -54,27 +53,18 @@ def given_window(start: DayParameter, end: DayParameter) -> DateWindow | None:
     return DateWindow(*map(date.fromisoformat, ends)) if all(ends) else None
 
 
-def run_window(
-    start: DayParameter, end: DayParameter, today: date, days: int = DEFAULT_REPROCESS_DAYS
-) -> DateWindow:
+def run_window(start: DayParameter, end: DayParameter, today: date, days: int = DEFAULT_REPROCESS_DAYS) -> DateWindow:
     """The window of a run: the given range, or else the days to reprocess up to today."""
     return given_window(start, end) or DateWindow.trailing(today, days)
 
 
-class Warehouse:
-    """The folder of published tables. Without a folder it is a trial that ends with the application."""
+class Warehouse(TableArea):
+    """The published tables, which analysts read."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None, cipher_key: str = SAMPLE_KEY):
-        self.spark = spark
-        self.folder = folder or scratch_folder(spark, "warehouse")
+        super().__init__(spark, folder)
         self._cipher = Cipher(spark, cipher_key)
 
-    def table(self, name: str, layout: Layout | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", layout)
-
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
     def publish(
         self,
         tables: Tables,

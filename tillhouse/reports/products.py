@@ -97,7 +97,8 @@ def product_return_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
     credit_notes = billing_headers(raw).where(F.col("vbtyp") == CREDIT_NOTE)
     returns = lookup(credit_notes, credited, {"vbeln": "sfakn", "src": "src"}, how="inner")
     lines = billed_lines(raw.live("billing_lines").where(is_filled("matnr")), stack(invoices, returns))
-    sold, returned = (total(F.when(F.col("vbtyp") == kind, billed_units()), QUANTITY) for kind in (INVOICE, CREDIT_NOTE))
+    sold = total(F.when(F.col("vbtyp") == INVOICE, billed_units()), QUANTITY)
+    returned = total(F.when(F.col("vbtyp") == CREDIT_NOTE, billed_units()), QUANTITY)
     return lines.groupBy("src", "matnr").agg(
         sold.alias("sold"),
         returned.alias("returned"),

@@ -1,6 +1,8 @@
 -- Monthly sales per country in dollars, each line rounded in whole cents.
 -- uses: dated_sales, exact_rates
-WITH quotes AS (SELECT to_currency, valid_on, max(rate) AS rate FROM exact_rates WHERE valid_on IS NOT NULL GROUP BY ALL),
+WITH quotes AS (
+    SELECT to_currency, valid_on, max(rate) AS rate FROM exact_rates WHERE valid_on IS NOT NULL GROUP BY ALL
+),
 converted AS (
     SELECT s.*, (if(waerk = 'USD', 1, rate)::DECIMAL(20, 5) * 100000)::HUGEINT AS divisor,
         sign(net) * ((abs(net * 100)::HUGEINT * 200000 + divisor) // (2 * divisor)) AS cents

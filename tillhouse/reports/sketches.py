@@ -11,7 +11,7 @@ from tillhouse.functions.money import total
 from tillhouse.functions.text import is_filled
 from tillhouse.mart import Mart
 from tillhouse.operators.shapes import stack
-from tillhouse.sources.documents import DOCUMENT_KEY, billed_lines, invoice_headers
+from tillhouse.sources.documents import billed_totals, invoice_headers
 from tillhouse.sources.raw import RawTables
 
 # 2^14 registers estimate a distinct count with a standard error under 1%.
@@ -50,7 +50,10 @@ def approx_distinct_customers(spark: SparkSession, raw_dir: str, mart_dir: str |
         .agg(F.count("*").alias("documents"), F.hll_sketch_agg("kunag", BUYER_SKETCH_BITS).alias("sketch"))
     )
     summaries = table.read()
-    estimates = (estimate_buyers(summaries, levels[: depth + 1]).withColumn("depth", F.lit(depth)) for depth in range(3))
+    estimates = (
+        estimate_buyers(summaries, levels[: depth + 1]).withColumn("depth", F.lit(depth))
+        for depth in range(len(levels))
+    )
     return stack(*estimates).select("src", "depth", "vtweg", "month_start", "documents", "buyers")
 
 
@@ -58,12 +61,10 @@ def approx_ticket_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The median and upper quantiles of invoice value per channel, currency and year."""
     raw = RawTables(spark, raw_dir)
     invoices = invoice_headers(raw).where(F.isnotnull("sale_date")).withColumn("sale_year", F.year("sale_date"))
-    group = ["vtweg", "waerk", "sale_year"]
-    tickets = billed_lines(raw.live("billing_lines"), invoices).groupBy(*DOCUMENT_KEY, *group)
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        tickets.agg(total("netwr").alias("value"))
-        .groupBy("src", *group)
+        billed_totals(raw.live("billing_lines"), invoices, value=total("netwr"))
+        .groupBy("src", "vtweg", "waerk", "sale_year")
         .agg(F.count("*").alias("tickets"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
 
@@ -80,7 +81,8 @@ def approx_frequent_products(spark: SparkSession, raw_dir: str) -> DataFrame:
         F.count("*").alias("lines"), F.call_function("approx_top_k_accumulate", "matnr", tracked).alias("summary")
     )
     sources = parts.groupBy("src").agg(
-        F.sum("lines").alias("total_lines"), F.call_function("approx_top_k_combine", "summary", tracked).alias("summary")
+        F.sum("lines").alias("total_lines"),
+        F.call_function("approx_top_k_combine", "summary", tracked).alias("summary"),
     )
     most_frequent = F.call_function("approx_top_k_estimate", "summary", F.lit(int(2 / REPORTING_SHARE)))
     return (

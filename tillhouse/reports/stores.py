@@ -85,6 +85,30 @@ def store_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
+def like_for_like_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Monthly growth of the centres that also sold in the same month a year before, beside that month's total.
+
+    Openings and closures move the total but not the growth.
+    """
+    series = ["src", "waerk", "werks"]
+    lines = dated_sales(SalesInputs.from_raw(spark, raw_dir)).dropna(subset=series)
+    months = lines.groupBy(*series, month_start("sale_date").alias("month_start")).agg(total("net").alias("net"))
+    by_year = Window.partitionBy(*series, F.month("month_start")).orderBy(F.year("month_start"))
+    this_year, last_year = F.col("comparable_net"), F.col("net_last_year")
+    return (
+        months.withColumn("net_last_year", F.max("net").over(by_year.rangeBetween(-1, -1)))
+        .groupBy("src", "waerk", "month_start")
+        .agg(
+            F.count("*").alias("centres"),
+            total("net").alias("net"),
+            F.count(last_year).alias("comparable_centres"),
+            total(F.when(last_year.isNotNull(), F.col("net"))).alias("comparable_net"),
+            total(last_year).alias("net_last_year"),
+        )
+        .withColumn("growth", F.when(last_year > 0, ratio(this_year - last_year, last_year)))
+    )
+
+
 def sales_usd_consolidated(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Monthly net sales per country in dollars. A day without a quote uses the latest one before it."""
     inputs = SalesInputs.from_raw(spark, raw_dir)

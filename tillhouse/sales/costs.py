@@ -113,7 +113,8 @@ def with_ec_imputed_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
 
     The cost billed in web storage isn't trusted; a storage code counts as such in every centre, once any
     web centre uses it. That cost is set pending, and then the steps below apply in order, each seeing
-    the result of those before: the moving price also replaces the zeros of the first.
+    the result of those before: the moving price also replaces the zeros of the first. `cost_basis` names
+    the last step that applied.
     """
     web_storage = inputs.stores.join(inputs.centres.where(_at_web_centre()), ["src", "werks"], "left_semi")
     lines = flag_members(lines, web_storage, {"lgort": "store_lgort"}, "_in_web_storage")
@@ -121,21 +122,22 @@ def with_ec_imputed_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     qty, stock_cost, price = F.col("qty"), F.col("stock_cost"), F.col("moving_price")
     pending, in_web_storage = F.col("cost") == PENDING, F.col("_in_web_storage")
     traceable = all_present("known_product", "seller_id")
-    unpriced_at_web_centre = F.col("unit_cost").isin(PENDING, 0) & (F.col("store_werks") == EC_WEB_CENTRE)
-    steps = [
-        (pending & ((qty == 0) | ~F.col("grp").isin(*GOODS_GROUPS)), 0, 0),
-        (
+    unpriced = F.col("unit_cost").isin(PENDING, 0) & (F.col("store_werks") == EC_WEB_CENTRE)
+    steps = {
+        "NO_GOODS": (pending & ((qty == 0) | ~F.col("grp").isin(*GOODS_GROUPS)), 0, 0),
+        "STOCK_COST": (
             pending & traceable & stock_cost.isNotNull(),
             F.round(qty * stock_cost, 7),
             F.when(qty > 0, stock_cost).otherwise(-stock_cost),
         ),
-        (unpriced_at_web_centre & traceable & price.isNotNull(), F.coalesce(qty * price, "cost"), price),
-        (pending & in_web_storage & (F.col("unit_cost") == PENDING), 0, 0),
-    ]
+        "MOVING_PRICE": (unpriced & traceable & price.isNotNull(), F.coalesce(qty * price, "cost"), price),
+        "NOT_FOUND": (pending & in_web_storage & (F.col("unit_cost") == PENDING), 0, 0),
+    }
+    lines = lines.withColumn("cost_basis", F.when(in_web_storage, "PENDING").otherwise("BILLED"))
     lines = update_where(lines, in_web_storage, {"cost": PENDING, "unit_cost": PENDING})
     imputable = F.col("sale_date") >= day(EC_IMPUTATION_START)
-    for applies, cost, unit_cost in steps:
-        lines = update_where(lines, imputable & applies, {"cost": cost, "unit_cost": unit_cost})
+    for basis, (applies, cost, unit_cost) in steps.items():
+        lines = update_where(lines, imputable & applies, {"cost": cost, "unit_cost": unit_cost, "cost_basis": basis})
     return cast_columns(lines, FINE_MONEY, "cost", "unit_cost").drop("_in_web_storage")
 
 
@@ -175,7 +177,8 @@ def with_pe_web_cost(lines: DataFrame) -> DataFrame:
     return lines.withColumn("web_cost", web_cost.cast(FINE_MONEY))
 
 
-def _imputed_ec_sales(inputs: SalesInputs, **more_figures: Series) -> DataFrame:
+def imputed_ec_sales(inputs: SalesInputs, **more_figures: Series) -> DataFrame:
+    """Each EC sales line, taken through everything that its imputed cost depends on."""
     return (
         inputs.lines(by_order=[with_order_seller])
         .transform(with_ec_seller, inputs)
@@ -195,7 +198,7 @@ def ledger_real_cost(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def cost_cascade_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The cost and unit cost of every EC billing line after imputation."""
-    return _imputed_ec_sales(SalesInputs.from_raw(spark, raw_dir, EC)).select("vbeln", "posnr", "cost", "unit_cost")
+    return imputed_ec_sales(SalesInputs.from_raw(spark, raw_dir, EC)).select("vbeln", "posnr", "cost", "unit_cost")
 
 
 def cost_cascade_pe(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -208,5 +211,5 @@ def cost_cascade_pe(spark: SparkSession, raw_dir: str) -> DataFrame:
 def web_cost_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every EC billing line at the day's web cost if a web centre sold it, else at its standard cost."""
     inputs = SalesInputs.from_raw(spark, raw_dir, EC)
-    lines = with_ec_web_cost(_imputed_ec_sales(inputs, day_cost=ec_day_cost(inputs)))
+    lines = with_ec_web_cost(imputed_ec_sales(inputs, day_cost=ec_day_cost(inputs)))
     return lines.select("vbeln", "posnr", "web_cost", "web_unit_cost")

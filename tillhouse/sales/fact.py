@@ -11,13 +11,7 @@ from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_labels, with_product
 from tillhouse.sales.measures import with_ec_unit_figures, with_pe_unit_figures, with_signed_measures
 from tillhouse.sales.order_links import book_returns, with_microsite, with_order
-from tillhouse.sales.parties import (
-    with_ec_customer,
-    with_ec_seller,
-    with_order_seller,
-    with_pe_customer,
-    with_readable_ids,
-)
+from tillhouse.sales.parties import with_buyer, with_ec_customer, with_ec_seller, with_order_seller, with_readable_ids
 from tillhouse.sales.restatement import billed_in_dollars, restate
 from tillhouse.sales.stores import with_ec_store, with_pe_store
 from tillhouse.sales.wholesale import with_wholesale
@@ -28,11 +22,11 @@ INPUTS = "billing_headers billing_lines order_lines ledger_lines cost_feeds prod
 _FIELDS = (
     ("src vbeln posnr", StringType()),
     ("return_flag", IntegerType()),
-    ("sale_date booked_on order_date", DateType()),
-    ("fkart vtweg land1 country_name waerk", StringType()),
-    ("werks lgort company centre_name concept store_name store_type", StringType()),
+    ("sale_date booked_on order_date order_created_on", DateType()),
+    ("fkart fiscal_no vtweg land1 country_name waerk", StringType()),
+    ("werks lgort company centre_name centre_channel concept store_name store_type", StringType()),
     ("matnr product_name product_group group_name brand activity", StringType()),
-    ("customer_id seller_id order_no order_status web_code microsite", StringType()),
+    ("customer_id seller_id order_no order_class order_status order_werks web_code microsite", StringType()),
     ("rate qty net gross discounted tax invoice_value unit_value discount_rate", DoubleType()),
     ("cost unit_cost real_cost margin web_cost web_unit_cost", DoubleType()),
     ("wholesale_qty wholesale_net wholesale_cost wholesale_real_cost", DoubleType()),
@@ -59,7 +53,8 @@ PE_COLUMNS = (
 
 def as_fact_rows(lines: DataFrame) -> DataFrame:
     """Bring finished lines into the fact's shape. Only here do exact amounts become doubles."""
-    lines = with_readable_ids(lines).withColumns({"werks": F.col("store_werks"), "lgort": F.col("store_lgort")})
+    reported_under = {"werks": F.col("store_werks"), "lgort": F.col("store_lgort")}
+    lines = with_readable_ids(lines).withColumns(reported_under).withColumnRenamed("xblnr", "fiscal_no")
     present = [field for field in SCHEMA if field.name in lines.columns]
     measures = (field.name for field in present if field.dataType == DoubleType())
     return align_to(cast_columns(lines.select(*(field.name for field in present)), "double", *measures), SCHEMA)
@@ -87,7 +82,7 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
 
 def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of Peru and Bolivia, with Peru's dollar sales already restated."""
-    headers = with_pe_customer(inputs.headers, inputs.raw)
+    headers = with_buyer(inputs.headers, inputs, "kunag")
     return (
         inputs.lines(headers, by_order=[costs.with_booked_cost, with_order])
         .transform(with_signed_measures, inputs)

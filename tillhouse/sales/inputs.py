@@ -51,14 +51,14 @@ class SalesInputs:
         return cls(RawTables(spark, raw_dir), sources or SOURCES)
 
     @classmethod
-    def from_mart(cls, mart: Mart, source: str) -> SalesInputs:
-        """One source's sales in a run's window and mode, with the catalogs that the mart already holds."""
+    def from_mart(cls, mart: Mart, *sources: str) -> SalesInputs:
+        """The given sources' sales in a run's window and mode, with the catalogs that the mart already holds."""
         stored = {
-            name: mart.table(name).read({"src": owner})
-            for name, owner in (("store_catalog", source), ("rate_catalog", PE))
-            if mart.table(name).has_rows({"src": owner})
+            name: mart.table(name).read({"src": owners})
+            for name, owners in (("store_catalog", sources), ("rate_catalog", (PE,)))
+            if all(mart.table(name).has_rows({"src": owner}) for owner in owners)
         }
-        return cls(mart.raw, (source,), mart.settings.window, mart.settings.mode, stored)
+        return cls(mart.raw, sources, mart.settings.window, mart.settings.mode, stored)
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -72,9 +72,7 @@ class SalesInputs:
         name none; they bypass those joins and get nulls.
         """
         headers = self.headers if headers is None else headers
-        items = billing_items(self.raw, *self.sources)
-        if self.window:
-            items = within_numbers_of(items, self.headers)
+        items = within_numbers_of(billing_items(self.raw, *self.sources), self.headers, self.window)
         if not by_order:
             return billed_lines(items, headers)
         names_order = F.isnotnull("vgbel") | F.isnotnull("aubel")

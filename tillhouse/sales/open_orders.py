@@ -6,17 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import has_values
-from tillhouse.functions.dates import erp_date, erp_date_or_unset
-from tillhouse.functions.text import null_if
 from tillhouse.mart import Mart
 from tillhouse.operators.mutations import refresh_subset
 from tillhouse.sales.costs import pe_day_cost, with_pe_web_cost
 from tillhouse.sales.fact import as_fact_rows, load_sales
 from tillhouse.sales.inputs import BOLIVIA, PERU, SalesInputs
-from tillhouse.sales.labels import with_labels, with_product
-from tillhouse.sales.order_links import with_microsite
-from tillhouse.sales.parties import with_pe_customer
-from tillhouse.sales.stores import with_store_details
+from tillhouse.sales.order_fact import as_sales
 from tillhouse.settings import PE, Mode, RunSettings
 from tillhouse.sources.documents import order_lines
 
@@ -33,29 +28,11 @@ def open_order_rows(inputs: SalesInputs) -> DataFrame:
     """Bolivia's order lines in preparation as rows of the sales fact, at the current feed's web cost."""
     inputs = dataclasses.replace(inputs, mode=Mode.OPERATIONAL)
     orders = order_lines(inputs.raw, PE, where=has_values({"zzestado": [IN_PREPARATION], "land1": [BOLIVIA]}))
-    as_sales = (
-        orders.withColumnsRenamed({"kwmeng": "qty", "netwr": "net", "mwsbp": "tax", "wavwr": "cost"})
-        .withColumnsRenamed({"zzestado": "order_status", "bstnk": "web_code"})
-        .withColumns({"sale_date": erp_date("erdat"), "order_date": erp_date_or_unset("bstdk")})
-        .withColumns(
-            {
-                "order_no": F.col("vbeln"),
-                "booked_on": F.coalesce("order_date", "sale_date"),
-                "store_werks": F.col("werks"),
-                "store_lgort": null_if("lgort", ""),
-                "invoice_value": F.col("net") + F.col("tax"),
-                "real_cost": F.col("cost"),
-                "margin": F.col("net") - F.col("cost"),
-            }
-        )
-    )
+    net, cost = F.col("net"), F.col("cost")
     return (
-        with_pe_customer(as_sales, inputs.raw, buyer="kunnr")
-        .transform(with_product, inputs, day_cost=pe_day_cost(inputs))
+        as_sales(orders, inputs, day_cost=pe_day_cost(inputs))
+        .withColumns({"invoice_value": net + F.col("tax"), "real_cost": cost, "margin": net - cost})
         .transform(with_pe_web_cost)
-        .transform(with_store_details, inputs)
-        .transform(with_microsite)
-        .transform(with_labels, inputs)
         .transform(as_fact_rows)
     )
 

@@ -4,8 +4,8 @@ SELECT vbeln, posnr, return_flag, sale_date, booked_on, land1, waerk, matnr, wer
     margin, rate, web_cost
 FROM sales_fact_pe_load WHERE order_status IS DISTINCT FROM '02'
 UNION ALL
-SELECT vbeln, posnr, NULL, created_on, coalesce(order_date, created_on), land1, waerk, matnr, werks, '02', kwmeng, netwr,
-    wavwr, netwr - wavwr,
+SELECT vbeln, posnr, NULL, created_on, coalesce(order_date, created_on), land1, waerk, matnr, werks, '02', kwmeng,
+    netwr, wavwr, netwr - wavwr,
     (SELECT max(rate) FROM rate_catalog_load r WHERE r.land1 = 'BO' AND valid_on = created_on),
     if(year(created_on) >= 2021, kwmeng * (
         SELECT operational_cost FROM web_cost_source_pick w

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of, has_values
-from tillhouse.functions.dates import day, erp_date_or_unset
+from tillhouse.functions.dates import day, erp_date, erp_date_or_unset
 from tillhouse.operators.joins import lookup
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_product
@@ -25,18 +25,26 @@ ON_ORDER_DATE = 0
 ON_RETURN_DATE = 1
 
 
+def order_details() -> dict[str, Column]:
+    """What a sale shows of its order line."""
+    return {
+        "order_date": erp_date_or_unset("bstdk"),
+        "order_created_on": erp_date("erdat"),
+        "order_class": F.col("auart"),
+        "order_status": F.col("zzestado"),
+        "order_werks": F.col("werks"),
+        "web_code": F.col("bstnk"),
+    }
+
+
 def with_order(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
-    """Add order_no, order_date, order_status and web_code.
+    """Add order_no and the order's details.
 
     The order is the one whose line is billed; failing that, PE takes the originating order. Its
-    attributes are read at the billing line's own position, which is how the business reports them.
+    details are read at the billing line's own position, which is how the business reports them.
     """
-    orders = order_lines(inputs.raw, *inputs.sources).select(
-        *LINE_KEY,
-        erp_date_or_unset("bstdk").alias("order_date"),
-        F.col("zzestado").alias("order_status"),
-        F.col("bstnk").alias("web_code"),
-    )
+    details = order_details()
+    orders = order_lines(inputs.raw, *inputs.sources).withColumns(details).select(*LINE_KEY, *details)
     billed = orders.select(*LINE_KEY, F.col("vbeln").alias("order_no"))
     lines = lookup(lines, billed, {"vbeln": "vgbel", "posnr": "vgpos", "src": "src"}, spread=LINE_KEY)
     lines = lines.withColumn("order_no", F.coalesce("order_no", F.when(F.col("src") == PE, F.col("aubel"))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import flag_members, lookup, measured
 from tillhouse.orders.sellers import seller_mentions
 from tillhouse.sales.inputs import SalesInputs
-from tillhouse.settings import EC, PE
+from tillhouse.settings import EC
 from tillhouse.sources.documents import DOCUMENT_KEY, LINE_KEY
 from tillhouse.sources.raw import RawTables
 
@@ -31,10 +31,11 @@ def with_ec_customer(headers: DataFrame, raw: RawTables) -> DataFrame:
     return headers.withColumns(parties).drop("_anonymous", "_payer_tax_id", "_registered")
 
 
-def with_pe_customer(documents: DataFrame, raw: RawTables, buyer: str = "kunag") -> DataFrame:
-    """Add the customer_id of the buyer to PE documents."""
-    customers = raw.partners("CUSTOMER", PE).select("partner_no", F.col("tax_id").alias("customer_id"))
-    return lookup(documents, customers, {"partner_no": buyer}, spread=DOCUMENT_KEY)
+def with_buyer(documents: DataFrame, inputs: SalesInputs, partner: str) -> DataFrame:
+    """Add the customer_id of the partner that a column names."""
+    customers = inputs.raw.partners("CUSTOMER", *inputs.sources)
+    tax_ids = customers.select("partner_no", "src", F.col("tax_id").alias("customer_id"))
+    return lookup(documents, tax_ids, {"partner_no": partner, "src": "src"}, spread=DOCUMENT_KEY)
 
 
 def with_order_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:

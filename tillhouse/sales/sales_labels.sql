@@ -12,8 +12,9 @@ SELECT l.src, l.vbeln, l.posnr, c.name AS centre_name, c.concept, s.name AS stor
         SELECT arg_max_null(country.landx50, row_id) FROM live_lookups n
         WHERE kind = 'country' AND n.src = l.src AND country.land1 = l.land1
     ) AS country_name,
-    if(l.land1 = 'EC', 1, (SELECT max(r.rate) FROM rate_catalog_load r WHERE r.land1 = l.land1 AND valid_on = sale_date))
-        AS rate
+    if(l.land1 = 'EC', 1, (
+        SELECT max(r.rate) FROM rate_catalog_load r WHERE r.land1 = l.land1 AND valid_on = sale_date
+    )) AS rate
 FROM sales_lines l
 JOIN assigned a USING (src, vbeln, posnr)
 LEFT JOIN latest_centres c ON c.src = l.src AND c.werks = a.werks

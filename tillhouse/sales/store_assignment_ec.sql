@@ -19,7 +19,8 @@ proposed AS (
 ),
 listed AS (
     FROM proposed p WHERE EXISTS (
-        FROM live_lookups WHERE kind = 'storage' AND src = 'EC' AND storage.werks = p.werks AND p.lgort IN (storage.lgort, 'ND')
+        FROM live_lookups
+        WHERE kind = 'storage' AND src = 'EC' AND storage.werks = p.werks AND p.lgort IN (storage.lgort, 'ND')
     )
 )
 SELECT vbeln, posnr, listed.werks, listed.lgort FROM overridden LEFT JOIN listed USING (vbeln, posnr)

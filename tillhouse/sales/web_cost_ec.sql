@@ -15,7 +15,8 @@ WITH ruled AS (
     WHERE s.src = 'EC'
 )
 SELECT vbeln, posnr,
-    CASE basis WHEN 'free' THEN 0 WHEN 'daily' THEN (daily * qty)::DECIMAL(28, 7) ELSE cost END::DECIMAL(28, 7) AS web_cost,
+    CASE basis WHEN 'free' THEN 0 WHEN 'daily' THEN (daily * qty)::DECIMAL(28, 7) ELSE cost END::DECIMAL(28, 7)
+        AS web_cost,
     CASE
         WHEN basis = 'free' THEN 0
         WHEN basis = 'daily' AND qty IS NOT NULL THEN (daily * sign(qty))::DECIMAL(28, 7)

@@ -1,6 +1,7 @@
 """The ERP's billing and order documents, with live rows only and every line once."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,8 @@ WEB_CHANNEL = "50"
 COST_CONDITIONS = ("VPRS",)
 DISCOUNT_CONDITIONS = ("ZED1", "ZED2", "ZADE", "ZDCE", "ZDGL")
 
+SHORT_WINDOW = timedelta(days=366)
+
 
 def _condition_total(types: Sequence[str], reading: str) -> Column:
     """The sum of one reading over a line's conditions of the given types; null if there is none."""
@@ -63,13 +66,13 @@ def billing_items(raw: RawTables, *sources: str) -> DataFrame:
     return with_condition_totals(raw.live("billing_lines", *sources))
 
 
-def within_numbers_of(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Leave out lines that are numbered outside the range of the headers, and so can't belong to any.
+def within_numbers_of(items: DataFrame, headers: DataFrame, window: DateWindow | None) -> DataFrame:
+    """Leave out lines that are numbered outside the range of a window's headers, and so can't belong to any.
 
     Lines carry no date, but numbers mostly rise with time. The range reaches the scan, where it lets a
-    run for a short window skip the files of all earlier years.
+    daily run skip the files of all earlier years. A long window or a small table isn't worth finding it.
     """
-    if fits_broadcast(items):
+    if window is None or window.end - window.start > SHORT_WINDOW or fits_broadcast(items):
         return items
     first, last = (headers.agg(end("vbeln")).scalar() for end in (F.min, F.max))
     return items.where(F.col("vbeln").between(first, last))
@@ -89,6 +92,15 @@ def billed_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
     return with_header(drop_copies(items, LINE_KEY), headers)
 
 
+def billed_totals(items: DataFrame, headers: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
+    """Aggregates of each document's distinct lines, split by some line columns if given, with the header.
+
+    Lines are summed before the join, so even the largest document reaches it as a few rows.
+    """
+    documents = drop_copies(items, LINE_KEY).groupBy(*DOCUMENT_KEY, *by)
+    return with_header(documents.agg(*(value.alias(name) for name, value in totals.items())), headers)
+
+
 def invoice_headers(raw: RawTables, *sources: str, window: DateWindow | None = None) -> DataFrame:
     """The headers of invoices, without credit notes, cancellations and reinstatements."""
     return billing_headers(raw, *sources, window=window).where(F.col("vbtyp") == INVOICE)

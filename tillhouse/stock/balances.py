@@ -1,4 +1,4 @@
-"""What the movements add up to: daily balances, the age of the stock and its moving average price.
+"""What the movements add up to: daily balances, the age and cover of the stock, and its moving average price.
 
 Movements are summed per day before anything is put in order, so the busiest product has no more rows in
 a window than the calendar has days.
@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.dates import day, erp_date, erp_date_within
-from tillhouse.functions.money import MONEY, QUANTITY, or_zero, total
+from tillhouse.functions.money import MONEY, QUANTITY, or_zero, ratio, total
 from tillhouse.functions.signs import CREDIT, by_posting_side
 from tillhouse.functions.text import is_filled
 from tillhouse.settings import SAMPLE_TODAY, DateWindow
 from tillhouse.sources.raw import RawTables
 from tillhouse.stock.movements import stock_movements
 
-# The movement type of a goods receipt from a supplier.
+# The movement types of a goods receipt from a supplier, a sale, and a customer's return.
 PURCHASE = "101"
+SALE = "601"
+RETURN = "651"
+
+# The days over which the pace of sales is measured, and the fewest and most days of cover that are healthy.
+PACE_DAYS = 90
+HEALTHY_COVER_DAYS = (14, 180)
 
 CENTRE_PRODUCT = ("src", "werks", "matnr")
 
@@ -48,7 +54,7 @@ def stock_daily_balance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def daily_flows(raw: RawTables, until: date = date.max) -> DataFrame:
-    """Per centre, product and day: the net change, the receipts, and the units and value purchased."""
+    """Per centre, product and day: the net change, the receipts, the net units sold, and the purchases."""
     is_receipt = ~F.col("shkzg").eqNullSafe(CREDIT)
     is_purchase = is_receipt & (F.col("bwart") == PURCHASE) & F.isnotnull("dmbtr")
     return (
@@ -59,6 +65,7 @@ def daily_flows(raw: RawTables, until: date = date.max) -> DataFrame:
         .agg(
             F.sum(by_posting_side("menge")).alias("change"),
             F.sum(F.when(is_receipt, F.col("menge"))).alias("received"),
+            F.sum(F.when(F.col("bwart").isin(SALE, RETURN), -by_posting_side("menge"))).alias("sold"),
             F.sum(F.when(is_purchase, F.col("menge"))).alias("purchased"),
             F.sum(F.when(is_purchase, F.col("dmbtr"))).alias("paid"),
         )
@@ -82,6 +89,31 @@ def stock_ageing(spark: SparkSession, raw_dir: str, today: date = SAMPLE_TODAY)
     )
 
 
+def stock_cover(spark: SparkSession, raw_dir: str, today: date = SAMPLE_TODAY) -> DataFrame:
+    """How many days each centre's stock of a product lasts at its recent pace of sales.
+
+    Products that a centre neither holds nor sold lately are left out.
+    """
+    lately = F.datediff(day(today), "posted_on") < PACE_DAYS
+    on_hand, sold = F.col("on_hand"), F.col("sold")
+    fewest, most = HEALTHY_COVER_DAYS
+    verdict = (
+        F.when(on_hand <= 0, "OUT_OF_STOCK")
+        .when(sold <= 0, "NOT_SELLING")
+        .when(on_hand * PACE_DAYS < sold * fewest, "LOW")
+        .when(on_hand * PACE_DAYS > sold * most, "EXCESS")
+        .otherwise("HEALTHY")
+    )
+    cover_days = F.when((on_hand > 0) & (sold > 0), ratio(on_hand * PACE_DAYS, sold))
+    return (
+        daily_flows(RawTables(spark, raw_dir), today)
+        .groupBy(*CENTRE_PRODUCT)
+        .agg(total("change", QUANTITY).alias("on_hand"), total(F.when(lately, sold), QUANTITY).alias("sold"))
+        .where((on_hand > 0) | (sold > 0))
+        .withColumns({"cover_days": cover_days, "verdict": verdict})
+    )
+
+
 def _after_day(state: Column, flow: Column) -> Column:
     """The price and the issued value after one more day."""
     restarted = flow["paid"] / flow["purchased"]

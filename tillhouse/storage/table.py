@@ -28,6 +28,8 @@ from tillhouse.settings import DateWindow
 from tillhouse.storage.files import Folder, NewFolder
 from tillhouse.storage.layout import Layout, Share, folder_in_share, folder_month, row_in_share
 
+VERSIONS = "_versions"
+DATA = "_data"
 BATCH = "_batch"
 MAX_ROWS_PER_FILE = 5_000_000
 
@@ -80,8 +82,8 @@ class StoredTable:
         self.spark = apply_defaults(spark)
         self.path = path
         self._layout = layout
-        self._versions = Folder(spark, f"{path}/_versions")
-        self._data = Folder(spark, f"{path}/_data")
+        self._versions = Folder(spark, f"{path}/{VERSIONS}")
+        self._data = Folder(spark, f"{path}/{DATA}")
 
     def exists(self) -> bool:
         return bool(self._versions.find("*.json"))

@@ -30,11 +30,16 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     instant and lowers it an hour earlier, or where the same transaction's previous report takes over.
     """
     hour = time_slot("created", SECONDS_TO_PAY)
-    in_reach = payments.withColumn("at", F.unix_micros("created")).withColumn("hour", F.explode(F.array(hour, hour - 1)))
     previous = F.lag("at").over(Window.partitionBy("transaction_id", "ticket_number", "hour").orderBy("at"))
+    out_of_reach = F.greatest(F.col("at") - SECONDS_TO_PAY * 1_000_000 - 1, "previous")
     raises = F.struct("at", F.lit(1).alias("change"))
-    lowers = F.struct(F.greatest(F.col("at") - SECONDS_TO_PAY * 1_000_000 - 1, "previous").alias("at"), F.lit(-1).alias("change"))
-    events = in_reach.withColumn("previous", previous).select("ticket_number", "hour", F.inline(F.array(raises, lowers)))
+    lowers = F.struct(out_of_reach.alias("at"), F.lit(-1).alias("change"))
+    events = (
+        payments.withColumn("at", F.unix_micros("created"))
+        .withColumn("hour", F.explode(F.array(hour, hour - 1)))
+        .withColumn("previous", previous)
+        .select("ticket_number", "hour", F.inline(F.array(raises, lowers)))
+    )
 
     placed = orders.withColumns({"hour": time_slot("created_ts", SECONDS_TO_PAY), "at": F.unix_micros("created_ts")})
     from_then_on = Window.partitionBy("hour", "ticket_number").orderBy(F.desc("at"))

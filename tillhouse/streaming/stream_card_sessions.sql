@@ -5,7 +5,8 @@ WITH tries AS (
         AND created IS NOT NULL AND masked_credit_card IS NOT NULL
 ),
 paused AS (
-    SELECT *, epoch_us(created) - lag(epoch_us(created)) OVER (PARTITION BY card_mask ORDER BY created) AS pause FROM tries
+    SELECT *, epoch_us(created) - lag(epoch_us(created)) OVER (PARTITION BY card_mask ORDER BY created) AS pause
+    FROM tries
 ),
 numbered AS (
     SELECT *, count(*) FILTER (pause > 600000000) OVER (PARTITION BY card_mask ORDER BY created) AS session FROM paused

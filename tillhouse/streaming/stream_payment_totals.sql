@@ -8,5 +8,6 @@ WITH best AS (
             transaction_status DESC NULLS LAST, created DESC, amount DESC
     )
 )
-SELECT created_utc::DATE AS pay_date, transaction_status, count(*) AS transactions, sum(amount)::DECIMAL(28, 2) AS amount
+SELECT created_utc::DATE AS pay_date, transaction_status, count(*) AS transactions,
+    sum(amount)::DECIMAL(28, 2) AS amount
 FROM best GROUP BY ALL
