@@ -52,6 +52,11 @@ def soiled(spark, data_dir, tmp_path_factory) -> Extract:
     return Extract(spark, folder)
 
 
+@pytest.fixture
+def mart_dir(tmp_path) -> str:
+    return str(tmp_path / "mart")
+
+
 @pytest.fixture
 def configure(spark):
     """Sets SQL options for the length of one test."""

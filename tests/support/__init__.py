@@ -1 +1,5 @@
 """Helpers for building inputs and comparing results."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

@@ -31,7 +31,8 @@ def _alike(one, other) -> bool:
 def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
     """Require the same columns, types and rows; doubles may differ in their last digits."""
     found = frame.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     for got, wanted in zip(_in_order(found), _in_order(expected), strict=False):
         differences = {name: (got[name], wanted[name]) for name in got if not _alike(got[name], wanted[name])}
         assert not differences, f"(found, expected) in the row {got}"

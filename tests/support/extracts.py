@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.settings import LIVE_TENANTS, SAMPLE_KEY
@@ -43,7 +44,9 @@ class Extract:
                 database.execute(f"CREATE VIEW {table} AS FROM '{self.folder}/{table}.parquet'")
             if "clear_text(" in sql:
                 known = self.clear_texts
-                database.create_function("clear_text", lambda value: known.get(value), ["BLOB"], "VARCHAR", null_handling="special")
+                database.create_function(
+                    "clear_text", lambda value: known.get(value), ["BLOB"], "VARCHAR", null_handling="special"
+                )
             return database.sql(sql).to_arrow_table()
 
     def rows(self, sql: str) -> list[tuple]:
@@ -57,11 +60,17 @@ def lookup_row(kind: str, src: str = "EC", **fields) -> dict:
     return {"kind": kind, "src": src, kind: fields}
 
 
+def encrypted(spark: SparkSession, *texts: str, key: str = SAMPLE_KEY) -> list[bytes]:
+    """The texts as the source systems encrypt them."""
+    values = (F.aes_encrypt(F.lit(text), F.lit(key), F.lit("ECB")) for text in texts)
+    return [bytes(value) for value in spark.range(1).select(*values).first()]
+
+
 def write_rows(path: Path, table: str, rows: list[dict]) -> None:
     """Write rows of a raw table. They are live EC rows, and null in every other column that isn't given."""
+    usual = {"src": "EC", "spras": "S", "loaded_at": ARRIVAL}
     filled = [
-        {"src": "EC", "mandt": LIVE_TENANTS[row.get("src", "EC")], "spras": "S", "loaded_at": ARRIVAL, "row_id": number} | row
-        for number, row in enumerate(rows)
+        usual | {"mandt": LIVE_TENANTS[row.get("src", "EC")], "row_id": number} | row for number, row in enumerate(rows)
     ]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[table])), path)
@@ -92,9 +101,10 @@ ALWAYS_FILLED = {
 REDELIVERED = "billing_lines order_lines doc_flow ledger_lines goods_movements cost_feeds card_payments".split()
 
 # Deliberately corrupted values, made up for the tests.
-BAD_TEXTS = ["", " ", "NULL", "00000000", "00000101", "20210230", "2021011", "20210101\n", "1.5 ", "12,50", "1e3", "ñ’a"]
+ODD_DATES = ["00000000", "00000101", "20210230", "2021011", "20210101\n", "00010101", "15821010", "99991231"]
+BAD_TEXTS = ["", " ", "NULL", "1.5 ", "12,50", "1e3", "ñ’a", *ODD_DATES]
 BAD_CIPHERS = [b"", b"short", bytes(16)]
-ODD_AMOUNTS = [Decimal(text) for text in ("0", "-1", "1", "0.50", "-0.01", "-7.25")]
+ODD_AMOUNTS = [Decimal(text) for text in ("0", "-1", "1", "0.50", "-0.01", "-7.25", "9999.99")]
 
 
 def soil(source: Path, target: Path, seed: int = 7, share: float = 0.06) -> None:
@@ -116,7 +126,7 @@ def soil(source: Path, target: Path, seed: int = 7, share: float = 0.06) -> None
         rows, result, versions = original.to_pylist(), [], {}
         for position, row in enumerate(rows):
             other = rows[position - chance.randrange(min(40, len(rows)))]
-            changed = {name: value if name in filled.split() else soiled(value, other[name]) for name, value in row.items()}
+            changed = row | {name: soiled(row[name], other[name]) for name in row if name not in filled.split()}
             # Rows that were copies of each other must stay so.
             changed = versions.setdefault(repr(row), changed)
             result += [changed] * (3 if table in REDELIVERED and chance.random() < share else 1)

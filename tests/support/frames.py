@@ -16,3 +16,9 @@ def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
 def evaluate(spark: SparkSession, expression, columns: str, rows) -> list:
     """The value of an expression for each row, in order."""
     return [row[0] for row in frame(spark, columns, rows).select(expression).collect()]
+
+
+class Frames(dict):
+    """Frames offered under table names."""
+
+    read = dict.__getitem__

@@ -112,7 +112,8 @@ def test_the_forecast_knows_nothing_of_the_weeks_that_it_forecasts(spark, tmp_pa
 
 def test_estimated_costs_beat_a_flat_share(spark, sample, tmp_path):
     lines = f"""(
-        SELECT vbeln, posnr, abs(kzwi1) AS gross, nullif(abs(vprs), 0) AS cost, cost IS NOT NULL AND year(sale_date) < 2023 AS trains
+        SELECT vbeln, posnr, abs(kzwi1) AS gross, nullif(abs(vprs), 0) AS cost,
+            cost IS NOT NULL AND year(sale_date) < 2023 AS trains
         FROM ({statement("headed_lines")}) WHERE src = 'EC' AND kzwi1 <> 0 AND sale_date IS NOT NULL
     )"""
     estimates = missing_cost_model(spark, sample.folder, str(tmp_path))
@@ -124,17 +125,21 @@ def test_estimated_costs_beat_a_flat_share(spark, sample, tmp_path):
     error = sum(abs(row.estimate - float(row.known_cost)) for row in rows if row.known_cost)
     baseline = sum(abs(float(row.gross) * share - float(row.known_cost)) for row in rows if row.known_cost)
     assert error < 0.5 * baseline
-    assert quality(Mart(spark, sample.folder, str(tmp_path)))["total_absolute_error"] == pytest.approx((error, baseline))
+    recorded = quality(Mart(spark, sample.folder, str(tmp_path)))
+    assert recorded["total_absolute_error"] == pytest.approx((error, baseline))
 
 
 def test_declines_are_told_apart_and_the_stored_model_scores_alike(spark, large, mart):
     attempts = """(
-        SELECT transaction_id, bool_or(transaction_status = 'DECLINED') AS declined, min(created) < '2022-10-01' AS trains
+        SELECT transaction_id, bool_or(transaction_status = 'DECLINED') AS declined,
+            min(created) < '2022-10-01' AS trains
         FROM card_payments
-        WHERE transaction_type = 'SALE' AND transaction_status IN ('APPROVAL', 'DECLINED') AND created IS NOT NULL GROUP BY 1
+        WHERE transaction_type = 'SALE' AND transaction_status IN ('APPROVAL', 'DECLINED') AND created IS NOT NULL
+        GROUP BY 1
     )"""
     scored = payment_decline_model(spark, large.folder, mart.folder)
-    assert_rows(scored.drop("probability"), large.rows(f"SELECT transaction_id, declined FROM {attempts} WHERE NOT trains"))
+    held_out = large.rows(f"SELECT transaction_id, declined FROM {attempts} WHERE NOT trains")
+    assert_rows(scored.drop("probability"), held_out)
     [(rate,)] = large.rows(f"SELECT avg(declined::INT) FROM {attempts} WHERE trains")
     _, declined, probability = (np.array(column) for column in zip(*scored.collect(), strict=True))
     area = np.mean(np.sign(probability[declined][:, None] - probability[~declined])) / 2 + 0.5
@@ -171,7 +176,9 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, request, tmp_path,
 
 def test_recommendations_are_new_to_the_customer_and_foretell_later_purchases(spark, large):
     cutoff = date(2022, 6, 30)
-    first_bought = large.rows(f"SELECT src, kunag, matnr, min(sale_date) FROM {IDENTIFIED} JOIN products USING (src, matnr) GROUP BY ALL")
+    first_bought = large.rows(
+        f"SELECT src, kunag, matnr, min(sale_date) FROM {IDENTIFIED} JOIN products USING (src, matnr) GROUP BY ALL"
+    )
     earlier = {row[:3] for row in first_bought if row[3] <= cutoff}
     later = {row[:3] for row in first_bought} - earlier
     offered = rows_of(product_recommendations(spark, large.folder, until=cutoff), "src", "kunag", "matnr")
@@ -179,10 +186,13 @@ def test_recommendations_are_new_to_the_customer_and_foretell_later_purchases(sp
     assert not earlier & offered.keys()
     assert sum(offer[:2] in customers for offer in offered) == 10 * len(customers)
 
-    ranking = large.rows(f"SELECT src, matnr FROM {INVOICED} JOIN products USING (src, matnr) WHERE sale_date <= '{cutoff}' GROUP BY ALL ORDER BY count(*) DESC LIMIT 400")
-    best_sellers = {
-        offer
-        for src, buyer in customers
-        for offer in [(src, buyer, item) for owner, item in ranking if owner == src and (src, buyer, item) not in earlier][:10]
-    }
+    ranking = large.rows(f"""
+        SELECT src, matnr FROM {INVOICED} JOIN products USING (src, matnr) WHERE sale_date <= '{cutoff}'
+        GROUP BY ALL ORDER BY count(*) DESC LIMIT 400
+    """)
+
+    def unbought(src: str, buyer: str) -> list[tuple]:
+        return [(src, buyer, item) for owner, item in ranking if owner == src and (src, buyer, item) not in earlier]
+
+    best_sellers = {offer for customer in customers for offer in unbought(*customer)[:10]}
     assert len(later & offered.keys()) >= 0.95 * len(later & best_sellers)

@@ -28,7 +28,8 @@ def check(request, spark, configure):
 
 def test_only_eight_digits_forming_a_date_are_a_date(check):
     valid = {"20200229": date(2020, 2, 29), "00010101": date.min, "99991231": date.max, "15821010": date(1582, 10, 10)}
-    invalid = ["00000000", "00000101", "20210230", "", None, "2021011", "202101011", " 20210101", "20210101\n", "２0210101"]
+    invalid = ["00000000", "00000101", "20210230", "", None]
+    invalid += ["2021011", "202101011", " 20210101", "20210101\n", "２0210101"]
     check(dates.erp_date("x"), "x string", valid | dict.fromkeys(invalid))
 
 
@@ -90,7 +91,8 @@ def test_a_forced_sign(check):
 
 
 def test_a_multiplied_sign_spares_credits_that_are_already_negative(check):
-    cases = {(5, -1, "F", 5): -5, (-5, -1, "F", -5): -5, (-5, -1, None, -5): -5, (-5, -1, "N", -5): 5, (5, -1, "F", -1): 5}
+    cases = {(5, -1, "F", 5): -5, (-5, -1, "F", -5): -5, (-5, -1, None, -5): -5}
+    cases |= {(-5, -1, "N", -5): 5, (5, -1, "F", -1): 5}
     check(signs.multiply_sign("x", "s", "kind", "probe"), "x int, s int, kind string, probe int", cases)
 
 

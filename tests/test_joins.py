@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, final_plan
 from tests.support.frames import frame
 from tillhouse.operators.joins import (
+    Series,
     fits_broadcast,
     flag_members,
     lookup,
     lookup_as_of,
     lookup_roles,
+    lookup_with_series,
     not_in,
     with_keys_of,
     without_keys_of,
@@ -41,10 +43,22 @@ def largest_task_share(rows) -> float:
 def test_lookup_keeps_every_fact_and_never_matches_null(spark, either_path):
     facts = frame(spark, "id int, k string", [(1, "a"), (2, "A"), (3, None), (4, "a")])
     dimension = frame(spark, "k string, v int", [("a", 10), (None, 20)])
-    assert_rows(lookup(facts, dimension, ["k"], spread=["id"]), [(1, "a", 10), (2, "A", None), (3, None, None), (4, "a", 10)])
+    expected = [(1, "a", 10), (2, "A", None), (3, None, None), (4, "a", 10)]
+    assert_rows(lookup(facts, dimension, ["k"], spread=["id"]), expected)
     assert_rows(lookup(facts, dimension, {"k": F.lower("k")}, how="inner").select("id"), [(1,), (2,), (4,)])
 
 
+def test_series_are_looked_up_in_the_dimensions_join_even_for_unlisted_keys(spark, either_path):
+    facts = frame(spark, "k string, day int", [("a", 1), ("a", 2), ("a", 3), ("a", None), ("b", 1), (None, 1)])
+    names = frame(spark, "k string, name string", [("a", "listed")])
+    quotes = [("a", 1, 10), ("a", 2, None), ("a", None, 30), ("b", 1, 40), (None, 1, 50)]
+    prices = Series(frame(spark, "k string, on int, amount int", quotes), "on", "amount", at="day")
+    priced = lookup_with_series(facts, names, ["k"], {"price": prices})
+    listed = [("a", day, "listed", 10 if day == 1 else None) for day in (1, 2, 3, None)]
+    assert_rows(priced, [*listed, ("b", 1, None, 40), (None, 1, None, None)])
+    assert final_plan(priced).count("Join") == 1
+
+
 def test_one_dimension_in_several_roles(spark, either_path):
     trips = frame(spark, "origin int, goal int", [(1, 2), (2, None)])
     places = frame(spark, "code int, name string", [(1, "north"), (2, "south")])
@@ -70,10 +84,12 @@ def test_as_of_finds_the_latest_row_on_or_before_each_date(spark, either_path):
     days = [date(2020, 1, 1) + timedelta(days=offset) for offset in range(400)]
     history = [(key, day) for key in "ab" for day in chance.sample(days[20:350], 12)] + [("a", None), (None, days[0])]
     asked = [(key, day) for key in ("a", "b", "c", None) for day in (*days, None, date.max)]
-    found = lookup_as_of(frame(spark, "k string, on date", asked), frame(spark, "k string, since date", history), {"k": "k"}, "on", "since")
+    facts, versions = frame(spark, "k string, on date", asked), frame(spark, "k string, since date", history)
+    found = lookup_as_of(facts, versions, {"k": "k"}, "on", "since")
 
     def latest(key, day):
-        return max((since for owner, since in history if key and day and since and owner == key and since <= day), default=None)
+        in_force = (since for owner, since in history if key and day and since and owner == key and since <= day)
+        return max(in_force, default=None)
 
     assert_rows(found, [(key, day, latest(key, day)) for key, day in asked])
 
@@ -100,6 +116,7 @@ def test_null_keys_are_spread_without_adaptive_execution(spark, without_broadcas
 def test_a_document_with_a_third_of_all_lines_is_split(spark, without_broadcast, configure):
     configure(SMALL_SKEW)
     number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50_000)
-    items = spark.range(0, 600_000, 1, 24).select(number.alias("vbeln"), F.lit("EC").alias("src"), F.col("id").alias("posnr"))
+    columns = (number.alias("vbeln"), F.lit("EC").alias("src"), F.col("id").alias("posnr"))
+    items = spark.range(0, 600_000, 1, 24).select(*columns)
     headers = spark.range(50_000).select(F.col("id").alias("vbeln"), F.lit("EC").alias("src"))
     assert largest_task_share(billed_lines(items, headers)) < 0.2

@@ -45,7 +45,8 @@ def test_a_null_condition_neither_updates_nor_deletes(spark, pairs):
 
 def test_merge_updates_matches_only(spark, pairs):
     source = frame(spark, "k int, new int", [(1, 11), (2, 22), (3, 33), (None, 44), (None, 55)])
-    assert_rows(merge_update(pairs, source, ["k"], F.col("v") != 20, {"v": F.col("new")}), [(1, 11), (2, 20), (None, 30)])
+    merged = merge_update(pairs, source, ["k"], F.col("v") != 20, {"v": F.col("new")})
+    assert_rows(merged, [(1, 11), (2, 20), (None, 30)])
 
 
 def test_merge_refuses_two_source_rows_for_one_key(spark, pairs):
@@ -70,7 +71,8 @@ def test_running_totals_continue_across_ranges(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     chance = random.Random(2)
     groups = {"big": [chance.choice([7, 7, 7, chance.randrange(100)]) for _ in range(600)], "single": [5]}
-    rows = frame(spark, "g string, id int, v int", [(g, i, v) for g, values in groups.items() for i, v in enumerate(values)])
+    numbered = [(group, i, value) for group, values in groups.items() for i, value in enumerate(values)]
+    rows = frame(spark, "g string, id int, v int", numbered)
     expected = []
     for group, values in groups.items():
         ranked = sorted(range(len(values)), key=lambda i: -values[i])
@@ -83,7 +85,8 @@ def test_running_totals_continue_across_ranges(spark, configure):
 def test_gaps_are_found_within_and_between_blocks(spark):
     used = [0, 1, 3, 2**21 - 1, 2**21, 2**22 + 5, 2**42 - 1, 2**42, 2**42 + 2, 10**18 - 1]
     rows = frame(spark, "g int, n bigint", [(1, number) for number in used] + [(2, 2)])
-    assert_rows(number_gaps(rows, ["g"], "n"), [(1, low + 1, high - 1) for low, high in pairwise(used) if high > low + 1])
+    expected = [(1, low + 1, high - 1) for low, high in pairwise(used) if high > low + 1]
+    assert_rows(number_gaps(rows, ["g"], "n"), expected)
 
 
 def test_numbering_spans_several_arrays(spark):
@@ -99,9 +102,10 @@ def test_frequent_pairs_equal_brute_force(spark, min_baskets, tile_side):
     baskets = [sum(item == wanted for _, item in contents) for wanted in range(45)]
     rows = frame(spark, "basket int, item int, scope int", [(*row, scope) for row in contents for scope in (1, 2)])
     found = frequent_pairs(rows, ["scope"], min_baskets, tile_side).where("scope = 1")
+    together = brute_force.pair_counts(contents)
     assert_rows(
         found.select("item_a", "item_b", "together", "baskets_a", "baskets_b"),
-        [(a, b, n, baskets[a], baskets[b]) for (a, b), n in brute_force.pair_counts(contents).items() if n >= min_baskets],
+        [(a, b, n, baskets[a], baskets[b]) for (a, b), n in together.items() if n >= min_baskets],
     )
 
 

@@ -58,7 +58,9 @@ def test_a_window_on_another_column_than_the_layouts(spark, tmp_path):
     assert_rows(plain.read(), [("20210119",), ("20210230",), (None,)])
 
 
-@pytest.mark.parametrize("foreign", [("PE", WINDOW.end, 9), ("EC", date(2021, 3, 11), 9), ("EC", None, 9), (None, WINDOW.end, 9)])
+@pytest.mark.parametrize(
+    "foreign", [("PE", WINDOW.end, 9), ("EC", date(2021, 3, 11), 9), ("EC", None, 9), (None, WINDOW.end, 9)]
+)
 def test_a_batch_with_a_foreign_row_is_refused_and_leaves_no_files(spark, table, foreign):
     before = files_of(table)
     with pytest.raises(BatchRefused):
@@ -98,6 +100,15 @@ def test_the_slower_of_two_writers_fails(spark, table):
     assert_rows(table.read(), [*EC_ROWS, *UNTOUCHED, ("PE", None, 5)])
 
 
+def test_writers_of_different_shares_both_succeed(spark, table):
+    def overtaken(rows):
+        table.replace(frame(spark, COLUMNS, [("PE", None, 5)]), {"src": "PE"})
+        return rows.where("id > 0")
+
+    table.rewrite(lambda rows: rows, overtaken, share={"src": "EC"})
+    assert_rows(table.read(), [*EC_ROWS, ("PE", None, 5)])
+
+
 def test_reloading_matches_columns_by_name_and_reports_refusals(spark, table):
     assert reload_share(table, frame(spark, "id int, src string", [(5, "PE")]), {"src": "PE"}).rows_written == 1
     assert "extra" in reload_share(table, frame(spark, "extra int, src string", [(5, "PE")]), {"src": "PE"}).refusal
@@ -118,7 +129,8 @@ def test_a_share_may_have_several_columns_and_any_text(spark, tmp_path):
 
 
 def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, table):
-    table.upsert(frame(spark, COLUMNS, [("EC", date(2021, 9, 1), 110), ("EC", None, None)]), ["id"], progress={"feed": 3})
+    offered = frame(spark, COLUMNS, [("EC", date(2021, 9, 1), 110), ("EC", None, None)])
+    table.upsert(offered, ["id"], progress={"feed": 3})
     assert_rows(table.read(), [*EC_ROWS[1:], *UNTOUCHED, ("EC", date(2021, 9, 1), 110), ("EC", None, None)])
     assert len(table.superseded()) == 1
     assert table.has_applied({"feed": 3})

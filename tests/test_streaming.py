@@ -43,7 +43,8 @@ class Inbox:
         for part in range(self._delivered, self._delivered + parts):
             for name, table in self._tables.items():
                 order = random.Random(name).sample(range(table.num_rows), table.num_rows)
-                pq.write_table(table.take(order[part :: self._parts]), self.folder / f"{name}.parquet" / f"{part}.parquet")
+                path = self.folder / f"{name}.parquet" / f"{part}.parquet"
+                pq.write_table(table.take(order[part :: self._parts]), path)
         self._delivered += parts
         return str(self.folder)
 
@@ -69,7 +70,8 @@ def crowded(spark, tmp_path_factory) -> Extract:
         offset = timedelta(minutes=10 * chance.randrange(150), microseconds=chance.choice([0, 0, 0, 1, -1]))
         return datetime(2022, 1, 31, 12, tzinfo=UTC) + offset
 
-    orders = [{"code": str(n), "ticket_number": chance.choice(["1", "2", "", None]), "created_ts": instant()} for n in range(200)]
+    tickets = ["1", "2", "", None]
+    orders = [{"code": str(n), "ticket_number": chance.choice(tickets), "created_ts": instant()} for n in range(200)]
     payments = [
         {
             "transaction_id": chance.randrange(12),
@@ -81,7 +83,8 @@ def crowded(spark, tmp_path_factory) -> Extract:
         }
         for _ in range(600)
     ]
-    return Extract(spark, write_extract(tmp_path_factory.mktemp("crowded"), web_orders=orders, card_payments=payments * 2))
+    folder = tmp_path_factory.mktemp("crowded")
+    return Extract(spark, write_extract(folder, web_orders=orders, card_payments=payments * 2))
 
 
 @pytest.mark.parametrize("name", ["stream_payment_order_match", "stream_card_sessions"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, all_present, as_column
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.shapes import stack
+from tillhouse.session import broadcast_threshold, input_bytes
 from tillhouse.storage.scratch import materialize
 
 # Shared column names, or each key column of the dimension with the fact expression that it must equal.
@@ -23,9 +24,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     This bounds a frame that has no more rows than its inputs, such as one reduced to a row per key.
     Spark's own estimate multiplies the sizes of joined inputs, so it misses small derived catalogs.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size())) <= threshold
+    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -119,6 +118,17 @@ def flag_members(
     return lookup(facts, keys, on, spread=spread).withColumn(flag, F.isnotnull(flag))
 
 
+def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Before a join, spare a large table the rows outside the range of the other side's keys.
+
+    The range reaches the scan. Where keys rise with time, as document numbers do, it skips most files.
+    """
+    if fits_broadcast(rows):
+        return rows
+    first, last = others.agg(F.min(key), F.max(key)).first()
+    return rows.where(F.col(key).between(F.lit(first), F.lit(last)))
+
+
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, null counting as a value."""
     return _filter_by_keys(rows, others, keys, "left_semi")

@@ -60,6 +60,14 @@ def as_fact_rows(lines: DataFrame) -> DataFrame:
     return align_to(cast_columns(lines.select(*(field.name for field in present)), "double", *measures), SCHEMA)
 
 
+def _compiled_apart(lines: DataFrame) -> DataFrame:
+    """Have Spark generate separate code for the steps before and after. No row moves.
+
+    Together they would make a method too long for the JVM to compile, which runs several times slower.
+    """
+    return lines.coalesce(2**31 - 1)
+
+
 def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of the EC source."""
     headers = with_ec_customer(inputs.headers, inputs.raw)
@@ -72,6 +80,7 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
         .transform(with_product, inputs, **costs.ec_fallback_costs(inputs), day_cost=costs.ec_day_cost(inputs))
         .transform(with_ec_store, inputs)
         .transform(costs.with_ec_imputed_cost, inputs)
+        .transform(_compiled_apart)
         .transform(costs.with_ec_web_cost)
         .transform(with_microsite)
         .transform(book_returns)
@@ -96,6 +105,7 @@ def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
         .transform(with_microsite)
         .transform(with_pe_unit_figures)
         .withColumnRenamed("discount_ratio", "discount_rate")
+        .transform(_compiled_apart)
         .transform(with_labels, inputs)
         .transform(restate, RESTATED_AMOUNTS, billed_in_dollars())
         .transform(as_fact_rows)

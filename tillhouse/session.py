@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SQL_DEFAULTS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
@@ -19,6 +19,14 @@ SQL_DEFAULTS = {
     ),
 }
 
+# The partitions that a shuffle starts with, and the value that the library last gave that setting.
+SHUFFLE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+FITTED_PARTITIONS = "spark.tillhouse.fittedShufflePartitions"
+
+# Rows take ten to twenty times more room in a task than in a Parquet file.
+INPUT_BYTES_PER_PARTITION = 16 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the library's settings. A value that the cluster or the caller has set always wins."""
@@ -30,6 +38,31 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all files that a frame reads, whatever it keeps of them."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+
+
+def broadcast_threshold(spark: SparkSession) -> int:
+    """`spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def fit_shuffles_to(table: DataFrame) -> DataFrame:
+    """Give the session's shuffles enough partitions for a table, unless the caller has chosen their number.
+
+    Adaptive execution merges partitions that turn out small, but only splits the skewed ones.
+    """
+    conf = table.sparkSession.conf
+    chosen = conf.get(SHUFFLE_PARTITIONS, None)
+    needed = min(input_bytes(table) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if chosen == conf.get(FITTED_PARTITIONS, None) and needed > int(chosen or conf.get("spark.sql.shuffle.partitions")):
+        conf.set(SHUFFLE_PARTITIONS, str(needed))
+        conf.set(FITTED_PARTITIONS, str(needed))
+    return table
+
+
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Leave `master` out under spark-submit."""
     builder = (

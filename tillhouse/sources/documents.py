@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import erp_date, erp_date_within
 from tillhouse.functions.money import LINE_MONEY, or_zero
-from tillhouse.operators.joins import broadcast_if_small, fits_broadcast
+from tillhouse.operators.joins import broadcast_if_small, within_range_of
 from tillhouse.operators.picks import drop_copies
 from tillhouse.settings import DateWindow
 from tillhouse.sources.raw import RawTables
@@ -67,15 +67,9 @@ def billing_items(raw: RawTables, *sources: str) -> DataFrame:
 
 
 def within_numbers_of(items: DataFrame, headers: DataFrame, window: DateWindow | None) -> DataFrame:
-    """Leave out lines that are numbered outside the range of a window's headers, and so can't belong to any.
-
-    Lines carry no date, but numbers mostly rise with time. The range reaches the scan, where it lets a
-    daily run skip the files of all earlier years. A long window or a small table isn't worth finding it.
-    """
-    if window is None or window.end - window.start > SHORT_WINDOW or fits_broadcast(items):
-        return items
-    first, last = (headers.agg(end("vbeln")).scalar() for end in (F.min, F.max))
-    return items.where(F.col("vbeln").between(first, last))
+    """Lines carry no date, so those of a short window are narrowed down by the numbers of its headers."""
+    is_short = window and window.end - window.start <= SHORT_WINDOW
+    return within_range_of(items, headers, "vbeln") if is_short else items
 
 
 def with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.columns import any_of
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.picks import first_per_key
-from tillhouse.session import apply_defaults
+from tillhouse.session import apply_defaults, fit_shuffles_to
 from tillhouse.settings import LIVE_LANGUAGE, LIVE_TENANTS, SOURCES
 from tillhouse.sources.schemas import LOOKUP_KEYS, SCHEMAS, check_schema
 
@@ -49,7 +49,7 @@ class RawTables:
 
     def read(self, table: str) -> DataFrame:
         """Every row of every tenant."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return fit_shuffles_to(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
 
     def stream(self, table: str, batch_bytes: int) -> DataFrame:
         """The table as a stream of its files."""

@@ -23,7 +23,7 @@ from tillhouse.operators.joins import with_keys_of
 from tillhouse.operators.mutations import delete_where
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import align_to, empty_frame, stack
-from tillhouse.session import apply_defaults
+from tillhouse.session import apply_defaults, fit_shuffles_to
 from tillhouse.settings import DateWindow
 from tillhouse.storage.files import Folder, NewFolder
 from tillhouse.storage.layout import Layout, Share, folder_in_share, folder_month, row_in_share
@@ -205,7 +205,7 @@ class StoredTable:
             return empty_frame(self.spark, version.schema)
         schema = StructType(list(version.schema.fields)).add(BATCH, StringType())
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        files = reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders))
+        files = fit_shuffles_to(reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)))
         return files.selectExpr(*(f"`{name}`" for name in version.schema.names), *extra)
 
     def _folders_holding(self, version: Version, candidates: Sequence[str], affected: Transform) -> list[str]:

@@ -7,13 +7,13 @@ from tillhouse.functions.columns import holds
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import MONEY
 from tillhouse.mart import Mart
-from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.joins import with_keys_of, within_range_of
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import stack
 from tillhouse.payments.reports import INITIALIZED, charged_amount
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Progress, StoredTable
-from tillhouse.streaming.increments import added_up
+from tillhouse.streaming.increments import added_up, days_spanned
 from tillhouse.streaming.runner import BATCH_BYTES, drain
 
 TRANSACTION = ("transaction_id",)
@@ -35,11 +35,13 @@ def _entries(reports: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _changes(offered: DataFrame, best: StoredTable) -> DataFrame:
+def _held_reports(best: StoredTable, offered: DataFrame) -> DataFrame:
+    """The stored reports of a batch's transactions."""
+    return materialize(with_keys_of(within_range_of(best.read(), offered, *TRANSACTION), offered, TRANSACTION))
+
+
+def _changes(offered: DataFrame, held: DataFrame) -> DataFrame:
     """What a batch does to the totals: its transactions leave under their old report and enter anew."""
-    if not best.has_rows():
-        return _entries(offered, 1)
-    held = materialize(with_keys_of(best.read(), offered, TRANSACTION))
     winners = first_per_key(stack(held, offered), TRANSACTION, _best_first())
     return stack(_entries(winners, 1), _entries(held, -1))
 
@@ -56,9 +58,13 @@ def stream_payment_totals(
         if best.has_applied(progress):
             return
         offered = materialize(first_per_key(reports, TRANSACTION, _best_first()), spark)
+        changes, held_days = _entries(offered, 1), None
+        if best.has_rows():
+            held = _held_reports(best, offered)
+            changes, held_days = _changes(offered, held), days_spanned(held, "created")
         if not totals.has_applied(progress):
-            totals.overwrite(added_up(totals, _changes(offered, best), TOTAL_KEY).where("transactions > 0"), progress)
-        best.upsert(offered, TRANSACTION, _best_first(), progress)
+            totals.overwrite(added_up(totals, changes, TOTAL_KEY).where("transactions > 0"), progress)
+        best.upsert(offered, TRANSACTION, _best_first(), progress, held_days)
 
     arrivals = mart.raw.stream("card_payments", batch_bytes).where(F.isnotnull("created"))
     columns = (*TRANSACTION, "transaction_status", "created", "loaded_at", charged_amount().alias("amount"))
