@@ -1,6 +1,6 @@
 """Floor area per centre and day, from hand-kept monthly files, so that daily sales can be related to it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start, numeric_date
@@ -22,18 +22,16 @@ def monthly_area_ec(raw: RawTables) -> DataFrame:
     The country's own file overrides the group's file for the same centre and month. The old daily
     history contributes its first day of each month, whatever the other two say.
     """
-    areas = raw.lookup_rows("area", EC)
     feed, year, month = F.col("feed"), F.col("anio"), F.col("mes")
-    by_month = areas.withColumn(
-        "month_start", F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
-    )
-    own = by_month.where(feed == "OWN")
-    group = by_month.where(feed == "ALL").join(own, ["werks", "month_start"], "left_anti")
-    history = areas.where(feed == "HIST").withColumn("month_start", numeric_date("id_tiempo"))
+    named_month = F.when(year.between(1, 9999) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    dated = F.when(feed.isin("OWN", "ALL"), named_month).when(feed == "HIST", numeric_date("id_tiempo"))
     centres = raw.lookup_rows("centre").where(F.col("origin").isin(ERP, LEGACY_ERP))
     return (
-        stack(own, group, history)
+        raw.lookup_rows("area", EC)
+        .withColumn("month_start", dated)
         .where(F.dayofmonth("month_start") == 1)
+        .withColumn("overridden", F.bool_or(feed == "OWN").over(Window.partitionBy("werks", "month_start")))
+        .where((feed != "ALL") | ~F.col("overridden"))
         .join(centres, "werks", "left_semi")
         .select("src", "werks", "month_start", *(or_zero(name).cast(MONEY).alias(name) for name in AREAS))
         .distinct()

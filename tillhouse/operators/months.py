@@ -11,5 +11,5 @@ def days_of_month(rows: DataFrame, month: str, day: str) -> DataFrame:
 
 def missing_months(rows: DataFrame, month: str) -> DataFrame:
     """The months without any row between the first and the last month that have one."""
-    span = rows.agg(F.sequence(F.min(month), F.max(month), F.expr("interval 1 month")).alias("_months"))
-    return span.select(F.explode("_months").alias(month)).join(rows.select(month).distinct(), month, "left_anti")
+    span = F.sequence(F.min(month), F.max(month), F.expr("interval 1 month"))
+    return rows.agg(F.array_except(span, F.collect_set(month)).alias(month)).withColumn(month, F.explode(month))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, parse_amount
 from tillhouse.functions.text import null_if_blank
-from tillhouse.mart import Mart
+from tillhouse.mart import LAYOUTS
 from tillhouse.sources.delimited import MALFORMED, stream_delimited
+from tillhouse.storage.area import TableArea
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Progress
 from tillhouse.streaming.runner import BATCH_BYTES, drain
@@ -47,7 +48,7 @@ def ingest_payment_files(spark: SparkSession, files_dir: str, mart_dir: str | No
     Acceptable records go typed into gateway_reports. The others go into rejected_reports as they were
     read, with the reason and their file, so that they can be put right and sent again.
     """
-    mart = Mart(spark, files_dir, mart_dir)
+    mart = TableArea(spark, mart_dir, LAYOUTS)
     accepted, rejected = mart.table("gateway_reports"), mart.table("rejected_reports")
 
     def store(records: DataFrame, progress: Progress) -> None:

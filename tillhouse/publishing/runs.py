@@ -60,8 +60,9 @@ def publish_waves(
 ) -> DataFrame:
     """Publish each wave's tables side by side, and report what was written.
 
-    A table that fails or runs out of time ends the run before the next wave. Every load replaces what it
-    covers, so the run can simply be started again. An `initial` run loads every table whole.
+    A table that fails or runs out of time has its unfinished files removed, and ends the run before the
+    next wave. Every load replaces what it covers, so the run can simply be started again. An `initial`
+    run loads every table whole.
     """
     lines = []
     for number, wave in enumerate(waves, start=1):

@@ -70,6 +70,8 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # One sales fact alone generates more than the hundred classes that Spark keeps by default.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(options or {}))
     )
     if master:

@@ -4,15 +4,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from tillhouse.mart import Mart
 from tillhouse.operators.shapes import empty_frame
+from tillhouse.storage.area import TableArea
 from tillhouse.storage.table import Progress
 
 BATCH_BYTES = 64 << 30
 
 
 def drain(
-    mart: Mart, name: str, stream: DataFrame, apply: Callable[[DataFrame, Progress], None], mode: str = "append"
+    mart: TableArea, name: str, stream: DataFrame, apply: Callable[[DataFrame, Progress], None], mode: str = "append"
 ) -> None:
     """Hand everything that has arrived to `apply`, batch by batch.
 
