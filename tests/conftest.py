@@ -1,11 +1,13 @@
 """The session and the raw data that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tests.support.extracts import Extract, soil
+from tests.support.options import NO_BROADCAST, options_set
 from tillhouse import build_session
 
 
@@ -62,22 +64,10 @@ def mart_dir(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Sets SQL options for the length of one test."""
-    before = {}
-
-    def set_options(options: dict[str, str]) -> None:
-        for name, value in options.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield set_options
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda options: changes.enter_context(options_set(spark, options))
 
 
 @pytest.fixture
 def without_broadcast(configure):
-    """Makes every join take the path that it takes when all tables are large."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure(NO_BROADCAST)

@@ -28,9 +28,9 @@ def _alike(one, other) -> bool:
     return one == other
 
 
-def assert_same_table(frame: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows; doubles may differ in their last digits."""
-    found = frame.toArrow()
+    found = result.toArrow() if isinstance(result, DataFrame) else result
     assert found.schema.names == expected.schema.names
     assert found.schema.types == expected.schema.types
     for got, wanted in zip(_in_order(found), _in_order(expected), strict=False):

@@ -2,8 +2,10 @@
 
 import pytest
 
+from tests.support.ahead import results_ahead
 from tests.support.compare import assert_same_table
 from tests.support.extracts import Extract, write_extract
+from tests.support.options import NO_BROADCAST, options_set
 from tillhouse.jobs import JOBS
 from tillhouse.statements import PACKAGE_FOLDER, statement
 
@@ -11,21 +13,44 @@ STATED = sorted(JOBS.keys() & {path.stem for path in PACKAGE_FOLDER.rglob("*.sql
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample(spark, sample, name):
-    expected = sample.query(statement(name))
-    assert expected.num_rows > 0
-    assert_same_table(JOBS[name](spark, sample.folder), expected)
+class TestOnTheSample:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, sample):
+        yield from results_ahead(request, JOBS, spark, sample.folder)
+
+    def test_job_equals_its_statement(self, results, sample, name):
+        expected = sample.query(statement(name))
+        assert expected.num_rows > 0
+        assert_same_table(results[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_soiled_data_through_shuffled_joins(spark, soiled, without_broadcast, name):
-    assert_same_table(JOBS[name](spark, soiled.folder), soiled.query(statement(name)))
+class TestOnSoiledDataThroughShuffledJoins:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, soiled):
+        with options_set(spark, NO_BROADCAST):
+            yield from results_ahead(request, JOBS, spark, soiled.folder)
+
+    def test_job_equals_its_statement(self, results, soiled, name):
+        assert_same_table(results[name].result(), soiled.query(statement(name)))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, tmp_path, name):
-    result = JOBS[name](spark, write_extract(tmp_path))
-    if name in STATED:
-        assert_same_table(result, Extract(spark, tmp_path).query(statement(name)))
-    else:
-        assert result.isEmpty()
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def empty(cls, spark, tmp_path_factory):
+        return Extract(spark, write_extract(tmp_path_factory.mktemp("empty")))
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, empty):
+        yield from results_ahead(request, JOBS, spark, empty.folder)
+
+    def test_job_equals_its_statement_or_gives_nothing(self, results, empty, name):
+        if name in STATED:
+            assert_same_table(results[name].result(), empty.query(statement(name)))
+        else:
+            assert results[name].result().num_rows == 0

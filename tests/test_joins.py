@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, final_plan
 from tests.support.frames import frame
+from tillhouse import RawTables
 from tillhouse.operators.joins import (
     Series,
     fits_broadcast,
@@ -20,7 +21,8 @@ from tillhouse.operators.joins import (
     with_keys_of,
     without_keys_of,
 )
-from tillhouse.sources.documents import billed_lines
+from tillhouse.operators.skew import hot_keys
+from tillhouse.sources.documents import billed_lines, billing_headers, billing_items
 
 # Thresholds scaled down so that a few megabytes behave like a large table.
 SMALL_SKEW = {
@@ -113,10 +115,20 @@ def test_null_keys_are_spread_without_adaptive_execution(spark, without_broadcas
     assert largest_task_share(lookup(facts, dimension, ["k"], spread=["id"])) < 0.2
 
 
-def test_a_document_with_a_third_of_all_lines_is_split(spark, without_broadcast, configure):
-    configure(SMALL_SKEW)
-    number = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 50_000)
-    columns = (number.alias("vbeln"), F.lit("EC").alias("src"), F.col("id").alias("posnr"))
-    items = spark.range(0, 600_000, 1, 24).select(*columns)
-    headers = spark.range(50_000).select(F.col("id").alias("vbeln"), F.lit("EC").alias("src"))
-    assert largest_task_share(billed_lines(items, headers)) < 0.2
+@pytest.mark.parametrize("sources", [("EC",), ("EC", "PE")])
+def test_ordinary_lines_and_their_headers_are_shuffled_once_each(spark, sample, without_broadcast, sources):
+    raw = RawTables(spark, sample.folder)
+    lines = billed_lines(billing_items(raw, *sources), billing_headers(raw, *sources))
+    assert final_plan(lines).count("Exchange") == 2
+
+
+@pytest.mark.parametrize(("positions", "distinct_lines"), [(600_000, 600_000), (1, 400_001)], ids=["lines", "copies"])
+def test_a_document_with_a_third_of_all_rows_is_split(spark, without_broadcast, configure, positions, distinct_lines):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    row, is_huge, source = F.col("id"), F.col("id") % 3 == 0, F.lit("EC").alias("src")
+    number, position = F.when(is_huge, 0).otherwise(row % 50_000), F.when(is_huge, row % positions).otherwise(row)
+    items = spark.range(0, 600_000, 1, 24).select(number.alias("vbeln"), source, position.alias("posnr"))
+    assert hot_keys(items, "vbeln") == [0]
+    lines = billed_lines(items, spark.range(50_000).select(row.alias("vbeln"), source))
+    assert largest_task_share(lines) < 0.2
+    assert lines.count() == distinct_lines

@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from unittest.mock import patch
 
 import pytest
 
@@ -186,6 +187,13 @@ def test_a_short_window_of_large_tables_replaces_only_its_own_rows(spark, sample
     assert rows_of(kept.where("src = 'PE'"), *pe.columns) == rows_of(pe)
 
 
+def test_the_fact_is_the_same_when_some_documents_are_joined_as_huge_ones(spark, soiled, without_broadcast):
+    largest = soiled.rows("SELECT vbeln FROM billing_lines GROUP BY vbeln ORDER BY count(*) DESC LIMIT 5")
+    with patch("tillhouse.sources.documents.hot_keys", return_value=[number for (number,) in largest]):
+        sales = sales_fact_pe_load(spark, soiled.folder)
+    assert_same_table(sales, soiled.query(statement("sales_fact_pe_load")))
+
+
 def test_open_orders_replace_the_old_ones_of_both_countries(spark, tmp_path, mart_dir):
     def refresh(*orders: tuple[str, str, str]):
         raw_dir = write_extract(

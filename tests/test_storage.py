@@ -118,7 +118,7 @@ def test_reloading_matches_columns_by_name_and_reports_refusals(spark, table):
 
 
 def test_a_share_may_have_several_columns_and_any_text(spark, tmp_path):
-    feeds = ["a/b", "50% ñ", "x=y", "007", "*"]
+    feeds = ["a/b", "50% ñ", "x=y", "007", "*", "a,b}"]
     stored = StoredTable(spark, f"{tmp_path}/odd name", Layout(("src", "feed")))
     columns = "src string, feed string, id int"
     stored.overwrite(frame(spark, columns, [(src, feed, 0) for src in ("EC", "PE") for feed in feeds]))

@@ -34,7 +34,8 @@ def weekly_demand(raw: RawTables, origin: date, weeks: int) -> DataFrame:
     """Units and invoices per centre and week. Week 0 starts at the origin; earlier weeks are negative."""
     until_horizon = DateWindow(date.min, origin + timedelta(weeks=weeks, days=-1))
     items = raw.live("billing_lines").where(F.isnotnull("werks"))
-    invoices = billed_totals(items, invoice_headers(raw, window=until_horizon), ["werks"], units=F.sum(billed_units()))
+    headers = invoice_headers(raw, window=until_horizon)
+    invoices = billed_totals(items, headers, ["sale_date", "werks"], units=F.sum(billed_units()))
     week = F.floor(F.datediff("sale_date", day(origin)) / 7).cast("int").alias("week")
     return invoices.groupBy(*CENTRE, week).agg(F.sum("units").alias("units"), F.count("*").alias("invoices"))
 

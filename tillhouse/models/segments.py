@@ -31,7 +31,7 @@ def buying_habits(raw: RawTables, today: date) -> DataFrame:
     """Days since the last invoice, invoices and units of each identified buyer."""
     invoices = identified_buyers(invoice_headers(raw, window=DateWindow(date.min, today)), raw)
     return (
-        billed_totals(raw.live("billing_lines"), invoices, units=F.sum(billed_units()))
+        billed_totals(raw.live("billing_lines"), invoices, ["kunag", "sale_date"], units=F.sum(billed_units()))
         .groupBy("src", "kunag")
         .agg(
             F.datediff(day(today), F.max("sale_date")).alias("recency_days"),

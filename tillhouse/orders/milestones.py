@@ -50,7 +50,7 @@ def with_milestones(lines: DataFrame, raw: RawTables, cipher: Cipher) -> DataFra
     links = raw.live("doc_flow", EC)
     carriers = measured(raw.partners("CARRIER", EC).select("partner_no", cipher.decrypt("name1").alias("carrier")))
     of_product = links.where(F.isnotnull("matnr"))
-    deliveries = of_product.where(F.col("vbtyp_n") == DELIVERY)
+    deliveries = of_product.where(F.col("vbtyp_n") == DELIVERY).select("vbelv", "matnr", "vbeln").distinct()
     dispatched = lookup(deliveries, _dispatch_per_delivery(links, carriers), {"delivery": "vbeln"}, how="inner")
     handed_over = of_product.where(F.col("vbtyp_n") == HANDOVER).withColumns(_milestone("delivered", HANDOVER))
     ordered_products = stack(dispatched, handed_over).groupBy("vbelv", "matnr")

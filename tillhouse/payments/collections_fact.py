@@ -57,8 +57,7 @@ def collections(raw: RawTables, cipher: Cipher) -> DataFrame:
     country = raw.lookup_rows("country", EC).where(F.col("land1") == EC).agg(F.max("land1")).scalar()
     ticket = F.when(F.col("ticket_number") == NULL_TEXT, UNDEFINED_CODE).otherwise(F.col("ticket_number"))
     cleaned = (
-        lookup(reports.drop("bank"), media(reports), MEDIUM, spread=["transaction_id"])
-        .transform(lookup, currencies.select("code", F.col("code").alias("currency")), {"code": "currency_code"})
+        lookup(reports, currencies.select("code", F.col("code").alias("currency")), {"code": "currency_code"})
         .withColumns(
             {
                 "ticket": ticket,
@@ -74,12 +73,11 @@ def collections(raw: RawTables, cipher: Cipher) -> DataFrame:
         .withColumn("total", F.col("net") + parse_amount("iva_value"))
     )
     local_time = F.concat(F.col("pay_date").cast("string"), F.lit(" "), "pay_time")
-    derived = {
-        "order_key": F.concat_ws("", "ticket", local_time, "masked_credit_card"),
-        "land1": country,
-        "tax_percent": F.lit(TAX_PERCENT),
-    }
-    return cleaned.withColumns(derived).select(*COLUMNS).distinct()
+    keyed = cleaned.withColumn("order_key", F.concat_ws("", "ticket", local_time, "masked_credit_card"))
+    constants = {"land1": country, "tax_percent": F.lit(TAX_PERCENT)}
+    # The bank follows from the medium, so repeats can go before it is looked up.
+    distinct = keyed.select(*(name for name in COLUMNS if name not in ("bank", *constants))).distinct()
+    return lookup(distinct, media(reports), MEDIUM, spread=["order_key"]).withColumns(constants).select(*COLUMNS)
 
 
 def payment_media(spark: SparkSession, raw_dir: str, cipher_key: str = SAMPLE_KEY) -> DataFrame:

@@ -109,7 +109,7 @@ def product_return_rates(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def basket_contents(raw: RawTables, invoices: DataFrame) -> DataFrame:
     """One row per invoice and product on it, as src, basket and item."""
-    lines = raw.live("billing_lines").where(is_filled("matnr")).join(invoices, DOCUMENT_KEY, "left_semi")
+    lines = billed_lines(raw.live("billing_lines").where(is_filled("matnr")), invoices)
     return lines.select("src", F.col("vbeln").alias("basket"), F.col("matnr").alias("item")).distinct()
 
 

@@ -61,10 +61,11 @@ def approx_ticket_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The median and upper quantiles of invoice value per channel, currency and year."""
     raw = RawTables(spark, raw_dir)
     invoices = invoice_headers(raw).where(F.isnotnull("sale_date")).withColumn("sale_year", F.year("sale_date"))
+    group = ["vtweg", "waerk", "sale_year"]
     quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        billed_totals(raw.live("billing_lines"), invoices, value=total("netwr"))
-        .groupBy("src", "vtweg", "waerk", "sale_year")
+        billed_totals(raw.live("billing_lines"), invoices, group, value=total("netwr"))
+        .groupBy("src", *group)
         .agg(F.count("*").alias("tickets"), *(quantiles[index].alias(name) for index, name in enumerate(QUANTILES)))
     )
 

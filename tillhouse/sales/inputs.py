@@ -13,17 +13,9 @@ from tillhouse.catalogs.rates import daily_rates, rate_catalog
 from tillhouse.catalogs.stores import store_catalog
 from tillhouse.functions.text import UNDEFINED_LABEL, null_if
 from tillhouse.mart import Mart
-from tillhouse.operators.picks import drop_copies
 from tillhouse.operators.shapes import stack
 from tillhouse.settings import PE, SOURCES, DateWindow, Mode
-from tillhouse.sources.documents import (
-    LINE_KEY,
-    billed_lines,
-    billing_headers,
-    billing_items,
-    with_header,
-    within_numbers_of,
-)
+from tillhouse.sources.documents import billed_lines, billing_headers, billing_items, within_numbers_of
 from tillhouse.sources.raw import RawTables
 from tillhouse.stock.valuation import web_costs
 
@@ -68,18 +60,16 @@ class SalesInputs:
     def lines(self, headers: DataFrame | None = None, by_order: Sequence[Step] = ()) -> DataFrame:
         """Each sales line once, with its header. Pass `headers` to narrow them or to bring columns along.
 
-        The steps in `by_order` look something up by a line's order. Till sales, which are most lines,
-        name none; they bypass those joins and get nulls.
+        The steps in `by_order` look something up by a line's order, and see only the lines that name one.
         """
-        headers = self.headers if headers is None else headers
+
+        def look_up(lines: DataFrame) -> DataFrame:
+            for step in by_order:
+                lines = step(lines, self)
+            return lines
+
         items = within_numbers_of(billing_items(self.raw, *self.sources), self.headers, self.window)
-        if not by_order:
-            return billed_lines(items, headers)
-        names_order = F.isnotnull("vgbel") | F.isnotnull("aubel")
-        ordered, at_till = (drop_copies(items.where(part), LINE_KEY) for part in (names_order, ~names_order))
-        for step in by_order:
-            ordered = step(ordered, self)
-        return with_header(stack(ordered, at_till), headers)
+        return billed_lines(items, self.headers if headers is None else headers, look_up if by_order else None)
 
     @cached_property
     def sign_rules(self) -> DataFrame:

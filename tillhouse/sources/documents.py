@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import erp_date, erp_date_within
 from tillhouse.functions.money import LINE_MONEY, or_zero
-from tillhouse.operators.joins import broadcast_if_small, within_range_of
+from tillhouse.operators.joins import fits_broadcast, within_range_of
 from tillhouse.operators.picks import drop_copies
+from tillhouse.operators.shapes import Transform, stack
+from tillhouse.operators.skew import hot_keys, salted_join
 from tillhouse.settings import DateWindow
 from tillhouse.sources.raw import RawTables
 
@@ -72,27 +74,37 @@ def within_numbers_of(items: DataFrame, headers: DataFrame, window: DateWindow |
     return within_range_of(items, headers, "vbeln") if is_short else items
 
 
-def with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines that have one of the headers, with its columns."""
-    return lines.join(broadcast_if_small(headers), DOCUMENT_KEY)
+def billed_lines(items: DataFrame, headers: DataFrame, by_order: Transform | None = None) -> DataFrame:
+    """Each line that has one of the headers, once, with the header's columns.
 
+    Usually a single shuffle by document serves both the join and the dropping of copies. If a document
+    is huge, by its own lines or by copies, that would overload one task. Then copies are dropped first,
+    most of them before any shuffle, and the document's lines are joined in many tasks.
 
-def billed_lines(items: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line once, with its header.
-
-    Copies go first, most of them before any shuffle. Dropping them after the join would save a shuffle,
-    but would send all copies of a line to one task.
+    `by_order` adds what is looked up by a line's order. Till sales, which are most lines, name none;
+    they bypass its joins and get nulls.
     """
-    return with_header(drop_copies(items, LINE_KEY), headers)
 
+    def once(lines: DataFrame) -> DataFrame:
+        return drop_copies(lines, LINE_KEY)
 
-def billed_totals(items: DataFrame, headers: DataFrame, by: Sequence[str] = (), **totals: Column) -> DataFrame:
-    """Aggregates of each document's distinct lines, split by some line columns if given, with the header.
+    def with_orders(prepare: Transform) -> DataFrame:
+        if by_order is None:
+            return prepare(items)
+        names_order = F.isnotnull("vgbel") | F.isnotnull("aubel")
+        return stack(by_order(prepare(items.where(names_order))), prepare(items.where(~names_order)))
 
-    Lines are summed before the join, so even the largest document reaches it as a few rows.
-    """
-    documents = drop_copies(items, LINE_KEY).groupBy(*DOCUMENT_KEY, *by)
-    return with_header(documents.agg(*(value.alias(name) for name, value in totals.items())), headers)
+    if fits_broadcast(headers):
+        return with_orders(once).join(F.broadcast(headers), DOCUMENT_KEY)
+    if huge := hot_keys(items, "vbeln"):
+        return salted_join(with_orders(once), headers, DOCUMENT_KEY, huge, spread="posnr")
+    return once(with_orders(lambda lines: lines).repartition(*DOCUMENT_KEY)).join(headers, DOCUMENT_KEY)
+
+
+def billed_totals(items: DataFrame, headers: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
+    """Aggregates per document and the given header or line columns. They need no shuffle of their own."""
+    documents = billed_lines(items, headers).groupBy(*DOCUMENT_KEY, *by)
+    return documents.agg(*(value.alias(name) for name, value in totals.items()))
 
 
 def invoice_headers(raw: RawTables, *sources: str, window: DateWindow | None = None) -> DataFrame:

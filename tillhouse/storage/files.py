@@ -29,9 +29,14 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The relative paths that match a pattern, in sorted order."""
         literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}")) or ()
-        levels = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-levels:]) for match in matches)
+        matches = self._fs.globStatus(self._hadoop_path(f"{literal}/{pattern}"))
+        if not matches:
+            return []
+        # A table may have thousands of folders, so their paths cross from the JVM as one text: "{path,path}".
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
 
     def read_json(self, name: str) -> dict:
         stream = self._fs.open(self._at(name))

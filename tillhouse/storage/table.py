@@ -9,7 +9,7 @@ folders are never deleted here; `superseded` lists them for the storage's own cl
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,7 +22,7 @@ from tillhouse.functions.dates import dated_within
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.operators.mutations import delete_where
 from tillhouse.operators.picks import first_per_key
-from tillhouse.operators.shapes import align_to, empty_frame, stack
+from tillhouse.operators.shapes import Transform, align_to, empty_frame, stack
 from tillhouse.session import apply_defaults, fit_shuffles_to
 from tillhouse.settings import DateWindow
 from tillhouse.storage.files import Folder, NewFolder
@@ -33,8 +33,6 @@ DATA = "_data"
 BATCH = "_batch"
 MAX_ROWS_PER_FILE = 5_000_000
 
-Transform = Callable[[DataFrame], DataFrame]
-
 # How far each named feed has been applied. It is stored with the rows, so a replayed batch can be skipped.
 Progress = Mapping[str, int]
 
