@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import combinations
+from statistics import mean
 
 
 def trace(parents: dict, node):
@@ -54,3 +55,19 @@ def components(edges) -> dict:
 def pair_counts(contents) -> Counter:
     """The baskets shared by every pair of items, from (basket, item) rows."""
     return Counter(pair for items in _neighbours(contents).values() for pair in combinations(sorted(items), 2))
+
+
+def unbought_scores(bought: dict, activity) -> dict:
+    """For each buyer, the chance of being their next purchase of every product that they don't have."""
+    sales = Counter(item for items in bought.values() for item in items)
+    by_activity = Counter(map(activity, sales.elements()))
+    by_chance = sum((count / sales.total()) ** 2 for count in by_activity.values())
+    several = (items for items in bought.values() if len(items) > 1)
+    agreement = mean(mean(activity(a) == activity(b) for a, b in combinations(items, 2)) for items in several)
+    prior = (1 - agreement) / (agreement - by_chance)
+
+    def score(items: set, item) -> float:
+        alike = sum(activity(other) == activity(item) for other in items)
+        return sales[item] * (alike / by_activity[activity(item)] + prior / sales.total()) / (len(items) + prior)
+
+    return {buyer: [score(items, item) for item in sales.keys() - items] for buyer, items in bought.items()}

@@ -1,6 +1,7 @@
 """Sketches against exact figures, and models against held-out data."""
 
 import math
+import random
 from bisect import bisect_left, bisect_right
 from datetime import date
 from decimal import Decimal
@@ -8,13 +9,15 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from tests.support import brute_force
 from tests.support.compare import assert_rows, rows_of
 from tests.support.extracts import write_extract
+from tests.support.frames import frame
 from tillhouse import Mart
 from tillhouse.models.declines import card_attempts, load_decline_model, payment_decline_model, with_decline_probability
 from tillhouse.models.demand import store_demand_forecast
 from tillhouse.models.missing_cost import missing_cost_model
-from tillhouse.models.recommendations import product_recommendations
+from tillhouse.models.recommendations import product_recommendations, recommend
 from tillhouse.models.segments import customer_segments, with_segment
 from tillhouse.reports.sketches import (
     approx_distinct_customers,
@@ -29,6 +32,7 @@ IDENTIFIED = f"""(
     SELECT l.* FROM {INVOICED} l JOIN ({statement("live_partners")}) p ON p.src = l.src AND p.partner_no = l.kunag
     WHERE kind = 'CUSTOMER' AND ktokd IS DISTINCT FROM 'ZCDT'
 )"""
+GOODS = "(SELECT * FROM products WHERE coalesce(grp, grp1) IN ('R', 'C', 'A'))"
 
 
 @pytest.fixture
@@ -177,7 +181,7 @@ def test_segments_are_tight_and_can_be_assigned_again(spark, request, tmp_path,
 def test_recommendations_are_new_to_the_customer_and_foretell_later_purchases(spark, large):
     cutoff = date(2022, 6, 30)
     first_bought = large.rows(
-        f"SELECT src, kunag, matnr, min(sale_date) FROM {IDENTIFIED} JOIN products USING (src, matnr) GROUP BY ALL"
+        f"SELECT src, kunag, matnr, min(sale_date) FROM {IDENTIFIED} JOIN {GOODS} USING (src, matnr) GROUP BY ALL"
     )
     earlier = {row[:3] for row in first_bought if row[3] <= cutoff}
     later = {row[:3] for row in first_bought} - earlier
@@ -187,7 +191,7 @@ def test_recommendations_are_new_to_the_customer_and_foretell_later_purchases(sp
     assert sum(offer[:2] in customers for offer in offered) == 10 * len(customers)
 
     ranking = large.rows(f"""
-        SELECT src, matnr FROM {INVOICED} JOIN products USING (src, matnr) WHERE sale_date <= '{cutoff}'
+        SELECT src, matnr FROM {INVOICED} JOIN {GOODS} USING (src, matnr) WHERE sale_date <= '{cutoff}'
         GROUP BY ALL ORDER BY count(*) DESC LIMIT 400
     """)
 
@@ -195,4 +199,19 @@ def test_recommendations_are_new_to_the_customer_and_foretell_later_purchases(sp
         return [(src, buyer, item) for owner, item in ranking if owner == src and (src, buyer, item) not in earlier]
 
     best_sellers = {offer for customer in customers for offer in unbought(*customer)[:10]}
-    assert len(later & offered.keys()) >= 0.95 * len(later & best_sellers)
+    assert len(later & offered.keys()) > len(later & best_sellers)
+
+
+def test_recommendations_are_the_best_of_the_whole_assortment(spark):
+    chance = random.Random(4)
+    bought = {buyer: {*chance.sample(range(buyer % 3, 60, 3), 4), chance.randrange(60)} for buyer in range(40)}
+    bought |= {40: set(range(58)), 41: {7}}
+    rows = [("EC", buyer, item, str(item % 3), 1) for buyer, items in bought.items() for item in items]
+    sold = frame(spark, "src string, kunag int, matnr int, shelf string, invoices int", rows)
+    found = {(row.kunag, row.place): row.score for row in recommend(sold, sold, 5).collect()}
+    expected = {
+        (buyer, place): score
+        for buyer, scores in brute_force.unbought_scores(bought, activity=lambda item: item % 3).items()
+        for place, score in enumerate(sorted(scores, reverse=True)[:5], start=1)
+    }
+    assert found == pytest.approx(expected, rel=1e-3)

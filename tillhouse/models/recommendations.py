@@ -1,9 +1,9 @@
-"""Products to offer each identified customer, from what all customers put on the same invoice.
+"""Goods to offer each identified customer, from what sells and which activities the customer keeps to.
 
-A product's score estimates the chance that it is on the customer's next invoice: its share of all
-invoices, plus the mean over the customer's products of how much more often it accompanies them than that.
-Going together on one invoice need not carry over to a later one, so that second part is weighted by how
-far it did carry over to the customers' latest purchases.
+Products stand on shelves: one per activity, and one for everything. A customer's next purchase is taken
+to come from the shelves of their earlier ones or else from the general one, and within a shelf to follow
+what all customers' invoices show. A product's score is the chance of being that purchase. How far
+customers keep to their activities is learned from all of them.
 """
 
 from datetime import date
@@ -12,112 +12,98 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day
-from tillhouse.functions.money import or_zero
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.functions.money import ratio
+from tillhouse.functions.text import UNDEFINED_LABEL
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordered import numbered_up_to, running_totals
-from tillhouse.operators.picks import top_per_key
+from tillhouse.operators.picks import first_per_key, top_per_key
 from tillhouse.operators.shapes import stack
-from tillhouse.reports.products import basket_contents
+from tillhouse.sales.costs import GOODS_GROUPS
+from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.parties import identified_buyers
-from tillhouse.sources.documents import invoice_headers
-from tillhouse.sources.raw import RawTables
+from tillhouse.sources.documents import billed_lines, invoice_headers
 from tillhouse.storage.scratch import materialize
 
-# A companion must share this many invoices with a product, this many standard deviations above chance.
-MIN_SHARED_INVOICES = 3
-MIN_SURPRISE = 4
-
-# It must also be on this share of the product's invoices beyond chance. On many invoices the faintest
-# effect is significant, and a carrier bag would otherwise recommend the whole assortment.
-MIN_EXCESS = 0.02
+# Activities are upper-cased, so none of them is named like the general shelf.
+GENERAL_SHELF = "best sellers"
 
 CUSTOMER = ("kunag", "src")
-PRODUCT = ("item", "src")
-
-
-def _popularity(contents: DataFrame) -> DataFrame:
-    """Each product's share of its source's invoices, and its rank by that."""
-    invoices = contents.groupBy("src").agg(F.count_distinct("basket").alias("invoices"))
-    counts = lookup(contents.groupBy(*PRODUCT).count(), materialize(invoices), ["src"])
-    shares = counts.select(*PRODUCT, (F.col("count") / F.col("invoices")).alias("share"))
-    ranked = running_totals(shares, ["src"], [F.desc("share"), "item"], {"count": F.lit(1)})
-    return materialize(ranked.select(*PRODUCT, "share", F.col("running_count").alias("rank")))
-
-
-def _companions(contents: DataFrame, popularity: DataFrame) -> DataFrame:
-    """The products (item) that accompany a product (bought) beyond chance, and by how much (excess)."""
-    pairs = frequent_pairs(contents, ["src"], MIN_SHARED_INVOICES)
-    directions = (
-        F.struct(
-            F.col(f"item_{one}").alias("bought"),
-            F.col(f"item_{other}").alias("item"),
-            F.col(f"baskets_{one}").alias("baskets"),
-        )
-        for one, other in ("ab", "ba")
-    )
-    rules = lookup(pairs.select("src", "together", F.inline(F.array(*directions))), popularity, PRODUCT)
-    by_chance = F.col("baskets") * F.col("share")
-    surplus = F.col("together") - by_chance
-    return (
-        rules.where(surplus >= MIN_SURPRISE * F.sqrt(by_chance))
-        .select("src", "bought", "item", "share", (surplus / F.col("baskets")).alias("excess"))
-        .where(F.col("excess") >= MIN_EXCESS)
-    )
+SHELF = ("shelf", "src")
 
 
-def _candidates(purchases: DataFrame, companions: DataFrame, others: DataFrame) -> DataFrame:
-    """Each customer's unbought companions and other products, with their share and their mean excess.
+def _ranked_shelves(sold: DataFrame) -> DataFrame:
+    """Each product's rank and share of sales on its activity's shelf, and on the general one."""
+    products = sold.groupBy("matnr", *SHELF).agg(F.sum("invoices").alias("sales"))
+    shelved = materialize(products.withColumn("shelf", F.explode(F.array("shelf", F.lit(GENERAL_SHELF)))))
+    ranked = running_totals(shelved, SHELF, [F.desc("sales"), "matnr"], {"sales": "sales", "rank": F.lit(1)})
+    share = ratio("sales", "total_sales").alias("share")
+    return materialize(ranked.select(*SHELF, "matnr", F.col("running_rank").alias("rank"), share, "sales"))
 
-    `listed` tells whether a product is among the others.
-    """
-    counted = lookup(purchases, purchases.groupBy(*CUSTOMER).count(), CUSTOMER)
-    related = counted.withColumnRenamed("item", "bought").join(companions, ["bought", "src"])
-    return (
-        stack(related, purchases.withColumn("owned", F.lit(True)), others.withColumn("listed", F.lit(True)))
-        .groupBy(*CUSTOMER, "item")
-        .agg(
-            F.sum(F.col("excess") / F.col("count")).alias("excess"),
-            *(F.max(name).alias(name) for name in ("share", "owned", "listed")),
-        )
-        .where(F.isnull("owned"))
-    )
+
+def _activity_mix(shelves: DataFrame) -> DataFrame:
+    """Each activity's share of its source's sales."""
+    activities = shelves.where(F.col("shelf") != GENERAL_SHELF).groupBy(*SHELF).agg(F.sum("sales").alias("sales"))
+    sources = activities.groupBy("src").agg(F.sum("sales").alias("all_sales"))
+    return materialize(lookup(activities, sources, ["src"]).select(*SHELF, ratio("sales", "all_sales").alias("mix")))
 
 
-def _carry_over(purchases: DataFrame, companions: DataFrame) -> float:
-    """The part of the predicted excess that came true on each customer's last day of buying something new."""
-    dated = lookup(purchases, purchases.groupBy(*CUSTOMER).agg(F.max("first_on").alias("last_on")), CUSTOMER)
-    is_latest = F.col("first_on") == F.col("last_on")
-    predicted = _candidates(dated.where(~is_latest), companions, dated.where(is_latest)).where(F.isnotnull("excess"))
-    beyond_share = F.count("listed") - or_zero(F.sum("share"))
-    # One imaginary success gives full weight where there is too little history to tell.
-    weight = predicted.agg((beyond_share + 1) / (or_zero(F.sum("excess")) + 1)).first()[0]
-    return min(1.0, max(0.0, weight))
+def _loyalty(customers: DataFrame, mix: DataFrame) -> float:
+    """How much more often than by chance two purchases of a customer share their activity, from 0 to nearly 1."""
+    by_chance = mix.groupBy("src").agg(F.sum(F.col("mix") ** 2).alias("chance"))
+    agreement = ratio("alike_pairs", F.col("products") * (F.col("products") - 1))
+    beyond_chance = ratio(agreement - F.col("chance"), 1 - F.col("chance"))
+    loyalty = lookup(customers, by_chance, ["src"]).agg(F.round(F.avg(beyond_chance), 4)).first()[0]
+    return min(0.99, max(0.0, loyalty or 0.0))
 
 
-def recommend(contents: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
-    """The `count` best products that each customer in `purchases` (src, kunag, item, first_on) hasn't bought.
+def _shelf_visits(purchases: DataFrame, mix: DataFrame) -> DataFrame:
+    """Each customer's shelves, with the chance of buying from them next and the products owned from them."""
+    owned, products = F.col("owned"), F.col("products")
+    activities = materialize(purchases.groupBy(*CUSTOMER, "shelf").agg(F.count("*").alias("owned")))
+    customers = activities.groupBy(*CUSTOMER).agg(
+        F.sum(owned).alias("products"), F.sum(owned * (owned - 1)).alias("alike_pairs")
+    )
+    # The more a customer has bought, the more their own mix of activities counts against everybody's.
+    loyalty = _loyalty(customers, mix)
+    trust = loyalty * products / (1 + loyalty * (products - 1))
+    own = lookup(lookup(activities, customers, CUSTOMER), mix, SHELF)
+    return stack(
+        own.withColumn("chance", trust * owned / products + (1 - trust) * F.col("mix")),
+        customers.withColumns({"shelf": F.lit(GENERAL_SHELF), "owned": products, "chance": 1 - trust}),
+    )
+
 
-    Customers are never paired with the whole assortment. A product that accompanies none of theirs scores
-    its share alone, so it can only win if it is among the `count + products bought` most popular.
+def recommend(sold: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
+    """The `count` best products that each customer in `purchases` hasn't bought, with their shelf as the reason.
+
+    Both frames have a row per src, kunag and matnr, with its shelf and its number of invoices. Customers
+    are never paired with the whole assortment: on any shelf, only the first `count` products that they
+    don't own can be among their best.
     """
-    popularity = _popularity(contents)
-    companions = materialize(_companions(contents, popularity))
-    ranks = numbered_up_to(purchases.groupBy(*CUSTOMER).count(), F.col("count") + count, "rank")
-    popular = lookup(ranks, popularity, ["rank", "src"], how="inner")
-    boost = or_zero("excess") * _carry_over(purchases, companions)
-    scored = _candidates(purchases, companions, popular).withColumn("score", F.round(F.col("share") + boost, 12))
-    reason = F.when(boost > 0, "BOUGHT_TOGETHER").otherwise("POPULAR")
-    best = top_per_key(scored, CUSTOMER, [F.desc("score"), "item"], count)
-    return best.select("src", "kunag", "place", F.col("item").alias("matnr"), "score", reason.alias("reason"))
+    shelves = _ranked_shelves(sold)
+    places = numbered_up_to(_shelf_visits(purchases, _activity_mix(shelves)), F.col("owned") + count, "rank")
+    offers = lookup(places, shelves, ["rank", *SHELF], how="inner").select(
+        *CUSTOMER, "matnr", (F.col("chance") * F.col("share")).alias("score"), F.col("shelf").alias("reason")
+    )
+    # A purchase has no score, and so displaces every offer of its product.
+    contenders = stack(offers, purchases.select(*CUSTOMER, "matnr"))
+    unbought = first_per_key(contenders, [*CUSTOMER, "matnr"], [F.desc_nulls_first("score"), F.desc("reason")])
+    best = top_per_key(unbought.where(F.isnotnull("score")), CUSTOMER, [F.desc("score"), "matnr"], count)
+    return best.select("src", "kunag", "place", "matnr", "score", "reason")
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str, count: int = 10, until: date = date.max) -> DataFrame:
-    """Up to `count` listed products for each identified buyer, learned from the invoices up to a day."""
-    raw = RawTables(spark, raw_dir)
-    invoices = invoice_headers(raw).where(F.isnull("sale_date") | (F.col("sale_date") <= day(until)))
-    assortment = raw.live("products").select("src", F.col("matnr").alias("item"))
-    contents = materialize(lookup(basket_contents(raw, invoices), assortment, PRODUCT, how="inner"))
-    buyers = identified_buyers(invoices, raw).select("src", F.col("vbeln").alias("basket"), "kunag", "sale_date")
-    purchases = lookup(contents, buyers, ["basket", "src"], how="inner").groupBy(*CUSTOMER, "item")
-    return recommend(contents, materialize(purchases.agg(F.min("sale_date").alias("first_on"))), count)
+    """Up to `count` listed goods for each identified buyer of goods, learned from the invoices up to a day."""
+    inputs = SalesInputs.from_raw(spark, raw_dir)
+    invoices = invoice_headers(inputs.raw).where(F.isnull("sale_date") | (F.col("sale_date") <= day(until)))
+    shelf = F.coalesce(F.upper(F.trim("activity")), F.lit(UNDEFINED_LABEL)).alias("shelf")
+    goods = inputs.products.where(F.col("product_group").isin(*GOODS_GROUPS)).select("matnr", "src", shelf)
+    sold = materialize(
+        billed_lines(inputs.raw.live("billing_lines"), invoices)
+        .select("vbeln", *CUSTOMER, "matnr")
+        .distinct()
+        .groupBy(*CUSTOMER, "matnr")
+        .agg(F.count("*").alias("invoices"))
+        .transform(lookup, goods, ["matnr", "src"], how="inner")
+    )
+    return recommend(sold, identified_buyers(sold, inputs.raw), count)

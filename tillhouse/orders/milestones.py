@@ -48,7 +48,7 @@ def with_milestones(lines: DataFrame, raw: RawTables, cipher: Cipher) -> DataFra
     at every step, before the next join, keeps that fan-out from ever being spelled out.
     """
     links = raw.live("doc_flow", EC)
-    carriers = measured(raw.partners("CARRIER", EC).select("partner_no", cipher.decrypt("name1").alias("carrier")))
+    carriers = measured(raw.partners("CARRIER", EC)).select("partner_no", cipher.decrypt("name1").alias("carrier"))
     of_product = links.where(F.isnotnull("matnr"))
     deliveries = of_product.where(F.col("vbtyp_n") == DELIVERY).select("vbelv", "matnr", "vbeln").distinct()
     dispatched = lookup(deliveries, _dispatch_per_delivery(links, carriers), {"delivery": "vbeln"}, how="inner")

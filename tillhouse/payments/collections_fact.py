@@ -31,7 +31,7 @@ def with_card_details(reports: DataFrame, cipher: Cipher) -> DataFrame:
     Decrypting is slow and there are few card types and banks, so each distinct value is decrypted once.
     """
     values = reports.select(F.explode(F.array("card_type", "issuing_bank")).alias("value")).distinct()
-    texts = measured(values.withColumn("text", cipher.decrypt("value")))
+    texts = measured(values).withColumn("text", cipher.decrypt("value"))
     return lookup_roles(reports, texts, "value", {"type": "card_type", "bank": "issuing_bank"}).withColumns(
         {
             "card_mask": F.col("masked_credit_card"),
@@ -50,7 +50,7 @@ def media(detailed_reports: DataFrame) -> DataFrame:
 def collections(raw: RawTables, cipher: Cipher) -> DataFrame:
     """One row per distinct cleaned report.
 
-    The time of day is local, but a payment stays on its UTC date, which is the gateway's settlement day.
+    The time of day is local, but a payment stays on its UTC date.
     """
     reports = with_card_details(raw.read("card_payments"), cipher)
     currencies = raw.lookup("label", EC).where(F.col("domname") == "WAERS")

@@ -57,10 +57,10 @@ def with_readable_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.hex(name) for name in ("customer_id", "seller_id") if name in rows.columns})
 
 
-def identified_buyers(headers: DataFrame, raw: RawTables) -> DataFrame:
-    """The headers whose buyer is a registered customer and not an anonymous account."""
+def identified_buyers(rows: DataFrame, raw: RawTables) -> DataFrame:
+    """The rows whose buyer (kunag) is a registered customer and not an anonymous account."""
     customers = raw.partners("CUSTOMER").where(~F.col("ktokd").eqNullSafe(ANONYMOUS_GROUP))
-    return lookup(headers, customers.select("partner_no", "src"), {"partner_no": "kunag", "src": "src"}, how="inner")
+    return lookup(rows, customers.select("partner_no", "src"), {"partner_no": "kunag", "src": "src"}, how="inner")
 
 
 def sales_parties_ec(spark: SparkSession, raw_dir: str) -> DataFrame:
