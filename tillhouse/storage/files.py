@@ -45,6 +45,13 @@ class Folder:
         finally:
             stream.close()
 
+    def write(self, name: str, content: bytes) -> None:
+        stream = self._fs.create(self._at(name), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def create_json(self, name: str, content: dict) -> bool:
         """Make a file appear whole, by renaming a draft. Gives False if the name is already taken."""
         draft = self._at(f".draft-{uuid4().hex}")

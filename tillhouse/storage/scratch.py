@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared folder, where the loss of an executor can't take them."""
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,31 +16,64 @@ def shared_folder(spark: SparkSession) -> str:
         return configured
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    folder = NewFolder(spark, tempfile.gettempdir(), "tillhouse-")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder within the shared one. It is removed when the application ends."""
+def new_scratch(spark: SparkSession, purpose: str) -> NewFolder:
+    """A new folder within the shared one. It is removed when the application ends, at the latest."""
     folder = NewFolder(spark, shared_folder(spark), f"tillhouse-{purpose}-")
     folder.remove_at_exit()
-    return folder.path
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a `new_scratch` folder."""
+    return new_scratch(spark, purpose).path
+
+
+class Steps:
+    """Intermediate results that are removed together, when the `with` block that needs them ends."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._folders: list[NewFolder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.remove()
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Write the rows down and read them back, which cuts their lineage and gives Spark their true size."""
+        folder = new_scratch(self.spark, "step")
+        self._folders.append(folder)
+        rows.write.parquet(f"{folder.path}/rows")
+        return self.spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+
+    def write_and_count(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """`write`, counting in the same pass all rows or those that meet a condition."""
+        seen = Observation()
+        count = F.count("*") if condition is None else F.count_if(condition)
+        written = self.write(rows.observe(seen, count.alias("rows")))
+        return written, seen.get["rows"]
+
+    def remove(self) -> None:
+        while self._folders:
+            self._folders.pop().remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write the rows down and read them back, which cuts their lineage and gives Spark their true size.
+    """A step that stays until the application ends, because a lazy result reads it.
 
     Pass `spark` to carry a stream's batch, which has a session of its own, over to the job's session.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Steps(spark or rows.sparkSession).write(rows)
 
 
 def materialize_and_count(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """`materialize`, counting in the same pass all rows or those that meet a condition."""
-    seen = Observation()
-    count = F.count("*") if condition is None else F.count_if(condition)
-    written = materialize(rows.observe(seen, count.alias("rows")))
-    return written, seen.get["rows"]
+    return Steps(rows.sparkSession).write_and_count(rows, condition)
