@@ -34,13 +34,13 @@ def _identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), after_all_ids), text_hash]
 
 
-def identified(docs: DataFrame) -> DataFrame:
-    """Rank, text_hash and text. The first two order the documents and don't depend on how rows are partitioned.
+def identified(docs: DataFrame, *more: str) -> DataFrame:
+    """Rank, text_hash, text and any more columns. The first two order the documents, however rows are partitioned.
 
     Documents are ordered by id. Different texts under one id, and texts without an id, which come last,
     are ordered by their hash. Rows with equal id and text are one document that is listed several times.
     """
-    return docs.select(*_identity(), whole_text()).toDF(*DOCUMENT, "text")
+    return docs.select(*_identity(), whole_text(), *more).toDF(*DOCUMENT, "text", *more)
 
 
 def spare_name(rows: DataFrame) -> str:
@@ -56,11 +56,12 @@ def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
 
     They arrive as one struct column, null where there are none, whose name is the second result.
     """
-    name = spare_name(docs)
-    same_document = [key == F.col(name)[field] for key, field in zip(_identity(), DOCUMENT)]
+    key = spare_name(docs)
+    keyed = docs.withColumn(key, F.struct(*(part.alias(field) for part, field in zip(_identity(), DOCUMENT))))
+    name = spare_name(keyed)
     # Hashing the narrow findings spares the texts a sort.
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    return docs.join(packed, same_document, "left"), name
+    return keyed.join(packed, [F.col(key)[field] == F.col(name)[field] for field in DOCUMENT], "left").drop(key), name
 
 
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:

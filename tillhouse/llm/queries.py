@@ -4,14 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.bpe import encode_documents
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import DOCUMENT, identified, in_fold, read_table
+from tillhouse.llm.decontamination import mark_contaminated
+from tillhouse.llm.language_model import score_texts, subword_ids, train_language_model
+from tillhouse.llm.lines import remove_duplicate_lines
+from tillhouse.llm.minhash import Similarity
+from tillhouse.llm.near_duplicates import mark_near_duplicates
 from tillhouse.llm.quality import fit_references, judge_quality
+from tillhouse.llm.substrings import remove_repeated_spans
+from tillhouse.llm.tallies import count_words
 from tillhouse.llm.token_counts import count_tokens
-from tillhouse.llm.tokenizer import tokenizer_file
+from tillhouse.llm.tokenizer import share_vocabulary, tokenizer_file
+from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
+from tillhouse.llm.unigrams import unigram_scores
+from tillhouse.llm.words import lower_words
+from tillhouse.storage.scratch import materialize
 
 WORD_BPE = "word_bpe_49k.json"
 BYTE_BPE = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+
 CONTEXT_TOKENS = 1024
+TOXIC_FROM = 0.3
 
 
 def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -20,6 +34,14 @@ def document_quality(spark: SparkSession, corpus_dir: str) -> DataFrame:
     return judge_quality(docs.select("doc_id", "text"), fit_references(docs)).drop("text")
 
 
+def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's toxicity, learned from the labels of the three quarters that aren't held out."""
+    docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(4, 2)
+    model = train_toxicity_model(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def encoding_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     docs = read_table(spark, corpus_dir, "documents")
@@ -31,7 +53,45 @@ def encoding_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str |
     )
 
 
+def benchmark_contamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which of its items."""
+    docs, benchmark = (read_table(spark, corpus_dir, name) for name in ("documents", "benchmark"))
+    return mark_contaminated(docs, benchmark).select("doc_id", "contaminated", "quoted")
+
+
+def repeated_span_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """How many words each document loses to passages that occur earlier, and a digest of the kept words."""
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    return remove_repeated_spans(read_table(spark, corpus_dir, "documents"), window=20).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
+def language_model_scores(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's log10 probability under the attention model and a unigram baseline. A seventh is held out."""
+    docs = read_table(spark, corpus_dir, "documents").withColumn("held_out", in_fold(7, 2))
+    vocabulary = share_vocabulary(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
+    word_counts = materialize(count_words(docs.where(~F.col("held_out")), lower_words))
+    baseline = unigram_scores(docs, word_counts)
+    encoded = materialize(identified(docs, "doc_id", "held_out").withColumn("ids", subword_ids(vocabulary)).drop("text"))
+    model = train_language_model(encoded.where(~F.col("held_out")), word_counts, vocabulary)
+    scored = score_texts(encoded, model).drop("ids").join(baseline, DOCUMENT)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def document_token_counts(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     counts = count_tokens(read_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_BPE, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def duplicate_line_removal(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document without the lines that are within two edits of an earlier line of the corpus."""
+    cleaned = remove_duplicate_lines(read_table(spark, corpus_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
+def near_duplicate_components(spark: SparkSession, corpus_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by word pairs, and whether it is the one that stays."""
+    marked = mark_near_duplicates(read_table(spark, corpus_dir, "documents"), Similarity(shingle_words=2))
+    return marked.select("doc_id", "n_shingles", "component_id", "kept")

@@ -1,10 +1,33 @@
 """Summing counts within a task, so that far fewer rows cross to the JVM and into the shuffle."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.tasks import map_batches, sliced
+from tillhouse.llm.words import Words
 
 MAX_HELD_ROWS = 600_000
+COUNTED_BYTES = 4 << 20
+
+# No word is empty, so the empty word can stand for the end of a text.
+END_OF_TEXT = ""
+
+
+def count_words(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFrame:
+    """Each `word` of all texts with its `total`, and `END_OF_TEXT` with the number of texts."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in sliced(batches, COUNTED_BYTES):
+            yield pa.table(split(batch["text"]).strings().value_counts().flatten(), ["word", "total"])
+            yield pa.table({"word": [END_OF_TEXT], "total": [len(batch)]})
+
+    texts = docs.select(whole_text().alias("text"))
+    tallies = map_batches(texts, lambda batches: summed(tally(batches), ["word"]), "word string, total long")
+    return tallies.groupBy("word").agg(F.sum("total").alias("total"))
 
 
 def summed(tables: Iterable[pa.Table], keys: list[str]) -> Iterator[dict]:

@@ -51,20 +51,29 @@ def sliced(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
 
 
 def column_function(
-    compute: Callable[[pa.Array], pa.Array | np.ndarray | dict], result: str, size: int = SLICE_BYTES
-) -> Callable[[Column], Column]:
-    """Make a column function of one that maps a slice of values to an array, or to a struct's arrays by name."""
+    compute: Callable[..., pa.Array | np.ndarray | dict], result: str, size: int = SLICE_BYTES
+) -> Callable[..., Column]:
+    """Make a column function of one that maps arrays to an array, or to a struct's arrays by name.
+
+    The first argument decides how batches are sliced.
+    """
     ship_library(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for values in batches:
-            for part in slices(values, size):
-                yield _as_arrow(compute(values[part]), arrow_type)
+    def on_several(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for arguments in batches:
+            for part in slices(arguments[0], size):
+                yield _as_arrow(compute(*(values[part] for values in arguments)), arrow_type)
+
+    def on_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return on_several((values,) for values in batches)
+
+    def apply(*columns: Column | str) -> Column:
+        # The results are deterministic; saying otherwise keeps Spark from computing them again for a filter.
+        return F.arrow_udf(on_one if len(columns) == 1 else on_several, spark_type).asNondeterministic()(*columns)
 
-    # The results are deterministic; saying otherwise keeps Spark from computing them again for a filter.
-    return F.arrow_udf(run, spark_type).asNondeterministic()
+    return apply
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], result: str) -> DataFrame:
