@@ -38,7 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     ids_are_unique = docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
     if ids_are_unique:
         return kept
-    return kept.groupBy("doc_id", "text").agg(F.min(F.struct(*COLUMNS[2:])).alias("rest")).select("doc_id", "text", "rest.*")
+    return kept.groupBy("doc_id", "text").agg(
+        F.min(F.struct(*COLUMNS[2:])).alias("rest")
+    ).select("doc_id", "text", "rest.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

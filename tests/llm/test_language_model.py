@@ -89,7 +89,9 @@ def test_training_beats_the_unigram_start_on_unseen_texts(spark, vocabulary):
 
 def test_a_model_without_training_texts_is_uniform(spark, vocabulary):
     empty = documents(spark, [])
-    scored = score_texts(documents(spark, [(1, None)]).withColumn("ids", subword_ids(vocabulary)), trained(empty, vocabulary))
+    scored = score_texts(
+        documents(spark, [(1, None)]).withColumn("ids", subword_ids(vocabulary)), trained(empty, vocabulary)
+    )
     assert scored.first().score == pytest.approx(-log10(len(subwords_for(vocabulary.value).spellings)))
     assert unigram_scores(empty, count_words(empty, lower_words)).collect() == []
 

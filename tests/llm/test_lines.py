@@ -54,7 +54,9 @@ def test_removal_equals_brute_force(spark, monkeypatch, without_broadcast, max_e
     originals = [ascii_prose(n, 40)[:length] for n, length in enumerate([4, 29, 31, 47, 48, 59, 60, 61, 64, 96, 97])]
     originals += [originals[-1]] * 8
     texts = [
-        "\n".join(mistyped(draw.choice(originals), draw, draw.randrange(5)) + draw.choice(["", "\n", "\n "]) for _ in range(6))
+        "\n".join(
+            mistyped(draw.choice(originals), draw, draw.randrange(5)) + draw.choice(["", "\n", "\n "]) for _ in range(6)
+        )
         for _ in range(90)
     ]
     rows = [*enumerate(texts), (0, texts[0]), (None, texts[1]), *ODD_ROWS]

@@ -25,7 +25,12 @@ def write_corpus(spark, folder, rows):
 def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     clean = {n: prose(n, 200) for n in range(20)} | {20: f"{prose(20, 200)}\n{FOOTER}", 21: prose(21, 200)}
     rows = [*(clean | {21: f"{clean[21]}\n{FOOTER}!"}).items(), (0, clean[0]), *ODD_ROWS]
-    rows += [(30, prose(30, 200).upper()), (31, clean[1]), (32, reworded(clean[2], 1, 2)), (33, f"{prose(33, 99)} {ITEM}")]
+    rows += [
+        (30, prose(30, 200).upper()),
+        (31, clean[1]),
+        (32, reworded(clean[2], 1, 2)),
+        (33, f"{prose(33, 99)} {ITEM}"),
+    ]
     encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).orderBy("doc_id").collect()
     library = Tokenizer.from_file(tokenizer_file(WORD_BPE))
     assert [(row.doc_id, row.ids) for row in encoded] == [(n, library.encode(text).ids) for n, text in clean.items()]

@@ -24,7 +24,11 @@ def base_measures(text):
 
 @pytest.fixture(scope="module")
 def references(spark):
-    rows = [(prose(seed, 200), "xx") for seed in range(30)] + [(prose(1, 60), "rare"), (None, "xx"), (prose(2, 2000), None)]
+    rows = [(prose(seed, 200), "xx") for seed in range(30)] + [
+        (prose(1, 60), "rare"),
+        (None, "xx"),
+        (prose(2, 2000), None),
+    ]
     return fit_references(frame(spark, "text string, lang string", rows))
 
 

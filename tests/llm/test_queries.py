@@ -55,8 +55,11 @@ def test_contaminated_documents_are_those_that_hold_an_item(spark, corpus):
 
 
 def test_the_attention_model_scores_held_out_texts_like_training_texts(spark, corpus):
-    sql = """SELECT count(*), median(score / n_tokens) FILTER (held_out), median(score / n_tokens) FILTER (NOT held_out),
+    sql = """SELECT count(*), median(score / n_tokens) FILTER (held_out),
+        median(score / n_tokens) FILTER (NOT held_out),
         max(train_tokens) = sum(n_tokens) FILTER (NOT held_out) FROM scores"""
-    rows, held_out, training, counts_agree = figures(corpus, sql, scores=queries.language_model_scores(spark, corpus).toArrow())
+    rows, held_out, training, counts_agree = figures(
+        corpus, sql, scores=queries.language_model_scores(spark, corpus).toArrow()
+    )
     assert (rows,) == figures(corpus, "SELECT count(*) FROM documents") and counts_agree
     assert held_out == pytest.approx(training, rel=0.05)

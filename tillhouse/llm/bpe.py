@@ -31,7 +31,9 @@ class Encoded(NamedTuple):
     ids: np.ndarray
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 14, decode: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 << 14, decode: bool = False
+) -> DataFrame:
     """Give doc_id and `ids`, as the tokenizers library encodes each whole text without adding special tokens.
 
     With `decode`, the column `decoded` holds the text that the ids decode to. A text that is a single leaf isn't
@@ -66,7 +68,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, leaf_chars: int = 1 <
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Add or replace `decoded`, the text of each row's `ids`. Null lists give an empty text; unknown ids are skipped."""
+    """Add or replace `decoded`, the text of each row's `ids`. Null lists count as empty; unknown ids are skipped."""
     vocabulary = share_vocabulary(encoded.sparkSession, tokenizer_path)
     decode = column_function(lambda ids: encoder_for(vocabulary.value).decode(ids), "string")
     return encoded.withColumn("decoded", decode(F.col("ids")))

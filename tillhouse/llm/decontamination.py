@@ -129,7 +129,9 @@ def _shingles(hashes: np.ndarray, weights: np.ndarray, width: int) -> dict[int,
     """The weight of each distinct shingle."""
     if len(hashes) < width:
         return {}
-    return dict(zip(rolling_hashes(hashes, width).tolist(), np.convolve(weights, np.ones(width, int), "valid").tolist()))
+    return dict(
+        zip(rolling_hashes(hashes, width).tolist(), np.convolve(weights, np.ones(width, int), "valid").tolist())
+    )
 
 
 def _weighted_jaccard(first: dict[int, int], second: dict[int, int]) -> float:

@@ -56,7 +56,9 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars:
     blank = F.array_compact(F.transform(all_lines, lambda line, number: F.when(_is_blank(line), number)))
     n_lines = (F.size(all_lines) - F.size(blank)).cast("long")
     text = F.array_join(F.transform(F.sort_array(F.concat(numbers, blank)), lambda number: all_lines[number]), "\n")
-    return marked.withColumns({"text": text, "n_lines": n_lines, "n_removed_lines": n_lines - F.size(numbers)}).drop(name)
+    return marked.withColumns(
+        {"text": text, "n_lines": n_lines, "n_removed_lines": n_lines - F.size(numbers)}
+    ).drop(name)
 
 
 def _is_blank(line: Column) -> Column:
@@ -136,7 +138,9 @@ def _with_text(wanted: DataFrame, texts: DataFrame) -> DataFrame:
         .select(*DOCUMENT, "line_numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
         .select(
             *DOCUMENT,
-            F.inline(F.transform("line_numbers", lambda n: F.struct(n.alias("number"), F.get("lines", n).alias("line")))),
+            F.inline(
+                F.transform("line_numbers", lambda n: F.struct(n.alias("number"), F.get("lines", n).alias("line")))
+            ),
         )
         .select(F.struct(*DOCUMENT, "number").alias("place"), "line")
         .distinct()

@@ -39,7 +39,9 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, corpus_dir, "documents"), in_fold(4, 2)
     model = train_toxicity_model(docs, read_table(spark, corpus_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def encoding_digests(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -73,7 +75,9 @@ def language_model_scores(spark: SparkSession, corpus_dir: str, tokenizer_dir: s
     vocabulary = share_vocabulary(spark, tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir))
     word_counts = materialize(count_words(docs.where(~F.col("held_out")), lower_words))
     baseline = unigram_scores(docs, word_counts)
-    encoded = materialize(identified(docs, "doc_id", "held_out").withColumn("ids", subword_ids(vocabulary)).drop("text"))
+    encoded = materialize(
+        identified(docs, "doc_id", "held_out").withColumn("ids", subword_ids(vocabulary)).drop("text")
+    )
     model = train_language_model(encoded.where(~F.col("held_out")), word_counts, vocabulary)
     scored = score_texts(encoded, model).drop("ids").join(baseline, DOCUMENT)
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

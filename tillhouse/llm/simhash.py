@@ -13,7 +13,9 @@ WORDS_AT_ONCE = 4096
 BLOCKS, BLOCK_BITS = 4, 16
 
 
-def window_fingerprints(hashes: np.ndarray, weights: np.ndarray, starts: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+def window_fingerprints(
+    hashes: np.ndarray, weights: np.ndarray, starts: dict[int, np.ndarray]
+) -> dict[int, np.ndarray]:
     """For each width, the 64-bit SimHash of the weighted words in the windows at its ascending starts.
 
     All widths share one running sum of the votes for each bit, so a window costs the same at any width.

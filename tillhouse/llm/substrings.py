@@ -153,7 +153,9 @@ def _match(routed: DataFrame, window: int, sharding: Sharding, steps: LeanSteps)
     )
     wanted = loads.orderBy(F.col("size") / F.col("load"), "shard").take(MAX_BROADCAST_SHARDS)
     sizes = accumulate(shard["size"] for shard in wanted)
-    is_broadcast = F.col("shard").isin([row.shard for row, size in zip(wanted, sizes) if size <= sharding.broadcast_words])
+    is_broadcast = F.col("shard").isin(
+        [row.shard for row, size in zip(wanted, sizes) if size <= sharding.broadcast_words]
+    )
 
     in_place = _match_broadcast(references.where(is_broadcast), later.where(is_broadcast), window)
     busy = loads.where(~is_broadcast & (F.col("load") > sharding.lane_words))

@@ -76,7 +76,9 @@ def column_function(
     return apply
 
 
-def map_batches(rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], result: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], result: str
+) -> DataFrame:
     """`mapInArrow` for a function that yields arrays or lists by column name."""
     ship_library(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))

@@ -37,7 +37,9 @@ def unigram_scores(docs: DataFrame, word_counts: DataFrame, broadcast_words: int
         rare = (
             partial.select(*DOCUMENT, F.explode("rare_words").alias("word_hash"))
             .join(counts.hint("shuffle_hash"), "word_hash")
-            .select(*DOCUMENT, F.lit(0).alias("words"), F.lit(1).alias("known"), F.log10(F.col("total") + 1).alias("logs"))
+            .select(
+                *DOCUMENT, F.lit(0).alias("words"), F.lit(1).alias("known"), F.log10(F.col("total") + 1).alias("logs")
+            )
         )
         n_tokens = F.sum("words") + 1
         base_score = F.sum("logs") + math.log10(ends + 1) - n_tokens * math.log10(train_tokens + distinct + 1)
