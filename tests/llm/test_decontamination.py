@@ -60,6 +60,13 @@ def test_light_edits_are_caught_and_other_texts_left_alone(spark):
     assert sorted(found, key=repr) == [(0, [120]), (0, [120]), (1, [14, 37]), (None, [9])]
 
 
+def test_a_long_line_of_an_item_counts_on_its_own(spark):
+    lines = [prose(1, 13), prose(2, 12), prose(3, 30)]
+    docs = documents(spark, [(n, f"{prose(10 + n, 40)} {line} {prose(20 + n, 40)}") for n, line in enumerate(lines)])
+    marked = mark_contaminated(docs, benchmark(spark, [(1, "\n".join(lines))])).orderBy("doc_id").collect()
+    assert [row.contaminated for row in marked] == [True, False, True]
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert mark_contaminated(documents(spark, []), benchmark(spark, ITEMS.items())).collect() == []
     docs = documents(spark, [(1, ITEMS[14])]).withColumns({"quoted": F.lit(1), "rank": F.lit(2), "_result": F.lit(3)})

@@ -1,7 +1,8 @@
+-- The counts behind the length and repetition rules.
 WITH texts AS (
     SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           [l FOR l IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts

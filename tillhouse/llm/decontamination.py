@@ -30,11 +30,16 @@ MAX_WORD_WEIGHT = 12
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window is a candidate, in bits of 64, and when a candidate is a quotation."""
+    """When a window is a candidate, in bits of 64, and when a candidate is a quotation.
+
+    An item's lines of `min_line_words` words or more are also looked for on their own, because reformatting and
+    line deduplication take quotations apart.
+    """
 
     radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
+    min_line_words: int = 13
 
 
 def mark_contaminated(
@@ -47,7 +52,8 @@ def mark_contaminated(
     shingle, and items that share an id count as one. Null and empty documents are clean, repeated rows get
     equal results, and input columns with these two names are replaced.
     """
-    found = [_search(identified(docs), shard, matching) for shard in _shards(benchmark, shard_bytes)]
+    shards = _shards(_passages(benchmark, matching.min_line_words), shard_bytes)
+    found = [_search(identified(docs), shard, matching) for shard in shards]
     quoted = (
         reduce(DataFrame.union, found)
         .groupBy(*DOCUMENT, "item_id")
@@ -138,9 +144,15 @@ def _weighted_jaccard(first: dict[int, int], second: dict[int, int]) -> float:
     return sum(first[shingle] for shingle in first.keys() & second.keys()) / sum((first | second).values())
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items in parts that are measured to fit, apart from their largest item, which can't be divided."""
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
+def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
+    """Each distinct item, and each of its long lines under the same id."""
+    lines = F.filter(F.split(whole_text(), "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")) >= min_line_words)
+    texts = F.explode(F.array_append(lines, whole_text()))
+    return benchmark.select(F.col("item_id").cast("long"), texts.alias("text")).distinct()
+
+
+def _shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
+    """The items in parts that are measured to fit, apart from their largest item, which can't be divided."""
     item_bytes, shards = F.octet_length("text") + 8, 1
     while True:
         shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))

@@ -1,10 +1,11 @@
+-- Components of documents that share 80% of their word pairs, from all pairs.
 WITH RECURSIVE texts AS (
     SELECT DISTINCT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(
-        CASE WHEN len(words) = 1 THEN words ELSE list_transform(range(1, len(words)), i -> words[i] || ' ' || words[i + 1]) END
+        CASE WHEN len(words) = 1 THEN words ELSE [words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))] END
     ) AS shingle
     FROM texts
 ), sizes AS (

@@ -1,3 +1,4 @@
+-- What is left of each document without the runs of 20 words that also begin earlier.
 WITH texts AS (
     SELECT DISTINCT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
 ), placed AS (
