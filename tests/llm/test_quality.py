@@ -38,6 +38,12 @@ def test_a_reference_holds_the_commonest_words_of_a_language_with_enough_text(re
     assert language.class_shares.sum() == pytest.approx(1) == language.word_shares.sum()
 
 
+def test_junk_among_the_documents_does_not_shift_the_character_shares(spark, references):
+    rows = [(prose(seed, 200).replace(" ", "### " if seed % 5 == 0 else " "), "xx") for seed in range(30)]
+    (language,) = fit_references(frame(spark, "text string, lang string", rows))
+    assert language.class_shares == pytest.approx(references[0].class_shares, abs=0.003)
+
+
 def test_jensen_shannon_distance_runs_from_zero_to_one():
     distances = jensen_shannon(np.array([[5, 5, 0], [0, 0, 3], [4, 0, 0]]), np.array([0.5, 0.5, 0]))
     assert distances == pytest.approx([0, 1, 0.5579], abs=1e-4)
@@ -54,7 +60,7 @@ def test_base_measures_equal_brute_force(spark, references):
 def test_divergent_documents_go_and_prose_stays(spark, references):
     text = prose(99, 300)
     keywords = " ".join(word for word in text.split() if word not in COMMON)
-    texts = [text, prose(98, 50), text.upper(), text.replace(" ", "### "), keywords, prose(97, 49)]
+    texts = [text, prose(98, 50), text.upper(), text.replace(" ", "### "), keywords, prose(97, 24)]
     judged = judge_quality(documents(spark, enumerate(texts)), references).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == [True, True, False, False, False, False]
     assert [row.base_failed for row in judged] == [False] * 5 + [True]

@@ -7,6 +7,7 @@ a document are compared with those of the nearest language by Jensen-Shannon dis
 
 import sys
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -37,6 +38,8 @@ CHARACTER_CLASSES = {
     "symbol": ("S", "C"),
 }
 CLASS_NAMES = list(CHARACTER_CLASSES)
+# The share of a class in a document is counted in so many steps.
+SHARE_STEPS = 1000
 
 MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean,
     kept boolean, nearest_lang string, char_distance double, word_distance double"""
@@ -44,15 +47,18 @@ MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. Distances run from 0 (alike) to 1 (nothing in common)."""
+    """The limits that a document must keep. Distances run from 0 (alike) to 1 (nothing in common).
+
+    The two distance limits are the axes of an ellipse: a document also diverges if it comes close to both.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.25
-    max_word_distance: float = 0.25
+    max_char_distance: float = 0.3
+    max_word_distance: float = 0.3
     # A histogram of fewer characters or words than this is too noisy to be held against a document.
     min_chars_to_compare: int = 100
-    min_words_to_compare: int = 50
+    min_words_to_compare: int = 25
 
 
 @dataclass(frozen=True)
@@ -74,8 +80,9 @@ def fit_references(
 ) -> list[LanguageReference]:
     """Count the histograms of each `lang` over all of its documents that pass the length and repetition rules.
 
-    Documents without a language aren't counted. A language needs `min_words` words to be a reference;
-    `max_languages` bounds the model's size, and more of them are an error.
+    A character class gets its median share among them, which junk can't shift as it would a mean. Documents
+    without a language aren't counted. A language needs `min_words` words to be a reference; `max_languages`
+    bounds the model's size, and more of them are an error.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).where(F.isnotnull("lang"))
     bins = ["lang", "kind", "name"]
@@ -85,17 +92,14 @@ def fit_references(
         "lang string, kind string, name string, total long",
     )
     place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("total"), "name"))
-
-    def counts_of(kind: str):
-        return F.collect_list(F.when(F.col("kind") == kind, F.struct("place", "name", "total"))).alias(kind)
-
+    all_words = F.sum(F.when(F.col("kind") == "all", F.col("total")))
     languages = (
         tallies.groupBy(*bins)
         .agg(F.sum("total").alias("total"))
         .withColumn("place", place)
-        .where(F.col("place") <= max(common_words, len(CLASS_NAMES)))
+        .where(F.col("place") <= max(common_words, SHARE_STEPS))
         .groupBy("lang")
-        .agg(counts_of("class"), counts_of("word"), F.sum(F.when(F.col("kind") == "all", F.col("total"))).alias("all"))
+        .agg(F.collect_list(F.struct("place", "kind", "name", "total")).alias("counts"), all_words.alias("all"))
         .where(F.col("all") >= max(min_words, 1))
         .orderBy("lang")
         .take(max_languages + 1)
@@ -111,7 +115,7 @@ def judge_quality(
     """Add the columns in `MEASURES` to each document, without a shuffle.
 
     `base_failed` tells whether it is too short or repetitive, as null and empty texts are. `kept` also needs
-    both distances within their limits, which widen by the sampling noise of a text of its length. Only the
+    the distances within their limits, which widen by the sampling noise of a text of its length. Only the
     text is looked at, so a null or wrong `lang` does no harm; ties go to the first reference. Without
     references, or below the lengths to compare, distances are null and reject nothing. Repeated rows are
     judged alike, and input columns named like a measure are replaced.
@@ -170,12 +174,13 @@ def _divergence(texts: pa.Array, references: Sequence[LanguageReference], rules:
     n_chars, word_bins = classes.sum(axis=1), np.array([len(language.word_shares) for language in references])
     char_distance = np.where(n_chars >= rules.min_chars_to_compare, by_class[nearest, rows], np.nan)
     word_distance = np.where(words.counts >= rules.min_words_to_compare, by_word[nearest, rows], np.nan)
+    char_excess = np.nan_to_num(char_distance / _widened(rules.max_char_distance, len(CLASS_NAMES), n_chars))
+    word_excess = np.nan_to_num(word_distance / _widened(rules.max_word_distance, word_bins[nearest], words.counts))
     return {
         "nearest_lang": [references[at].lang if count else None for at, count in zip(nearest, words.counts)],
         "char_distance": char_distance,
         "word_distance": word_distance,
-        "diverges": (char_distance > _widened(rules.max_char_distance, len(CLASS_NAMES), n_chars))
-        | (word_distance > _widened(rules.max_word_distance, word_bins[nearest], words.counts)),
+        "diverges": np.hypot(char_excess, word_excess) > 1,
     }
 
 
@@ -219,16 +224,19 @@ def _character_classes(bits: int) -> np.ndarray:
 
 
 def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.Table]:
-    """Counts of all words, of each character class and of each word, by language."""
+    """By language, counts of all words, of each word, and of the documents with each share of each class."""
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang))
             for part in slices(texts):
                 sound = texts[part].filter(~_base_rules(split_words(texts[part]), rules)["base_failed"])
                 words = plain_words(sound)
+                classes = _class_counts(sound)
+                steps = (SHARE_STEPS - 1) * classes // np.maximum(classes.sum(axis=1, keepdims=True), 1)
+                by_step = (pa.array(own).cast(pa.string()).value_counts().flatten() for own in steps.T)
                 for kind, names, totals in (
                     ("all", [""], [len(words)]),
-                    ("class", CLASS_NAMES, _class_counts(sound).sum(axis=0)),
+                    *((name, *counts) for name, counts in zip(CLASS_NAMES, by_step)),
                     ("word", *words.strings().value_counts().flatten()),
                 ):
                     labels = {"lang": pa.repeat(lang, len(names)), "kind": pa.repeat(kind, len(names))}
@@ -236,8 +244,16 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[p
 
 
 def _reference(language, common_words: int) -> LanguageReference:
-    by_class = {name: total for _, name, total in language["class"]}
-    classes = np.array([by_class[name] for name in CLASS_NAMES])
-    _, words, totals = zip(*sorted(language["word"])[:common_words])
+    counts = defaultdict(list)
+    for _, kind, name, total in sorted(language["counts"]):
+        counts[kind].append((name, total))
+    classes = np.array([_median({int(step): total for step, total in counts[name]}) for name in CLASS_NAMES]) + 0.5
+    words, totals = zip(*counts["word"][:common_words])
     word_shares = np.array([*totals, language["all"] - sum(totals)]) / language["all"]
     return LanguageReference(language["lang"], classes / classes.sum(), list(words), word_shares)
+
+
+def _median(frequencies: dict[int, int]) -> int:
+    values = sorted(frequencies)
+    seen = np.cumsum([frequencies[value] for value in values])
+    return values[np.searchsorted(seen, seen[-1] / 2)]
