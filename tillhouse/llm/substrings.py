@@ -64,7 +64,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 20, sharding: Sharding
     for attempt in count():
         with LeanSteps(docs.sparkSession) as steps:
             anchor_words = window if attempt else min(sharding.anchor_words, window)
-            routes = steps.write(_routes(_anchors(passages, window, anchor_words, attempt, sharding), sharding))
+            routes = steps.write(_routes(_anchors(passages, window, anchor_words, attempt, sharding), sharding, steps))
             routed = steps.write(_cut_along(passages, routes, window, sharding))
             matches = _match(routed, window, sharding, steps)
             spans, unsettled = LeanSteps(docs.sparkSession).write_and_count(matches, F.isnotnull("text"))
@@ -110,9 +110,10 @@ def _block(word_number: str, sharding: Sharding) -> Column:
     return F.struct(*DOCUMENT, F.floor(F.col(word_number) / sharding.block_words))
 
 
-def _routes(anchors: DataFrame, sharding: Sharding) -> DataFrame:
+def _routes(anchors: DataFrame, sharding: Sharding, steps: LeanSteps) -> DataFrame:
     """For each passage, the runs of windows whose anchor occurs more than once, each with its shard."""
-    owners = (
+    # Written down, the owners get a shuffle of their own, which lets Spark split the join on a frequent anchor.
+    owners = steps.write(
         anchors.groupBy("anchor")
         .agg(F.min(_block("first", sharding)).alias("owner"), F.sum("occurrences").alias("occurrences"))
         .where(F.col("occurrences") > 1)
