@@ -2,8 +2,10 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 
@@ -39,6 +41,11 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert found.num_rows == expected.num_rows
 
 
+def rows_on_disk(folder: str) -> int:
+    """The rows in all Parquet files below a folder, whether or not a table uses them."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run the frame and give the plan that adaptive execution settled on."""
     frame.collect()

@@ -40,8 +40,8 @@ class Extract:
     def query(self, sql: str) -> pa.Table:
         with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as database:
             database.execute("SET TimeZone = 'UTC'")
-            for table in SCHEMAS:
-                database.execute(f"CREATE VIEW {table} AS FROM '{self.folder}/{table}.parquet'")
+            for table in Path(self.folder).glob("*.parquet"):
+                database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
             if "clear_text(" in sql:
                 known = self.clear_texts
                 database.create_function(

@@ -18,6 +18,7 @@ from tillhouse.catalogs.rates import rate_catalog_load
 from tillhouse.catalogs.shipping import shipping_catalog_load
 from tillhouse.catalogs.stores import store_catalog_load
 from tillhouse.errors import SchemaMismatch
+from tillhouse.settings import SAMPLE_KEY
 
 STORES = [
     lookup_row("storage", werks="T1", lgort="SH01", lgobe="Shop"),
@@ -127,7 +128,7 @@ def test_documents_keep_empty_invoices_and_store_the_carrier_as_cipher(spark, tm
         ],
         partners=[{"kind": "CARRIER", "partner_no": "C1", "name1": name}],
     )
-    settings = RunSettings(window=DateWindow(date(1900, 1, 1), date(2021, 1, 31)))
+    settings = RunSettings(window=DateWindow(date(1900, 1, 1), date(2021, 1, 31)), cipher_key=SAMPLE_KEY)
     documents = document_catalog_load(spark, raw_dir, mart_dir, settings)
     assert_rows(
         documents.select("doc_kind", "posnr", "doc_date", "shipped_on", "carrier"),
@@ -154,7 +155,7 @@ def test_shipping_fields_fall_back_one_by_one_and_are_stored_as_cipher(spark, tm
         lookup_row("geo", code="C", name="City", zone="Z1"),
     ]
     raw_dir = write_extract(tmp_path, web_orders=[order | {"code": code} for code in "12"], lookups=places)
-    catalog = shipping_catalog_load(spark, raw_dir, mart_dir, excluded_codes=["2"])
+    catalog = shipping_catalog_load(spark, raw_dir, mart_dir, RunSettings(cipher_key=SAMPLE_KEY), excluded_codes=["2"])
     assert_rows(
         catalog.select("recipient", "email", "doc_number", "phone", "street", "city", "order_time"),
         [("", "buyer@example.invalid", "doc-1", "000-1", "Mall", "City", "03:04:05")] * 2,

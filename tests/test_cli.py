@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support.compare import assert_same_table
+from tests.support.compare import assert_same_table, rows_on_disk
 from tillhouse import TableArea
 from tillhouse.cli import KEY_VARIABLE, main
 from tillhouse.jobs import JOBS
@@ -39,7 +39,8 @@ def test_stock_is_loaded_published_purged_and_queried(spark, run, sample, mart_d
     expected = sample.query(f"FROM ({statement('stock_counts_load')}) WHERE {of_march}")
     assert expected.num_rows > 0
     assert_same_table(spark.read.parquet(f"{tmp_path}/result"), expected)
-    assert "_month=2023-04-01" in run(f"superseded {warehouse}")
+    assert run(f"superseded {warehouse}") == ""
+    assert rows_on_disk(f"{warehouse}/stock_counts") == expected.num_rows
 
     run(f"publish-table stock_counts --target all_counts --mart {mart_dir} --warehouse {warehouse}")
     assert TableArea(spark, str(warehouse)).read("all_counts").count() > expected.num_rows

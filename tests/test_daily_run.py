@@ -1,5 +1,6 @@
 """The daily build of the whole mart."""
 
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -9,11 +10,13 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.extracts import write_extract
 from tests.support.stops import stopped_before_commit
-from tillhouse import DateWindow, RunSettings, TableArea
+from tillhouse import DateWindow, Mart, RunSettings, TableArea
 from tillhouse.errors import SchemaMismatch
 from tillhouse.plans.daily_run import mart_daily_run
 from tillhouse.statements import statement
 
+SAMPLE_RUN = RunSettings().completed(is_trial=True)
+
 # The job that writes each table and source last.
 LAST_WRITERS = {
     ("rate_catalog", "PE"): "rate_catalog_load",
@@ -37,10 +40,10 @@ def expected_sizes(extract) -> list[tuple]:
 
 
 def test_a_stopped_run_resumes_under_its_own_timestamp_and_skips_completed_jobs(spark, tiny, mart_dir):
-    first = RunSettings(run_ts=datetime(2023, 5, 1, tzinfo=UTC))
+    first = replace(SAMPLE_RUN, run_ts=datetime(2023, 5, 1, tzinfo=UTC))
     with stopped_before_commit("sales_fact"):
         mart_daily_run(spark, tiny.folder, mart_dir, first)
-    assert_rows(mart_daily_run(spark, tiny.folder, mart_dir), expected_sizes(tiny))
+    assert_rows(mart_daily_run(spark, tiny.folder, mart_dir, SAMPLE_RUN), expected_sizes(tiny))
 
     mart = TableArea(spark, mart_dir)
     assert mart.table("store_catalog").version().number == 1
@@ -51,7 +54,7 @@ def test_a_stopped_run_resumes_under_its_own_timestamp_and_skips_completed_jobs(
 
 def test_a_finished_run_is_done_anew_and_only_for_its_source(spark, tiny, mart_dir):
     for _ in range(2):
-        sizes = mart_daily_run(spark, tiny.folder, mart_dir, RunSettings(("PE",)))
+        sizes = mart_daily_run(spark, tiny.folder, mart_dir, replace(SAMPLE_RUN, sources=("PE",)))
         assert_rows(sizes, [size for size in expected_sizes(tiny) if size[1] == "PE"])
     assert TableArea(spark, mart_dir).table("store_catalog").version().number == 2
 
@@ -60,7 +63,7 @@ def test_the_input_of_a_late_job_is_checked_before_the_first_one_writes(spark, t
     path = Path(write_extract(tmp_path), "goods_movements.parquet")
     pq.write_table(pq.read_table(path).drop_columns("menge"), path)
     with pytest.raises(SchemaMismatch, match="menge"):
-        mart_daily_run(spark, str(tmp_path), mart_dir)
+        mart_daily_run(spark, str(tmp_path), mart_dir, SAMPLE_RUN)
     assert not Path(mart_dir).exists()
 
 
@@ -73,6 +76,14 @@ def test_bad_settings_are_rejected(bad):
         RunSettings(**bad)
 
 
+def test_a_stored_run_loads_up_to_today_and_has_no_sample_key(spark, tiny, mart_dir):
+    settings = Mart(spark, tiny.folder, mart_dir, RunSettings(run_ts=datetime(2031, 5, 1, 12, tzinfo=UTC))).settings
+    assert settings.window.end == date(2031, 5, 1)
+    with pytest.raises(ValueError, match="cipher key"):
+        mart_daily_run(spark, tiny.folder, mart_dir)
+    assert not Path(mart_dir).exists()
+
+
 def test_a_window_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="after its end"):
         DateWindow(date(2023, 1, 2), date(2023, 1, 1))

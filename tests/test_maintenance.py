@@ -12,6 +12,7 @@ from tillhouse import TableArea
 from tillhouse.maintenance.key_rotation import cipher_key_rotation
 from tillhouse.orders.price_correction import price_correction_merge
 from tillhouse.orders.web_versions import web_order_upsert
+from tillhouse.settings import SAMPLE_KEY
 
 # A key made up for the tests.
 NEW_KEY = "made-up-test-key"
@@ -25,7 +26,7 @@ def test_rotation_reencrypts_readable_values_and_quarantines_damaged_rows(spark,
         {"partner_no": "1", "tax_id": old, "name1": old_empty},
         {"partner_no": "2", "tax_id": old, "email": b"damaged", "phone": b""},
     ]
-    rotated = cipher_key_rotation(spark, write_extract(tmp_path, partners=partners), mart_dir, new_key=NEW_KEY)
+    rotated = cipher_key_rotation(spark, write_extract(tmp_path, partners=partners), mart_dir, SAMPLE_KEY, NEW_KEY)
     assert_rows(
         rotated.drop("kind", "src", "mandt"), [("1", new, new_empty, None, None, 0), ("2", new, None, None, None, 2)]
     )

@@ -10,7 +10,7 @@ from tillhouse import DateWindow, RawTables
 from tillhouse.sales.fact import ec_sales_fact, pe_sales_fact
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.stores import store_assignment_pe
-from tillhouse.session import SHUFFLE_PARTITIONS, fit_shuffles_to
+from tillhouse.session import SHUFFLE_PARTITIONS, apply_defaults, fit_shuffles_to
 
 # The JVM interprets a method of more bytes than this instead of compiling it, which is several times slower.
 COMPILED_METHOD_BYTES = 8000
@@ -60,6 +60,8 @@ def test_dropping_copies_reads_no_unused_column(spark, tiny, capsys):
 
 def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
     session = spark.newSession()
+    fit_shuffles_to(session.range(1 << 40))
+    apply_defaults(session)
     fit_shuffles_to(session.range(1000))
     assert session.conf.get(SHUFFLE_PARTITIONS, None) is None
     for rows in (1 << 30, 1 << 32, 1 << 31):

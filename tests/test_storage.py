@@ -4,18 +4,21 @@ from datetime import date
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows, final_plan
+from tests.support.compare import assert_rows, final_plan, rows_on_disk
 from tests.support.frames import frame
 from tests.support.stops import stopped_before_commit
 from tillhouse import DateWindow, Layout, StoredTable
 from tillhouse.errors import BatchRefused, ConcurrentWrite
 from tillhouse.maintenance.tables import recluster, reload_share
-from tillhouse.storage.scratch import materialize, shared_folder
+from tillhouse.operators.picks import first_per_key
+from tillhouse.storage.changes import ChangeLog
+from tillhouse.storage.scratch import Steps, materialize, shared_folder
 
 COLUMNS = "src string, day date, id int"
 EC_ROWS = [("EC", date(2021, month, day), month * 100 + day) for month in (1, 2, 3, 4) for day in (10, 20)]
@@ -47,8 +50,18 @@ def test_other_sources_and_months_keep_their_files(spark, table):
     before = set(table.version().folders)
     table.replace(frame(spark, COLUMNS, []), {"src": "EC"}, WINDOW)
     assert len(before & set(table.version().folders)) == 3
-    assert len(table.superseded()) == 3
-    assert all(Path(folder).exists() for folder in table.superseded())
+    assert rows_on_disk(table.path) == table.read().count() == 6
+    assert table.superseded() == []
+
+
+def test_folders_of_earlier_and_of_stopped_runs_are_listed_but_not_removed(spark, table):
+    with stopped_before_commit("sales"):
+        table.append(frame(spark, COLUMNS, UNTOUCHED))
+    with patch.dict("tillhouse.storage.table._OWN_BATCHES", clear=True):
+        table.delete_window(WINDOW)
+    assert_rows(table.read(), [*OUTSIDE_WINDOW, UNTOUCHED[0]])
+    assert len(table.superseded()) == 5
+    assert rows_on_disk(table.path) - sum(map(rows_on_disk, table.superseded())) == table.read().count()
 
 
 def test_a_window_on_another_column_than_the_layouts(spark, tmp_path):
@@ -83,11 +96,10 @@ def test_a_failing_task_leaves_the_old_table(table):
     assert_rows(table.read(), EC_ROWS + UNTOUCHED)
 
 
-def test_a_reader_keeps_the_version_that_it_started_with(spark, table):
-    opened = table.read()
+def test_overwriting_may_change_the_schema_and_leaves_one_copy(spark, table):
     table.overwrite(frame(spark, "other string, src string, day date", [("x", "EC", None)]))
-    assert_rows(opened, EC_ROWS + UNTOUCHED)
     assert_rows(table.read(), [("x", "EC", None)])
+    assert rows_on_disk(table.path) == 1
 
 
 def test_the_slower_of_two_writers_fails(spark, table):
@@ -100,13 +112,12 @@ def test_the_slower_of_two_writers_fails(spark, table):
     assert_rows(table.read(), [*EC_ROWS, *UNTOUCHED, ("PE", None, 5)])
 
 
-def test_writers_of_different_shares_both_succeed(spark, table):
-    def overtaken(rows):
-        table.replace(frame(spark, COLUMNS, [("PE", None, 5)]), {"src": "PE"})
-        return rows.where("id > 0")
-
-    table.rewrite(lambda rows: rows, overtaken, share={"src": "EC"})
-    assert_rows(table.read(), [*EC_ROWS, ("PE", None, 5)])
+def test_a_change_log_appends_until_it_has_doubled(spark, tmp_path):
+    log = ChangeLog(StoredTable(spark, str(tmp_path)), lambda rows: first_per_key(rows, ["id"], [F.desc("state")]))
+    sizes = [100, 1, 60, 60, 1, 1]
+    written = [log.add(spark.range(size).withColumn("state", F.lit(state))) for state, size in enumerate(sizes)]
+    assert written == [100, 1, 60, 60, 100, 1]
+    assert_rows(log.read().groupBy("state").count(), [(0, 40), (3, 59), (5, 1)])
 
 
 def test_reloading_matches_columns_by_name_and_reports_refusals(spark, table):
@@ -130,9 +141,10 @@ def test_a_share_may_have_several_columns_and_any_text(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, table):
     offered = frame(spark, COLUMNS, [("EC", date(2021, 9, 1), 110), ("EC", None, None)])
+    before = set(table.version().folders)
     table.upsert(offered, ["id"], progress={"feed": 3})
     assert_rows(table.read(), [*EC_ROWS[1:], *UNTOUCHED, ("EC", date(2021, 9, 1), 110), ("EC", None, None)])
-    assert len(table.superseded()) == 1
+    assert len(before - set(table.version().folders)) == 1
     assert table.has_applied({"feed": 3})
     assert not table.has_applied({"feed": 4})
 
@@ -157,6 +169,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_steps_are_removed_when_their_block_ends(spark):
+    with Steps(spark) as steps:
+        file = Path(steps.write(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.exists()
+    assert not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"

@@ -2,7 +2,7 @@
 
 from tillhouse.mart import Mart
 from tillhouse.publishing.warehouse import Warehouse
-from tillhouse.session import build_session
+from tillhouse.session import apply_defaults, build_session
 from tillhouse.settings import DateWindow, Mode, RunSettings
 from tillhouse.sources.raw import RawTables
 from tillhouse.storage.area import TableArea
@@ -19,5 +19,6 @@ __all__ = [
     "StoredTable",
     "TableArea",
     "Warehouse",
+    "apply_defaults",
     "build_session",
 ]

@@ -4,11 +4,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column, named
 from tillhouse.settings import check_cipher_key
 
 BLOCK_MODE = "ECB"
 PADDING = "PKCS"
+BLOCK_BYTES = 16
 
 
 def cipher_columns(rows: DataFrame) -> list[str]:
@@ -23,7 +24,7 @@ class Cipher:
     every plan, and so in event logs and error messages.
     """
 
-    def __init__(self, spark: SparkSession, key: str):
+    def __init__(self, spark: SparkSession, key: str | None):
         check_cipher_key(key)
         self._key = spark.createDataFrame(pa.table({"cipher_key": [key.encode()]})).scalar()
 
@@ -41,4 +42,4 @@ class Cipher:
 
     def decrypt_all(self, rows: DataFrame) -> DataFrame:
         """Replace every cipher column by its clear text."""
-        return rows.withColumns({name: self.decrypt(name) for name in cipher_columns(rows)})
+        return rows.withColumns({name: self.decrypt(named(name)) for name in cipher_columns(rows)})

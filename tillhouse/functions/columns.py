@@ -14,6 +14,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name for SQL text, in which dots and backticks would otherwise mean something."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def named(name: str) -> Column:
+    """The top-level column of exactly this name."""
+    return F.col(quoted(name))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, list(conditions) or [F.lit(True)])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampType
 
-from tillhouse.functions.columns import ColumnOrName, as_column
+from tillhouse.functions.columns import ColumnOrName, as_column, named
 from tillhouse.settings import DateWindow
 
 # The ERP's text for a date that was never entered, and the date that the mart shows for it.
@@ -32,6 +32,11 @@ def erp_date_or_unset(text: ColumnOrName) -> Column:
     return F.when(as_column(text) == UNSET_DATE_TEXT, day(UNSET_DATE)).otherwise(erp_date(text))
 
 
+def erp_date_text(value: ColumnOrName) -> Column:
+    """A date as yyyyMMdd text."""
+    return F.replace(as_column(value).cast("string"), F.lit("-"))
+
+
 def numeric_date(number: ColumnOrName) -> Column:
     """Read a date held as the number yyyyMMdd."""
     number = as_column(number)
@@ -66,10 +71,10 @@ def month_start(value: ColumnOrName) -> Column:
 
 def date_of(rows: DataFrame, column: str) -> Column:
     """The calendar date in a column, whether it holds dates, instants or yyyyMMdd text."""
-    readers = {DateType(): F.col, TimestampType(): utc_date, StringType(): erp_date}
+    readers = {DateType(): as_column, TimestampType(): utc_date, StringType(): erp_date}
     if column not in rows.columns or rows.schema[column].dataType not in readers:
         raise ValueError(f"{column!r} is not a column of dates, timestamps or yyyyMMdd text")
-    return readers[rows.schema[column].dataType](column)
+    return readers[rows.schema[column].dataType](named(column))
 
 
 def within(value: ColumnOrName, window: DateWindow) -> Column:
@@ -85,5 +90,5 @@ def erp_date_within(text: ColumnOrName, window: DateWindow) -> Column:
 def dated_within(rows: DataFrame, column: str, window: DateWindow) -> Column:
     """Test any column that `date_of` can read against a window."""
     if dict(rows.dtypes).get(column) == "string":
-        return erp_date_within(column, window)
+        return erp_date_within(named(column), window)
     return within(date_of(rows, column), window)

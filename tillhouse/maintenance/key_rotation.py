@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cipher import Cipher, cipher_columns
+from tillhouse.functions.columns import named
 from tillhouse.mart import Mart
-from tillhouse.settings import SAMPLE_KEY, SAMPLE_NEXT_KEY
+from tillhouse.settings import SAMPLE_NEXT_KEY, run_key
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import StoredTable
 
@@ -17,10 +18,10 @@ def rotate_key(rows: DataFrame, old: Cipher, new: Cipher, target: StoredTable, q
     copied to the quarantine as they were. Clear text exists only inside an expression, never in a file.
     """
     names = cipher_columns(rows)
-    rotated = rows.withColumn("_before", F.struct(*rows.columns)).withColumns(
-        {name: new.encrypt(old.decrypt(name)) for name in names}
+    rotated = rows.withColumn("_before", F.struct("*")).withColumns(
+        {name: new.encrypt(old.decrypt(named(name))) for name in names}
     )
-    lost = ((F.isnull(name) & F.col("_before")[name].isNotNull()).cast("int") for name in names)
+    lost = ((F.isnull(named(name)) & F.col("_before")[name].isNotNull()).cast("int") for name in names)
     counted = rotated.withColumn("damaged", sum(lost, F.lit(0)))
     # The cipher work is the expensive part, so it is done once for both outputs.
     both = materialize(counted.withColumn("_before", F.when(F.col("damaged") > 0, F.col("_before"))))
@@ -32,12 +33,14 @@ def cipher_key_rotation(
     spark: SparkSession,
     raw_dir: str,
     mart_dir: str | None = None,
-    cipher_key: str = SAMPLE_KEY,
-    new_key: str = SAMPLE_NEXT_KEY,
+    cipher_key: str | None = None,
+    new_key: str | None = None,
 ) -> DataFrame:
     """Store the partners under a new key, and give each partner's new cipher values as hex."""
     mart = Mart(spark, raw_dir, mart_dir)
     partners, target = mart.raw.read("partners"), mart.table("rotated_partners")
-    rotate_key(partners, Cipher(spark, cipher_key), Cipher(spark, new_key), target, mart.table("damaged_partners"))
+    old = Cipher(spark, run_key(cipher_key, mart.is_trial))
+    new = Cipher(spark, run_key(new_key, mart.is_trial, SAMPLE_NEXT_KEY))
+    rotate_key(partners, old, new, target, mart.table("damaged_partners"))
     as_hex = (F.hex(name).alias(name) for name in cipher_columns(partners))
     return target.read().select("partner_no", "kind", "src", "mandt", *as_hex, "damaged")

@@ -21,13 +21,19 @@ WEB_SHOP = "HYB"
 
 BY_SOURCE = ("src",)
 
-# Tables that aren't listed here are small and have no folders.
+# Tables that aren't listed here are small or only appended to, and have no folders.
 LAYOUTS = {
     "store_catalog": Layout(BY_SOURCE, cluster_by=("lgort",)),
     "rate_catalog": Layout(BY_SOURCE, cluster_by=("land1", "valid_on")),
     "country_catalog": Layout(BY_SOURCE, cluster_by=("land1",)),
     "city_catalog": Layout(BY_SOURCE, cluster_by=("city_code",)),
+    "customer_catalog": Layout(BY_SOURCE),
+    "seller_catalog": Layout(BY_SOURCE),
+    "centre_catalog": Layout(BY_SOURCE),
+    "product_catalog": Layout(BY_SOURCE),
+    "order_addresses": Layout(BY_SOURCE),
     "floor_area": Layout(BY_SOURCE),
+    "web_costs": Layout(BY_SOURCE, date_column="cost_date"),
     "document_catalog": Layout(BY_SOURCE, date_column="doc_date"),
     "shipping_catalog": Layout(("source_system", "src"), cluster_by=("code",)),
     "sales_fact": Layout(BY_SOURCE, date_column="sale_date"),
@@ -37,16 +43,14 @@ LAYOUTS = {
     "stock_movements": Layout(("src", "posted_on")),
     "stock_counts": Layout(BY_SOURCE, date_column="stock_date"),
     "billing_findings": Layout(("check_name",)),
-    "current_web_orders": Layout(date_column="created_ts"),
     "order_costs": Layout(date_column="erdat"),
     "gateway_reports": Layout(date_column="created"),
     "counted_lines": Layout(date_column="sale_date"),
     "best_payment_reports": Layout(date_column="created"),
-    "stock_on_hand": Layout(date_column="last_posted_on"),
     "order_payments": Layout(date_column="created_ts"),
     "approved_payments": Layout(date_column="created"),
     "card_attempts": Layout(date_column="created"),
-    "card_sessions": Layout(("verdict",), date_column="started_at"),
+    "card_sessions": Layout(("verdict",), date_column="ended_at"),
 }
 
 
@@ -60,7 +64,7 @@ class Mart(TableArea):
         self, spark: SparkSession, raw_dir: str, mart_dir: str | None = None, settings: RunSettings | None = None
     ):
         super().__init__(spark, mart_dir, LAYOUTS)
-        self.settings = settings or RunSettings()
+        self.settings = (settings or RunSettings()).completed(self.is_trial)
         self.raw = RawTables(spark, raw_dir, self.settings.tenants)
 
     @cached_property

@@ -1,7 +1,7 @@
 """The probability that a card attempt is declined, from its amount, hour, brand, card type and bank."""
 
 import math
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -17,10 +17,11 @@ from tillhouse.mart import Mart
 from tillhouse.models.quality import record_quality
 from tillhouse.operators.shapes import stack
 from tillhouse.payments.reports import DECLINED, is_decided_sale
+from tillhouse.settings import month_start_before, run_day
 from tillhouse.storage.scratch import materialize
 
-# The instant that leaves the last seven months of the sample extract to test on.
-SAMPLE_CUTOFF = datetime(2022, 10, 1, tzinfo=UTC)
+# Without a cutoff, the current month and so many before it are the test.
+TESTED_MONTHS = 6
 
 FEATURES = ("log_amount", "amount_missing", "hour", "brand", "card_type", "bank")
 FEATURE_SLOTS = 1 << 12
@@ -111,10 +112,15 @@ def _record_quality(mart: Mart, scored: DataFrame, training: DataFrame) -> None:
 
 
 def payment_decline_model(
-    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, cutoff: datetime = SAMPLE_CUTOFF
+    spark: SparkSession,
+    raw_dir: str,
+    mart_dir: str | None = None,
+    cutoff: datetime | None = None,
+    today: date | None = None,
 ) -> DataFrame:
     """Fit on the attempts before the cutoff, store the model, and score the attempts from then on."""
     mart = Mart(spark, raw_dir, mart_dir)
+    cutoff = cutoff or datetime.combine(month_start_before(run_day(today, mart.is_trial), TESTED_MONTHS), time(), UTC)
     attempts = materialize(card_attempts(mart.raw.read("card_payments")))
     training = attempts.where(F.col("created") < cutoff)
     _store(mart, fit_decline_model(training))

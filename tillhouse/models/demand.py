@@ -15,14 +15,11 @@ from tillhouse.functions.money import QUANTITY, or_zero, ratio
 from tillhouse.mart import Mart
 from tillhouse.models.quality import record_absolute_error
 from tillhouse.operators.joins import lookup
-from tillhouse.settings import DateWindow
+from tillhouse.settings import DateWindow, run_day
 from tillhouse.sources.documents import billed_totals, billed_units, invoice_headers
 from tillhouse.sources.raw import RawTables
 from tillhouse.storage.scratch import materialize
 
-# The Monday that leaves eight full weeks of the sample extract to test on.
-SAMPLE_ORIGIN = date(2023, 3, 6)
-
 HORIZON_WEEKS = 8
 RECENT_WEEKS = 26
 WEEKS_PER_YEAR = 52
@@ -78,13 +75,17 @@ def store_demand_forecast(
     spark: SparkSession,
     raw_dir: str,
     mart_dir: str | None = None,
-    origin: date = SAMPLE_ORIGIN,
+    origin: date | None = None,
     weeks: int = HORIZON_WEEKS,
+    today: date | None = None,
 ) -> DataFrame:
     """Forecast the weeks from a Monday on, knowing only earlier sales, and set the actual units beside them.
 
-    The error is recorded beside that of simply repeating the last known week.
+    Without an origin, these are the last full weeks up to today. The error is recorded beside that of simply
+    repeating the last known week.
     """
+    tomorrow = run_day(today, is_trial=not mart_dir) + timedelta(days=1)
+    origin = origin or tomorrow - timedelta(weeks=weeks, days=tomorrow.weekday())
     if origin.weekday():
         raise ValueError(f"weeks start on Monday, which {origin} isn't")
     mart = Mart(spark, raw_dir, mart_dir)

@@ -18,11 +18,11 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.shapes import cast_columns, stack
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_product
-from tillhouse.settings import EC
+from tillhouse.settings import EC, month_start_before, run_day
 from tillhouse.storage.scratch import materialize
 
-# The day that leaves the last four months of the sample extract to test on.
-SAMPLE_CUTOFF = date(2023, 1, 1)
+# Without a cutoff, the current month and so many before it are the test.
+TESTED_MONTHS = 3
 
 # A line counts as at most this far from its brand's median, so that a placeholder cost can't bend a product.
 MAX_DEVIATION = 0.25
@@ -94,13 +94,18 @@ def with_cost_estimate(lines: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def missing_cost_model(
-    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, cutoff: date = SAMPLE_CUTOFF
+    spark: SparkSession,
+    raw_dir: str,
+    mart_dir: str | None = None,
+    cutoff: date | None = None,
+    today: date | None = None,
 ) -> DataFrame:
     """Fit on the costed lines before the cutoff, store the model in cost_model, and estimate all other lines.
 
     Costed lines from the cutoff on are the test. The baseline is a single share for all products.
     """
     mart = Mart(spark, raw_dir, mart_dir)
+    cutoff = cutoff or month_start_before(run_day(today, mart.is_trial), TESTED_MONTHS)
     lines = materialize(_costed_lines(SalesInputs(mart.raw, (EC,)), cutoff))
     is_training = F.isnotnull("known_cost") & (F.col("years") < 0)
     model, estimates = mart.table("cost_model"), mart.table("cost_estimates")

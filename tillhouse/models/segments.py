@@ -13,7 +13,7 @@ from tillhouse.functions.dates import day
 from tillhouse.functions.money import QUANTITY, total
 from tillhouse.mart import Mart
 from tillhouse.sales.parties import identified_buyers
-from tillhouse.settings import SAMPLE_TODAY, DateWindow
+from tillhouse.settings import DateWindow, run_day
 from tillhouse.sources.documents import billed_totals, billed_units, invoice_headers
 from tillhouse.sources.raw import RawTables
 from tillhouse.storage.scratch import materialize, materialize_and_count
@@ -79,11 +79,11 @@ def with_segment(customers: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def customer_segments(
-    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, today: date = SAMPLE_TODAY
+    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
     """Put the identified buyers of both sources into five segments, and store the model in segment_model."""
     mart = Mart(spark, raw_dir, mart_dir)
-    customers = materialize(buying_habits(mart.raw, today))
+    customers = materialize(buying_habits(mart.raw, run_day(today, mart.is_trial)))
     model = fit_segments(customers)
     mart.table("segment_model").overwrite(model)
     return with_segment(customers, model)

@@ -4,6 +4,7 @@ import dataclasses
 import hashlib
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -23,7 +24,7 @@ from tillhouse.operators.shapes import stack
 from tillhouse.payments.collections_fact import payment_collections_load
 from tillhouse.sales.fact import sales_fact_ec_load, sales_fact_pe_load
 from tillhouse.sales.open_orders import open_orders_refresh
-from tillhouse.settings import EC, PE, SOURCES, RunSettings
+from tillhouse.settings import EC, PE, SOURCES, RunSettings, check_cipher_key
 from tillhouse.sources.schemas import SCHEMAS
 from tillhouse.stock.movements import stock_movements_load
 from tillhouse.storage.files import Folder
@@ -40,7 +41,8 @@ class Load:
     jobs: Sequence[Callable[..., DataFrame]]
 
 
-# The loads of a stage run side by side. The facts read the catalogs, so these are stored first.
+# The tables of a stage are loaded side by side, and the loads of one table in turn. The facts read the catalogs,
+# so these are stored first.
 STAGES = (
     (
         Load("store_catalog", SOURCES, [store_catalog_load]),
@@ -90,7 +92,8 @@ class Journal:
 
     def record(self, event: str, **details: object) -> None:
         """Note an event, unless it has been noted before."""
-        self._folder.create_json(self._file(event), {"at": datetime.now().astimezone().isoformat(), **details})
+        if not self.has(event):
+            self._folder.write_json(self._file(event), {"at": datetime.now().astimezone().isoformat(), **details})
 
 
 def mart_daily_run(
@@ -102,11 +105,12 @@ def mart_daily_run(
     """
     mart = Mart(spark, raw_dir, mart_dir, settings)
     mart.raw.check(*SCHEMAS)
+    check_cipher_key(mart.settings.cipher_key)
     journal = Journal(mart)
     settings = dataclasses.replace(mart.settings, run_ts=journal.run_ts)
 
-    def run(load: Load) -> None:
-        for job in load.jobs:
+    def run(jobs: Sequence[Callable[..., DataFrame]]) -> None:
+        for job in jobs:
             if journal.has(job.__name__):
                 log.info("%s was already completed", job.__name__)
             else:
@@ -115,9 +119,12 @@ def mart_daily_run(
 
     tables = set()
     for stage in STAGES:
-        loads = [load for load in stage if set(load.sources) & set(settings.sources)]
-        run_together(spark, {load.jobs[0].__name__: partial(run, load) for load in loads})
-        tables.update(load.table for load in loads)
+        jobs_by_table = defaultdict(list)
+        for load in stage:
+            if set(load.sources) & set(settings.sources):
+                jobs_by_table[load.table] += load.jobs
+        run_together(spark, {table: partial(run, jobs) for table, jobs in jobs_by_table.items()})
+        tables.update(jobs_by_table)
     journal.record("end")
     stored = stack(*(mart.read(table).select(F.lit(table).alias("table_name"), "src") for table in tables))
     return stored.groupBy("table_name", "src").agg(F.count("*").alias("row_count"))

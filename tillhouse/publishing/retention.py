@@ -17,8 +17,11 @@ CALENDAR_YEARS_KEPT = 3
 
 @dataclass(frozen=True)
 class PurgeReport:
+    """`left_on_disk` names the unused folders of earlier runs. Purged rows are gone for good only once these are."""
+
     table_name: str
     deleted: DateWindow
+    left_on_disk: list[str]
 
 
 def expired_dates(now: datetime) -> DateWindow:
@@ -40,9 +43,13 @@ def purge(
     Whole months leave the table without being read; only a partly deleted month is rewritten.
     """
     window = given_window(start, end) or expired_dates(now)
-    warehouse.table(table).delete_window(window, given(date_column))
+    stored = warehouse.table(table)
+    stored.delete_window(window, given(date_column))
+    report = PurgeReport(table, window, stored.superseded())
     log.info("%s: deleted the rows dated %s", table, window)
-    return PurgeReport(table, window)
+    if report.left_on_disk:
+        log.warning("%s: %d unused folders of earlier runs await removal", table, len(report.left_on_disk))
+    return report
 
 
 def purge_expired(warehouse: TableArea, date_columns: Mapping[str, str], now: datetime) -> list[PurgeReport]:

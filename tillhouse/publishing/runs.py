@@ -17,7 +17,7 @@ from tillhouse.publishing.warehouse import (
     Warehouse,
     run_window,
 )
-from tillhouse.settings import SAMPLE_KEY, SAMPLE_TODAY, DateWindow
+from tillhouse.settings import DateWindow, run_day
 from tillhouse.sources.raw import RawTables
 
 SECONDS_PER_TABLE = 3600
@@ -30,6 +30,7 @@ REPORT_SCHEMA = pa.schema(
         "range_start": pa.date32(),
         "range_end": pa.date32(),
         "rows_written": pa.int64(),
+        "unreadable_values": pa.int64(),
     }
 )
 
@@ -83,10 +84,11 @@ def publish_run(
     waves: Sequence[Sequence[Publication]] = RAW_EXTRACT,
     start: DayParameter = None,
     end: DayParameter = None,
-    today: date = SAMPLE_TODAY,
+    today: date | None = None,
     days: int = DEFAULT_REPROCESS_DAYS,
-    cipher_key: str = SAMPLE_KEY,
+    cipher_key: str | None = None,
 ) -> DataFrame:
     """Publish a list of raw tables for a range, or else for the days to reprocess up to today."""
     warehouse = Warehouse(spark, warehouse_dir, cipher_key)
-    return publish_waves(RawTables(spark, raw_dir), warehouse, waves, run_window(start, end, today, days))
+    window = run_window(start, end, run_day(today, warehouse.is_trial), days)
+    return publish_waves(RawTables(spark, raw_dir), warehouse, waves, window).drop("unreadable_values")

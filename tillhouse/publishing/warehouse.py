@@ -6,19 +6,26 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.cipher import Cipher
+from tillhouse.errors import BatchRefused
+from tillhouse.functions.cipher import BLOCK_BYTES, Cipher, cipher_columns
+from tillhouse.functions.columns import holds, named
 from tillhouse.functions.dates import dated_within
-from tillhouse.settings import SAMPLE_KEY, DateWindow
+from tillhouse.settings import DateWindow, run_key
 from tillhouse.storage.area import TableArea
 from tillhouse.storage.layout import Layout
+from tillhouse.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
 DEFAULT_REPROCESS_DAYS = 30
 
+# A wrong key reads hardly any value. A few unreadable values alone may just be damaged.
+MIN_READABLE_SHARE = 0.01
+MIN_VALUES_TO_JUDGE_KEY = 5
+
 # A day, its ISO text, or one of the ways in which job parameters say "not given": None, blank or '*'.
 DayParameter = date | str | None
 
@@ -34,6 +41,7 @@ class PublishReport:
     table_name: str
     window: DateWindow | None
     rows_written: int
+    unreadable_values: int
     seconds: float
 
     @property
@@ -58,12 +66,49 @@ def run_window(start: DayParameter, end: DayParameter, today: date, days: int =
     return given_window(start, end) or DateWindow.trailing(today, days)
 
 
+def _rows_within(tables: Tables, name: str, date_column: str, window: DateWindow, source: str | None) -> DataFrame:
+    """A table's rows in a window, of one source if given. A stored table is read only in the folders for these."""
+    if isinstance(tables, TableArea):
+        table = tables.table(name)
+        layout = table.version().layout
+        share = {"src": source} if source and "src" in layout.partition_by else None
+        rows = table.read(share, window if layout.date_column == date_column else None)
+    else:
+        rows = tables.read(name)
+    rows = rows.where(dated_within(rows, date_column, window))
+    return rows.where(F.col("src") == source) if source else rows
+
+
+class Decryption:
+    """Rows in clear text, whose values are counted while they are being written."""
+
+    def __init__(self, rows: DataFrame, warehouse: "Warehouse"):
+        self.rows, self.unreadable, self._strict, self._seen = rows, 0, not warehouse.is_trial, None
+        if columns := [named(name) for name in cipher_columns(rows)]:
+            filled = sum(column.isNotNull().cast("int") for column in columns)
+            sizes = map(F.length, columns)
+            whole = sum(holds((size > 0) & (size % BLOCK_BYTES == 0)).cast("int") for size in sizes)
+            self._seen = Observation()
+            counts = F.sum("_given").alias("given"), F.sum("_whole").alias("whole"), F.sum(filled).alias("readable")
+            clear = warehouse.cipher.decrypt_all(rows.withColumns({"_given": filled, "_whole": whole}))
+            self.rows = clear.observe(self._seen, *counts).drop("_given", "_whole")
+
+    def check(self, rows_written: int) -> None:
+        """Once the rows have been computed, note the unreadable values, and refuse a key that must be wrong."""
+        if self._seen is None or not rows_written:
+            return
+        given, whole, readable = (self._seen.get[name] for name in ("given", "whole", "readable"))
+        self.unreadable = given - readable
+        if self._strict and whole >= MIN_VALUES_TO_JUDGE_KEY and readable < MIN_READABLE_SHARE * whole:
+            raise BatchRefused(f"the cipher key reads only {readable} of {given} values")
+
+
 class Warehouse(TableArea):
-    """The published tables, which analysts read."""
+    """The published tables, which analysts read. Only a trial may go without the cipher key."""
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, cipher_key: str = SAMPLE_KEY):
+    def __init__(self, spark: SparkSession, folder: str | None = None, cipher_key: str | None = None):
         super().__init__(spark, folder)
-        self._cipher = Cipher(spark, cipher_key)
+        self.cipher = Cipher(spark, run_key(cipher_key, self.is_trial))
 
     def publish(
         self,
@@ -81,22 +126,24 @@ class Warehouse(TableArea):
 
         Given a range and a date column, and unless `initial`, only that window is replaced, for one
         source if given. Otherwise the whole target is. Either way readers see the old rows until all
-        the new ones are there.
+        the new ones are there. Damaged values become null and are counted; if next to none is readable,
+        the key must be wrong and, unless this is a trial, the target stays as it is.
         """
         began = time.monotonic()
         target, date_column = target or name, given(date_column)
         window = None if initial or not date_column else given_window(start, end)
-        rows = self._cipher.decrypt_all(tables.read(name))
-        by_source = "src" in rows.columns and len(rows.columns) > 1
-        table = self.table(target, Layout(("src",) if by_source else (), date_column))
+        rows = _rows_within(tables, name, date_column, window, source) if window else tables.read(name)
+        clear = Decryption(rows, self)
+        layout = Layout(("src",) if "src" in rows.columns else (), date_column, whole_rows=True)
+        table = StoredTable(self.spark, f"{self.folder}/{target}", layout, clear.check)
         if window is None:
-            written = table.overwrite(rows)
+            written = table.overwrite(clear.rows)
         else:
-            rows = rows.where(F.col("src") == source) if source else rows
-            share = {"src": source} if source else {}
-            written = table.replace(rows.where(dated_within(rows, date_column, window)), share, window, date_column)
-        report = PublishReport(target, window, written, time.monotonic() - began)
+            written = table.replace(clear.rows, {"src": source} if source else {}, window, date_column)
+        report = PublishReport(target, window, written, clear.unreadable, time.monotonic() - began)
         log.info("%s: published %d rows (%s) in %.1f s", target, written, window or "all dates", report.seconds)
+        if clear.unreadable:
+            log.warning("%s: %d values couldn't be decrypted and were published as null", target, clear.unreadable)
         return report
 
     def publish_snapshot(

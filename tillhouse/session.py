@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+FIT_SHUFFLES = "spark.tillhouse.fitShuffles"
+
 SQL_DEFAULTS = {
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -13,6 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A small batch may span a thousand date folders, which is too many for a single writer.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Let `fit_shuffles_to` size the shuffles of this session.
+    FIT_SHUFFLES: "true",
     # Keep streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,15 +53,23 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fit_shuffles_to(table: DataFrame) -> DataFrame:
     """Give the session's shuffles enough partitions for a table, unless the caller has chosen their number.
 
-    Adaptive execution merges partitions that turn out small, but only splits the skewed ones.
+    Adaptive execution merges partitions that turn out small, but only splits the skewed ones. A session that
+    didn't go through `apply_defaults` is left as it is.
     """
     conf = table.sparkSession.conf
+    if conf.get(FIT_SHUFFLES, None) != "true":
+        return table
     chosen = conf.get(SHUFFLE_PARTITIONS, None)
     needed = min(input_bytes(table) // INPUT_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
-    if chosen == conf.get(FITTED_PARTITIONS, None) and needed > int(chosen or conf.get("spark.sql.shuffle.partitions")):
+    if chosen == conf.get(FITTED_PARTITIONS, None) and needed > shuffle_partitions(table.sparkSession):
         conf.set(SHUFFLE_PARTITIONS, str(needed))
         conf.set(FITTED_PARTITIONS, str(needed))
     return table

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, date, datetime, timedelta, timezone
 from enum import StrEnum
 
@@ -41,6 +42,10 @@ class DateWindow:
     def last_day(self) -> DateWindow:
         return DateWindow(self.end, self.end)
 
+    def whole_months(self) -> DateWindow:
+        last = monthrange(self.end.year, self.end.month)[1]
+        return DateWindow(self.start.replace(day=1), self.end.replace(day=last))
+
     def covers(self, other: DateWindow) -> bool:
         return self.start <= other.start and other.end <= self.end
 
@@ -48,8 +53,11 @@ class DateWindow:
         return self.start <= other.end and other.start <= self.end
 
 
-# Defaults for trial runs on the sample extract: its business period and its made-up cipher keys.
-SAMPLE_PERIOD = DateWindow(date(2020, 1, 1), date(2023, 4, 30))
+# The day on which the business's records begin.
+HISTORY_START = date(2020, 1, 1)
+
+# Defaults for trials, which store nothing: the sample extract's period and its made-up cipher keys.
+SAMPLE_PERIOD = DateWindow(HISTORY_START, date(2023, 4, 30))
 SAMPLE_TODAY = SAMPLE_PERIOD.end
 SAMPLE_KEY = "mart-sample-key1"
 SAMPLE_NEXT_KEY = "mart-sample-key2"
@@ -64,13 +72,16 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class RunSettings:
-    """What every load of one run shares. Bad values are rejected here, before anything is written."""
+    """What every load of one run shares. Bad values are rejected here, before anything is written.
+
+    Without a window, a run loads all history up to today. A run that stores cipher must be given the key.
+    """
 
     sources: tuple[str, ...] = SOURCES
-    window: DateWindow = SAMPLE_PERIOD
+    window: DateWindow | None = None
     mode: Mode = Mode.REPROCESS
     tenants: Mapping[str, str] = field(default_factory=LIVE_TENANTS.copy)
-    cipher_key: str = field(default=SAMPLE_KEY, repr=False)
+    cipher_key: str | None = field(default=None, repr=False)
     run_ts: datetime = field(default_factory=lambda: datetime.now(UTC))
 
     def __post_init__(self) -> None:
@@ -82,11 +93,36 @@ class RunSettings:
             raise ValueError(f"tenants must map sources among {SOURCES} to tenant codes")
         if self.run_ts.tzinfo is None:
             raise ValueError("the run timestamp needs a time zone")
-        check_cipher_key(self.cipher_key)
+        if self.cipher_key is not None:
+            check_cipher_key(self.cipher_key)
+
+    def completed(self, is_trial: bool) -> RunSettings:
+        """The settings with what was left out filled in."""
+        today = SAMPLE_TODAY if is_trial else local_today(self.run_ts)
+        window = self.window or DateWindow(HISTORY_START, today)
+        return replace(self, window=window, cipher_key=run_key(self.cipher_key, is_trial))
+
+
+def run_day(today: date | None, is_trial: bool) -> date:
+    """The day that a run counts from: the given one, else the sample's last in a trial and the real one otherwise."""
+    return today or (SAMPLE_TODAY if is_trial else local_today(datetime.now(UTC)))
+
+
+def run_key(key: str | None, is_trial: bool, trial_key: str = SAMPLE_KEY) -> str | None:
+    """The given key. Only a trial falls back on the sample's, which would null real data."""
+    return trial_key if key is None and is_trial else key
+
+
+def month_start_before(today: date, months: int) -> date:
+    """The first day of the month that is so many months before today's."""
+    year, month = divmod(today.year * 12 + today.month - 1 - months, 12)
+    return date(year, month + 1, 1)
 
 
-def check_cipher_key(key: str) -> None:
+def check_cipher_key(key: str | None) -> None:
     """Reject a key that AES can't use; decryption would otherwise turn every value into null."""
+    if key is None:
+        raise ValueError("a run that stores its result needs the cipher key")
     if len(key.encode()) not in (16, 24, 32):
         raise ValueError("a cipher key must be 16, 24 or 32 bytes long")
 

@@ -12,7 +12,7 @@ from tillhouse.concurrency import run_together
 from tillhouse.functions.columns import any_of
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.picks import first_per_key
-from tillhouse.session import apply_defaults, fit_shuffles_to
+from tillhouse.session import fit_shuffles_to
 from tillhouse.settings import LIVE_LANGUAGE, LIVE_TENANTS, SOURCES
 from tillhouse.sources.schemas import LOOKUP_KEYS, SCHEMAS, check_schema
 
@@ -24,12 +24,22 @@ def file_stream(spark: SparkSession, schema: StructType, batch_bytes: int) -> Da
 
 
 class RawTables:
-    """Reads raw tables with their declared schemas. Methods that take sources read both if given none."""
-
-    def __init__(self, spark: SparkSession, folder: str, tenants: Mapping[str, str] | None = None):
-        self.spark = apply_defaults(spark)
+    """Reads raw tables with their declared schemas. Methods that take sources read both if given none.
+
+    `visible` has a condition for each table of which only some rows are to be seen.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tenants: Mapping[str, str] | None = None,
+        visible: Mapping[str, Column] | None = None,
+    ):
+        self.spark = spark
         self.folder = folder
         self.tenants = LIVE_TENANTS | dict(tenants or {})
+        self._visible = visible or {}
         # Files are listed once per reader, so that all steps of a job see the same state of a table.
         self.read = cache(self.read)
         self.live = cache(self.live)
@@ -49,7 +59,8 @@ class RawTables:
 
     def read(self, table: str) -> DataFrame:
         """Every row of every tenant."""
-        return fit_shuffles_to(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
+        rows = fit_shuffles_to(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
+        return rows.where(self._visible[table]) if table in self._visible else rows
 
     def stream(self, table: str, batch_bytes: int) -> DataFrame:
         """The table as a stream of its files."""

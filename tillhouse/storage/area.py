@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.storage.files import Folder
 from tillhouse.storage.layout import Layout
 from tillhouse.storage.scratch import scratch_folder
-from tillhouse.storage.table import VERSIONS, StoredTable
+from tillhouse.storage.table import POINTER, StoredTable
 
 
 class TableArea:
@@ -15,6 +15,7 @@ class TableArea:
 
     def __init__(self, spark: SparkSession, folder: str | None = None, layouts: Mapping[str, Layout] | None = None):
         self.spark = spark
+        self.is_trial = not folder
         self.folder = folder or scratch_folder(spark, "trial")
         self._layouts = layouts or {}
 
@@ -26,8 +27,7 @@ class TableArea:
 
     def names(self) -> list[str]:
         """The tables that have been written."""
-        candidates = (path.split("/")[0] for path in Folder(self.spark, self.folder).find(f"*/{VERSIONS}"))
-        return [name for name in candidates if self.table(name).exists()]
+        return [path.split("/")[0] for path in Folder(self.spark, self.folder).find(f"*/{POINTER}")]
 
     def register_views(self) -> None:
         """Let `spark.sql` see the current state of every table under its name."""

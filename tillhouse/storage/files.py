@@ -2,23 +2,22 @@
 
 import json
 import re
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# HDFS refuses to rename onto an existing file, but other file systems don't, so threads take turns.
-_RENAMING = Lock()
-
 
 class Folder:
     """A folder that need not exist yet. Names and patterns are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
+        self._jvm, self._gateway = spark._jvm, spark.sparkContext._gateway
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._fs.getUri().getScheme() == "file":
+            # A checksum file beside each file would make a rename two steps.
+            self._fs = self._fs.getRawFileSystem()
 
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
@@ -52,19 +51,18 @@ class Folder:
         finally:
             stream.close()
 
-    def create_json(self, name: str, content: dict) -> bool:
-        """Make a file appear whole, by renaming a draft. Gives False if the name is already taken."""
-        draft = self._at(f".draft-{uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()
-        with _RENAMING:
-            created = not self.has(name) and self._fs.rename(draft, self._at(name))
-        if not created:
-            self._fs.delete(draft, False)
-        return created
+    def write_json(self, name: str, content: dict) -> None:
+        """Make a file appear or change in one step, by renaming a draft onto it."""
+        draft = f".draft-{uuid4().hex}"
+        self.write(draft, json.dumps(content).encode())
+        if not self._fs.rename(self._at(draft), self._at(name)):
+            # HDFS and object stores rename onto an existing file only when told to.
+            rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            files = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+            files.rename(self._at(draft), self._at(name), options)
 
 
 class NewFolder(Folder):
@@ -74,8 +72,9 @@ class NewFolder(Folder):
         self.name = f"{prefix}{uuid4().hex}"
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def remove(self) -> None:
-        self._fs.delete(self._hadoop_path(self.path), True)
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or a part of it."""
+        self._fs.delete(self._at(part), True)
 
     def remove_at_exit(self) -> None:
         self._fs.mkdirs(self._hadoop_path(self.path))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from calendar import monthrange
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -11,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import has_values
+from tillhouse.functions.columns import has_values, named
 from tillhouse.functions.dates import date_of, month_start
 from tillhouse.settings import DateWindow
 
@@ -29,18 +28,35 @@ class Layout:
     partition_by: columns with a folder per value, so that a share is replaced without reading the rest.
     date_column: its months get folders too, so that replacing a window rewrites only its two edge months.
     cluster_by: files cover narrow ranges of these columns, so that filters on them skip most files.
+    whole_rows: files hold the partition columns too, and folders are named by copies of them. Other tools then
+        need no partition discovery, and an empty text, which a folder's name can't tell from null, stays as it is.
     """
 
     partition_by: Sequence[str] = ()
     date_column: str | None = None
     cluster_by: Sequence[str] = ()
+    whole_rows: bool = False
 
     def __post_init__(self) -> None:
         self.partition_by, self.cluster_by = tuple(self.partition_by), tuple(self.cluster_by)
 
     @property
     def folder_columns(self) -> list[str]:
-        return [*self.partition_by, MONTH] if self.date_column else list(self.partition_by)
+        return [*map(self._folder_column, self.partition_by), *([MONTH] if self.date_column else [])]
+
+    def _folder_column(self, name: str) -> str:
+        return f"_{name}" if self.whole_rows else name
+
+    def select_folders(self, folders: Sequence[str], share: Share, window: DateWindow | None) -> list[str]:
+        """The folders of a share; given a window, only the months that it touches."""
+        if stray := set(share) - set(self.partition_by):
+            raise ValueError(f"the table isn't partitioned by {', '.join(sorted(stray))}")
+        for name, values in _share_values(share).items():
+            spelled = set(map(str, values))
+            folders = [one for one in folders if _folder_values(one).get(self._folder_column(name)) in spelled]
+        if window and self.date_column:
+            return [one for one in folders if (month := folder_month(one)) and window.overlaps(month)]
+        return list(folders)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Distribute rows for writing, such that a hot folder or key is shared by several tasks.
@@ -48,6 +64,8 @@ class Layout:
         Dates make many folders, and every task would write a small file into each, so rows are brought
         together by folder first. The few folders of sources or feeds aren't worth that shuffle.
         """
+        if self.whole_rows:
+            rows = rows.withColumns({self._folder_column(name): named(name) for name in self.partition_by})
         if self.date_column:
             rows = rows.withColumn(MONTH, month_start(date_of(rows, self.date_column)))
         if not self.cluster_by:
@@ -55,7 +73,7 @@ class Layout:
             return rows.hint("rebalance", *self.folder_columns) if by_date else rows
         order = [*self.folder_columns, *self.cluster_by]
         # A hash of the row and the partition it comes from lets ranges cut through equal keys and copies.
-        hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+        hashable = [named(name) for name, kind in rows.dtypes if "map<" not in kind]
         spread = rows.withColumn("_spread", F.xxhash64(*hashable, F.spark_partition_id()))
         return spread.repartitionByRange(*order, "_spread").drop("_spread").sortWithinPartitions(*order)
 
@@ -74,15 +92,10 @@ def row_in_share(share: Share) -> Column:
     return has_values(_share_values(share))
 
 
-def folder_in_share(folder: str, share: Share) -> bool:
-    found = _folder_values(folder)
-    return all(found.get(name) in map(str, values) for name, values in _share_values(share).items())
-
-
 def folder_month(folder: str) -> DateWindow | None:
     """The days that a month's folder may hold; None for the folder of undated rows."""
     text = _folder_values(folder).get(MONTH)
     if text is None:
         return None
     first = date.fromisoformat(text)
-    return DateWindow(first, first.replace(day=monthrange(first.year, first.month)[1]))
+    return DateWindow(first, first).whole_months()

@@ -1,34 +1,37 @@
 """Partitioned Parquet tables in which a replacement is seen whole or not at all.
 
-Spark overwrites Parquet by deleting and renaming folder by folder, so a stopped job leaves a mix. Here
-Spark writes every change as a new batch under `_data`, and then one small file under `_versions` lists
-the folders that make up the table. Until that file appears, readers see the old table. Superseded
-folders are never deleted here; `superseded` lists them for the storage's own clean-up.
+Spark overwrites Parquet by deleting and renaming folder by folder, so a stopped job leaves a mix. Here Spark
+writes every change as a new batch of folders under `_data`, and one small file, `_current.json`, is then switched
+to name the folders that make up the table. There is no history, and a table has one writer at a time.
+
+Folders that a change supersedes are removed at once if this run wrote them. The library never removes what it
+didn't make in the same run; `superseded` lists those folders for the storage's own clean-up.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.errors import BatchRefused, ConcurrentWrite
-from tillhouse.functions.columns import ColumnOrName, holds
+from tillhouse.functions.columns import ColumnOrName, holds, quoted
 from tillhouse.functions.dates import dated_within
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.operators.mutations import delete_where
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import Transform, align_to, empty_frame, stack
-from tillhouse.session import apply_defaults, fit_shuffles_to
+from tillhouse.session import fit_shuffles_to
 from tillhouse.settings import DateWindow
 from tillhouse.storage.files import Folder, NewFolder
-from tillhouse.storage.layout import Layout, Share, folder_in_share, folder_month, row_in_share
+from tillhouse.storage.layout import Layout, Share, folder_month, row_in_share
 
-VERSIONS = "_versions"
+POINTER = "_current.json"
 DATA = "_data"
 BATCH = "_batch"
 MAX_ROWS_PER_FILE = 5_000_000
@@ -37,15 +40,24 @@ MAX_ROWS_PER_FILE = 5_000_000
 Progress = Mapping[str, int]
 
 
+# The batches that this run has written, by name, each with those of its folders that are still on disk.
+_OWN_BATCHES: dict[str, tuple[NewFolder, set[str]]] = {}
+
+
+def _batch_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 @dataclasses.dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 stands for a table that hasn't been written yet."""
+    """What the pointer says. It counts the changes so far, and the folders and rows that each batch began with."""
 
     number: int
     schema: StructType
     layout: Layout
     folders: Sequence[str] = ()
     progress: Progress = dataclasses.field(default_factory=dict)
+    batches: Mapping[str, Mapping[str, int]] = dataclasses.field(default_factory=dict)
 
     def to_json(self) -> dict:
         return vars(self) | {"schema": self.schema.jsonValue(), "layout": vars(self.layout)}
@@ -55,36 +67,38 @@ class Version:
         return cls(**saved | {"schema": StructType.fromJson(saved["schema"]), "layout": Layout(**saved["layout"])})
 
     def folders_of(self, share: Share | None, window: DateWindow | None = None) -> list[str]:
-        """The folders of a share; given a window, only the months that it touches."""
-        if stray := set(share or {}) - set(self.layout.partition_by):
-            raise ValueError(f"the table isn't partitioned by {', '.join(sorted(stray))}")
-        folders = [folder for folder in self.folders if folder_in_share(folder, share or {})]
-        if window and self.layout.date_column:
-            return [folder for folder in folders if (month := folder_month(folder)) and window.overlaps(month)]
-        return folders
+        return self.layout.select_folders(self.folders, share or {}, window)
 
-    def agrees_with(self, other: Version, share: Share | None) -> bool:
-        """Whether a change to the share that was prepared on one of the two versions also fits the other."""
-        same_shape = self.schema.simpleString() == other.schema.simpleString() and self.layout == other.layout
-        return same_shape and self.folders_of(share) == other.folders_of(share)
+    def roots_of(self, folders: Sequence[str]) -> list[str]:
+        """The same folders as fewer paths: a batch that is wanted whole is named once."""
+        wanted = Counter(map(_batch_of, folders))
+        whole = {batch for batch, count in wanted.items() if count == self.batches[batch]["folders"]}
+        return sorted(whole.union(folder for folder in folders if _batch_of(folder) not in whole))
 
 
 class StoredTable:
     """A table at a path. Its first write creates it; `layout` applies then and when it is overwritten.
 
-    Methods that take rows give the number of rows written. Writers may replace different shares at the
-    same time. Of two that touch the same rows, the slower fails with `ConcurrentWrite`.
+    Methods that take rows give the number of rows written. `before_commit` gets that number first, and may
+    refuse the change by raising an error.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
-        self.spark = apply_defaults(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        before_commit: Callable[[int], None] = lambda written: None,
+    ):
+        self.spark = spark
         self.path = path
         self._layout = layout
-        self._versions = Folder(spark, f"{path}/{VERSIONS}")
+        self._before_commit = before_commit
+        self._root = Folder(spark, path)
         self._data = Folder(spark, f"{path}/{DATA}")
 
     def exists(self) -> bool:
-        return bool(self._versions.find("*.json"))
+        return self._root.has(POINTER)
 
     def version(self) -> Version:
         """The table's current state."""
@@ -96,6 +110,11 @@ class StoredTable:
         latest = self._latest()
         return bool(latest and latest.folders_of(share))
 
+    def position(self, feed: str) -> int | None:
+        """How far a named feed has been applied; None if it never was."""
+        latest = self._latest()
+        return latest.progress.get(feed) if latest else None
+
     def has_applied(self, progress: Progress) -> bool:
         """Whether the table already holds every named feed up to the given position."""
         latest = self._latest()
@@ -108,10 +127,11 @@ class StoredTable:
         return rows.where(dated_within(rows, version.layout.date_column, window)) if window else rows
 
     def superseded(self) -> list[str]:
-        """The folders that earlier versions used and the current one doesn't."""
-        history = [self._versions.read_json(name)["folders"] for name in self._versions.find("*.json")]
-        unused = set().union(*history).difference(*history[-1:])
-        return [f"{self._data.path}/{folder}" for folder in sorted(unused)]
+        """The folders on disk that the table doesn't use: replaced or purged ones, and those of unfinished writes."""
+        version = self.version()
+        used = {*version.batches, *version.folders}
+        parts = (folder for batch in version.batches for folder in self._folders_in(batch, version.layout))
+        return [f"{self._data.path}/{folder}" for folder in sorted({*self._data.find(f"{BATCH}=*"), *parts} - used)]
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> int:
         """Replace all rows, and the schema with theirs."""
@@ -123,7 +143,12 @@ class StoredTable:
         return self._swap(self._version_for(rows), [], rows, progress=progress)
 
     def replace(
-        self, rows: DataFrame, share: Share, window: DateWindow | None = None, date_column: str | None = None
+        self,
+        rows: DataFrame,
+        share: Share,
+        window: DateWindow | None = None,
+        date_column: str | None = None,
+        progress: Progress | None = None,
     ) -> int:
         """Replace a share of the table or, given a window, the share's rows dated within it.
 
@@ -133,7 +158,7 @@ class StoredTable:
         version = self._version_for(rows)
         rows = align_to(rows, version.schema)
         if window is None:
-            return self._swap(version, version.folders_of(share), rows, share=share, allowed=row_in_share(share))
+            return self._swap(version, version.folders_of(share), rows, allowed=row_in_share(share), progress=progress)
 
         date_column = date_column or version.layout.date_column
         in_window = dated_within(rows, date_column, window)
@@ -143,7 +168,7 @@ class StoredTable:
         else:
             stale = mixed = version.folders_of(share)
         kept = delete_where(self._read(version, mixed), in_window) if mixed else None
-        return self._swap(version, stale, rows, share=share, kept=kept, allowed=row_in_share(share) & in_window)
+        return self._swap(version, stale, rows, kept=kept, allowed=row_in_share(share) & in_window, progress=progress)
 
     def delete_window(self, window: DateWindow, date_column: str | None = None) -> None:
         """Delete the rows dated within a window. Undated rows stay."""
@@ -167,7 +192,7 @@ class StoredTable:
         version = self.version()
         stale = self._folders_holding(version, version.folders_of(share, window), affected)
         changed = change(self._read(version, stale))
-        self._swap(version, stale, changed, share=share, allowed=row_in_share(share or {}), progress=progress)
+        self._swap(version, stale, changed, allowed=row_in_share(share or {}), progress=progress)
 
     def upsert(
         self,
@@ -192,8 +217,7 @@ class StoredTable:
             self.append(first_per_key(rows, keys, prefer) if prefer else rows, progress)
 
     def _latest(self) -> Version | None:
-        names = self._versions.find("*.json")
-        return Version.from_json(self._versions.read_json(names[-1])) if names else None
+        return Version.from_json(self._root.read_json(POINTER)) if self.exists() else None
 
     def _version_for(self, rows: DataFrame) -> Version:
         return self._latest() or Version(0, rows.schema.toNullable(), self._layout or Layout())
@@ -201,10 +225,14 @@ class StoredTable:
     def _read(self, version: Version, folders: Sequence[str], *extra: str) -> DataFrame:
         if not folders:
             return empty_frame(self.spark, version.schema)
-        schema = StructType(list(version.schema.fields)).add(BATCH, StringType())
+        helpers = [name for name in (BATCH, *version.layout.folder_columns) if name not in version.schema.names]
+        schema = StructType([*version.schema, *(StructField(name, StringType()) for name in helpers)])
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        files = fit_shuffles_to(reader.parquet(*(f"{self._data.path}/{folder}" for folder in folders)))
-        return files.selectExpr(*(f"`{name}`" for name in version.schema.names), *extra)
+        files = fit_shuffles_to(reader.parquet(*(f"{self._data.path}/{root}" for root in version.roots_of(folders))))
+        return files.selectExpr(*map(quoted, version.schema.names), *extra)
+
+    def _folders_in(self, batch: str, layout: Layout) -> list[str]:
+        return self._data.find("/".join([batch, *["*=*"] * len(layout.folder_columns)]))
 
     def _folders_holding(self, version: Version, candidates: Sequence[str], affected: Transform) -> list[str]:
         if not candidates:
@@ -220,7 +248,6 @@ class StoredTable:
         stale: Sequence[str],
         rows: DataFrame,
         *,
-        share: Share | None = None,
         kept: DataFrame | None = None,
         allowed: Column | None = None,
         progress: Progress | None = None,
@@ -228,27 +255,28 @@ class StoredTable:
         """Write `rows` and `kept` as a new batch, and commit it in place of the stale folders."""
         batch = NewFolder(self.spark, self._data.path, f"{BATCH}=")
         try:
-            written, fresh = self._write(version, batch, rows, kept, allowed)
+            offered, stored = self._write(version, batch, rows, kept, allowed)
+            self._before_commit(offered)
+            if self._version_for(rows).number != version.number:
+                raise ConcurrentWrite(f"{self.path} was changed by another writer")
         except Exception:
             batch.remove()
             raise
-        if not fresh:
-            batch.remove()
-        while True:
-            folders = sorted(set(version.folders).difference(stale).union(fresh))
-            applied = {**version.progress, **(progress or {})}
-            if self._commit(Version(version.number + 1, version.schema, version.layout, folders, applied)):
-                return written
-            newer = self.version()
-            if not (share and newer.agrees_with(version, share)):
-                batch.remove()
-                raise ConcurrentWrite(f"{self.path} was changed by another writer")
-            version = newer
+        fresh = self._folders_in(batch.name, version.layout) if stored else []
+        _OWN_BATCHES[batch.name] = batch, set(fresh)
+        folders = sorted(set(version.folders).difference(stale).union(fresh))
+        sizes = {**version.batches, batch.name: {"folders": len(fresh), "rows": stored}}
+        batches = {name: sizes[name] for name in map(_batch_of, folders)}
+        applied = {**version.progress, **(progress or {})}
+        self._commit(Version(version.number + 1, version.schema, version.layout, folders, applied, batches))
+        for name in sizes.keys() & _OWN_BATCHES.keys():
+            _remove_unused(name, folders)
+        return offered
 
     def _write(
         self, version: Version, batch: NewFolder, rows: DataFrame, kept: DataFrame | None, allowed: Column | None
-    ) -> tuple[int, list[str]]:
-        """Write a batch. Its rows are counted and checked on their way out, so they are computed only once."""
+    ) -> tuple[int, int]:
+        """Write a batch, and count its offered and all its rows. They are checked on their way out, in one pass."""
         rows = align_to(rows, version.schema).withColumn("_fits", F.lit(True) if allowed is None else holds(allowed))
         seen = Observation()
         outgoing = version.layout.arrange(rows if kept is None else stack(rows, kept)).observe(
@@ -263,8 +291,18 @@ class StoredTable:
         counts = seen.get
         if counts["foreign"]:
             raise BatchRefused(f"{counts['foreign']} rows lie outside the part of the table to be replaced")
-        pattern = "/".join([batch.name, *["*=*"] * len(columns)])
-        return counts["offered"], self._data.find(pattern) if counts["stored"] else []
+        return counts["offered"], counts["stored"]
+
+    def _commit(self, version: Version) -> None:
+        self._root.write_json(POINTER, version.to_json())
+
 
-    def _commit(self, version: Version) -> bool:
-        return self._versions.create_json(f"{version.number:012d}.json", version.to_json())
+def _remove_unused(own_batch: str, used: Sequence[str]) -> None:
+    batch, on_disk = _OWN_BATCHES[own_batch]
+    if on_disk.isdisjoint(used):
+        batch.remove()
+        del _OWN_BATCHES[own_batch]
+        return
+    for folder in on_disk.difference(used):
+        batch.remove(folder.partition("/")[2])
+        on_disk.remove(folder)
