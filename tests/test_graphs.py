@@ -2,6 +2,7 @@
 
 import random
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -12,6 +13,7 @@ from tillhouse.audits.lineage import document_flow_reach, reversal_chains
 from tillhouse.customers.identity import customer_identity_clusters
 from tillhouse.operators.graphs import connected_components, find_roots, reach_from_roots
 from tillhouse.statements import statement
+from tillhouse.storage.scratch import Steps
 
 
 def random_links(seed: int, nodes: int, links: int) -> list[tuple[int, int]]:
@@ -23,12 +25,20 @@ def long_chain(length: int = 3000) -> list[tuple[int, int]]:
     return list(pairwise(random.Random(3).sample(range(length), length)))
 
 
+def fed_chain(length: int) -> list[tuple[int, int]]:
+    """Junctions in a row, each with a root of its own."""
+    return [link for junction in range(1, length) for link in ((junction, junction + 1), (-junction, junction))]
+
+
 SHAPES = {
     "sparse": random_links(1, 400, 330),
     "tangled": random_links(2, 120, 220),
     "long chain": long_chain(),
     "hub": [(root, 0) for root in range(1, 300)] + [(0, -leaf) for leaf in range(1, 300)],
     "diamonds in a row": [(3 * i + a, 3 * i + b) for i in range(12) for a, b in ((0, 1), (0, 2), (1, 3), (2, 3))],
+    "fed chain": fed_chain(1000),
+    "fed chain into a circle": [*fed_chain(70), (70, 67)],
+    "fed circle with a way out": [*fed_chain(9), (9, 4), (9, 20), (21, 20), (20, 22)],
     "short cut found late": [(0, 1), (1, 2), (2, 3), (3, 4), (4, 9), (0, 5), (6, 5), (5, 9), (9, 10), (10, 9), (7, 7)],
 }
 
@@ -60,6 +70,12 @@ def test_reach(spark, links):
     assert_rows(found.drop("scope"), [(root, *summary) for root, summary in brute_force.reach(links).items()])
 
 
+def test_a_chain_of_junctions_takes_few_passes(spark):
+    with patch.object(Steps, "write", autospec=True, side_effect=Steps.write) as write:
+        reach_from_roots(frame(spark, "parent int, node int", fed_chain(1000)), [])
+    assert write.call_count < 50
+
+
 @pytest.fixture(params=["sample", "soiled"])
 def extract(request):
     return request.getfixturevalue(request.param)

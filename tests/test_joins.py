@@ -128,7 +128,7 @@ def test_a_document_with_a_third_of_all_rows_is_split(spark, without_broadcast,
     row, is_huge, source = F.col("id"), F.col("id") % 3 == 0, F.lit("EC").alias("src")
     number, position = F.when(is_huge, 0).otherwise(row % 50_000), F.when(is_huge, row % positions).otherwise(row)
     items = spark.range(0, 600_000, 1, 24).select(number.alias("vbeln"), source, position.alias("posnr"))
-    assert hot_keys(items, "vbeln") == [0]
+    assert_rows(hot_keys(items.select("vbeln")).select("_hot"), [(0,)])
     lines = billed_lines(items, spark.range(50_000).select(row.alias("vbeln"), source))
     assert largest_task_share(lines) < 0.2
     assert lines.count() == distinct_lines

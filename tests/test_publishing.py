@@ -1,20 +1,27 @@
 """Publishing to the warehouse, and purging it."""
 
+import json
 import time
 from datetime import UTC, date, datetime
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, rows_on_disk
 from tests.support.extracts import encrypted
 from tests.support.frames import Frames, frame
 from tests.support.stops import stopped_before_commit
-from tillhouse import DateWindow, Warehouse
+from tests.support.work import measured_work
+from tillhouse import DateWindow, Layout, TableArea, Warehouse
+from tillhouse.errors import BatchRefused
 from tillhouse.plans.publish_lists import Publication
+from tillhouse.publishing.drift import repair_drift
 from tillhouse.publishing.retention import expired_dates, purge, purge_expired
 from tillhouse.publishing.runs import publish_waves
 from tillhouse.publishing.warehouse import run_window
+from tillhouse.settings import SAMPLE_KEY
 
 DAYS = ["20201231", "20210101", "20210102", "20210230", None]
 ROWS = [(src, day) for src in ("EC", "PE") for day in DAYS]
@@ -34,7 +41,7 @@ def tables(spark):
 
 @pytest.fixture
 def warehouse(spark, tmp_path, tables):
-    published = Warehouse(spark, str(tmp_path))
+    published = Warehouse(spark, str(tmp_path), SAMPLE_KEY)
     published.publish(tables(1), "sales", initial=True, date_column="day")
     return published
 
@@ -42,12 +49,77 @@ def warehouse(spark, tmp_path, tables):
 def test_cipher_is_published_in_clear_text_under_another_name(spark, tmp_path):
     # The last value is deliberately damaged.
     people = frame(spark, "name binary", zip([*encrypted(spark, " Ñu ", ""), None, b"damaged"]))
-    target = Warehouse(spark, str(tmp_path))
+    target = Warehouse(spark, str(tmp_path), SAMPLE_KEY)
     report = target.publish(Frames(people=people), "people", target="names")
     assert (report.table_name, report.load_mode, report.rows_written) == ("names", "FULL", 4)
     assert_rows(target.read("names"), zip([" Ñu ", "", None, None]))
 
 
+def test_any_table_is_published_unchanged_and_only_once_on_disk(spark, tmp_path):
+    (name,) = encrypted(spark, "x")
+    odd = Frames(
+        odd=frame(spark, "src string, `c.d` binary, `e``f` int", [("", name, 1), (None, None, 2), ("EC", b"?", 3)])
+    )
+    target = Warehouse(spark, str(tmp_path), SAMPLE_KEY)
+    assert [target.publish(odd, "odd").unreadable_values for _ in range(3)] == [1, 1, 1]
+    assert_rows(target.read("odd"), [("", "x", 1), (None, None, 2), ("EC", None, 3)])
+    assert rows_on_disk(target.folder) == 3
+
+
+def test_a_missing_or_wrong_key_leaves_the_published_table(spark, tmp_path):
+    people = Frames(people=frame(spark, "name binary", zip(encrypted(spark, *"abcde"))))
+    Warehouse(spark, str(tmp_path), SAMPLE_KEY).publish(people, "people")
+    with pytest.raises(ValueError, match="cipher key"):
+        Warehouse(spark, str(tmp_path))
+    # A key made up for the test.
+    mistaken = Warehouse(spark, str(tmp_path), "not-the-real-key")
+    with pytest.raises(BatchRefused, match="0 of 5"):
+        mistaken.publish(people, "people")
+    assert_rows(mistaken.read("people"), zip("abcde"))
+
+
+def test_other_tools_read_the_current_rows_through_the_pointer(warehouse, tables):
+    warehouse.publish(tables(2), "sales", start=NEW_YEAR.end, end=NEW_YEAR.end, date_column="day")
+    table = Path(warehouse.folder, "sales")
+    files = [
+        f"{table}/_data/{folder}/*.parquet" for folder in json.loads((table / "_current.json").read_text())["folders"]
+    ]
+    assert_rows(warehouse.read("sales"), duckdb.read_parquet(files, hive_partitioning=False).fetchall())
+
+
+def test_a_window_reads_only_its_folders_of_a_stored_source(spark, tmp_path, tables):
+    mart = TableArea(spark, f"{tmp_path}/mart", {"sales": Layout(("src",), "day")})
+    mart.table("sales").overwrite(
+        tables(1, [(src, f"2021{month:02}15") for src in ("EC", "PE") for month in range(1, 13)])["sales"]
+    )
+    with measured_work(spark) as work:
+        Warehouse(spark).publish(mart, "sales", start="2021-03-01", end="2021-04-30", date_column="day", source="EC")
+    assert work["read"] == work["written"] == 2
+
+
+def test_drift_is_found_and_only_the_differing_days_are_republished(spark, tmp_path):
+    old, new = encrypted(spark, "old", "new")
+    steady = [("EC", "20210101", 1, old), ("PE", "20210101", 1, None), ("EC", "20210102", 2, old)]
+    before, after = (
+        Frames(sales=frame(spark, "src string, day string, id int, name binary", steady + rows))
+        for rows in (
+            [("EC", "20210101", 3, old), ("EC", "20210301", 4, old)],
+            [("EC", "20210101", 3, new), ("EC", None, 5, new)],
+        )
+    )
+    target = Warehouse(spark, str(tmp_path), SAMPLE_KEY)
+    target.publish(before, "sales", initial=True, date_column="day")
+    with stopped_before_commit("sales"):
+        repair_drift(target, after, "sales", ["id"], "day")
+    found = repair_drift(target, after, "sales", ["id"], "day").select(
+        "id", "finding", "changed_columns", "republished"
+    )
+    differing = [(3, "CHANGED", "name", True), (4, "SURPLUS", None, True), (5, "MISSING", None, True)]
+    assert_rows(found, [(1, "SAME", None, True), (1, "SAME", None, False), (2, "SAME", None, False), *differing])
+    assert_rows(target.read("sales_findings").select("id"), zip([3, 4, 5]))
+    assert_rows(target.read("sales").select("id", "name"), [(1, "old"), (1, None), (2, "old"), (3, "new"), (5, "new")])
+
+
 def test_one_sources_window_is_replaced_all_at_once(warehouse, tables):
     def publish():
         current = tables(2, [row for row in ROWS if row[1] != "20201231"])
@@ -94,7 +166,7 @@ def test_a_failing_table_holds_back_the_next_wave_and_a_restart_doubles_nothing(
 
 def test_a_table_that_runs_out_of_time_is_cancelled(spark, tmp_path):
     endless = Frames(numbers=spark.range(10**15).where("xxhash64(id) = 0"))
-    target, began = Warehouse(spark, str(tmp_path)), time.monotonic()
+    target, began = Warehouse(spark, str(tmp_path), SAMPLE_KEY), time.monotonic()
     with pytest.raises(TimeoutError, match="numbers"):
         publish_waves(endless, target, [[Publication("numbers")]], NEW_YEAR, seconds_per_table=1)
     assert time.monotonic() - began < 60
@@ -112,6 +184,7 @@ def test_retention_keeps_undated_rows_and_rewrites_nothing(warehouse):
         assert [report.table_name for report in purge_expired(warehouse, {"sales": "day"}, NOW)] == ["sales"]
         assert_rows(warehouse.read("sales"), [(*row, 1) for row in ROWS if row[1] != "20201231"])
     assert set(warehouse.table("sales").version().folders) < folders
+    assert rows_on_disk(warehouse.folder) == len(ROWS) - 2
 
 
 @pytest.mark.parametrize(("start", "deleted"), [("2021-01-02", "20210102"), ("", "20201231")])

@@ -1,22 +1,24 @@
 """The sales rules on documents written by hand, and how loads change the stored sales."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from unittest.mock import patch
 
 import pytest
 
+from tests.support.billing import bills, header, line
 from tests.support.compare import assert_rows, assert_same_table, rows_of
-from tests.support.extracts import lookup_row, write_extract
+from tests.support.extracts import ARRIVAL, lookup_row, write_extract
 from tests.support.frames import frame
 from tests.support.stops import stopped_before_commit
-from tillhouse import DateWindow, Layout, Mode, RunSettings, StoredTable, TableArea
+from tillhouse import DateWindow, Layout, Mart, Mode, RunSettings, StoredTable, TableArea
+from tillhouse.sales.catch_up import catch_up_sales
 from tillhouse.sales.costs import cost_cascade_ec, ledger_real_cost
 from tillhouse.sales.fact import sales_fact_ec_load, sales_fact_pe_load
 from tillhouse.sales.measures import sales_base_ec, sales_base_pe
 from tillhouse.sales.open_orders import open_orders_refresh
 from tillhouse.sales.order_links import invoice_order_link, returns_double_entry
-from tillhouse.sales.parties import sales_parties_ec
+from tillhouse.sales.parties import sales_parties_ec, with_readable_ids
 from tillhouse.sales.reprocess import reprocess_billed_lines
 from tillhouse.sales.restatement import RestatementReport, restate_stored_sales
 from tillhouse.statements import statement
@@ -25,15 +27,6 @@ DAY, NEXT_DAY = date(2021, 3, 10), date(2021, 3, 11)
 MARCH = DateWindow(date(2021, 3, 1), date(2021, 3, 31))
 
 
-def header(number: str, src: str = "EC", **fields) -> dict:
-    return {"vbeln": number, "src": src, "land1": src, "fkdat": "20210310"} | fields
-
-
-def line(number: str, src: str = "EC", cost=None, **fields) -> dict:
-    conditions = [{"kschl": "VPRS", "kwert": cost, "kwert_k": cost}]
-    return {"vbeln": number, "posnr": "10", "src": src, "fkimg": 2, "netwr": 10, "conditions": conditions} | fields
-
-
 def test_ec_signs_are_forced_but_till_tickets_keep_their_net(spark, tmp_path):
     rules = {"CREDIT": -1, "FREE": 0, "ZTKF": 1}
     types = [*rules, "UNRULED"]
@@ -175,6 +168,7 @@ def test_perus_dollar_sales_are_restated_and_only_reprocessing_sees_old_web_cost
 def test_a_short_window_of_large_tables_replaces_only_its_own_rows(spark, sample, mart_dir, configure):
     earlier = RunSettings(window=DateWindow(date(2021, 2, 1), date(2021, 3, 20)))
     ec, pe = (load(spark, sample.folder, mart_dir, earlier) for load in (sales_fact_ec_load, sales_fact_pe_load))
+    ec_before, pe_before = rows_of(ec.where(ec.sale_date < DAY)), rows_of(pe)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     later = RunSettings(window=DateWindow(DAY, date(2021, 4, 15)))
     assert_same_table(
@@ -182,14 +176,15 @@ def test_a_short_window_of_large_tables_replaces_only_its_own_rows(spark, sample
         sample.query(f"FROM ({statement('sales_fact_ec_load')}) WHERE sale_date BETWEEN '{DAY}' AND '2021-04-15'"),
     )
     stored = TableArea(spark, mart_dir).read("sales_fact")
-    kept = stored.where(stored.run_ts == earlier.run_ts)
-    assert rows_of(kept.where("src = 'EC'"), *ec.columns) == rows_of(ec.where(ec.sale_date < DAY))
-    assert rows_of(kept.where("src = 'PE'"), *pe.columns) == rows_of(pe)
+    kept = with_readable_ids(stored.where(stored.run_ts == earlier.run_ts))
+    assert rows_of(kept.where("src = 'EC'"), *ec.columns) == ec_before
+    assert rows_of(kept.where("src = 'PE'"), *pe.columns) == pe_before
 
 
 def test_the_fact_is_the_same_when_some_documents_are_joined_as_huge_ones(spark, soiled, without_broadcast):
     largest = soiled.rows("SELECT vbeln FROM billing_lines GROUP BY vbeln ORDER BY count(*) DESC LIMIT 5")
-    with patch("tillhouse.sources.documents.hot_keys", return_value=[number for (number,) in largest]):
+    huge = frame(spark, "_hot string, _lanes long", [(number, 7) for (number,) in largest])
+    with patch("tillhouse.sources.documents.hot_keys", return_value=huge):
         sales = sales_fact_pe_load(spark, soiled.folder)
     assert_same_table(sales, soiled.query(statement("sales_fact_pe_load")))
 
@@ -215,6 +210,19 @@ def test_open_orders_replace_the_old_ones_of_both_countries(spark, tmp_path, mar
         assert_rows(refresh(*moved_on), [("billed",), ("second",)])
 
 
+def test_a_late_order_turns_a_stored_return_into_two_rows_even_across_a_stop(spark, tmp_path, mart_dir):
+    late = ARRIVAL + timedelta(days=9)
+    sales = bills({"return": {"fkart": "ZTNE", "vgbel": "O", "vgpos": "10"}, "untouched": {}})
+    order = {"vbeln": "O", "posnr": "10", "bstdk": "20200101", "loaded_at": late}
+    mart = Mart(spark, write_extract(tmp_path, **sales, order_lines=[order]), mart_dir, RunSettings(("EC",)))
+    assert catch_up_sales(mart, until=late) == 2
+    with stopped_before_commit("sales_fact"):
+        catch_up_sales(mart)
+    assert [catch_up_sales(mart) for _ in range(2)] == [2, 0]
+    stored = mart.read("sales_fact").select("vbeln", "return_flag")
+    assert_rows(stored, [("return", 0), ("return", 1), ("untouched", None)])
+
+
 def test_stored_sales_are_restated_once_and_missing_rates_reported(spark, tmp_path):
     others = [("BO", "USD", DAY, 1.0), ("PE", None, DAY, 1.0), ("PE", "USD", None, 1.0), ("PE", "USD", date.max, 1.0)]
     due = [("PE", "USD", DAY, 1.0), ("PE", "USD", NEXT_DAY, 1.0)]

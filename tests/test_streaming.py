@@ -11,6 +11,7 @@ import pytest
 from tests.support.compare import assert_rows, assert_same_table
 from tests.support.extracts import Extract, write_extract
 from tests.support.stops import stopped_before_commit
+from tests.support.work import measured_work
 from tillhouse import Mart
 from tillhouse.jobs import JOBS
 from tillhouse.sources.schemas import SCHEMAS
@@ -95,6 +96,24 @@ def test_time_limits_are_inclusive_to_the_microsecond(spark, crowded, tmp_path,
     assert_same_table(JOBS[name](spark, raw_dir, batch_bytes=1), expected)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_daily_sales", "stream_stock_on_hand", "stream_card_sessions", "web_order_upsert"]
+)
+def test_a_small_batch_moves_few_rows(spark, sample, tmp_path, mart_dir, configure, name):
+    streamed = STREAMS[name][0][0] if name in STREAMS else "web_orders"
+    raw_dir = Inbox(sample, tmp_path / "raw", [streamed], parts=1).folder
+    rows = pq.read_table(f"{sample.folder}/{streamed}.parquet").sort_by("loaded_at")
+    latest = rows.num_rows // 100
+    pq.write_table(rows[:-latest], raw_dir / f"{streamed}.parquet" / "history.parquet")
+    JOBS[name](spark, str(raw_dir), mart_dir)
+    pq.write_table(rows[-latest:], raw_dir / f"{streamed}.parquet" / "latest.parquet")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    with measured_work(spark) as work:
+        result = JOBS[name](spark, str(raw_dir), mart_dir)
+    assert work["written"] <= 10 * latest
+    assert_same_table(result, sample.query(statement(name)))
+
+
 def test_lines_that_cannot_be_counted_are_quarantined(spark, sample, tmp_path):
     JOBS["stream_daily_sales"](spark, sample.folder, str(tmp_path))
     expected = sample.rows(f"""

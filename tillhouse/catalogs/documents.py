@@ -14,11 +14,12 @@ from tillhouse.functions.dates import (
 )
 from tillhouse.mart import Mart
 from tillhouse.operators.joins import lookup, without_keys_of
+from tillhouse.operators.narrowing import narrowed_to
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import stack
 from tillhouse.orders.milestones import with_milestones
 from tillhouse.settings import EC, DateWindow, RunSettings
-from tillhouse.sources.documents import DOCUMENT_KEY, billed_lines, billing_headers, order_lines, within_numbers_of
+from tillhouse.sources.documents import DOCUMENT_KEY, billed_lines, billing_headers, order_lines
 from tillhouse.sources.raw import RawTables
 
 # The two kinds of rows in the catalog.
@@ -52,7 +53,8 @@ def _order_rows(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame
     in_window = erp_date_within("bstdk", window)
     if window.start <= UNSET_DATE <= window.end:
         in_window |= F.col("bstdk") == UNSET_DATE_TEXT
-    lines = with_milestones(order_lines(raw, EC, where=in_window), raw, cipher)
+    numbers = raw.live("order_lines", EC).where(in_window).select("vbeln")
+    lines = with_milestones(order_lines(raw, EC, where=in_window), raw, cipher, numbers)
     return (
         _with_label(lines, raw, "STATUS", "zzestado", "status_text")
         .withColumns({"doc_kind": F.lit(ORDER), "doc_date": erp_date_or_unset("bstdk")})
@@ -64,7 +66,7 @@ def _order_rows(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame
 def _invoice_rows(raw: RawTables, window: DateWindow) -> DataFrame:
     """Headers without lines are found apart, since an outer join couldn't split the lines of a huge document."""
     headers = billing_headers(raw, EC, window=window)
-    items = within_numbers_of(raw.live("billing_lines", EC), headers, window)
+    items = narrowed_to(raw.live("billing_lines", EC), headers, "vbeln")
     return (
         stack(billed_lines(items, headers), without_keys_of(headers, items, DOCUMENT_KEY))
         .transform(_with_label, raw, "FKART", "fkart", "class_text")

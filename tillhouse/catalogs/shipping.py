@@ -1,42 +1,64 @@
 """The shipping catalog: where each EC web order goes, to whom, and on what tariff."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.cipher import Cipher
 from tillhouse.functions.dates import clock_text
 from tillhouse.mart import WEB_SHOP, Mart
 from tillhouse.operators.joins import lookup, lookup_roles
+from tillhouse.operators.picks import first_per_key
+from tillhouse.orders.web_versions import newest_first
 from tillhouse.settings import EC, RunSettings
 from tillhouse.sources.raw import RawTables
 
 PLACE_LEVELS = ("province", "city", "district")
 TARIFF_TERMS = ("min_days", "max_days", "price")
+OF_NEWEST_VERSION = ("note", "shipping_mode", "modified_ts", "pk")
 COLUMNS = (
     "code status recipient email doc_number phone street province city district zone pickup_zone "
     "min_days max_days price pickup_werks order_time"
 ).split()
 
 
-def with_address_tariff(orders: DataFrame, raw: RawTables) -> DataFrame:
-    """Name the places of the delivery address, and add the tariff of its city's zone, else its district's."""
-    places = raw.lookup("geo", EC).drop("src")
-    orders = lookup_roles(orders, places, "code", {level: f"address.{level}" for level in PLACE_LEVELS})
-    tariffs = raw.lookup("tariff", EC).drop("src")
+def with_place_names(orders: DataFrame, raw: RawTables, sources: Sequence[str], roles: Mapping[str, str]) -> DataFrame:
+    """Add `<role>_name` and `<role>_zone` for each role's column of geo codes."""
+    return lookup_roles(orders, raw.lookup("geo", *sources), "code", roles, ["src"])
+
+
+def with_address_tariff(orders: DataFrame, raw: RawTables, sources: Sequence[str] = (EC,)) -> DataFrame:
+    """Name the places of the delivery address, and add the tariff of its city's zone, else its district's.
+
+    shipping_mode is the delivery mode if either zone has a tariff for it.
+    """
+    orders = with_place_names(orders, raw, sources, {level: f"address.{level}" for level in PLACE_LEVELS})
+    tariffs = raw.lookup("tariff", *sources).withColumn("shipping_mode", F.col("delivery_mode"))
+    terms = (*TARIFF_TERMS, "shipping_mode")
     for level in ("city", "district"):
-        terms = tariffs.withColumnsRenamed({term: f"{level}_{term}" for term in TARIFF_TERMS})
-        orders = lookup(orders, terms, {"zone": f"{level}_zone", "delivery_mode": "delivery_mode"})
-    return orders.withColumns({term: F.coalesce(f"city_{term}", f"district_{term}") for term in TARIFF_TERMS})
+        at_level = tariffs.withColumnsRenamed({term: f"{level}_{term}" for term in terms})
+        orders = lookup(orders, at_level, {"zone": f"{level}_zone", "delivery_mode": "delivery_mode", "src": "src"})
+    return orders.withColumns({term: F.coalesce(f"city_{term}", f"district_{term}") for term in terms})
+
 
+def with_pickup_point(
+    orders: DataFrame, raw: RawTables, sources: Sequence[str], levels: Sequence[str] = PLACE_LEVELS
+) -> DataFrame:
+    """Describe the point whose code is in the column `pickup`."""
+    orders = lookup_roles(orders, raw.lookup("pickup", *sources), "code", {"pickup": "pickup"}, ["src"])
+    return with_place_names(orders, raw, sources, {f"pickup_{level}": f"pickup_{level}" for level in levels})
+
+
+def with_pickup_name(orders: DataFrame, raw: RawTables, sources: Sequence[str]) -> DataFrame:
+    """Add the name of the centre in pickup_werks."""
+    centres = raw.lookup("centre", *sources).select("src", "werks", F.col("name").alias("pickup_name"))
+    return lookup(orders, centres, {"werks": "pickup_werks", "src": "src"})
 
-def _per_pickup_point(orders: DataFrame, raw: RawTables) -> DataFrame:
-    """Repeat each order for every pickup point among its entries, and describe that point."""
-    orders = orders.withColumn("pickup", F.explode_outer(F.array_distinct("entries.pickup")))
-    orders = lookup_roles(orders, raw.lookup("pickup", EC).drop("src"), "code", {"pickup": "pickup"})
-    roles = {f"pickup_{level}": f"pickup_{level}" for level in PLACE_LEVELS}
-    return lookup_roles(orders, raw.lookup("geo", EC).drop("src"), "code", roles)
+
+def place_name(level: str) -> Column:
+    """The name of the delivery address's place, else that of the pickup point's."""
+    return F.coalesce(f"{level}_name", f"pickup_{level}_name").alias(level)
 
 
 def shipping_catalog(raw: RawTables, cipher: Cipher, excluded_codes: Sequence[str] = ()) -> DataFrame:
@@ -44,11 +66,15 @@ def shipping_catalog(raw: RawTables, cipher: Cipher, excluded_codes: Sequence[st
 
     Each field comes from the delivery address, else from the buyer or the pickup point. The shop holds
     document numbers and phones partly in clear text; the catalog holds them all as cipher. Orders in
-    `excluded_codes` are known to name a wrong pickup point, and lose its store and zone.
+    `excluded_codes` are known to name a wrong pickup point, and lose its store and zone. Where versions
+    differ only in their note or shipping mode, the newest one's count.
     """
-    orders = _per_pickup_point(with_address_tariff(raw.live("web_orders", EC), raw), raw)
+    orders = with_address_tariff(raw.live("web_orders", EC), raw)
+    orders = with_pickup_point(
+        orders.withColumn("pickup", F.explode_outer(F.array_distinct("entries.pickup"))), raw, [EC]
+    )
     trusted = ~F.col("code").isin(list(excluded_codes))
-    details = orders.select(
+    details = orders.withColumn("note", F.col("address.note")).select(
         "src",
         "code",
         "status",
@@ -57,14 +83,16 @@ def shipping_catalog(raw: RawTables, cipher: Cipher, excluded_codes: Sequence[st
         F.coalesce(cipher.encrypt("address.doc_number"), cipher.if_readable("buyer.doc_number")).alias("doc_number"),
         F.coalesce(cipher.if_readable("address.phone"), cipher.encrypt("buyer.mobile")).alias("phone"),
         F.coalesce("address.street", "pickup_street").alias("street"),
-        *(F.coalesce(f"{level}_name", f"pickup_{level}_name").alias(level) for level in PLACE_LEVELS),
+        *map(place_name, PLACE_LEVELS),
         F.coalesce("city_zone", "district_zone").alias("zone"),
         F.when(trusted, F.coalesce("pickup_city_zone", "pickup_district_zone")).alias("pickup_zone"),
         *TARIFF_TERMS,
         F.when(trusted, F.col("pickup_werks")).alias("pickup_werks"),
         clock_text("created_ts").alias("order_time"),
+        *OF_NEWEST_VERSION,
     )
-    return details.distinct()
+    distinct = first_per_key(details, details.drop(*OF_NEWEST_VERSION).columns, newest_first())
+    return with_pickup_name(distinct.drop("modified_ts", "pk"), raw, [EC])
 
 
 def shipping_catalog_load(

@@ -53,4 +53,4 @@ def store_catalog_load(
     mart.raw.check("lookups")
     sources = mart.settings.sources
     stores = stack(*(store_catalog(mart.raw, source) for source in sources))
-    return mart.load("store_catalog", stores, *sources).select(*COLUMNS)
+    return mart.load("store_catalog", stores.withColumn("land1", F.col("src")), *sources).select(*COLUMNS)

@@ -6,16 +6,19 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs import JOBS
 from tillhouse.maintenance.tables import recluster
+from tillhouse.mart import Mart
 from tillhouse.payments.ingest import ingest_payment_files
 from tillhouse.plans.publish_lists import MART_RUNS, RETAINED
 from tillhouse.publishing.retention import purge
 from tillhouse.publishing.runs import publish_waves
 from tillhouse.publishing.warehouse import DEFAULT_REPROCESS_DAYS, Warehouse, run_window
+from tillhouse.sales.catch_up import catch_up_sales
 from tillhouse.session import build_session
 from tillhouse.settings import SAMPLE_KEY, SAMPLE_NEXT_KEY, SOURCES, DateWindow, Mode, RunSettings, local_today
 from tillhouse.storage.area import TableArea
@@ -24,7 +27,7 @@ from tillhouse.storage.area import TableArea
 KEY_VARIABLE = "TILLHOUSE_CIPHER_KEY"
 NEW_KEY_VARIABLE = "TILLHOUSE_NEW_CIPHER_KEY"
 
-# How the text of `--set` is read, by the type of the parameter's default.
+# How the text of `--set` is read, by the type of the parameter.
 VALUE_READERS = {
     int: int,
     date: date.fromisoformat,
@@ -54,6 +57,11 @@ def _settings(options: argparse.Namespace, cipher_key: str) -> RunSettings:
     return RunSettings(sources, _window(options), mode, dict(options.tenant or ()), cipher_key, options.now)
 
 
+def _read_value(parameter: inspect.Parameter, text: str) -> object:
+    kinds = (type(parameter.default), *get_args(parameter.annotation))
+    return next((VALUE_READERS[kind] for kind in kinds if kind in VALUE_READERS), str)(text)
+
+
 def _job_arguments(job: Callable, options: argparse.Namespace) -> dict:
     """The options as arguments of a job. One that would narrow the job but can't is refused, not ignored."""
     parameters = inspect.signature(job).parameters
@@ -63,7 +71,7 @@ def _job_arguments(job: Callable, options: argparse.Namespace) -> dict:
     if unusable:
         raise ValueError(f"{job.__name__} doesn't take {', '.join(unusable)}")
 
-    own = {name: VALUE_READERS.get(type(parameters[name].default), str)(text) for name, text in options.set}
+    own = {name: _read_value(parameters[name], text) for name, text in options.set}
     is_trial = not (options.mart or options.output or own.get("warehouse_dir"))
     common = {
         "mart_dir": lambda: options.mart,
@@ -89,6 +97,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         _deliver(JOBS[name](spark, options.raw, **arguments[name]), options, name)
 
 
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Redo the lines of the sales fact that new arrivals affect, whatever their date."""
+    print(catch_up_sales(Mart(spark, options.raw, options.mart)), "rows made anew")
+
+
 def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Publish one of the lists of the mart's tables to the warehouse."""
     mart, warehouse = TableArea(spark, options.mart), Warehouse(spark, options.warehouse, _key(KEY_VARIABLE))
@@ -131,7 +144,7 @@ def _recluster(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the data folders that no current table uses, for the storage's own clean-up."""
+    """List the data folders that no table uses, for the storage's own clean-up. Do so while nothing writes."""
     tables = TableArea(spark, options.folder)
     for name in tables.names():
         for folder in tables.table(name).superseded():
@@ -197,6 +210,10 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
     _add_window(run, today)
     _add_delivery(run)
 
+    catch_up = command("catch-up", _catch_up)
+    catch_up.add_argument("--raw", required=True)
+    catch_up.add_argument("--mart", required=True)
+
     publish = command("publish", _publish)
     publish.add_argument("run", choices=MART_RUNS)
     _add_publishing(publish, today)

@@ -2,14 +2,18 @@
 
 from tillhouse.audits.billing import billing_quality_audit, late_arrival_profile, missing_rate_report
 from tillhouse.audits.costs import cost_basis_summary
+from tillhouse.audits.ledger import cost_ledger_audit
 from tillhouse.audits.lineage import document_flow_reach, reversal_chains
 from tillhouse.audits.numbering import fiscal_number_gaps
+from tillhouse.catalogs.addresses import order_address_load
+from tillhouse.catalogs.dimensions import dimension_catalogs_load
 from tillhouse.catalogs.documents import document_catalog_load
 from tillhouse.catalogs.floor_area import floor_area_ec_load, floor_area_pe_load
 from tillhouse.catalogs.geography import city_catalog_load, country_catalog_load
 from tillhouse.catalogs.rates import rate_catalog_load
 from tillhouse.catalogs.shipping import shipping_catalog_load
 from tillhouse.catalogs.stores import store_catalog_load
+from tillhouse.customers.cohorts import web_account_cohorts
 from tillhouse.customers.identity import customer_identity_clusters
 from tillhouse.customers.value import customer_value
 from tillhouse.maintenance.key_rotation import cipher_key_rotation
@@ -46,7 +50,7 @@ from tillhouse.reports.stores import (
     store_year_over_year,
 )
 from tillhouse.sales.costs import cost_cascade_ec, cost_cascade_pe, ledger_real_cost, web_cost_ec
-from tillhouse.sales.fact import sales_fact_ec_load, sales_fact_pe_load
+from tillhouse.sales.fact import sales_fact_ec_load, sales_fact_pe_load, sales_order_details
 from tillhouse.sales.labels import sales_labels
 from tillhouse.sales.measures import invoice_totals_pe, sales_base_ec, sales_base_pe
 from tillhouse.sales.open_orders import open_orders_refresh
@@ -58,7 +62,13 @@ from tillhouse.sales.wholesale import wholesale_split
 from tillhouse.stock.balances import moving_average_cost, stock_ageing, stock_cover, stock_daily_balance
 from tillhouse.stock.counts import stock_counts_load
 from tillhouse.stock.movements import stock_movements_load
-from tillhouse.stock.valuation import stock_snapshots_conformed, unit_stock_cost, web_cost_periods, web_cost_source_pick
+from tillhouse.stock.valuation import (
+    stock_snapshots_conformed,
+    unit_stock_cost,
+    web_cost_periods,
+    web_cost_source_pick,
+    web_costs_load,
+)
 from tillhouse.streaming.card_sessions import stream_card_sessions
 from tillhouse.streaming.daily_sales import stream_daily_sales
 from tillhouse.streaming.order_payments import stream_payment_order_match
@@ -75,9 +85,12 @@ _ALL = (
     floor_area_pe_load,
     document_catalog_load,
     shipping_catalog_load,
+    dimension_catalogs_load,
+    order_address_load,
     # Sales
     sales_fact_ec_load,
     sales_fact_pe_load,
+    sales_order_details,
     open_orders_refresh,
     order_fact_load,
     sales_base_ec,
@@ -101,6 +114,7 @@ _ALL = (
     unit_stock_cost,
     web_cost_source_pick,
     web_cost_periods,
+    web_costs_load,
     stock_daily_balance,
     stock_ageing,
     stock_cover,
@@ -123,12 +137,14 @@ _ALL = (
     delivery_promise,
     # Customers
     customer_value,
+    web_account_cohorts,
     customer_identity_clusters,
     # Audits
     billing_quality_audit,
     missing_rate_report,
     late_arrival_profile,
     cost_basis_summary,
+    cost_ledger_audit,
     fiscal_number_gaps,
     document_flow_reach,
     reversal_chains,

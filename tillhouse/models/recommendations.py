@@ -106,4 +106,4 @@ def product_recommendations(spark: SparkSession, raw_dir: str, count: int = 10,
         .agg(F.count("*").alias("invoices"))
         .transform(lookup, goods, ["matnr", "src"], how="inner")
     )
-    return recommend(sold, identified_buyers(sold, inputs.raw), count)
+    return recommend(sold, identified_buyers(sold, inputs.raw, spread="matnr"), count)

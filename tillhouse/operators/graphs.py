@@ -1,18 +1,19 @@
 """Following links between records, to any depth and through circles.
 
 Every operator works within `scope`, columns that links never cross. There is no limit on the number
-of passes; each writes its result to the shared folder, which keeps plans short and outlives executors.
+of passes; each writes its result to the shared folder, which keeps plans short and outlives executors. The
+passes are removed once the operator's own result is written.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.shapes import stack
-from tillhouse.storage.scratch import materialize, materialize_and_count
+from tillhouse.operators.shapes import empty_frame, stack
+from tillhouse.storage.scratch import Steps, materialize
 
 PASSES_PER_MERGE = 8
 
@@ -25,39 +26,44 @@ def _node_is(scope: Sequence[str], column: str) -> dict[str, str]:
 def find_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Follow (node, parent) links, one per node, to their end. Gives node, root and depth.
 
-    Root and depth are null for a node that is in or leads into a circle. Each pass doubles the distance
-    covered, so a chain of n links takes about log2(n) passes. Depths have no holes: once a pass finds
-    no new root, only circles are left.
+    Root and depth are null for a node that is in or leads into a circle.
     """
-    pending, waiting = materialize_and_count(
-        links.select(
-            *scope,
-            "node",
-            F.col("parent").alias("root"),
-            F.lit(1).cast("long").alias("depth"),
-            F.lit(False).alias("found"),
-        )
-    )
-    settled = []
-    while waiting:
-        ahead = stack(pending, *settled).withColumnsRenamed(
-            {"root": "next_root", "depth": "next_depth", "found": "next_found"}
-        )
-        jumped = lookup(pending, ahead, _node_is(scope, "root")).select(
-            *scope,
-            "node",
-            F.coalesce("next_root", "root").alias("root"),
-            (F.col("depth") + or_zero("next_depth")).alias("depth"),
-            F.coalesce("next_found", F.lit(True)).alias("found"),
-        )
-        jumped, still_waiting = materialize_and_count(jumped, ~F.col("found"))
-        settled.append(jumped.where("found"))
-        pending = jumped.where(~F.col("found"))
-        if still_waiting == waiting:
-            break
-        waiting = still_waiting
-    circling = pending.withColumns({name: F.when(F.col("found"), F.col(name)) for name in ("root", "depth")})
-    return stack(circling, *settled).drop("found")
+    return _follow(links.withColumn("depth", F.lit(1).cast("long")), scope, {"depth": _added("depth")})
+
+
+def _added(name: str) -> Column:
+    return F.col(name) + or_zero(f"next_{name}")
+
+
+def _follow(links: DataFrame, scope: Sequence[str], folds: Mapping[str, Column]) -> DataFrame:
+    """Each node's root, and the links' measures folded along the way there.
+
+    A fold joins a stretch's measure with `next_<measure>` of the stretch after it, which is null at the end.
+    Each pass doubles the distance covered, so a chain of n links takes about log2(n) passes. Distances have
+    no holes: once a pass finds no new root, only circles are left.
+    """
+    with Steps(links.sparkSession) as steps:
+        start = links.select(*scope, "node", F.col("parent").alias("root"), *folds, F.lit(False).alias("found"))
+        pending, waiting = steps.write_and_count(start)
+        settled = []
+        while waiting:
+            renamed = {name: f"next_{name}" for name in ("root", *folds, "found")}
+            jumped = lookup(pending, stack(pending, *settled).withColumnsRenamed(renamed), _node_is(scope, "root"))
+            jumped = jumped.select(
+                *scope,
+                "node",
+                F.coalesce("next_root", "root").alias("root"),
+                *(fold.alias(name) for name, fold in folds.items()),
+                F.coalesce("next_found", F.lit(True)).alias("found"),
+            )
+            jumped, still_waiting = steps.write_and_count(jumped, ~F.col("found"))
+            settled.append(jumped.where("found"))
+            pending = jumped.where(~F.col("found"))
+            if still_waiting == waiting:
+                break
+            waiting = still_waiting
+        circling = pending.withColumns({name: F.when(F.col("found"), F.col(name)) for name in ("root", *folds)})
+        return materialize(stack(circling, *settled).drop("found"))
 
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -68,19 +74,20 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     halves a component in two passes. Neighbours are only ever aggregated, never listed.
     """
     levels = []
-    while True:
-        ordered = edges.select(
-            *scope, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-        )
-        edges, remaining = materialize_and_count(ordered.where(F.col("node") != F.col("other")).distinct())
-        if not remaining:
-            break
-        hooks = edges.groupBy("node", *scope).agg(F.min("other").alias("parent"))
-        roots = find_roots(hooks, scope).drop("depth")
-        levels.append(roots)
-        edges = _relabel(_relabel(edges, "node", roots, scope), "other", roots, scope)
-    labels = edges.withColumnRenamed("other", "root")
-    for roots in levels:
+    with Steps(edges.sparkSession) as steps:
+        while True:
+            ordered = edges.select(
+                *scope, F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
+            )
+            edges, remaining = steps.write_and_count(ordered.where(F.col("node") != F.col("other")).distinct())
+            if not remaining:
+                break
+            hooks = edges.groupBy("node", *scope).agg(F.min("other").alias("parent"))
+            roots = _follow(hooks, scope, {})
+            levels.append(roots)
+            edges = _relabel(_relabel(edges, "node", roots, scope), "other", roots, scope)
+    labels = levels[0] if levels else empty_frame(edges.sparkSession, edges.withColumnRenamed("other", "root").schema)
+    for roots in levels[1:]:
         labels = stack(_relabel(labels, "root", roots, scope), roots)
     return labels.withColumnRenamed("root", "component")
 
@@ -96,56 +103,88 @@ def reach_from_roots(links: DataFrame, scope: Sequence[str]) -> DataFrame:
 
     Gives root, reached (distinct nodes), depth (the longest shortest path) and ends (nodes without an
     outgoing link). A node with a single predecessor can only be reached through it, so such nodes are
-    first folded into the tree of the nearest root or junction above them. Only the much smaller and
-    shallower graph between those trees is searched.
+    first folded into the tree of the nearest root or junction above them. Chains of trees with a single
+    way out are then folded by doubling. Only what branches or runs in a circle is searched.
     """
-    links = materialize(links.select(*scope, "parent", "node").distinct())
-    members = _tree_members(links, scope)
-    trees = materialize(
-        members.groupBy(F.col("head").alias("node"), *scope).agg(
+    with Steps(links.sparkSession) as steps:
+        links = steps.write(links.select(*scope, "parent", "node").distinct())
+        members = _tree_members(links, scope, steps)
+        hops = steps.write(_hops_between_trees(links, members, scope))
+        exits = hops.groupBy(F.col("head").alias("node"), *scope).agg(
+            F.count("*").alias("exits"), F.max("node").alias("parent"), F.max("length").alias("length")
+        )
+        trees = members.groupBy(F.col("head").alias("node"), *scope).agg(
             F.count("*").alias("size"),
             F.max("offset").alias("height"),
             F.count_if("is_end").alias("ends"),
             F.bool_or(F.col("entries") == 0).alias("is_root"),
         )
-    )
-    roots = trees.where("is_root").withColumnRenamed("node", "root")
-    hops = _hops_between_trees(links, members, scope)
+        trees = steps.write(lookup(trees, exits, ["node", *scope]))
+        roots = steps.write(_lead_ins(trees, hops, scope, steps))
+        starts = roots.where(F.isnotnull("start")).select(*scope, "start").distinct()
+        junctions = trees.where(~F.col("is_root"))
+        beyond = (
+            lookup(_shortest_paths(starts, hops, scope, steps), junctions, ["node", *scope], how="inner")
+            .groupBy("start", *scope)
+            .agg(
+                F.sum("size").alias("next_size"),
+                F.max(F.col("distance") + F.col("height")).alias("next_height"),
+                F.sum("ends").alias("next_ends"),
+            )
+        )
+        whole = lookup(roots, beyond, ["start", *scope], spread=["node"]).withColumns(_tree_folds())
+        return materialize(
+            whole.select(
+                *scope, "node", F.col("size") - 1, "height", "ends"
+            ).toDF(*scope, "root", "reached", "depth", "ends")
+        )
 
-    # Roots with a single way out share one search from the junction that it leads to.
-    exits = hops.groupBy(F.col("head").alias("node"), *scope).agg(
-        F.count("*").alias("exits"), F.max("node").alias("junction"), F.max("length").alias("length")
-    )
-    single_exit = F.col("exits") == 1
-    roots = lookup(roots, exits, _node_is(scope, "root")).withColumns(
+
+def _tree_folds() -> dict[str, Column]:
+    """How a stretch of trees combines with what lies `length` links beyond its first head."""
+    height = F.greatest("height", F.col("length") + F.col("next_height"))
+    return {"size": _added("size"), "ends": _added("ends"), "height": height}
+
+
+def _lead_ins(trees: DataFrame, hops: DataFrame, scope: Sequence[str], steps: Steps) -> DataFrame:
+    """Each root with the trees that it reaches in single file, and the `start` from which the rest is searched."""
+    single_exit, folds = F.col("exits") == 1, _tree_folds() | {"length": _added("length")}
+    chained = trees.where(single_exit & ~F.col("is_root"))
+    # A tree on a circle would be reached again by the search, so it can't be folded.
+    ends = _follow(chained, scope, {}).withColumnRenamed("root", "start")
+    forks = trees.where(F.col("exits") > 1).select(*scope, F.col("node").alias("start"))
+    around = _shortest_paths(forks.join(ends, ["start", *scope], "left_semi"), hops, scope, steps)
+    endless = chained.join(ends.where(F.isnull("start")), ["node", *scope], "left_semi")
+    circling = stack(ends.join(around, ["start", "node", *scope], "left_semi"), _on_circles(endless, scope, steps))
+    folded = _follow(chained.join(circling, ["node", *scope], "left_anti"), scope, folds)
+
+    ahead = folded.withColumnsRenamed({name: f"next_{name}" for name in ("root", *folds)})
+    roots = trees.where("is_root").withColumns(
         {
-            "start": F.when(single_exit, F.col("junction")).when(F.col("exits") > 1, F.col("root")),
-            "lead_in": F.when(single_exit, F.col("length")).otherwise(0),
+            "start": F.when(single_exit, F.col("parent")).when(F.col("exits") > 1, F.col("node")),
+            "length": F.when(single_exit, F.col("length")).otherwise(0),
         }
     )
-    starts = roots.where(F.isnotnull("start")).select(*scope, "start").distinct()
-    beyond = (
-        lookup(_shortest_paths(starts, hops, scope), trees.where(~F.col("is_root")), ["node", *scope], how="inner")
-        .groupBy("start", *scope)
-        .agg(
-            F.sum("size").alias("far_size"),
-            F.max(F.col("distance") + F.col("height")).alias("far_depth"),
-            F.sum("ends").alias("far_ends"),
-        )
-    )
-    return lookup(roots, beyond, ["start", *scope], spread=["root"]).select(
-        *scope,
-        "root",
-        (F.col("size") - 1 + or_zero("far_size")).alias("reached"),
-        F.greatest("height", F.col("lead_in") + F.col("far_depth")).alias("depth"),
-        (F.col("ends") + or_zero("far_ends")).alias("ends"),
-    )
+    led = lookup(roots, ahead, _node_is(scope, "start"), spread=["node"])
+    return led.withColumns(folds | {"start": F.coalesce("next_root", "start")}).select(*scope, "node", "start", *folds)
+
+
+def _on_circles(links: DataFrame, scope: Sequence[str], steps: Steps) -> DataFrame:
+    """Of (node, parent) links that never end, those on the circles: where ever longer jumps still land."""
+    jumps, remaining = steps.write_and_count(links.select(*scope, "node", "parent"))
+    before = 0
+    while remaining != before:
+        landed = jumps.join(jumps.select(*scope, F.col("parent").alias("node")), ["node", *scope], "left_semi")
+        doubled = lookup(landed, jumps.withColumnRenamed("parent", "further"), _node_is(scope, "parent"))
+        before = remaining
+        jumps, remaining = steps.write_and_count(doubled.select(*scope, "node", F.col("further").alias("parent")))
+    return jumps
 
 
-def _tree_members(links: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _tree_members(links: DataFrame, scope: Sequence[str], steps: Steps) -> DataFrame:
     """Each node with the head of its tree and its offset from it. Circles without a way in are left out."""
     mentions = stack(links, links.select(*scope, F.col("parent").alias("node")))
-    nodes = materialize(
+    nodes = steps.write(
         mentions.groupBy("node", *scope).agg(
             F.count("parent").alias("entries"),
             F.max("parent").alias("parent"),
@@ -161,7 +200,7 @@ def _tree_members(links: DataFrame, scope: Sequence[str]) -> DataFrame:
         F.when(is_inner, F.col("root")).otherwise(F.col("node")).alias("head"),
         or_zero("depth").alias("offset"),
     )
-    return materialize(placed.where(F.isnotnull("head")))
+    return steps.write(placed.where(F.isnotnull("head")))
 
 
 def _hops_between_trees(links: DataFrame, members: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -169,7 +208,7 @@ def _hops_between_trees(links: DataFrame, members: DataFrame, scope: Sequence[st
     junctions = members.where(F.col("entries") > 1).select(*scope, "node")
     into_junctions = lookup(links, junctions, ["node", *scope], how="inner")
     places = members.select(*scope, "node", "head", "offset")
-    return materialize(
+    return (
         lookup(into_junctions, places, _node_is(scope, "parent"), how="inner")
         .where(F.col("head") != F.col("node"))
         .groupBy("head", "node", *scope)
@@ -177,22 +216,22 @@ def _hops_between_trees(links: DataFrame, members: DataFrame, scope: Sequence[st
     )
 
 
-def _shortest_paths(starts: DataFrame, hops: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _shortest_paths(starts: DataFrame, hops: DataFrame, scope: Sequence[str], steps: Steps) -> DataFrame:
     """The distance from each start to each node that it reaches. A pass extends only improved paths."""
     path = ["start", "node", *scope]
-    steps = hops.withColumnRenamed("node", "next").withColumnRenamed("head", "node")
-    frontier, improved = materialize_and_count(
+    onward = hops.withColumnRenamed("node", "next").withColumnRenamed("head", "node")
+    frontier, improved = steps.write_and_count(
         starts.withColumns({"node": F.col("start"), "distance": F.lit(0).cast("long")})
     )
     known = [frontier]
     while improved:
-        offers = frontier.join(steps, ["node", *scope]).select(
+        offers = frontier.join(onward, ["node", *scope]).select(
             *scope, "start", F.col("next").alias("node"), (F.col("distance") + F.col("length")).alias("offer")
         )
         best = stack(offers, *known).groupBy(*path).agg(F.min("offer").alias("offer"), F.min("distance").alias("old"))
         better = best.where(F.isnull("old") | (F.col("offer") < F.col("old")))
-        frontier, improved = materialize_and_count(better.select(*path, F.col("offer").alias("distance")))
+        frontier, improved = steps.write_and_count(better.select(*path, F.col("offer").alias("distance")))
         known.append(frontier)
         if len(known) > PASSES_PER_MERGE:
-            known = [materialize(stack(*known))]
+            known = [steps.write(stack(*known))]
     return stack(*known).groupBy(*path).agg(F.min("distance").alias("distance"))

@@ -41,26 +41,38 @@ def measured(dimension: DataFrame) -> DataFrame:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: JoinKeys, *, spread: Sequence[str] = (), how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: JoinKeys,
+    *,
+    spread: Sequence[str] = (),
+    hot: DataFrame | None = None,
+    how: str = "left",
 ) -> DataFrame:
     """Add the other columns of a dimension that has one row per key. Null keys match nothing.
 
     A dimension of checked size is broadcast. A larger one is joined through a shuffle on the keys and
-    a lane. Facts with a null key are dealt to lanes by the `spread` columns instead of piling up in one
-    partition. The lane also gives both sides an exchange of their own, without which adaptive execution
-    can't split a hot key when the dimension comes straight from an aggregation.
+    a lane. Facts with a null key, or whose first key is among the `hot_keys` given, are dealt to lanes by
+    the `spread` columns instead of piling up in one partition. The lane also gives both sides an exchange
+    of their own, without which adaptive execution can't split any other frequent key when the dimension
+    comes straight from an aggregation.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     hidden = {name: f"_key_{name}" for name in pairs}
     dimension = dimension.withColumnsRenamed(hidden)
     matches = [as_column(value) == F.col(hidden[name]) for name, value in pairs.items()]
     if fits_broadcast(dimension):
-        dimension = F.broadcast(dimension)
-    else:
-        # Complete keys are all in lane 0. It is computed, since Spark would drop a constant from the join keys.
-        lanes = F.when(all_present(*pairs.values()), 1).otherwise(NULL_KEY_LANES)
-        matches.append(F.pmod(F.hash(*(spread or pairs.values())), lanes) == F.pmod(F.hash(*hidden.values()), 1))
-    return facts.join(dimension, matches, how).drop(*hidden.values())
+        return facts.join(F.broadcast(dimension), matches, how).drop(*hidden.values())
+    # Ordinary keys are all in lane 0. It is computed, since Spark would drop a constant from the join keys.
+    lanes, own_lane = F.lit(1), F.pmod(F.hash(*hidden.values()), 1)
+    if hot is not None:
+        first, lanes, own_lane = next(iter(pairs)), F.coalesce("_lanes", lanes), F.col("_lane")
+        facts = lookup(facts, hot, {"_hot": pairs[first]}, spread=spread)
+        dimension = lookup(dimension, hot, {"_hot": hidden[first]})
+        dimension = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
+    lanes = F.when(all_present(*pairs.values()), lanes).otherwise(NULL_KEY_LANES)
+    matches.append(F.pmod(F.hash(*(spread or pairs.values())), lanes) == own_lane)
+    return facts.join(dimension, matches, how).drop("_lanes", "_lane", *hidden.values())
 
 
 @dataclass(frozen=True)
@@ -83,6 +95,7 @@ def lookup_with_series(
     series: Mapping[str, Series],
     *,
     spread: Sequence[str] = (),
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Like `lookup`, and add a column for each series in the same join, so the facts are shuffled only once.
 
@@ -98,15 +111,17 @@ def lookup_with_series(
         maps = (F.map_from_entries(F.collect_list(name)).alias(name) for name in series)
         dimension = stack(dimension, *entries).groupBy(*keys).agg(*attributes, *maps)
     values = {name: F.try_element_at(name, as_column(one.at)) for name, one in series.items()}
-    return lookup(facts, dimension, keys, spread=spread).withColumns(values)
+    return lookup(facts, dimension, keys, spread=spread, hot=hot).withColumns(values)
 
 
-def lookup_roles(facts: DataFrame, dimension: DataFrame, key: str, roles: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Look one dimension up several times. Each role's columns are named `<role>_<column>`."""
-    attributes = [name for name in dimension.columns if name != key]
+def lookup_roles(
+    facts: DataFrame, dimension: DataFrame, key: str, roles: Mapping[str, ColumnOrName], scope: Sequence[str] = ()
+) -> DataFrame:
+    """Look one dimension up several times, within equal `scope`. Each role's columns are named `<role>_<column>`."""
+    attributes = [name for name in dimension.columns if name not in (key, *scope)]
     for role, value in roles.items():
         in_role = dimension.withColumnsRenamed({name: f"{role}_{name}" for name in attributes})
-        facts = lookup(facts, in_role, {key: value})
+        facts = lookup(facts, in_role, {key: value, **{name: name for name in scope}})
     return facts
 
 
@@ -118,17 +133,6 @@ def flag_members(
     return lookup(facts, keys, on, spread=spread).withColumn(flag, F.isnotnull(flag))
 
 
-def within_range_of(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """Before a join, spare a large table the rows outside the range of the other side's keys.
-
-    The range reaches the scan. Where keys rise with time, as document numbers do, it skips most files.
-    """
-    if fits_broadcast(rows):
-        return rows
-    first, last = others.agg(F.min(key), F.max(key)).first()
-    return rows.where(F.col(key).between(F.lit(first), F.lit(last)))
-
-
 def with_keys_of(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `others`, null counting as a value."""
     return _filter_by_keys(rows, others, keys, "left_semi")

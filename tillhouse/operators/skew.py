@@ -1,37 +1,34 @@
-"""Finding the keys that are too frequent for one task, and joining on them in many.
+"""Finding the keys that are too frequent for one task, so that a join can deal them to many.
 
 Adaptive execution judges skew by compressed size, and so overlooks a key whose rows are nearly alike.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.storage.scratch import materialize_and_count
+
 # A key with this many rows is hot. It shows about twenty times among the rows that are looked at.
-HOT_ROWS = 100_000
+HOT_ROWS = 50_000
 PROBED_SHARE = 20 / HOT_ROWS
 
-MAX_SALTED_KEYS = 1000
-LANES = 4096
+MAX_LANES = 4096
 
+# Up to this many hot keys are broadcast whatever the session's threshold, or looking them up would itself be skewed.
+MAX_BROADCAST_KEYS = 500_000
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The most frequent of a column's hot values.
 
-    This is an estimate that only chooses between exact plans: a key that it misses is joined like any other.
-    """
-    counts = rows.select(key).dropna().sample(PROBED_SHARE, seed=1).groupBy(key).count()
-    hottest = counts.where(F.col("count") >= HOT_ROWS * PROBED_SHARE).orderBy(F.desc("count"))
-    return [row[key] for row in hottest.take(MAX_SALTED_KEYS)]
+def hot_keys(keys: DataFrame) -> DataFrame | None:
+    """Every hot value of a frame's one column as `_hot`, with the `_lanes` that it needs; None if there is none.
 
-
-def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: list, spread: str) -> DataFrame:
-    """An inner join in which facts whose first key is hot are dealt to lanes by their `spread` column.
-
-    The dimension's rows for those keys are repeated in every lane.
+    This is an estimate that only chooses between exact plans: a key that it misses is joined like any other.
     """
-    lanes = F.when(F.col(keys[0]).isin(hot), LANES).otherwise(1)
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(spread), lanes))
-    repeated = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")
+    if fits_broadcast(keys):
+        return None
+    counts = keys.toDF("_hot").dropna().sample(PROBED_SHARE, seed=1).groupBy("_hot").count()
+    hot = counts.where(F.col("count") >= HOT_ROWS * PROBED_SHARE)
+    written, found = materialize_and_count(hot.select("_hot", F.least("count", F.lit(MAX_LANES)).alias("_lanes")))
+    if not found:
+        return None
+    return F.broadcast(written) if found <= MAX_BROADCAST_KEYS else written

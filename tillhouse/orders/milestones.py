@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.cipher import Cipher
 from tillhouse.functions.dates import erp_clock, erp_date_or_unset
 from tillhouse.operators.joins import lookup, measured
+from tillhouse.operators.narrowing import WantedKeys
 from tillhouse.operators.shapes import stack
 from tillhouse.settings import EC, SAMPLE_KEY
 from tillhouse.sources.documents import LINE_KEY, order_lines
@@ -41,16 +42,21 @@ def _dispatch_per_delivery(links: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def with_milestones(lines: DataFrame, raw: RawTables, cipher: Cipher) -> DataFrame:
+def with_milestones(lines: DataFrame, raw: RawTables, cipher: Cipher, orders: DataFrame | None = None) -> DataFrame:
     """Add the latest milestones of each order line's product, and its carrier in clear text.
 
     An order has several deliveries, and each of them several packings and shipments. Taking the latest
-    at every step, before the next join, keeps that fan-out from ever being spelled out.
+    at every step, before the next join, keeps that fan-out from ever being spelled out. Given the
+    numbers of the `orders`, only their links and those of their deliveries are read.
     """
     links = raw.live("doc_flow", EC)
     carriers = measured(raw.partners("CARRIER", EC)).select("partner_no", cipher.decrypt("name1").alias("carrier"))
     of_product = links.where(F.isnotnull("matnr"))
-    deliveries = of_product.where(F.col("vbtyp_n") == DELIVERY).select("vbelv", "matnr", "vbeln").distinct()
+    is_delivery = F.col("vbtyp_n") == DELIVERY
+    if orders is not None:
+        of_product = WantedKeys(orders).narrow(of_product, "vbelv")
+        links = WantedKeys(of_product.where(is_delivery).select("vbeln")).narrow(links, "vbelv")
+    deliveries = of_product.where(is_delivery).select("vbelv", "matnr", "vbeln").distinct()
     dispatched = lookup(deliveries, _dispatch_per_delivery(links, carriers), {"delivery": "vbeln"}, how="inner")
     handed_over = of_product.where(F.col("vbtyp_n") == HANDOVER).withColumns(_milestone("delivered", HANDOVER))
     ordered_products = stack(dispatched, handed_over).groupBy("vbelv", "matnr")

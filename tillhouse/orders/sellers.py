@@ -13,9 +13,9 @@ from tillhouse.sources.raw import RawTables
 SELLER_ROLE = "VE"
 
 
-def seller_mentions(raw: RawTables) -> DataFrame:
+def seller_mentions(order_items: DataFrame, raw: RawTables) -> DataFrame:
     """vbeln and tax_id for each staff number in a seller role on an EC order; null for an unknown one."""
-    roles = raw.live("order_lines", EC).select("vbeln", F.inline("roles"))
+    roles = order_items.select("vbeln", F.inline("roles"))
     sellers = roles.where(F.col("parvw") == SELLER_ROLE).select("vbeln", "pernr").distinct()
     staff = raw.partners("STAFF", EC).select("partner_no", "tax_id")
     return lookup(sellers, staff, {"partner_no": "pernr"}, spread=["vbeln"]).select("vbeln", "tax_id")
@@ -24,9 +24,9 @@ def seller_mentions(raw: RawTables) -> DataFrame:
 def order_sellers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The distinct sellers of every EC order. An order that names none has one null seller."""
     raw = RawTables(spark, raw_dir)
-    orders = raw.live("order_lines", EC).groupBy("vbeln")
-    named = orders.agg(F.count_if(F.array_contains("roles.parvw", SELLER_ROLE)).alias("mentions"))
-    sellers = stack(seller_mentions(raw).distinct(), named.where(F.col("mentions") == 0))
+    items = raw.live("order_lines", EC)
+    named = items.groupBy("vbeln").agg(F.count_if(F.array_contains("roles.parvw", SELLER_ROLE)).alias("mentions"))
+    sellers = stack(seller_mentions(items, raw).distinct(), named.where(F.col("mentions") == 0))
     return sellers.select("vbeln", F.hex("tax_id").alias("seller_id"))
 
 

@@ -1,39 +1,56 @@
 """The current state of each web order, kept from the versions that the shop saves in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import MONEY
 from tillhouse.mart import Mart
-from tillhouse.storage.table import Progress, StoredTable
+from tillhouse.operators.picks import first_per_key
+from tillhouse.storage.changes import ChangeLog
+from tillhouse.storage.table import Progress
 
 ORDER_KEY = ("code", "src")
 COLUMNS = ("src", "code", "pk", "modified_ts", "status", "total_price", "ticket_number")
 
 
-def upsert_versions(table: StoredTable, versions: DataFrame, progress: Progress | None = None) -> None:
+def newest_first() -> list[Column]:
+    return [F.desc("modified_ts"), F.desc("pk")]
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    return first_per_key(versions, ORDER_KEY, newest_first())
+
+
+def upsert_versions(orders: ChangeLog, versions: DataFrame, progress: Progress | None = None) -> None:
     """Apply a batch of versions. The newest wins, so batches may come in any order and any number of times."""
-    rows = versions.select(*COLUMNS, "created_ts").withColumn("total_price", F.col("total_price").cast(MONEY))
-    table.upsert(rows, ORDER_KEY, [F.desc("modified_ts"), F.desc("pk")], progress)
+    rows = versions.select(*COLUMNS).withColumn("total_price", F.col("total_price").cast(MONEY))
+    orders.add(newest_versions(rows), progress)
 
 
 def web_order_upsert(spark: SparkSession, raw_dir: str, mart_dir: str | None = None) -> DataFrame:
     """Bring the table of current web orders up to date, one year of arrivals at a time, oldest first.
 
-    The table remembers how many versions each year had when it was applied. A restart skips the years
-    that are done, unless more versions have arrived in them since.
+    The table remembers how many versions each year had when it was applied, and when the last one arrived. A
+    run applies only the arrivals from that instant on, unless the counts show that some were slipped in before it.
     """
     mart = Mart(spark, raw_dir, mart_dir)
     table, versions = mart.table("current_web_orders"), mart.raw.read("web_orders")
+    orders = ChangeLog(table, newest_versions)
+
+    def arrived(first: int, last: int) -> DataFrame:
+        return versions.where(F.col("loaded_at").between(*(F.timestamp_micros(F.lit(at)) for at in (first, last))))
+
     years = versions.groupBy(F.year(utc_date("loaded_at"))).agg(
         F.count("*"), F.unix_micros(F.min("loaded_at")), F.unix_micros(F.max("loaded_at"))
     )
     for year, count, first, last in sorted(years.collect()):
-        progress = {f"arrivals of {year}": count}
-        if not table.has_applied(progress):
-            arrived = F.col("loaded_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-            upsert_versions(table, versions.where(arrived), progress)
+        feeds = [f"{fact} of {year}" for fact in ("arrivals", "last arrival", "arrivals before the last")]
+        applied, applied_until, applied_before = map(table.position, feeds)
+        if applied != count:
+            resumes = applied is not None and arrived(first, applied_until - 1).count() == applied_before
+            progress = dict(zip(feeds, (count, last, count - arrived(last, last).count())))
+            upsert_versions(orders, arrived(applied_until if resumes else first, last), progress)
     if not table.exists():
-        upsert_versions(table, versions)
-    return table.read().select(*COLUMNS)
+        upsert_versions(orders, versions)
+    return orders.read()

@@ -1,4 +1,4 @@
-"""The tables of each publishing run, in waves: catalogs go out before the facts that refer to them."""
+"""The tables of each publishing run, in waves. A wave goes out only after the one before it."""
 
 from dataclasses import dataclass
 
@@ -24,18 +24,32 @@ _CATALOGS = (
     Publication("country_catalog"),
     Publication("city_catalog"),
     Publication("shipping_catalog"),
+    Publication("order_addresses"),
     Publication("document_catalog", "doc_date"),
     Publication("payment_collections"),
 )
+_PARTIES = (
+    Publication("customer_catalog"),
+    Publication("centre_catalog"),
+    Publication("seller_catalog"),
+    Publication("rejected_reports"),
+)
 _SALES = (
-    Publication("floor_area", "area_date"),
     Publication("sales_fact", "sale_date"),
-    Publication("order_fact", "order_created_on"),
+    Publication("sales_by_concept"),
+    Publication("web_costs", "cost_date", snapshot=True),
 )
+_ORDERS = (Publication("floor_area", "area_date"), Publication("order_fact", "order_created_on"))
+_PRODUCTS = (Publication("product_catalog"),)
 _STOCK = (Publication("stock_movements", "posted_on"), Publication("stock_counts", "stock_date", snapshot=True))
 
 # Runs over the mart's tables.
-MART_RUNS = {"daily": (_CATALOGS, _SALES, _STOCK), "sales": (_CATALOGS, _SALES), "stock": (_STOCK,)}
+MART_RUNS = {
+    "daily": (_CATALOGS + _PARTIES, _SALES + _ORDERS, _STOCK + _PRODUCTS),
+    "sales": (_CATALOGS + _PARTIES, _SALES + _ORDERS, _PRODUCTS),
+    "star": (_PARTIES, _SALES, _PRODUCTS),
+    "stock": (_STOCK,),
+}
 
 # The run that hands analysts the raw tables themselves.
 RAW_EXTRACT = (

@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present, holds
-from tillhouse.functions.dates import day, within
-from tillhouse.functions.money import FINE_MONEY, MONEY, or_zero
+from tillhouse.functions.dates import day, erp_date_or_unset, erp_date_text, erp_date_within
+from tillhouse.functions.money import FINE_MONEY, MONEY, or_zero, ratio
 from tillhouse.operators.joins import Series, flag_members, lookup
 from tillhouse.operators.mutations import update_where
+from tillhouse.operators.narrowing import WantedKeys
 from tillhouse.operators.shapes import cast_columns
 from tillhouse.sales.inputs import BOLIVIA, PERU, SalesInputs
 from tillhouse.sales.labels import SERVICE_GROUP, with_product
@@ -52,6 +53,7 @@ def with_booked_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     """
     keys = {"vbel2": "vgbel", "posn2": "vgpos", "matnr": "matnr", "werks": "werks", "src": "src"}
     postings = inputs.raw.live("ledger_lines", *inputs.sources).where(F.col("hkont").startswith(COST_ACCOUNT_PREFIX))
+    postings = inputs.of_named_orders(postings, "vbel2")
     booked = postings.select(*keys, "hkont", "dmbtr").distinct().groupBy(*keys).agg(F.sum("dmbtr").alias("booked_cost"))
     return lookup(lines, booked, keys, spread=LINE_KEY)
 
@@ -63,6 +65,12 @@ def with_real_cost(lines: DataFrame) -> DataFrame:
     return lines.withColumns({"real_cost": real_cost, "margin": F.col("net") - real_cost})
 
 
+def with_ec_real_unit_cost(lines: DataFrame) -> DataFrame:
+    """Add real_unit_cost to EC lines with their real cost and unit figures, before imputation changes the latter."""
+    per_unit = F.when(F.col("vtweg") == WEB_CHANNEL, ratio("real_cost", "fkimg")).otherwise(F.col("unit_cost"))
+    return lines.withColumn("real_unit_cost", or_zero(per_unit))
+
+
 def sales_at_real_cost(inputs: SalesInputs, headers: DataFrame | None = None) -> DataFrame:
     """Each sales line once, with its header, its signed measures, its real cost and its margin."""
     return with_real_cost(with_signed_measures(inputs.lines(headers, by_order=[with_booked_cost]), inputs))
@@ -70,7 +78,8 @@ def sales_at_real_cost(inputs: SalesInputs, headers: DataFrame | None = None) ->
 
 def ec_fallback_costs(inputs: SalesInputs) -> dict[str, Series]:
     """The product figures that EC imputes from: the month's stock cost, and the web centre's moving price."""
-    stock_costs = monthly_unit_costs(stock_snapshots(inputs.raw)).withColumn("src", F.lit(EC))
+    months = inputs.window and inputs.window.whole_months()
+    stock_costs = monthly_unit_costs(stock_snapshots(inputs.raw, months)).withColumn("src", F.lit(EC))
     prices = moving_prices(inputs.raw, EC, [EC_WEB_CENTRE]).groupBy("src", "matnr", "werks")
     return {
         "stock_cost": Series(stock_costs, "month_end", "unit_cost", at=F.last_day("sale_date")),
@@ -87,20 +96,24 @@ def pe_fallback_costs(inputs: SalesInputs) -> dict[str, Series]:
 
 def ec_day_cost(inputs: SalesInputs) -> Series:
     """The web unit cost of an EC product on the day of the sale."""
-    costs = inputs.web_costs.where(F.col("cost_date") >= day(WEB_COST_START))
-    if inputs.window:
-        costs = costs.where(within("cost_date", inputs.window))
+    narrow = inputs.window and (lambda feeds: feeds.where(erp_date_within("fecha", inputs.window)))
+    costs = inputs.web_costs(narrow).where(F.col("cost_date") >= day(WEB_COST_START))
     return Series(costs, "cost_date", "reprocess_cost", at="sale_date")
 
 
-def pe_day_cost(inputs: SalesInputs) -> Series:
-    """The web unit cost of a PE product in the line's country, on the day that the line is booked on."""
+def pe_day_cost(inputs: SalesInputs, sales: DataFrame, orders: DataFrame) -> Series:
+    """The web unit cost of a PE product in the line's country, on the day that the line is booked on.
+
+    That is a sale_date among `sales` or an order date among the `orders`, so only the costs of those days are read.
+    """
 
     def country_day(column: str) -> Column:
         # One number for both is found much faster than a pair.
         return F.unix_date(column) * 2 + (F.col("land1") == BOLIVIA).cast("int")
 
-    costs = inputs.web_costs.where(F.col("land1").isin(PERU, BOLIVIA))
+    booked_on = sales.select("sale_date").union(orders.select(erp_date_or_unset("bstdk")))
+    days = WantedKeys(booked_on.select(erp_date_text("sale_date")))
+    costs = inputs.web_costs(lambda feeds: days.narrow(feeds, "fecha")).where(F.col("land1").isin(PERU, BOLIVIA))
     return Series(costs, country_day("cost_date"), "reprocess_cost", at=country_day("booked_on"))
 
 

@@ -2,22 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from tillhouse.mart import Mart
-from tillhouse.operators.shapes import align_to, cast_columns
+from tillhouse.operators.shapes import align_to, cast_columns, stack
 from tillhouse.sales import costs
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_labels, with_product
 from tillhouse.sales.measures import with_ec_unit_figures, with_pe_unit_figures, with_signed_measures
-from tillhouse.sales.order_links import book_returns, with_microsite, with_order
+from tillhouse.sales.order_links import book_returns, with_microsite, with_order, with_order_labels
 from tillhouse.sales.parties import with_buyer, with_ec_customer, with_ec_seller, with_order_seller, with_readable_ids
 from tillhouse.sales.restatement import billed_in_dollars, restate
 from tillhouse.sales.stores import with_ec_store, with_pe_store
 from tillhouse.sales.wholesale import with_wholesale
 from tillhouse.settings import EC, PE, RunSettings
 
-INPUTS = "billing_headers billing_lines order_lines ledger_lines cost_feeds products partners lookups".split()
+INPUTS = (
+    "billing_headers billing_lines order_lines ledger_lines cost_feeds web_orders products partners lookups"
+).split()
 
 _FIELDS = (
     ("src vbeln posnr", StringType()),
@@ -25,10 +27,12 @@ _FIELDS = (
     ("sale_date booked_on order_date order_created_on", DateType()),
     ("fkart fiscal_no vtweg land1 country_name waerk", StringType()),
     ("werks lgort company centre_name centre_channel concept store_name store_type", StringType()),
-    ("matnr product_name product_group group_name brand activity", StringType()),
-    ("customer_id seller_id order_no order_class order_status order_werks web_code microsite", StringType()),
+    ("matnr product_name product_group group_name brand activity product_microsite", StringType()),
+    ("customer_id seller_id", BinaryType()),
+    ("order_no order_class order_status order_status_text order_werks order_centre_name", StringType()),
+    ("web_code order_province order_district microsite", StringType()),
     ("rate qty net gross discounted tax invoice_value unit_value discount_rate", DoubleType()),
-    ("cost unit_cost real_cost margin web_cost web_unit_cost", DoubleType()),
+    ("cost unit_cost real_cost real_unit_cost margin web_cost web_unit_cost", DoubleType()),
     ("wholesale_qty wholesale_net wholesale_cost wholesale_real_cost", DoubleType()),
 )
 SCHEMA = StructType([StructField(name, kind) for names, kind in _FIELDS for name in names.split()])
@@ -49,12 +53,16 @@ PE_COLUMNS = (
     "product_group brand customer_id order_no order_status microsite rate qty net gross tax invoice_value "
     "cost real_cost margin web_cost wholesale_qty wholesale_net"
 ).split()
+ORDER_COLUMNS = (
+    "src vbeln posnr return_flag order_no order_created_on order_class order_status_text order_werks "
+    "order_centre_name order_province order_district product_microsite real_unit_cost"
+).split()
 
 
 def as_fact_rows(lines: DataFrame) -> DataFrame:
     """Bring finished lines into the fact's shape. Only here do exact amounts become doubles."""
     reported_under = {"werks": F.col("store_werks"), "lgort": F.col("store_lgort")}
-    lines = with_readable_ids(lines).withColumns(reported_under).withColumnRenamed("xblnr", "fiscal_no")
+    lines = lines.withColumns(reported_under).withColumnRenamed("xblnr", "fiscal_no")
     present = [field for field in SCHEMA if field.name in lines.columns]
     measures = (field.name for field in present if field.dataType == DoubleType())
     return align_to(cast_columns(lines.select(*(field.name for field in present)), "double", *measures), SCHEMA)
@@ -72,11 +80,12 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of the EC source."""
     headers = with_ec_customer(inputs.headers, inputs.raw)
     return (
-        inputs.lines(headers, by_order=[costs.with_booked_cost, with_order_seller, with_order])
+        inputs.lines(headers, by_order=[costs.with_booked_cost, with_order_seller, with_order, with_order_labels])
         .transform(with_ec_seller, inputs)
         .transform(with_signed_measures, inputs)
         .transform(with_ec_unit_figures)
         .transform(costs.with_real_cost)
+        .transform(costs.with_ec_real_unit_cost)
         .transform(with_product, inputs, **costs.ec_fallback_costs(inputs), day_cost=costs.ec_day_cost(inputs))
         .transform(with_ec_store, inputs)
         .transform(costs.with_ec_imputed_cost, inputs)
@@ -92,13 +101,14 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
 def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of Peru and Bolivia, with Peru's dollar sales already restated."""
     headers = with_buyer(inputs.headers, inputs, "kunag")
+    day_cost = costs.pe_day_cost(inputs, inputs.headers, inputs.order_items)
     return (
-        inputs.lines(headers, by_order=[costs.with_booked_cost, with_order])
+        inputs.lines(headers, by_order=[costs.with_booked_cost, with_order, with_order_labels])
         .transform(with_signed_measures, inputs)
         .transform(costs.with_real_cost)
         .transform(with_wholesale)
         .transform(book_returns)
-        .transform(with_product, inputs, **costs.pe_fallback_costs(inputs), day_cost=costs.pe_day_cost(inputs))
+        .transform(with_product, inputs, **costs.pe_fallback_costs(inputs), day_cost=day_cost)
         .transform(with_pe_store, inputs)
         .transform(costs.with_pe_imputed_cost)
         .transform(costs.with_pe_web_cost)
@@ -112,11 +122,14 @@ def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
     )
 
 
+FACT_OF = {EC: ec_sales_fact, PE: pe_sales_fact}
+
+
 def load_sales(mart: Mart, source: str) -> DataFrame:
-    """Replace one source's rows of the sales fact within the run's window, and give them back."""
+    """Replace one source's rows of the sales fact within the run's window. Gives them with their ids as hex."""
     mart.raw.check(*INPUTS)
-    build = {EC: ec_sales_fact, PE: pe_sales_fact}[source]
-    return mart.load("sales_fact", build(SalesInputs.from_mart(mart, source)), source, window=mart.settings.window)
+    rows = FACT_OF[source](SalesInputs.from_mart(mart, source))
+    return with_readable_ids(mart.load("sales_fact", rows, source, window=mart.settings.window))
 
 
 def sales_fact_ec_load(
@@ -131,3 +144,11 @@ def sales_fact_pe_load(
 ) -> DataFrame:
     """Rebuild the run's window of sales of Peru and Bolivia in the sales fact."""
     return load_sales(Mart(spark, raw_dir, mart_dir, settings), PE).select(*PE_COLUMNS)
+
+
+def sales_order_details(
+    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Rebuild the chosen sources' window of the sales fact, and give what it says about each line's order."""
+    mart = Mart(spark, raw_dir, mart_dir, settings)
+    return stack(*(load_sales(mart, source) for source in mart.settings.sources)).select(*ORDER_COLUMNS)

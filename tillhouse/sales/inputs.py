@@ -13,9 +13,11 @@ from tillhouse.catalogs.rates import daily_rates, rate_catalog
 from tillhouse.catalogs.stores import store_catalog
 from tillhouse.functions.text import UNDEFINED_LABEL, null_if
 from tillhouse.mart import Mart
-from tillhouse.operators.shapes import stack
+from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.narrowing import WantedKeys, narrowed_to
+from tillhouse.operators.shapes import Transform, stack
 from tillhouse.settings import PE, SOURCES, DateWindow, Mode
-from tillhouse.sources.documents import billed_lines, billing_headers, billing_items, within_numbers_of
+from tillhouse.sources.documents import LINE_KEY, billed_lines, billing_headers, billing_items
 from tillhouse.sources.raw import RawTables
 from tillhouse.stock.valuation import web_costs
 
@@ -29,13 +31,18 @@ Step = Callable[[DataFrame, "SalesInputs"], DataFrame]
 
 @dataclass(frozen=True)
 class SalesInputs:
-    """What the sales steps read. Catalogs that aren't given are derived from the raw tables."""
+    """What the sales steps read. Catalogs that aren't given are derived from the raw tables.
+
+    A window selects the headers. Their numbers then narrow the lines, and the orders that those name narrow
+    everything that is looked up by order. `only` limits a window further, to the lines whose keys it lists.
+    """
 
     raw: RawTables
     sources: tuple[str, ...] = SOURCES
     window: DateWindow | None = None
     mode: Mode = Mode.REPROCESS
     catalogs: Mapping[str, DataFrame] = field(default_factory=dict)
+    only: DataFrame | None = None
 
     @classmethod
     def from_raw(cls, spark: SparkSession, raw_dir: str, *sources: str) -> SalesInputs:
@@ -55,8 +62,31 @@ class SalesInputs:
     @cached_property
     def headers(self) -> DataFrame:
         headers = billing_headers(self.raw, *self.sources, window=self.window)
+        if self.only is not None:
+            headers = narrowed_to(headers, self.only, "vbeln")
         return headers.where((F.col("src") != PE) | F.col("land1").isin(PERU, BOLIVIA))
 
+    @cached_property
+    def items(self) -> DataFrame:
+        """The billing lines as they were delivered: at least all that belong to the headers."""
+        items = billing_items(self.raw, *self.sources)
+        if self.window:
+            items = narrowed_to(items, self.headers, "vbeln")
+        return items if self.only is None else with_keys_of(items, self.only, LINE_KEY)
+
+    @cached_property
+    def order_items(self) -> DataFrame:
+        """The order lines as they were delivered: at least all of the orders that the sales name."""
+        return self.of_named_orders(self.raw.live("order_lines", *self.sources), "vbeln")
+
+    def of_named_orders(self, rows: DataFrame, order_column: str) -> DataFrame:
+        """At least the rows about the orders that the sales name, however old these are."""
+        return self._named_orders.narrow(rows, order_column) if self.window else rows
+
+    @cached_property
+    def _named_orders(self) -> WantedKeys:
+        return WantedKeys(self.items.select(F.explode(F.array("vgbel", "aubel"))))
+
     def lines(self, headers: DataFrame | None = None, by_order: Sequence[Step] = ()) -> DataFrame:
         """Each sales line once, with its header. Pass `headers` to narrow them or to bring columns along.
 
@@ -68,8 +98,7 @@ class SalesInputs:
                 lines = step(lines, self)
             return lines
 
-        items = within_numbers_of(billing_items(self.raw, *self.sources), self.headers, self.window)
-        return billed_lines(items, self.headers if headers is None else headers, look_up if by_order else None)
+        return billed_lines(self.items, self.headers if headers is None else headers, look_up if by_order else None)
 
     @cached_property
     def sign_rules(self) -> DataFrame:
@@ -105,7 +134,6 @@ class SalesInputs:
         catalog = self.catalogs.get("rate_catalog")
         return daily_rates(rate_catalog(self.raw) if catalog is None else catalog)
 
-    @cached_property
-    def web_costs(self) -> DataFrame:
+    def web_costs(self, narrow: Transform | None = None) -> DataFrame:
         """The day's web unit cost per country and product, from the feeds that the mode allows."""
-        return web_costs(self.raw, *self.sources, with_history=self.mode == Mode.REPROCESS)
+        return web_costs(self.raw, *self.sources, with_history=self.mode == Mode.REPROCESS, narrow=narrow)

@@ -2,11 +2,12 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import Series, lookup, lookup_with_series
 from tillhouse.operators.shapes import stack
+from tillhouse.operators.skew import hot_keys
 from tillhouse.sales.inputs import ECUADOR, SalesInputs
 from tillhouse.sales.stores import with_ec_store, with_pe_store
 from tillhouse.settings import EC, PE
@@ -19,9 +20,18 @@ SERVICE_LABEL = "SERVICIOS"
 LABELS = ("centre_name", "concept", "store_name", "store_type", "product_group", "group_name", "brand", "country_name")
 
 
-def with_product(lines: DataFrame, inputs: SalesInputs, **figures: Series) -> DataFrame:
-    """Add the product master's columns, and in the same join any figures that are kept per product."""
-    return lookup_with_series(lines, inputs.products, ["matnr", "src"], figures, spread=LINE_KEY)
+def group_name(group: str) -> Column:
+    """The name of the product group in a column. Services have one name, whatever the master says."""
+    return F.when(F.col(group) == SERVICE_GROUP, SERVICE_LABEL).otherwise(F.col("grp_name"))
+
+
+def with_product(lines: DataFrame, inputs: SalesInputs, items: DataFrame | None = None, **figures: Series) -> DataFrame:
+    """Add the product master's columns, and in the same join any figures that are kept per product.
+
+    Best sellers are looked for in the `items` that the lines come from, by default the billing lines.
+    """
+    hot = hot_keys((inputs.items if items is None else items).select("matnr"))
+    return lookup_with_series(lines, inputs.products, ["matnr", "src"], figures, spread=LINE_KEY, hot=hot)
 
 
 def with_rate(lines: DataFrame, rates: DataFrame) -> DataFrame:
@@ -35,7 +45,7 @@ def with_labels(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     countries = inputs.raw.lookup("country", *inputs.sources).select("src", "land1", "landx50")
     labels = {
         "store_type": F.coalesce("store_type", "concept"),
-        "group_name": F.when(F.col("product_group") == SERVICE_GROUP, SERVICE_LABEL).otherwise(F.col("grp_name")),
+        "group_name": group_name("product_group"),
         "country_name": F.col("landx50"),
     }
     return with_rate(lookup(lines, countries, ["land1", "src"]), inputs.rates).withColumns(labels)

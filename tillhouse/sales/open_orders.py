@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import has_values
+from tillhouse.functions.dates import erp_date
 from tillhouse.mart import Mart
 from tillhouse.operators.mutations import refresh_subset
 from tillhouse.sales.costs import pe_day_cost, with_pe_web_cost
 from tillhouse.sales.fact import as_fact_rows, load_sales
 from tillhouse.sales.inputs import BOLIVIA, PERU, SalesInputs
 from tillhouse.sales.order_fact import as_sales
+from tillhouse.sales.order_links import with_order_labels
 from tillhouse.settings import PE, Mode, RunSettings
 from tillhouse.sources.documents import order_lines
 
@@ -29,8 +31,10 @@ def open_order_rows(inputs: SalesInputs) -> DataFrame:
     inputs = dataclasses.replace(inputs, mode=Mode.OPERATIONAL)
     orders = order_lines(inputs.raw, PE, where=has_values({"zzestado": [IN_PREPARATION], "land1": [BOLIVIA]}))
     net, cost = F.col("net"), F.col("cost")
+    day_cost = pe_day_cost(inputs, orders.withColumn("sale_date", erp_date("erdat")), orders)
     return (
-        as_sales(orders, inputs, day_cost=pe_day_cost(inputs))
+        as_sales(orders, inputs, day_cost=day_cost)
+        .transform(with_order_labels, inputs, orders)
         .withColumns({"invoice_value": net + F.col("tax"), "real_cost": cost, "margin": net - cost})
         .transform(with_pe_web_cost)
         .transform(as_fact_rows)

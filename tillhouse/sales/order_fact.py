@@ -37,7 +37,7 @@ def as_sales(orders: DataFrame, inputs: SalesInputs, **figures: Series) -> DataF
         .withColumns(order_details() | sale)
         .withColumn("booked_on", F.coalesce("order_date", "sale_date"))
         .withColumnsRenamed({"kwmeng": "qty", "netwr": "net", "mwsbp": "tax", "wavwr": "cost"})
-        .transform(with_product, inputs, **figures)
+        .transform(with_product, inputs, orders, **figures)
         .transform(with_store_details, inputs)
         .transform(with_microsite)
         .transform(with_labels, inputs)
@@ -55,8 +55,7 @@ def order_fact_load(
     rows = (
         as_sales(entered, SalesInputs.from_mart(mart, *sources))
         .withColumn("rejection_reason", null_if("abgru", ""))
-        .transform(with_readable_ids)
         .transform(cast_columns, QUANTITY, "qty")
         .transform(cast_columns, MONEY, *AMOUNTS)
     )
-    return mart.load("order_fact", rows.select(*COLUMNS), *sources, window=window).select(*COLUMNS)
+    return with_readable_ids(mart.load("order_fact", rows.select(*COLUMNS), *sources, window=window).select(*COLUMNS))

@@ -5,13 +5,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalogs.addresses import delivery_places
 from tillhouse.functions.columns import any_of, has_values
 from tillhouse.functions.dates import day, erp_date, erp_date_or_unset
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.picks import drop_copies
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_product
 from tillhouse.settings import EC, PE
-from tillhouse.sources.documents import LINE_KEY, order_lines
+from tillhouse.sources.documents import LINE_KEY
 
 # The main web site, and the last day on which it was each source's only one.
 DEFAULT_MICROSITE = "M"
@@ -44,13 +46,26 @@ def with_order(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     details are read at the billing line's own position, which is how the business reports them.
     """
     details = order_details()
-    orders = order_lines(inputs.raw, *inputs.sources).withColumns(details).select(*LINE_KEY, *details)
+    orders = drop_copies(inputs.order_items, LINE_KEY).withColumns(details).select(*LINE_KEY, *details)
     billed = orders.select(*LINE_KEY, F.col("vbeln").alias("order_no"))
     lines = lookup(lines, billed, {"vbeln": "vgbel", "posnr": "vgpos", "src": "src"}, spread=LINE_KEY)
     lines = lines.withColumn("order_no", F.coalesce("order_no", F.when(F.col("src") == PE, F.col("aubel"))))
     return lookup(lines, orders, {"vbeln": "order_no", "posnr": "posnr", "src": "src"}, spread=LINE_KEY)
 
 
+def with_order_labels(lines: DataFrame, inputs: SalesInputs, orders: DataFrame | None = None) -> DataFrame:
+    """Name the status, centre and place of delivery of each line's order, which is one of the `orders` if given."""
+    orders = inputs.order_items if orders is None else orders
+    labels = inputs.raw.lookup("label", *inputs.sources).where(F.col("domname") == "STATUS")
+    statuses = labels.select("src", "code", F.col("ddtext").alias("order_status_text"))
+    centres = inputs.centres.select("src", "werks", F.col("centre_name").alias("order_centre_name"))
+    places = delivery_places(inputs.raw, inputs.sources, orders.select("bstnk"), ("province", "district"))
+    places = places.withColumnsRenamed({"province": "order_province", "district": "order_district"})
+    lines = lookup(lines, places, {"code": "web_code", "src": "src"}, spread=LINE_KEY)
+    lines = lookup(lines, statuses, {"code": "order_status", "src": "src"}, spread=LINE_KEY)
+    return lookup(lines, centres, {"werks": "order_werks", "src": "src"}, spread=LINE_KEY)
+
+
 def with_microsite(lines: DataFrame) -> DataFrame:
     """Add the microsite to lines that have their order and product."""
     has_order = F.isnotnull("order_no")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import flag_members, lookup, measured
+from tillhouse.operators.skew import hot_keys
 from tillhouse.orders.sellers import seller_mentions
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.settings import EC
@@ -23,7 +24,8 @@ def with_ec_customer(headers: DataFrame, raw: RawTables) -> DataFrame:
     customers = raw.partners("CUSTOMER", EC)
     anonymous = F.col("ktokd").eqNullSafe(ANONYMOUS_GROUP)
     payers = customers.select("partner_no", anonymous.alias("_anonymous"), F.col("tax_id").alias("_payer_tax_id"))
-    headers = lookup(headers, payers, {"partner_no": "kunrg"}, spread=DOCUMENT_KEY)
+    walk_ins = hot_keys(headers.select("kunrg"))
+    headers = lookup(headers, payers, {"partner_no": "kunrg"}, spread=DOCUMENT_KEY, hot=walk_ins)
     headers = flag_members(headers, customers, {"tax_id": "till_tax_id"}, "_registered", spread=DOCUMENT_KEY)
     named = ~F.col("_anonymous").eqNullSafe(True)
     tax_id = F.when(F.col("_registered"), F.col("till_tax_id")).when(named, F.col("_payer_tax_id"))
@@ -35,12 +37,14 @@ def with_buyer(documents: DataFrame, inputs: SalesInputs, partner: str) -> DataF
     """Add the customer_id of the partner that a column names."""
     customers = inputs.raw.partners("CUSTOMER", *inputs.sources)
     tax_ids = customers.select("partner_no", "src", F.col("tax_id").alias("customer_id"))
-    return lookup(documents, tax_ids, {"partner_no": partner, "src": "src"}, spread=DOCUMENT_KEY)
+    walk_ins = hot_keys(documents.select(partner))
+    return lookup(documents, tax_ids, {"partner_no": partner, "src": "src"}, spread=DOCUMENT_KEY, hot=walk_ins)
 
 
 def with_order_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     """Add order_seller to EC lines: the least tax id among the sellers of the originating order."""
-    sellers = seller_mentions(inputs.raw).groupBy("vbeln").agg(F.min("tax_id").alias("order_seller"))
+    mentions = seller_mentions(inputs.order_items, inputs.raw)
+    sellers = mentions.groupBy("vbeln").agg(F.min("tax_id").alias("order_seller"))
     return lookup(lines, sellers, {"vbeln": "aubel"}, spread=LINE_KEY)
 
 
@@ -53,14 +57,15 @@ def with_ec_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
 
 
 def with_readable_ids(rows: DataFrame) -> DataFrame:
-    """Spell out customer_id and seller_id as hex. That doubles their size, so it is best done last."""
+    """Spell out customer_id and seller_id as hex, for results. Tables store the cipher, which publishing decrypts."""
     return rows.withColumns({name: F.hex(name) for name in ("customer_id", "seller_id") if name in rows.columns})
 
 
-def identified_buyers(rows: DataFrame, raw: RawTables) -> DataFrame:
-    """The rows whose buyer (kunag) is a registered customer and not an anonymous account."""
+def identified_buyers(rows: DataFrame, raw: RawTables, spread: str = "vbeln") -> DataFrame:
+    """The rows whose buyer (kunag) is a registered customer, not an anonymous account. `spread` tells them apart."""
     customers = raw.partners("CUSTOMER").where(~F.col("ktokd").eqNullSafe(ANONYMOUS_GROUP))
-    return lookup(rows, customers.select("partner_no", "src"), {"partner_no": "kunag", "src": "src"}, how="inner")
+    buyer, walk_ins = {"partner_no": "kunag", "src": "src"}, hot_keys(rows.select("kunag"))
+    return lookup(rows, customers.select(*buyer), buyer, spread=[spread], hot=walk_ins, how="inner")
 
 
 def sales_parties_ec(spark: SparkSession, raw_dir: str) -> DataFrame:

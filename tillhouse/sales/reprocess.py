@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import erp_date, erp_date_within
 from tillhouse.functions.money import MONEY
+from tillhouse.operators.narrowing import narrowed_to
 from tillhouse.settings import DateWindow
 from tillhouse.sources.documents import billed_lines
 from tillhouse.storage.table import StoredTable
@@ -22,7 +23,7 @@ def reprocess_billed_lines(
     """
     in_scope = F.col("src").isin(*sources) & erp_date_within("fkdat", window)
     dated = headers.where(in_scope).select("src", "vbeln", erp_date("fkdat").alias("sale_date"))
-    rows = billed_lines(items, dated).select(
+    rows = billed_lines(narrowed_to(items, dated, "vbeln"), dated).select(
         "src", "vbeln", "posnr", "sale_date", "matnr", F.col("netwr").cast(MONEY), F.lit(run_no).alias("run_no")
     )
     return table.replace(rows, {"src": list(sources)}, window)

@@ -1,17 +1,16 @@
 """The ERP's billing and order documents, with live rows only and every line once."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import erp_date, erp_date_within
 from tillhouse.functions.money import LINE_MONEY, or_zero
-from tillhouse.operators.joins import fits_broadcast, within_range_of
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.picks import drop_copies
 from tillhouse.operators.shapes import Transform, stack
-from tillhouse.operators.skew import hot_keys, salted_join
+from tillhouse.operators.skew import hot_keys
 from tillhouse.settings import DateWindow
 from tillhouse.sources.raw import RawTables
 
@@ -32,8 +31,6 @@ WEB_CHANNEL = "50"
 COST_CONDITIONS = ("VPRS",)
 DISCOUNT_CONDITIONS = ("ZED1", "ZED2", "ZADE", "ZDCE", "ZDGL")
 
-SHORT_WINDOW = timedelta(days=366)
-
 
 def _condition_total(types: Sequence[str], reading: str) -> Column:
     """The sum of one reading over a line's conditions of the given types; null if there is none."""
@@ -68,12 +65,6 @@ def billing_items(raw: RawTables, *sources: str) -> DataFrame:
     return with_condition_totals(raw.live("billing_lines", *sources))
 
 
-def within_numbers_of(items: DataFrame, headers: DataFrame, window: DateWindow | None) -> DataFrame:
-    """Lines carry no date, so those of a short window are narrowed down by the numbers of its headers."""
-    is_short = window and window.end - window.start <= SHORT_WINDOW
-    return within_range_of(items, headers, "vbeln") if is_short else items
-
-
 def billed_lines(items: DataFrame, headers: DataFrame, by_order: Transform | None = None) -> DataFrame:
     """Each line that has one of the headers, once, with the header's columns.
 
@@ -96,8 +87,8 @@ def billed_lines(items: DataFrame, headers: DataFrame, by_order: Transform | Non
 
     if fits_broadcast(headers):
         return with_orders(once).join(F.broadcast(headers), DOCUMENT_KEY)
-    if huge := hot_keys(items, "vbeln"):
-        return salted_join(with_orders(once), headers, DOCUMENT_KEY, huge, spread="posnr")
+    if (huge := hot_keys(items.select("vbeln"))) is not None:
+        return lookup(with_orders(once), headers, DOCUMENT_KEY, spread=["posnr"], hot=huge, how="inner")
     return once(with_orders(lambda lines: lines).repartition(*DOCUMENT_KEY)).join(headers, DOCUMENT_KEY)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day, erp_date, erp_date_within
 from tillhouse.functions.money import FINE_MONEY, MONEY, divide_half_up
-from tillhouse.operators.shapes import cast_columns, stack
-from tillhouse.settings import EC, DateWindow
+from tillhouse.mart import Mart
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.shapes import Transform, cast_columns, stack
+from tillhouse.settings import EC, DateWindow, RunSettings
 from tillhouse.sources.raw import RawTables
 
 # Where the stock sold by the EC web shop lies.
@@ -25,12 +27,14 @@ CURRENT_FEED_LABEL = "SAP"
 HISTORICAL_FEED_LABEL = "HISTORICO"
 
 
-def stock_snapshots(raw: RawTables) -> DataFrame:
-    """Current EC stock counts, and the older system's monthly ones under today's product numbers."""
-    current = raw.cost_feed(["STOCK"], EC)
+def stock_snapshots(raw: RawTables, window: DateWindow | None = None) -> DataFrame:
+    """Current EC stock counts, and the older system's monthly ones under each of today's product numbers."""
+    in_window = erp_date_within("fecha", window) if window else F.lit(True)
+    current = raw.cost_feed(["STOCK"], EC).where(in_window)
     before_switch = DateWindow(date.min, CURRENT_SYSTEM_START - timedelta(days=1))
-    history = raw.cost_feed(["STOCK_HIST"], EC).where(erp_date_within("fecha", before_switch)).drop("matnr")
-    renumbered = history.join(raw.live("products", EC).select("legacy_id", "matnr"), "legacy_id", "left")
+    history = raw.cost_feed(["STOCK_HIST"], EC).where(in_window & erp_date_within("fecha", before_switch)).drop("matnr")
+    numbers = raw.live("products", EC).select("legacy_id", "matnr")
+    renumbered = lookup(history, numbers, ["legacy_id"], spread=["fecha", "werks", "quantity", "amount"])
     return stack(current, renumbered).select(
         "feed", erp_date("fecha").alias("stock_date"), "werks", "lgort", "matnr", "quantity", "amount"
     )
@@ -56,15 +60,16 @@ def moving_prices(raw: RawTables, source: str, centres: Sequence[str]) -> DataFr
     return prices.select("src", "matnr", "werks", "amount")
 
 
-def web_costs(raw: RawTables, *sources: str, with_history: bool = True) -> DataFrame:
-    """One web unit cost per source, country, product and day.
+def web_costs(raw: RawTables, *sources: str, with_history: bool = True, narrow: Transform | None = None) -> DataFrame:
+    """One web unit cost per source, country, product and day, from the feeds' rows that `narrow` keeps.
 
     `operational_cost` knows only the current feed. `reprocess_cost` falls back on the historical feed
     for days on which the current one has no row. EC costs are the same in every country.
     """
     is_ec, is_current = F.col("src") == EC, F.col("feed") == "WEB"
+    feeds = raw.cost_feed(["WEB", "WEB_HIST"] if with_history else ["WEB"], *sources)
     rows = (
-        raw.cost_feed(["WEB", "WEB_HIST"] if with_history else ["WEB"], *sources)
+        (narrow(feeds) if narrow else feeds)
         .withColumns({"land1": F.when(is_ec, EC).otherwise(F.col("land1")), "cost_date": erp_date("fecha")})
         .dropna(subset=["land1", "matnr", "cost_date"])
         .where(is_ec | is_current | (F.col("cost_date") >= day(WEB_COST_START)))
@@ -92,6 +97,18 @@ def web_cost_source_pick(spark: SparkSession, raw_dir: str) -> DataFrame:
     return cast_columns(web_costs(RawTables(spark, raw_dir)), MONEY, "operational_cost", "reprocess_cost")
 
 
+def web_costs_load(
+    spark: SparkSession, raw_dir: str, mart_dir: str | None = None, settings: RunSettings | None = None
+) -> DataFrame:
+    """Replace the run's window of the chosen sources' daily web costs, which the daily run publishes."""
+    mart = Mart(spark, raw_dir, mart_dir, settings)
+    mart.raw.check("cost_feeds")
+    sources, window = mart.settings.sources, mart.settings.window
+    costs = web_costs(mart.raw, *sources, narrow=lambda feeds: feeds.where(erp_date_within("fecha", window)))
+    costs = cast_columns(costs, MONEY, "operational_cost", "reprocess_cost")
+    return mart.load("web_costs", costs, *sources, window=window).select(*costs.columns)
+
+
 def web_cost_periods(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily web costs as validity periods, one per run of unchanged cost. The last period is open."""
     product = ["src", "land1", "matnr"]

@@ -1,15 +1,20 @@
 """Bursts of declined attempts on one card, the usual sign of somebody trying out a stolen card."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import holds
 from tillhouse.functions.dates import day, time_slot, utc_date
 from tillhouse.mart import Mart
 from tillhouse.operators.joins import with_keys_of
 from tillhouse.operators.shapes import stack
 from tillhouse.payments.reports import DECLINED, is_decided_sale
+from tillhouse.settings import DateWindow
+from tillhouse.storage.changes import ChangeLog
 from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Progress, StoredTable
+from tillhouse.storage.table import Progress
 from tillhouse.streaming.increments import days_spanned, unseen
 from tillhouse.streaming.runner import BATCH_BYTES, drain
 
@@ -52,19 +57,23 @@ def merge_sessions(spans: DataFrame) -> DataFrame:
     return sessions.select(*COLUMNS, verdict.alias("verdict"))
 
 
-def _extend_sessions(sessions: StoredTable, attempts: DataFrame, progress: Progress) -> None:
-    """Merge new attempts with the stored sessions that they may extend or join."""
+def current_sessions(sessions: DataFrame) -> DataFrame:
+    """Sessions only grow, so an outdated one lies within a later state of itself."""
+    widest_first = Window.partitionBy("card_mask").orderBy("started_at", F.desc("ended_at"), F.desc("attempts"))
+    covered_until = F.max("ended_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    marked = sessions.withColumn("_outdated", holds(F.col("ended_at") <= covered_until))
+    return marked.where(~F.col("_outdated")).drop("_outdated")
+
+
+def _extend_sessions(sessions: ChangeLog, attempts: DataFrame, progress: Progress) -> None:
+    """Add the sessions that new attempts make, extend or join. Other cards' sessions aren't touched."""
     spans = attempt_spans(attempts)
-    if not sessions.has_rows():
-        sessions.append(merge_sessions(spans), progress)
-        return
-    days = days_spanned(attempts, "created", margin_days=1)
-    nearby = (utc_date("ended_at") >= day(days.start)) & (utc_date("started_at") <= day(days.end))
-    sessions.rewrite(
-        affected=lambda stored: with_keys_of(stored.where(nearby), attempts, ["card_mask"]),
-        change=lambda stored: merge_sessions(stack(stored, spans)),
-        progress=progress,
-    )
+    if sessions.table.has_rows():
+        days = days_spanned(attempts, "created", margin_days=1)
+        ended_since = sessions.table.read(window=DateWindow(days.start, date.max))
+        nearby = with_keys_of(ended_since.where(utc_date("started_at") <= day(days.end)), attempts, ["card_mask"])
+        spans = stack(current_sessions(nearby), spans)
+    sessions.add(merge_sessions(spans), progress)
 
 
 def stream_card_sessions(
@@ -75,14 +84,14 @@ def stream_card_sessions(
     All sessions are stored, since a late attempt can turn any into a burst. Bursts have their own folders.
     """
     mart = Mart(spark, raw_dir, mart_dir)
-    sessions, seen = mart.table("card_sessions"), mart.table("card_attempts")
+    sessions, seen = ChangeLog(mart.table("card_sessions"), current_sessions), mart.table("card_attempts")
 
     def apply(reports: DataFrame, progress: Progress) -> None:
         # What is new is judged against `seen`, so that table must be the last to change.
         if seen.has_applied(progress):
             return
         attempts = unseen(materialize(reports.distinct(), spark), seen, ATTEMPT)
-        if not sessions.has_applied(progress):
+        if not sessions.table.has_applied(progress):
             _extend_sessions(sessions, attempts, progress)
         seen.append(attempts, progress)
 

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import QUANTITY, total
 from tillhouse.mart import Mart
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.narrowing import narrowed_to
 from tillhouse.operators.picks import drop_copies
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.measures import with_signed_measures
 from tillhouse.settings import EC, RunSettings
 from tillhouse.sources.documents import DOCUMENT_KEY, LINE_KEY, with_condition_totals
+from tillhouse.storage.changes import ChangeLog
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.table import Progress
-from tillhouse.streaming.increments import added_up, unseen
+from tillhouse.streaming.increments import summed, unseen
 from tillhouse.streaming.runner import BATCH_BYTES, drain
 
 DAY_KEY = ("sale_date", "werks")
@@ -21,7 +23,8 @@ DAY_KEY = ("sale_date", "werks")
 
 def _signed_lines(items: DataFrame, inputs: SalesInputs) -> DataFrame:
     """Each line of a batch once, signed, with the reason if it can't be counted."""
-    lines = lookup(drop_copies(with_condition_totals(items), LINE_KEY), inputs.headers, DOCUMENT_KEY)
+    lines = materialize(drop_copies(with_condition_totals(items), LINE_KEY), inputs.raw.spark)
+    lines = lookup(lines, narrowed_to(inputs.headers, lines, "vbeln"), DOCUMENT_KEY)
     reason = F.when(F.isnull("header_loaded_at"), "NO_HEADER").when(F.isnull("sale_date"), "BAD_DATE")
     return with_signed_measures(lines, inputs).select(*LINE_KEY, *DAY_KEY, "qty", "net", "tax", reason.alias("reason"))
 
@@ -35,27 +38,29 @@ def stream_daily_sales(
 ) -> DataFrame:
     """Add the billing lines that have arrived to the daily sales, counting a redelivered line once.
 
-    Lines without a header or a valid date are listed in uncounted_lines.
+    Each batch adds its own sums to daily_sales, so a day's figures are the sum of its rows there. Lines without a
+    header or a valid date are listed in uncounted_lines.
     """
     mart = Mart(spark, raw_dir, mart_dir, settings)
     inputs = SalesInputs(mart.raw, (EC,))
-    days, counted, quarantine = (mart.table(name) for name in ("daily_sales", "counted_lines", "uncounted_lines"))
+    counted, quarantine = mart.table("counted_lines"), mart.table("uncounted_lines")
+    days = ChangeLog(mart.table("daily_sales"), lambda changes: summed(changes, DAY_KEY))
 
     def apply(items: DataFrame, progress: Progress) -> None:
         # What is new is judged against `counted`, so that table must be the last to change.
         if counted.has_applied(progress):
             return
-        lines = materialize(_signed_lines(items, inputs), spark)
+        lines = materialize(_signed_lines(items, inputs))
         quarantine.upsert(lines.where(F.isnotnull("reason")).select(*LINE_KEY, "reason"), LINE_KEY)
         new = unseen(lines.where(F.isnull("reason")), counted, LINE_KEY)
-        if not days.has_applied(progress):
+        if not days.table.has_applied(progress):
             changes = new.groupBy(*DAY_KEY).agg(
                 F.count("*").alias("line_count"),
                 total("qty", QUANTITY).alias("qty"),
                 total("net").alias("net"),
                 total("tax").alias("tax"),
             )
-            days.overwrite(added_up(days, changes, DAY_KEY), progress)
+            days.add(changes, progress)
         counted.append(new.select(*LINE_KEY, "sale_date"), progress)
 
     arrivals = mart.raw.stream("billing_lines", batch_bytes).where(mart.raw.is_live(EC))

@@ -32,8 +32,12 @@ def unseen(rows: DataFrame, seen: StoredTable, keys: Sequence[str]) -> DataFrame
     return materialize(without_keys_of(rows, earlier, keys))
 
 
-def added_up(totals: StoredTable, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored totals plus the changes, every column but the keys being additive."""
-    rows = stack(totals.read(), changes) if totals.exists() else changes
-    measures = (field for field in changes.schema if field.name not in keys)
+def summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, every other column being additive."""
+    measures = (field for field in rows.schema if field.name not in keys)
     return rows.groupBy(*keys).agg(*(F.sum(field.name).cast(field.dataType).alias(field.name) for field in measures))
+
+
+def added_up(totals: StoredTable, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored totals plus the changes."""
+    return summed(stack(totals.read(), changes) if totals.exists() else changes, keys)

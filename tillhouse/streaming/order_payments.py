@@ -7,8 +7,9 @@ from tillhouse.functions.columns import has_values
 from tillhouse.functions.dates import time_slot
 from tillhouse.functions.money import or_zero
 from tillhouse.mart import Mart
-from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.joins import lookup, with_keys_of
 from tillhouse.operators.shapes import stack
+from tillhouse.operators.skew import hot_keys
 from tillhouse.payments.reports import APPROVED, SALE, is_ticket
 from tillhouse.settings import EC
 from tillhouse.storage.scratch import materialize
@@ -20,6 +21,7 @@ SECONDS_TO_PAY = 3600
 
 ORDER = ("code", "ticket_number", "created_ts")
 PAYMENT = ("transaction_id", "ticket_number", "created")
+INSTANT = ("ticket_number", "hour", "at")
 
 
 def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -42,11 +44,37 @@ def match_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
     placed = orders.withColumns({"hour": time_slot("created_ts", SECONDS_TO_PAY), "at": F.unix_micros("created_ts")})
-    from_then_on = Window.partitionBy("hour", "ticket_number").orderBy(F.desc("at"))
-    count = or_zero(F.sum("change").over(from_then_on))
-    next_payment = F.min(F.when(F.col("change") == 1, F.col("at"))).over(from_then_on)
-    matched = {"payments": count, "paid_at": F.when(count > 0, F.timestamp_micros(next_payment))}
-    return stack(placed, events).withColumns(matched).where(F.isnull("change")).select(*ORDER, *matched)
+    timeline = _read_backwards(stack(placed.select(*INSTANT), events))
+    hot = hot_keys(orders.select("ticket_number"))
+    count = or_zero("payments")
+    matched = {"payments": count, "paid_at": F.when(count > 0, F.timestamp_micros("next_payment"))}
+    return lookup(placed, timeline, INSTANT, spread=["code"], hot=hot).withColumns(matched).select(*ORDER, *matched)
+
+
+def _read_backwards(events: DataFrame) -> DataFrame:
+    """For each distinct instant, the sum of the changes from then on and the next payment.
+
+    A timeline is read within each second and then across its seconds, so that no task gets all of a busy ticket.
+    """
+    paid = F.when(F.col("change") == 1, F.col("at"))
+    instants = events.groupBy(*INSTANT).agg(F.sum("change").alias("change"), F.min(paid).alias("paid"))
+    instants, second = instants.withColumn("second", F.expr("at div 1000000")), ["ticket_number", "hour", "second"]
+    later = Window.partitionBy("ticket_number", "hour").orderBy(F.desc("second")).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    seconds = (
+        instants.groupBy(*second)
+        .agg(F.sum("change").alias("change"), F.min("paid").alias("paid"))
+        .select(
+            *second, F.sum("change").over(later).alias("later_change"), F.min("paid").over(later).alias("later_paid")
+        )
+    )
+    from_then_on = Window.partitionBy(*second).orderBy(F.desc("at"))
+    return lookup(instants, seconds, second).select(
+        *INSTANT,
+        (or_zero(F.sum("change").over(from_then_on)) + or_zero("later_change")).alias("payments"),
+        F.least(F.min("paid").over(from_then_on), "later_paid").alias("next_payment"),
+    )
 
 
 def stream_payment_order_match(

@@ -7,7 +7,8 @@ from tillhouse.functions.columns import holds
 from tillhouse.functions.dates import utc_date
 from tillhouse.functions.money import MONEY
 from tillhouse.mart import Mart
-from tillhouse.operators.joins import with_keys_of, within_range_of
+from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.narrowing import narrowed_to
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import stack
 from tillhouse.payments.reports import INITIALIZED, charged_amount
@@ -37,7 +38,7 @@ def _entries(reports: DataFrame, sign: int) -> DataFrame:
 
 def _held_reports(best: StoredTable, offered: DataFrame) -> DataFrame:
     """The stored reports of a batch's transactions."""
-    return materialize(with_keys_of(within_range_of(best.read(), offered, *TRANSACTION), offered, TRANSACTION))
+    return materialize(with_keys_of(narrowed_to(best.read(), offered, *TRANSACTION), offered, TRANSACTION))
 
 
 def _changes(offered: DataFrame, held: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from tillhouse.functions.money import QUANTITY, total
 from tillhouse.functions.signs import by_posting_side
 from tillhouse.functions.text import is_filled, null_if
 from tillhouse.mart import Mart
+from tillhouse.operators.picks import first_per_key
 from tillhouse.settings import RunSettings
-from tillhouse.storage.scratch import materialize
-from tillhouse.storage.table import Progress
+from tillhouse.storage.changes import ChangeLog
 from tillhouse.streaming.runner import BATCH_BYTES, drain
 
 POSITION = ("src", "werks", "lgort", "matnr")
@@ -26,10 +26,11 @@ def stream_stock_on_hand(
     """Add the movements that have arrived to their positions.
 
     The running sums are Spark's streaming state, which grows with positions and not with movements. Each
-    batch gives the new totals of the positions that it changed, so storing it twice does no harm.
+    batch adds the new totals of the positions that it changed to stock_on_hand, where a position's current
+    row is the one with most movements. So storing a batch twice does no harm.
     """
     mart = Mart(spark, raw_dir, mart_dir, settings)
-    table = mart.table("stock_on_hand")
+    stock = ChangeLog(mart.table("stock_on_hand"), lambda rows: first_per_key(rows, POSITION, [F.desc("movements")]))
     positions = (
         mart.raw.stream("goods_movements", batch_bytes)
         .where(mart.raw.is_live() & F.isnotnull("werks") & is_filled("matnr"))
@@ -42,9 +43,5 @@ def stream_stock_on_hand(
             F.max(erp_date("budat_mkpf")).alias("last_posted_on"),
         )
     )
-
-    def apply(changed: DataFrame, progress: Progress) -> None:
-        table.upsert(materialize(changed, spark), POSITION, progress=progress)
-
-    drain(mart, "stock_on_hand", positions, apply, mode="update")
-    return table.read()
+    drain(mart, "stock_on_hand", positions, stock.add, mode="update")
+    return stock.read()
