@@ -65,14 +65,16 @@ def lookup(
         return facts.join(F.broadcast(dimension), matches, how).drop(*hidden.values())
     # Ordinary keys are all in lane 0. It is computed, since Spark would drop a constant from the join keys.
     lanes, own_lane = F.lit(1), F.pmod(F.hash(*hidden.values()), 1)
+    helpers = list(hidden.values())
     if hot is not None:
         first, lanes, own_lane = next(iter(pairs)), F.coalesce("_lanes", lanes), F.col("_lane")
         facts = lookup(facts, hot, {"_hot": pairs[first]}, spread=spread)
         dimension = lookup(dimension, hot, {"_hot": hidden[first]})
         dimension = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
+        helpers += ["_lanes", "_lane"]
     lanes = F.when(all_present(*pairs.values()), lanes).otherwise(NULL_KEY_LANES)
     matches.append(F.pmod(F.hash(*(spread or pairs.values())), lanes) == own_lane)
-    return facts.join(dimension, matches, how).drop("_lanes", "_lane", *hidden.values())
+    return facts.join(dimension, matches, how).drop(*helpers)
 
 
 @dataclass(frozen=True)
