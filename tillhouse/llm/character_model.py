@@ -6,7 +6,8 @@ from math import log
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tallies import END_OF_TEXT, count_words
+from tillhouse.llm.steps import LeanSteps
+from tillhouse.llm.tallies import END_OF_TEXT, count_words, most_frequent
 from tillhouse.llm.words import plain_words
 
 ORDER = 5
@@ -50,5 +51,6 @@ def fit_character_model(docs: DataFrame, max_ngrams: int = 200_000) -> Character
     counts = words
     for ngrams in (longest, endings):
         counts = counts.withColumn("ngram", F.explode(ngrams)).groupBy("ngram").agg(F.sum("total").alias("total"))
-    kept = counts.orderBy(F.desc("total"), F.length("ngram"), "ngram").limit(max_ngrams).toArrow()
+    with LeanSteps(docs.sparkSession) as steps:
+        kept = most_frequent(steps.write(counts), max_ngrams)
     return CharacterModel(dict(zip(kept["ngram"].to_pylist(), kept["total"].to_pylist())))

@@ -1,6 +1,8 @@
-"""Summing counts within a task, so that far fewer rows cross to the JVM and into the shuffle."""
+"""Counting over a corpus. Tasks sum first, so that far fewer rows cross to the JVM and into the shuffle."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +32,17 @@ def count_words(docs: DataFrame, split: Callable[[pa.Array], Words]) -> DataFram
     return tallies.groupBy("word").agg(F.sum("total").alias("total"))
 
 
+def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """Collect the rows whose `total` is above the lowest cut, on a fine logarithmic scale, that leaves at most `limit`.
+
+    Sorting for the top rows would instead send `limit` rows from every partition to a single task.
+    """
+    level = F.floor(16 * F.log2("total"))
+    levels = sorted(counts.groupBy(level).count().collect(), reverse=True)
+    fitting = [own for (own, _), rows in zip(levels, accumulate(rows for _, rows in levels)) if rows <= limit]
+    return counts.where(level >= min(fitting, default=math.inf)).toArrow()
+
+
 def summed(tables: Iterable[pa.Table], keys: list[str]) -> Iterator[dict]:
     """Sum all other columns by key. Memory is bounded, so a key may come out more than once."""
     held, rows = [], 0
