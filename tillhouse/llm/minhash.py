@@ -27,7 +27,7 @@ class Similarity:
 
     A signature has `chunks` chunks of `chunk_size` symbols, each `bits` (at most 16) bits of one minimum. Two
     signatures that differ in at most `max_distance` symbols differ in at most `chunk_errors` symbols of some
-    chunk. With the defaults, a pair at exactly 80% exceeds that distance once in 10,000 times, and one at 85%
+    chunk. With the defaults, a pair at exactly 80% exceeds that distance once in 8,000 times, and one at 85%
     once in 30 million. A lower `min_percent` needs more and shorter chunks.
     """
 
