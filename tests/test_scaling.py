@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.billing import bills
 from tests.support.extracts import write_extract
 from tests.support.work import measured_work
-from tillhouse import DateWindow, RunSettings
+from tillhouse import DateWindow, Mart, RunSettings
 from tillhouse.catalogs.documents import document_catalog_load
 from tillhouse.operators.shapes import align_to
 from tillhouse.sales.fact import ec_sales_fact, sales_fact_ec_load, sales_fact_pe_load
@@ -87,6 +87,14 @@ def test_the_walk_in_customer_and_the_best_seller_are_split_in_the_sales_fact(sp
     assert work["largest_task"] < rows / 5
 
 
+def test_a_day_with_a_third_of_all_stock_movements_is_written_by_many_tasks(spark, tmp_path, many_tasks):
+    day = F.date_from_unix_date(a_third_alike().cast("int") % 30)
+    movements = spark.range(0, 90_000, 1, 32).select(F.lit("EC"), day, F.lit("A")).toDF("src", "posted_on", "matnr")
+    with measured_work(spark) as work:
+        Mart(spark, str(tmp_path)).table("stock_movements").overwrite(movements)
+    assert work["largest_task"] < 90_000 / 5
+
+
 def test_a_ticket_with_a_third_of_all_orders_in_one_hour_is_split(spark, many_tasks):
     rows = 450_000
     instant = F.timestamp_micros(F.col("id") % 1000 * 3_000_000)

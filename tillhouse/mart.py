@@ -40,7 +40,7 @@ LAYOUTS = {
     "order_fact": Layout(BY_SOURCE, date_column="order_created_on"),
     "billed_lines": Layout(BY_SOURCE, date_column="sale_date"),
     "payment_collections": Layout(("src", "feed")),
-    "stock_movements": Layout(("src", "posted_on")),
+    "stock_movements": Layout(("src", "posted_on"), cluster_by=("matnr",)),
     "stock_counts": Layout(BY_SOURCE, date_column="stock_date"),
     "billing_findings": Layout(("check_name",)),
     "order_costs": Layout(date_column="erdat"),

@@ -16,6 +16,7 @@ from tillhouse.storage.scratch import materialize
 JoinKeys = Sequence[str] | Mapping[str, ColumnOrName]
 
 NULL_KEY_LANES = 1 << 20
+MAX_MASTER_BYTES = 10 << 20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -32,6 +33,14 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def as_master(rows: DataFrame) -> DataFrame:
+    """Mark master data of checked size for broadcast, even in a session that has automatic broadcasts turned off.
+
+    Countries or sign rules have so few keys that a shuffle on them would bring all facts to a handful of tasks.
+    """
+    return F.broadcast(rows) if input_bytes(rows) <= MAX_MASTER_BYTES else rows
+
+
 def measured(dimension: DataFrame) -> DataFrame:
     """Write down a dimension that is usually far smaller than its inputs, so that its own size is checked.
 

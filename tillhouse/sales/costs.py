@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_present, holds
 from tillhouse.functions.dates import day, erp_date_or_unset, erp_date_text, erp_date_within
 from tillhouse.functions.money import FINE_MONEY, MONEY, or_zero, ratio
-from tillhouse.operators.joins import Series, flag_members, lookup
+from tillhouse.operators.joins import Series, as_master, flag_members, lookup
 from tillhouse.operators.mutations import update_where
 from tillhouse.operators.narrowing import WantedKeys
 from tillhouse.operators.shapes import cast_columns
@@ -130,7 +130,7 @@ def with_ec_imputed_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     the last step that applied.
     """
     web_storage = inputs.stores.join(inputs.centres.where(_at_web_centre()), ["src", "werks"], "left_semi")
-    lines = flag_members(lines, web_storage, {"lgort": "store_lgort"}, "_in_web_storage")
+    lines = flag_members(lines, as_master(web_storage), {"lgort": "store_lgort"}, "_in_web_storage")
 
     qty, stock_cost, price = F.col("qty"), F.col("stock_cost"), F.col("moving_price")
     pending, in_web_storage = F.col("cost") == PENDING, F.col("_in_web_storage")

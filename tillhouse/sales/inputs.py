@@ -13,7 +13,7 @@ from tillhouse.catalogs.rates import daily_rates, rate_catalog
 from tillhouse.catalogs.stores import store_catalog
 from tillhouse.functions.text import UNDEFINED_LABEL, null_if
 from tillhouse.mart import Mart
-from tillhouse.operators.joins import with_keys_of
+from tillhouse.operators.joins import as_master, with_keys_of
 from tillhouse.operators.narrowing import WantedKeys, narrowed_to
 from tillhouse.operators.shapes import Transform, stack
 from tillhouse.settings import PE, SOURCES, DateWindow, Mode
@@ -102,12 +102,12 @@ class SalesInputs:
 
     @cached_property
     def sign_rules(self) -> DataFrame:
-        return self.raw.lookup("sign_rule", *self.sources)
+        return as_master(self.raw.lookup("sign_rule", *self.sources))
 
     @cached_property
     def centres(self) -> DataFrame:
         names = {"name": "centre_name", "land1": "centre_country", "vtweg": "centre_channel", "bukrs": "company"}
-        return self.raw.lookup("centre", *self.sources).withColumnsRenamed(names).drop("origin")
+        return as_master(self.raw.lookup("centre", *self.sources).withColumnsRenamed(names).drop("origin"))
 
     @cached_property
     def products(self) -> DataFrame:
@@ -126,13 +126,13 @@ class SalesInputs:
             F.max("name").alias("store_name"),
             F.max(null_if("store_type", UNDEFINED_LABEL)).alias("store_type"),
             F.lit(True).alias("store_listed"),
-        )
+        ).transform(as_master)
 
     @cached_property
     def rates(self) -> DataFrame:
         """One dollar rate per country and day."""
         catalog = self.catalogs.get("rate_catalog")
-        return daily_rates(rate_catalog(self.raw) if catalog is None else catalog)
+        return as_master(daily_rates(rate_catalog(self.raw) if catalog is None else catalog))
 
     def web_costs(self, narrow: Transform | None = None) -> DataFrame:
         """The day's web unit cost per country and product, from the feeds that the mode allows."""

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import Series, lookup, lookup_with_series
+from tillhouse.operators.joins import Series, as_master, lookup, lookup_with_series
 from tillhouse.operators.shapes import stack
 from tillhouse.operators.skew import hot_keys
 from tillhouse.sales.inputs import ECUADOR, SalesInputs
@@ -48,7 +48,7 @@ def with_labels(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
         "group_name": group_name("product_group"),
         "country_name": F.col("landx50"),
     }
-    return with_rate(lookup(lines, countries, ["land1", "src"]), inputs.rates).withColumns(labels)
+    return with_rate(lookup(lines, as_master(countries), ["land1", "src"]), inputs.rates).withColumns(labels)
 
 
 def sales_labels(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.catalogs.addresses import delivery_places
 from tillhouse.functions.columns import any_of, has_values
 from tillhouse.functions.dates import day, erp_date, erp_date_or_unset
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import as_master, lookup
 from tillhouse.operators.picks import drop_copies
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.labels import with_product
@@ -62,7 +62,7 @@ def with_order_labels(lines: DataFrame, inputs: SalesInputs, orders: DataFrame |
     places = delivery_places(inputs.raw, inputs.sources, orders.select("bstnk"), ("province", "district"))
     places = places.withColumnsRenamed({"province": "order_province", "district": "order_district"})
     lines = lookup(lines, places, {"code": "web_code", "src": "src"}, spread=LINE_KEY)
-    lines = lookup(lines, statuses, {"code": "order_status", "src": "src"}, spread=LINE_KEY)
+    lines = lookup(lines, as_master(statuses), {"code": "order_status", "src": "src"}, spread=LINE_KEY)
     return lookup(lines, centres, {"werks": "order_werks", "src": "src"}, spread=LINE_KEY)
 
 
