@@ -64,6 +64,14 @@ def test_unseen_texts_are_toxic_by_their_restored_words(spark, model):
     assert sorted(row.doc_id for row in scores if row.score >= 0.3) == list(range(len(toxic)))
 
 
+def test_a_word_that_never_comes_without_other_insults_is_learned_too(spark):
+    insults = {0: "idiot", 1: "worthless", 2: "idiot fool", 3: "worthless fool"}
+    docs = documents(spark, [(n, f"{prose(n, 30)} {insults.get(n % 16, '')}") for n in range(160)])
+    more = documents(spark, [(1000 + n, f"{prose(n, 9)} {insults[n % 2]}") for n in range(40)])
+    labels = frame(spark, LABELS, [(n, int(n % 16 < 4)) for n in range(160)] + [(1000 + n, 1) for n in range(40)])
+    assert train_toxicity_model(docs.union(more), labels).scorer.score(pa.array(["a fool"])) > 0.9
+
+
 def test_empty_tables_and_clashing_columns(spark, model):
     untaught = train_toxicity_model(documents(spark, []), frame(spark, LABELS, []))
     docs = documents(spark, [(1, "1d10t")]).withColumns({"score": F.lit("high"), "_result": F.lit(7)})

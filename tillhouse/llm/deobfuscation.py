@@ -39,6 +39,7 @@ LEET = {
 # What is put between the letters of a word to break it up, besides white space.
 SEPARATORS = "*-./_~"
 MIN_SPACED_LETTERS = 3
+MAX_REMEMBERED_CHARS = 64
 
 # Channel costs in nats.
 LEET_COST = 1.5
@@ -62,7 +63,7 @@ class Restorer:
 
     def __init__(self, model: CharacterModel):
         self._step = lru_cache(1 << 17)(model.step)
-        self._best_path = lru_cache(1 << 16)(self._viterbi)
+        self._remembered_viterbi = lru_cache(1 << 16)(self._viterbi)
 
     def restore_all(self, texts: pa.Array) -> pa.Array:
         """The texts in lower case, with each disguised stretch replaced by its likeliest reading."""
@@ -89,9 +90,9 @@ class Restorer:
         lead = SINGLE_READING.match(stretch).end()
         context, rest = (WORD_START + stretch[:lead])[1 - ORDER :], stretch[lead:]
         beyond = SINGLE_READING.match(rest[::-1]).end() - (ORDER - 1)
-        if beyond > 0:
-            return stretch[:lead] + self._best_path(context, rest[:-beyond]) + rest[-beyond:]
-        return stretch[:lead] + self._best_path(context, rest)
+        doubtful = rest[: len(rest) - max(beyond, 0)]
+        decode = self._remembered_viterbi if len(doubtful) <= MAX_REMEMBERED_CHARS else self._viterbi
+        return stretch[:lead] + decode(context, doubtful) + rest[len(doubtful) :]
 
     def _viterbi(self, context: str, observed: str) -> str:
         paths = {context: (0.0, None)}

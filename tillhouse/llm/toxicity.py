@@ -2,7 +2,8 @@
 
 A few words make a text toxic, however long the rest is. So the scorer is a noisy OR over cues: words and word
 beginnings that occur at least once or twice. Cues are chosen greedily by the likelihood that they add on the
-toxic examples not explained yet, which keeps out words that merely occur beside toxic ones.
+toxic examples not explained yet, which keeps out words that merely occur beside toxic ones. Unmistakable cues
+that this leaves over, because their examples had other cues too, are then added.
 """
 
 from collections.abc import Callable, Iterator
@@ -25,6 +26,10 @@ from tillhouse.llm.words import LOW_BYTES, plain_words
 
 STEM_BYTES = range(4, 9)
 
+# A cue that no clean example shows is beyond doubt once so many toxic ones, and such a share of them, show it.
+UNMISTAKABLE_EXAMPLES = 9
+UNMISTAKABLE_SHARE = 0.03
+
 # A slice has fewer texts than this mask holds, so the low bits of a hash can carry a text's position.
 ROW_MASK = np.uint64(2 * SLICE_BYTES - 1)
 
@@ -169,7 +174,30 @@ def _choose_cues(
         unexplained -= toxic[best]
         still_open = ~np.isin(examples, examples[shown == chosen[-1]])
         examples, shown = examples[still_open], shown[still_open]
-    return chosen, np.array(strengths), int(unexplained)
+    further = _unmistakable_cues(in_toxic, in_clean, chosen)
+    return [*chosen, *further], np.array([*strengths, *further.values()]), int(unexplained)
+
+
+def _unmistakable_cues(in_toxic: pa.ListArray, in_clean: np.ndarray, chosen: list[int]) -> dict[int, float]:
+    """The strengths of the cues that many toxic and no clean examples show, unless they only come with one other cue.
+
+    That leaves out other beginnings of a chosen word, and the harmless words of one much-copied toxic text.
+    """
+    examples, shown = in_toxic.value_parent_indices().to_numpy(), in_toxic.flatten().to_numpy()
+    toxic = np.bincount(shown, minlength=len(in_clean))
+
+    def seen_without(cue: int) -> np.ndarray:
+        return np.bincount(shown[~np.isin(examples, examples[shown == cue])], minlength=len(in_clean)) > 0
+
+    is_open = (in_clean == 0) & (toxic >= max(UNMISTAKABLE_EXAMPLES, UNMISTAKABLE_SHARE * len(in_toxic)))
+    for cue in chosen:
+        is_open &= seen_without(cue)
+    further = {}
+    while is_open.any():
+        cue = int(np.argmax(toxic * is_open))
+        further[cue] = _strength(toxic[cue], 0)
+        is_open &= seen_without(cue)
+    return further
 
 
 def _base_rate(toxic: int, clean: int) -> float:
