@@ -7,7 +7,7 @@ window is routed to the one shard that can settle it:
 - A window's anchor is the least hash of its short word runs, so equal windows have equal anchors.
 - An anchor belongs to the earliest block of a document that has it. That block's passages with shared anchors
   are a reference shard, and all later passages with those anchors are streamed through its automaton.
-- A window that the shard lacks can still equal another such window. These go round again with the whole
+- A window that the shard lacks can still equal another such window. These are routed again with the whole
   window as their anchor, which settles all of them unless hashes collide.
 
 Hashes only route; what is removed is decided on the words themselves. The automata of the most wanted shards are

@@ -13,12 +13,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tillhouse.llm.arrays import offsets_of
+from tillhouse.llm.tasks import slices
 from tillhouse.llm.words import is_space, text_bytes
 
 # Each call hashes the remembered words again, so it should bring about as many words of its own.
 ENCODE_BYTES = 3 << 20
 REMEMBERED_WORDS = 400_000
 REMEMBERED_BYTES = 32 << 20
+# The library needs some hundred bytes for each byte that it encodes in one call.
+NEW_WORD_BYTES = 1 << 13
 
 # Tokenizers that add a leading space, or merge across the end of a word, encode this differently in pieces.
 PROBE = "It's of the end.\n\nA  b,\tc!\r\n12 345\n x; \n"
@@ -102,10 +105,10 @@ class Encoder:
     def _spellings(self) -> pa.Array:
         return pa.array(map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size())), pa.string())
 
-    def _encode_each(self, words: pa.Array, at_once: int = 1024) -> pa.ListArray:
+    def _encode_each(self, words: pa.Array) -> pa.ListArray:
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for first in range(0, len(words), at_once):
-            part = words[first : first + at_once].to_numpy(zero_copy_only=False).tolist()
+        for chosen in slices(words, NEW_WORD_BYTES):
+            part = words[chosen].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
             counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(part)))
