@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.session import fit_shuffles_to
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "labels": "doc_id long, toxic long",
@@ -15,7 +17,7 @@ DOCUMENT = ["rank", "text_hash"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return fit_shuffles_to(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
 
 def whole_text() -> Column:
