@@ -25,6 +25,7 @@ from tillhouse.reports.sketches import (
     approx_ticket_quantiles,
     estimate_buyers,
 )
+from tillhouse.settings import SAMPLE_TODAY
 from tillhouse.statements import statement
 
 INVOICED = f"(SELECT * FROM ({statement('headed_lines')}) WHERE vbtyp = 'M' AND sale_date IS NOT NULL)"
@@ -94,7 +95,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, large, mart):
         FROM {INVOICED} WHERE werks IS NOT NULL GROUP BY ALL
     """)
     units = {row[:3]: row[3] for row in weekly}
-    rows = store_demand_forecast(spark, large.folder, mart.folder).collect()
+    rows = store_demand_forecast(spark, large.folder, mart.folder, today=SAMPLE_TODAY).collect()
     assert len(rows) == 8 * len({key[:2] for key in units if key[2] < date(2023, 3, 6)})
     assert all(row.actual == units.get(row[:3], 0) and 0 <= row.forecast < math.inf for row in rows)
     error = sum(abs(row.forecast - float(row.actual)) for row in rows)
@@ -120,7 +121,7 @@ def test_estimated_costs_beat_a_flat_share(spark, sample, tmp_path):
             cost IS NOT NULL AND year(sale_date) < 2023 AS trains
         FROM ({statement("headed_lines")}) WHERE src = 'EC' AND kzwi1 <> 0 AND sale_date IS NOT NULL
     )"""
-    estimates = missing_cost_model(spark, sample.folder, str(tmp_path))
+    estimates = missing_cost_model(spark, sample.folder, str(tmp_path), today=SAMPLE_TODAY)
     others = f"SELECT vbeln, posnr, if(cost IS NULL, 'IMPUTE', 'TEST'), gross, cost FROM {lines} WHERE NOT trains"
     assert_rows(estimates.drop("estimate"), sample.rows(others))
     [(share,)] = sample.rows(f"SELECT sum(cost) / sum(gross) FROM {lines} WHERE trains")
@@ -141,7 +142,7 @@ def test_declines_are_told_apart_and_the_stored_model_scores_alike(spark, large,
         WHERE transaction_type = 'SALE' AND transaction_status IN ('APPROVAL', 'DECLINED') AND created IS NOT NULL
         GROUP BY 1
     )"""
-    scored = payment_decline_model(spark, large.folder, mart.folder)
+    scored = payment_decline_model(spark, large.folder, mart.folder, today=SAMPLE_TODAY)
     held_out = large.rows(f"SELECT transaction_id, declined FROM {attempts} WHERE NOT trains")
     assert_rows(scored.drop("probability"), held_out)
     [(rate,)] = large.rows(f"SELECT avg(declined::INT) FROM {attempts} WHERE trains")
@@ -160,7 +161,7 @@ def test_declines_are_told_apart_and_the_stored_model_scores_alike(spark, large,
 @pytest.mark.parametrize("size", ["sample", "large"])
 def test_segments_are_tight_and_can_be_assigned_again(spark, request, tmp_path, size):
     extract = request.getfixturevalue(size)
-    segmented = customer_segments(spark, extract.folder, str(tmp_path))
+    segmented = customer_segments(spark, extract.folder, str(tmp_path), today=SAMPLE_TODAY)
     habits = f"""
         SELECT src, kunag, DATE '2023-04-30' - max(sale_date), count(DISTINCT vbeln), sum(abs(coalesce(fkimg, 0)))
         FROM {IDENTIFIED} WHERE sale_date <= '2023-04-30' GROUP BY ALL
