@@ -54,6 +54,21 @@ def test_predictions_sum_to_one_and_ignore_later_tokens(flat):
     assert probabilities[:, 0, 4] != pytest.approx(probabilities[:, 1, 4])
 
 
+@pytest.mark.parametrize("scale", [1, 4], ids=["mild", "overflowing"])
+def test_batched_attention_equals_the_textbook_formula(flat, scale):
+    def log_softmax(values):
+        return values - np.logaddexp.reduce(values)
+
+    weights, inputs = TINY.unpack(scale * flat), np.array([1, 2, 3, 2, 6])
+    embedded, expected = weights.embedding[inputs] + weights.position, []
+    for seen in (embedded[: position + 1] for position in range(2, 5)):
+        attention = np.exp(log_softmax((seen @ weights.key) @ (seen[-1] @ weights.query) / TINY.width**0.5))
+        expected.append(log_softmax((seen[-1] + attention @ seen @ weights.value) @ weights.output + weights.bias))
+    network = Pass(TINY.unpack(np.float32(scale * flat)), inputs[None], skip=2)
+    found = np.concatenate([network.log_probabilities(np.full((1, 3), target)) for target in range(3)]).T
+    assert np.exp(found) == pytest.approx(np.exp(expected), abs=1e-4)
+
+
 def test_overlapping_windows_score_each_token_once():
     lengths = [1, 2, 5, 6, 8, 9, 2000]
     packed = pa.array([np.arange(length, dtype="<u2").tobytes() for length in lengths])

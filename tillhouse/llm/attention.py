@@ -1,22 +1,27 @@
 """A small causal self-attention network in numpy, which predicts the class of each next token.
 
-It is one masked attention layer with a residual connection, between an embedding and a softmax. Many windows
-are computed at once, as batched matrix products.
+It is one layer of masked, scaled dot-product attention with a residual connection, between an embedding and a
+softmax. Many windows are computed at once, as batched matrix products.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from math import prod
+from functools import cache
+from math import gcd, log, prod
 from typing import NamedTuple
 
 import numpy as np
 
-# Exponents are kept within this bound, which float32 can sum, instead of subtracting each row's maximum.
-MAX_EXPONENT = 30.0
+LOG2_E = 1 / log(2)
+# Sums of exponentials within this factor of 1 lose nothing in float32.
+SAFE_TOTAL = 1e20
+# BLAS multiplies so many narrow rows at a time without copying them first, which is twice as fast.
+ROWS_PER_PRODUCT = 768
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The network's size. Each scoring window after a text's first repeats `overlap` tokens as context."""
+    """The network's size, with an even width. Each scoring window after a text's first repeats `overlap` tokens."""
 
     context: int = 16
     overlap: int = 4
@@ -61,54 +66,64 @@ class Weights(NamedTuple):
 
 
 class Pass:
-    """The network's activations for a batch of windows, given the embedding row at each position."""
+    """The network's activations for a batch of windows, given the embedding row at each position.
 
-    def __init__(self, weights: Weights, inputs: np.ndarray):
+    The first `skip` positions of each window are only attended to, and predict nothing.
+    """
+
+    def __init__(self, weights: Weights, inputs: np.ndarray, skip: int = 0):
         self._weights, self._inputs = weights, inputs
         self._embedded = embedded = weights.embedding.take(inputs, axis=0)
         embedded += weights.position
-        self._queries, self._keys, self._values = (
-            _project(embedded, matrix) for matrix in (weights.query, weights.key, weights.value)
-        )
-        self._attention = attention = _exponentiate(self._queries @ _transposed(self._keys))
-        attention *= np.tri(inputs.shape[1], dtype=attention.dtype)
-        attention *= 1 / _row_sums(attention)
-        self._hidden = attention @ self._values
-        self._hidden += embedded
-        logits = _project(self._hidden, weights.output)
-        logits += np.tile(weights.bias, (inputs.shape[1], 1))
-        self._odds = _exponentiate(logits)
-        self._total_odds = _row_sums(self._odds)
+        # A query meets a key only through this product, so the embeddings themselves can serve as keys.
+        self._scaling = embedded.shape[-1] ** -0.5
+        self._affinity, self._keys = self._scaling * weights.query @ weights.key.T, _transposed(embedded).copy()
+        queries = _project(embedded, LOG2_E * self._affinity)[:, skip:]
+        ones, earlier = _ones_and_causal_mask(inputs.shape[1], embedded.dtype)
+        self._attention, totals = _softmax_terms(lambda: queries @ self._keys, ones, earlier[skip:])
+        self._attention /= totals
+        self._attended = self._attention @ embedded
+        self._hidden = hidden = _project(self._attended, weights.value)
+        hidden += embedded[:, skip:]
+        # The bias enters as a factor on each class's odds, which spares the widest array a pass.
+        self._prior = np.exp(weights.bias)
+        self._odds, totals = _softmax_terms(lambda: _project(hidden, LOG2_E * weights.output), self._prior[:, None])
+        self._totals = totals[..., 0]
 
     def log_probabilities(self, targets: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of the target class at each position."""
-        return np.log(self._odds.take(self._places(targets)) / self._total_odds[..., 0])
+        odds = np.maximum(self._odds.take(self._places(targets)), np.finfo(self._odds.dtype).tiny)
+        return np.log(odds) - np.log(self._totals) + self._weights.bias.take(targets)
 
     def gradient(self, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
-        """The flat gradient of the mean cross entropy over the counted positions."""
-        weights, embedded = self._weights, self._embedded
-        share = counted.astype(embedded.dtype) / embedded.dtype.type(counted.sum())
-        logits = self._odds * (share[..., None] / self._total_odds)
-        logits.ravel()[self._places(targets)] -= share
-        hidden = _project(logits, weights.output.T)
-
-        values = _transposed(self._attention) @ hidden
-        scores = hidden @ _transposed(self._values)
-        scores -= _row_sums(scores * self._attention)
-        scores *= self._attention
-        queries, keys = scores @ self._keys, _transposed(scores) @ self._queries
-        for upstream, matrix in ((queries, weights.query), (keys, weights.key), (values, weights.value)):
-            hidden += _project(upstream, matrix.T)
-
-        cells = np.arange(weights.embedding.size).reshape(weights.embedding.shape).take(self._inputs, axis=0)
+        """The flat gradient of the mean cross entropy over the counted positions. It uses up a pass without `skip`."""
+        weights, embedded, attention = self._weights, self._embedded, self._attention
+        # The logits' gradient is odds * prior * scale. The two factors are applied to narrower arrays instead.
+        odds, scale = self._odds, counted / (self._totals * int(np.count_nonzero(counted)))
+        odds.ravel()[self._places(targets)] -= self._totals / self._prior.take(targets)
+        scales = np.repeat(scale, embedded.shape[-1]).reshape(embedded.shape)
+        output = _outer_sum(self._hidden * scales, odds) * self._prior
+        hidden = _project(odds, (weights.output * self._prior).T)
+        hidden *= scales
+
+        value, attended = _outer_sum(self._attended, hidden), _project(hidden, weights.value.T)
+        scores = attended @ self._keys
+        scores -= _project(scores * attention, np.ones_like(attention[0]))
+        scores *= attention
+        queries = scores @ embedded
+        affinity = self._scaling * _outer_sum(embedded, queries)
+        hidden += _transposed(attention) @ attended
+        hidden += _project(queries, self._affinity.T)
+        hidden += _project(_transposed(scores) @ embedded, self._affinity)
+
         parts = Weights(
-            embedding=np.bincount(cells.ravel(), hidden.ravel(), weights.embedding.size),
+            embedding=_sum_by_row(hidden, self._inputs, len(weights.embedding)),
             position=hidden.sum(axis=0),
-            query=_outer_sum(embedded, queries),
-            key=_outer_sum(embedded, keys),
-            value=_outer_sum(embedded, values),
-            output=_outer_sum(self._hidden, logits),
-            bias=logits.sum(axis=0).sum(axis=0),
+            query=affinity @ weights.key,
+            key=affinity.T @ weights.query,
+            value=value,
+            output=output,
+            bias=(scale.ravel() @ odds.reshape(scale.size, -1)) * self._prior,
         )
         return np.concatenate([part.ravel() for part in parts], dtype=embedded.dtype)
 
@@ -134,26 +149,59 @@ class Adam:
         self._flat -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
 
 
-def _flat_rows(values: np.ndarray) -> np.ndarray:
-    return values.reshape(-1, values.shape[-1])
+def _stacked(values: np.ndarray) -> np.ndarray:
+    return values.reshape(-1, gcd(values.size // values.shape[-1], ROWS_PER_PRODUCT), values.shape[-1])
 
 
 def _project(values: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_flat_rows(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
-
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Sums along the last axis. For short rows a matrix product is several times faster than `sum`."""
-    return _project(values, np.ones((values.shape[-1], 1), values.dtype))
+    return (_stacked(values) @ np.ascontiguousarray(matrix)).reshape(*values.shape[:-1], -1)
 
 
 def _outer_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return _flat_rows(first).T @ _flat_rows(second)
+    return (_transposed(_stacked(first)) @ _stacked(second)).sum(axis=0)
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
     return matrices.transpose(0, 2, 1)
 
 
-def _exponentiate(values: np.ndarray) -> np.ndarray:
-    return np.exp(np.clip(values, -MAX_EXPONENT, MAX_EXPONENT, out=values), out=values)
+def _sum_by_row(vectors: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Add each vector to its row. Numpy scatters one number at a time, so pairs of them go as complex numbers."""
+    pairs = vectors.view(np.result_type(vectors, 1j))
+    sums = np.zeros((n_rows, pairs.shape[-1]), pairs.dtype)
+    np.add.at(sums.ravel(), _cell_numbers(sums.shape).take(rows, axis=0).ravel(), pairs.ravel())
+    return sums.view(vectors.dtype)
+
+
+@cache
+def _ones_and_causal_mask(positions: int, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    return np.ones((positions, positions), dtype), np.tri(positions, dtype=dtype)
+
+
+@cache
+def _cell_numbers(shape: tuple[int, int]) -> np.ndarray:
+    return np.arange(prod(shape)).reshape(shape)
+
+
+def _softmax_terms(
+    exponents: Callable[[], np.ndarray], summing: np.ndarray, mask: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Two to the power of each unmasked exponent, up to a factor per row, and each row's product with `summing`.
+
+    Finding the rows' maxima would cost more than all the rest, so only rows with unsafe sums have theirs subtracted.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        terms = exponents()
+        np.exp2(terms, out=terms)
+        if mask is not None:
+            terms *= mask
+        totals = _project(terms, summing)
+    if 1 / SAFE_TOTAL < totals.min() and totals.max() < SAFE_TOTAL:
+        return terms, totals
+    unsafe = ~((1 / SAFE_TOTAL < totals[..., 0]) & (totals[..., 0] < SAFE_TOTAL))
+    rows = exponents()[unsafe]
+    if mask is not None:
+        rows[mask[unsafe.nonzero()[1]] == 0] = -np.inf
+    terms[unsafe] = rows = np.exp2(rows - rows.max(axis=-1, keepdims=True))
+    totals[unsafe] = rows @ summing
+    return terms, totals

@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +35,14 @@ PHASES = ((1 / 8, 0.02), (1.0, 0.01))
 
 
 class Windows(NamedTuple):
-    """A batch of context windows: their texts, each position's token and the one before, and where they score."""
+    """A batch of context windows: their texts and input tokens, and the tokens predicted after `skip` positions.
+
+    `counted` is false where a window runs past the end of its text.
+    """
 
     texts: np.ndarray
     previous: np.ndarray
+    skip: int
     tokens: np.ndarray
     counted: np.ndarray
 
@@ -55,7 +60,7 @@ class LanguageModel:
     def log10_probabilities(self, packed: pa.Array) -> np.ndarray:
         weights, totals = self.architecture.unpack(self.flat_weights), np.zeros(len(packed))
         for batch in context_windows(packed, self.architecture.context, self.architecture.overlap):
-            network = Pass(weights, self.embedding_rows.take(batch.previous))
+            network = Pass(weights, self.embedding_rows.take(batch.previous), batch.skip)
             scores = network.log_probabilities(self.classes.take(batch.tokens)) + self.log_shares.take(batch.tokens)
             totals += np.bincount(batch.texts, np.einsum("ij,ij->i", scores, batch.counted), len(packed))
         return totals / np.log(10)
@@ -96,17 +101,21 @@ def score_texts(encoded: DataFrame, model: LanguageModel) -> DataFrame:
 def context_windows(packed: pa.Array, context: int, overlap: int, shuffle: bool = False) -> Iterator[Windows]:
     """Windows that score each token once. All but a text's first begin with `overlap` tokens that are only context."""
     ids, offsets = unpack_ids(packed)
-    lengths, stride, steps = np.diff(offsets), context - overlap, np.arange(context)
+    lengths, stride = np.diff(offsets), context - overlap
     # Every text ends with the end id, which thereby also stands before each text's first token.
-    previous = np.roll(ids, 1)
+    windows = sliding_window_view(np.pad(ids, (1, context), "wrap" if len(ids) else "constant"), context + 1)
     counts = np.maximum(-((overlap - lengths) // stride), lengths > 0)
     texts, starts = np.repeat(np.arange(len(lengths)), counts), stride * ranges(np.zeros_like(counts), counts)
     order = np.random.default_rng(0).permutation(len(texts)) if shuffle else np.arange(len(texts))
-    for part in np.array_split(order, -(-len(order) // WINDOWS_AT_ONCE)) if len(order) else ():
-        own, start = texts[part, None], starts[part, None]
-        at = offsets[own] + start + steps
-        counted = (at < offsets[own + 1]) & ((steps >= overlap) | (start == 0))
-        yield Windows(texts[part], previous.take(at, mode="clip"), ids.take(at, mode="clip"), counted)
+    skips = np.minimum(starts[order], overlap)
+    for skip in sorted({0, overlap}):
+        alike = order[skips == skip]
+        for first in range(0, len(alike), WINDOWS_AT_ONCE):
+            part = alike[first : first + WINDOWS_AT_ONCE]
+            own, start = texts[part], starts[part]
+            tokens = windows[offsets[own] + start]
+            counted = np.arange(skip, context) < (lengths[own] - start)[:, None]
+            yield Windows(own, tokens[:, :-1], skip, tokens[:, skip + 1 :], counted)
 
 
 def _subword_counts(word_counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
@@ -129,7 +138,7 @@ def _untrained(counts: np.ndarray, spellings: Sequence[bytes], architecture: Arc
     """The unigram model. Frequent tokens get embeddings of their own, and the others share their class's."""
     by_spelling = np.array(sorted(range(len(spellings)), key=spellings.__getitem__))
     shares = counts[by_spelling] / counts.sum()
-    classes = np.empty(len(counts), np.int64)
+    classes = np.empty(len(counts), np.uint16)
     classes[by_spelling] = (np.cumsum(shares) - shares / 2) * architecture.classes
     class_counts = np.bincount(classes, counts, architecture.classes)
     frequent = np.argsort(-counts, kind="stable")[: architecture.embeddings - architecture.classes]

@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.llm.arrays import offsets_of, run_starts
 from tillhouse.storage.scratch import new_scratch
 
 # The arrays made from this much text stay in the processor's cache.
 SLICE_BYTES = 1 << 19
 
+# The JVM and Python each hold several batches per task outside the heap, so Spark's default is too large for texts.
+BATCH_BYTES_OPTION, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "6m"
+
 
 @cache
-def ship_library(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+    _send_library(spark)
+
+
+def _send_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, so that it needs installing only where the application starts."""
     package = Path(__file__).parents[1]
     if not package.is_dir():
@@ -38,8 +48,7 @@ def ship_library(spark: SparkSession) -> None:
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Ranges of consecutive texts or lists of about `size` bytes or elements. No value is ever divided."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    filled = np.cumsum(measure(values).fill_null(0).to_numpy().astype(np.int64) + 1) // size
-    firsts = np.flatnonzero(np.diff(filled, prepend=-1)).tolist()
+    firsts = run_starts(offsets_of(measure(values).fill_null(0).to_numpy() + 1)[:-1] // size).tolist()
     return map(slice, firsts, [*firsts[1:], len(values)])
 
 
@@ -57,7 +66,7 @@ def column_function(
 
     The first argument decides how batches are sliced.
     """
-    ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(spark_type)
 
@@ -65,6 +74,7 @@ def column_function(
         for arguments in batches:
             for part in slices(arguments[0], size):
                 yield _as_arrow(compute(*(values[part] for values in arguments)), arrow_type)
+        _release_memory()
 
     def on_one(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return on_several((values,) for values in batches)
@@ -80,18 +90,28 @@ def map_batches(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], result: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields arrays or lists by column name."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
-    return rows.mapInArrow(lambda batches: (_as_batch(found, schema) for found in compute(batches)), result)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(found, schema) for found in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, result)
 
 
 def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], dict], result: str) -> DataFrame:
     """`applyInArrow` for a function that gives arrays or lists by column name. Groups must be of bounded size."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
     return rows.groupBy(*keys).applyInArrow(lambda group: pa.table(_as_batch(compute(group), schema)), result)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep each one's peak to itself."""
+    pa.default_memory_pool().release_unused()
+
+
 def _as_batch(columns: dict, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([_as_arrow(columns[field.name], field.type) for field in schema], schema)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import HashIndex, offsets_of, run_sums
 from tillhouse.llm.corpus import DOCUMENT, identified, with_fields
 from tillhouse.llm.steps import LeanSteps
-from tillhouse.llm.tallies import END_OF_TEXT
+from tillhouse.llm.tallies import END_OF_TEXT, most_frequent
 from tillhouse.llm.tasks import column_function
 from tillhouse.llm.words import lower_words
 
@@ -32,7 +32,7 @@ def unigram_scores(docs: DataFrame, word_counts: DataFrame, broadcast_words: int
 
     with LeanSteps(docs.sparkSession) as steps:
         counts = steps.write(word_counts.where(~is_end).select(word_hash("word").alias("word_hash"), "total"))
-        commonest = counts.orderBy(F.desc("total"), "word_hash").limit(broadcast_words).toArrow()
+        commonest = most_frequent(counts, broadcast_words)
         partial = steps.write(_score_commonest(identified(docs), commonest).dropDuplicates(DOCUMENT))
         rare = (
             partial.select(*DOCUMENT, F.explode("rare_words").alias("word_hash"))
