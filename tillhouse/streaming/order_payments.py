@@ -59,9 +59,8 @@ def _read_backwards(events: DataFrame) -> DataFrame:
     paid = F.when(F.col("change") == 1, F.col("at"))
     instants = events.groupBy(*INSTANT).agg(F.sum("change").alias("change"), F.min(paid).alias("paid"))
     instants, second = instants.withColumn("second", F.expr("at div 1000000")), ["ticket_number", "hour", "second"]
-    later = Window.partitionBy("ticket_number", "hour").orderBy(F.desc("second")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    latest_first = Window.partitionBy("ticket_number", "hour").orderBy(F.desc("second"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     seconds = (
         instants.groupBy(*second)
         .agg(F.sum("change").alias("change"), F.min("paid").alias("paid"))
