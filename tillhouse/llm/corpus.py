@@ -1,5 +1,7 @@
 """The tables of a corpus, and how results are tied to its documents."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return fit_shuffles_to(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet"))
 
 
+def raw_text() -> Column:
+    """The text column with nulls as empty texts."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+
+
 def whole_text() -> Column:
-    """The text column with nulls as empty texts, and U+FFFD for bytes that aren't UTF-8."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+    """`raw_text` with U+FFFD for bytes that aren't UTF-8, which Python would refuse."""
+    return F.make_valid_utf8(raw_text())
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -36,13 +43,13 @@ def _identity() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), after_all_ids), text_hash]
 
 
-def identified(docs: DataFrame, *more: str) -> DataFrame:
+def identified(docs: DataFrame, *more: str, text: Callable[[], Column] = whole_text) -> DataFrame:
     """Rank, text_hash, text and any more columns. The first two order the documents, however rows are partitioned.
 
     Documents are ordered by id. Different texts under one id, and texts without an id, which come last,
     are ordered by their hash. Rows with equal id and text are one document that is listed several times.
     """
-    return docs.select(*_identity(), whole_text(), *more).toDF(*DOCUMENT, "text", *more)
+    return docs.select(*_identity(), text(), *more).toDF(*DOCUMENT, "text", *more)
 
 
 def spare_name(rows: DataFrame) -> str:

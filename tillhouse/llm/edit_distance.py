@@ -19,16 +19,16 @@ def within_edits(first: Column, second: Column, max_edits: int) -> Column:
     def between(prefix: Column, suffix: Column) -> Column:
         middles = (F.substring(text, prefix + 1, F.length(text) - prefix - suffix) for text in (first, second))
         characters = F.array(*(F.regexp_extract_all(middle, F.lit("(?s)."), 0) for middle in middles))
-        return _let(characters, lambda both: _banded_distance(both[0], both[1], max_edits) <= max_edits)
+        return let(characters, lambda both: _banded_distance(both[0], both[1], max_edits) <= max_edits)
 
     def after(prefix: Column) -> Column:
-        return _let(_agreeing(F.right, first, second, shorter - prefix), lambda suffix: between(prefix, suffix))
+        return let(_agreeing(F.right, first, second, shorter - prefix), lambda suffix: between(prefix, suffix))
 
     comparable = F.abs(F.length(first) - F.length(second)) <= max_edits
-    return F.when(comparable, _let(_agreeing(F.left, first, second, shorter), after)).otherwise(False)
+    return F.when(comparable, let(_agreeing(F.left, first, second, shorter), after)).otherwise(False)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate a value once, however often the body uses it. Spark shares no subexpressions inside lambdas."""
     return F.transform(F.array(value), body)[0]
 
@@ -75,7 +75,7 @@ def _banded_distance(rows: Column, columns: Column, reach: int) -> Column:
 
         bits = range(2 * reach + 1)
         equal = either(*(F.when(F.get(rows, column - reach + t) == character, 1 << t).otherwise(0) for t in bits))
-        return F.when(distance > reach, before).otherwise(_let(_let(equal, free_diagonals), next_state))
+        return F.when(distance > reach, before).otherwise(let(let(equal, free_diagonals), next_state))
 
     start = state(F.lit(0), neither(above_diagonal), above_diagonal, F.abs(surplus))
     return F.aggregate(columns, start, advance)["distance"]

@@ -14,8 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import DOCUMENT, attach, identified, whole_text
-from tillhouse.llm.edit_distance import within_edits
+from tillhouse.llm.corpus import DOCUMENT, attach, identified, raw_text
+from tillhouse.llm.edit_distance import let, within_edits
 from tillhouse.llm.steps import LeanSteps
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -40,17 +40,18 @@ def remove_duplicate_lines(docs: DataFrame, max_edits: int = 2, min_fuzzy_chars:
     """
     if min_fuzzy_chars <= max_edits:
         raise ValueError("min_fuzzy_chars must exceed max_edits, so that no segment is empty")
-    texts = identified(docs)
+    texts = identified(docs, text=raw_text)
     with LeanSteps(docs.sparkSession) as steps:
         lines = steps.write(_distinct_lines(texts, max_edits, min_fuzzy_chars))
-        suspects = steps.write(_with_text(steps.write(_by_document(_sharing_a_segment(lines))), texts))
+        wanted = steps.write(_by_document(_sharing_a_segment(lines, max_edits)))
+        suspects = steps.write(_with_text(wanted, texts).withColumn("probes", _probes(max_edits)))
         near_copies = _near_copies(suspects, max_edits, steps)
         kept = LeanSteps(docs.sparkSession).write(_by_document(lines.join(near_copies, "place", "anti")))
 
     marked, name = attach(docs, kept)
     numbers = F.coalesce(F.col(name)["line_numbers"], F.array().cast("array<int>"))
     # A generator makes Spark split each text once, instead of once for each use of its lines.
-    both = F.struct(F.split(whole_text(), "\n").alias("lines"), numbers.alias("kept"))
+    both = F.struct(F.split(raw_text(), "\n").alias("lines"), numbers.alias("kept"))
     marked = marked.withColumn(name, F.explode(F.array(both)))
     all_lines, numbers = F.col(name)["lines"], F.col(name)["kept"]
     blank = F.array_compact(F.transform(all_lines, lambda line, number: F.when(_is_blank(line), number)))
@@ -70,33 +71,41 @@ def _segment_width(length: Column, max_edits: int) -> Column:
     return F.when(width < ROUNDED_FROM, width).otherwise(width - width % ROUNDED_TO)
 
 
-def _keys(width: Column, max_edits: int, shifted: bool) -> Column:
+def _keys(characters: Column, width: Column, max_edits: int) -> Column:
     """Hashes of a line's segments of some width: the last one from its end, the others from its start.
 
     Some intact segment has no more edits before it than segments, and the last one none after it. That bounds
     how far a probe must shift each of them.
     """
-    leading = [
-        F.xxhash64(F.lit(segment), width, F.substring("line", segment * width + shift + 1, width))
-        for segment in range(max_edits)
-        for shift in (range(-segment, segment + 1) if shifted else [0])
-    ]
-    last = F.substring("line", F.col("length") - width + 1, width)
-    return F.array(*leading, F.xxhash64(F.lit(max_edits), width, last))
 
+    def key(segment: int, start: Column) -> Column:
+        return F.xxhash64(F.lit(segment), width, F.substring(characters, 4 * start + 1, 4 * width))
 
-def _segments(max_edits: int) -> Column:
-    return _keys(_segment_width(F.col("length"), max_edits), max_edits, shifted=False)
+    shifts = [(segment, shift) for segment in range(max_edits) for shift in range(-segment, segment + 1)]
+    last = key(max_edits, F.col("length") - width)
+    return F.array(*(key(segment, segment * width + shift) for segment, shift in shifts), last)
 
 
 def _probes(max_edits: int) -> Column:
-    lengths = (F.col("length") + difference for difference in range(-max_edits, max_edits + 1))
+    """A line's keys for the width of its own length, and then for those of all lengths within the edit limit."""
+    lengths = (F.col("length") + difference for difference in sorted(range(-max_edits, max_edits + 1), key=abs))
     widths = F.array_distinct(F.array(*(_segment_width(length, max_edits) for length in lengths)))
-    return F.flatten(F.transform(widths, lambda width: _keys(width, max_edits, shifted=True)))
+
+    def for_all_widths(characters: Column) -> Column:
+        return F.flatten(F.transform(widths, lambda width: _keys(characters, width, max_edits)))
+
+    # At four bytes per character, a substring is found without reading the line up to it.
+    return let(F.encode("line", "UTF-32"), for_all_widths)
+
+
+def _segments(max_edits: int) -> Column:
+    """The keys that a line is indexed by: the unshifted ones among its first probes."""
+    places = [segment * (segment + 1) for segment in range(max_edits)] + [max_edits**2]
+    return F.when(F.isnotnull("probes"), F.array(*(F.col("probes")[place] for place in places)))
 
 
 def _distinct_lines(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> DataFrame:
-    """The `place` of each line's first copy, with its line_hash, segments and probes, but not its text."""
+    """The `place` of each line's first copy, with its line_hash and probes, but not its text."""
     is_fuzzy = F.col("length") >= min_fuzzy_chars
     return (
         texts.select(*DOCUMENT, F.posexplode(F.split("text", "\n")).alias("number", "line"))
@@ -106,19 +115,18 @@ def _distinct_lines(texts: DataFrame, max_edits: int, min_fuzzy_chars: int) -> D
             F.xxhash64("line").alias("line_hash"),
             F.xxhash64("length", "line").alias("second_hash"),
             F.struct(*DOCUMENT, "number").alias("place"),
-            F.when(is_fuzzy, _segments(max_edits)).alias("segments"),
             F.when(is_fuzzy, _probes(max_edits)).alias("probes"),
         )
         .groupBy("line_hash", "second_hash")
-        .agg(F.min("place").alias("place"), F.first("segments").alias("segments"), F.first("probes").alias("probes"))
+        .agg(F.min("place").alias("place"), F.first("probes").alias("probes"))
         .drop("second_hash")
     )
 
 
-def _sharing_a_segment(lines: DataFrame) -> DataFrame:
+def _sharing_a_segment(lines: DataFrame, max_edits: int) -> DataFrame:
     """The lines that find a segment of another line. Both lines of a pair within the edit limit do."""
     buckets = (
-        lines.select("line_hash", F.explode("segments").alias("key"))
+        lines.select("line_hash", F.explode(_segments(max_edits)).alias("key"))
         .groupBy("key")
         .agg(F.when(F.count("*") == 1, F.min("line_hash")).alias("only_line"))
     )
@@ -160,7 +168,7 @@ def _near_copies(suspects: DataFrame, max_edits: int, steps: LeanSteps) -> DataF
     outline = ["place", "length", "tally"]
     index = suspects.select(F.explode(_segments(max_edits)).alias("key"), F.struct(*outline).alias("earlier"))
     buckets = steps.write(index.groupBy("key").agg(F.count("*").alias("size"), F.min("earlier.place").alias("first")))
-    probes = suspects.select(F.explode(F.array_distinct(_probes(max_edits))).alias("key"), *outline)
+    probes = suspects.select(F.explode(F.array_distinct("probes")).alias("key"), *outline)
     asking = probes.join(buckets, "key").where(F.col("first") < F.col("place")).drop("first")
     members = index.join(buckets, "key").withColumn("turn", F.pmod(F.xxhash64("earlier"), "size"))
 
