@@ -23,6 +23,8 @@ from tillhouse.llm.steps import LeanSteps
 from tillhouse.llm.tasks import column_function, map_batches, map_groups, slices
 from tillhouse.llm.words import text_bytes
 from tillhouse.operators.graphs import connected_components, find_roots
+from tillhouse.operators.joins import lookup
+from tillhouse.session import shuffle_partitions
 
 # Each side of a tile holds about this many shingles, counting a fixed number more for every node.
 TILE_SHINGLES = 300_000
@@ -46,7 +48,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         )
         linked = steps.write(nodes.drop("signature").join(_components(nodes, texts, similarity, steps), "node"))
         earliest = linked.groupBy("label").agg(F.min("first").alias("earliest"))
-        by_set = nodes.join(linked.join(earliest, "label").select("node", "earliest"), "node", "left").select(
+        by_set = nodes.join(lookup(linked, earliest, ["label"]).select("node", "earliest"), "node", "left").select(
             "set_hash", F.coalesce("earliest", "first")["doc_id"].alias("component_id")
         )
         findings = signed.select(*DOCUMENT, "n_shingles", "set_hash").distinct().join(by_set, "set_hash")
@@ -77,7 +79,7 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, steps: LeanSteps) -> DataFrame:
     """A `label` for each node that shares a bucket, which is the same throughout a component."""
-    buckets = steps.write(_shared_buckets(nodes, similarity))
+    buckets = steps.write(_shared_buckets(nodes, similarity, steps))
     # The node that meets others most often is usually the text that they were copied from.
     alone = steps.write(buckets.groupBy("node").agg(F.sum("size").alias("merit")).withColumn("label", F.col("node")))
     wanted = nodes.join(alone, "node", "semi").select("node", "n_shingles", "first.rank", "first.text_hash")
@@ -88,18 +90,18 @@ def _components(nodes: DataFrame, texts: DataFrame, similarity: Similarity, step
     closest = votes.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     followers = steps.write(closest.withColumn("label", F.col("node")))
     leaders = followers.select("leader").distinct().withColumns({"node": F.col("leader"), "label": F.col("leader")})
-    roots = find_roots(_links(followers, leaders, contents, similarity).toDF("node", "parent"), [])
+    roots = find_roots(_links(followers, leaders, contents, similarity, steps).toDF("node", "parent"), [])
     labels = steps.write(alone.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("label")))
 
-    sized = labels.join(labels.groupBy("label").agg(F.count("*").alias("merit")), "label")
+    sized = lookup(labels, labels.groupBy("label").agg(F.count("*").alias("merit")), ["label"])
     unsettled = steps.write(_led_by_best(buckets, sized).distinct())
     strays = unsettled.where(F.col("label") != F.col("leader"))
-    merged = connected_components(_links(strays, unsettled, contents, similarity), [])
+    merged = connected_components(_links(strays, unsettled, contents, similarity, steps), [])
     relabelled = labels.join(merged.withColumnRenamed("node", "label"), "label", "left")
     return relabelled.select("node", F.coalesce("component", "label").alias("label"))
 
 
-def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, similarity: Similarity, steps: LeanSteps) -> DataFrame:
     """(key, node, size of the bucket) for the keys that several nodes have."""
 
     def enumerate_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -109,8 +111,10 @@ def _shared_buckets(nodes: DataFrame, similarity: Similarity) -> DataFrame:
                 keys = similarity.join_keys(signatures).view(np.int64)
                 yield {"key": keys.ravel(), "node": np.repeat(batch["node"][part].to_numpy(), keys.shape[1])}
 
-    keys = map_batches(nodes.select("node", "signature"), enumerate_keys, "key long, node long")
-    shared = keys.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    # Signatures are small beside the keys that they turn into, so their files would make too few tasks.
+    signatures = nodes.select("node", "signature").repartition(shuffle_partitions(nodes.sparkSession), "node")
+    keys = map_batches(signatures, enumerate_keys, "key long, node long")
+    shared = steps.write(keys.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1))
     return keys.join(shared.hint("shuffle_hash"), "key")
 
 
@@ -125,23 +129,27 @@ def _led_by_best(buckets: DataFrame, labels: DataFrame) -> DataFrame:
         )
         .where("is_mixed")
     )
-    return members.join(mixed, "key").select("leader", "node", "label")
+    return lookup(members, mixed, ["key"], how="inner").select("leader", "node", "label")
 
 
-def _links(asking: DataFrame, offered: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(
+    asking: DataFrame, offered: DataFrame, contents: DataFrame, similarity: Similarity, steps: LeanSteps
+) -> DataFrame:
     """Enough verified links between labels to connect all that link an asking and an offered node of one leader."""
     sides = asking.withColumn("asks", F.lit(True)).unionByName(offered.withColumn("asks", F.lit(False)))
     asks, load = F.col("asks"), (F.col("n_shingles") + NODE_OVERHEAD) / TILE_SHINGLES
-    grids = (
+    grids = steps.write(
         sides.join(contents.drop("text"), "node")
         .groupBy("leader")
         .agg(F.ceil(F.sum(F.when(asks, load))).alias("rows"), F.ceil(F.sum(F.when(~asks, load))).alias("columns"))
+        .where(F.col("rows") * F.col("columns") > 1)
     )
-    rows, columns = F.col("rows"), F.col("columns")
+    rows, columns = (F.coalesce(name, F.lit(1)) for name in ("rows", "columns"))
     own_row, own_column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
     along_row = F.sequence(own_row * columns, (own_row + 1) * columns - 1)
     down_column = F.sequence(own_column, rows * columns - 1, columns)
-    tiled = sides.join(grids, "leader").withColumn("tile", F.explode(F.when(asks, along_row).otherwise(down_column)))
+    tiles = F.explode(F.when(asks, along_row).otherwise(down_column))
+    tiled = lookup(sides, grids, ["leader"]).withColumn("tile", tiles)
     filled = tiled.join(contents, "node").select("leader", "tile", "node", "label", "asks", "text")
     return map_groups(filled, ["leader", "tile"], lambda tile: _link_tile(tile, similarity), "node long, other long")
 
@@ -155,7 +163,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> dict:
     # Trying every node's nearest candidate first leaves few pairs for the exhaustive sweep.
     for tried in (slice(1), slice(None)):
         for row in np.flatnonzero(asks):
-            # Two nodes that both ask also meet the other way round.
+            # Two nodes that both ask also meet with their sides swapped.
             offered = np.flatnonzero(~asks & (connected != connected[row]) & (leads | (nodes < nodes[row])))
             distances = (signatures[offered] != signatures[row]).sum(axis=1)
             near = offered[np.argsort(distances)[: np.count_nonzero(distances <= similarity.max_distance)]]
