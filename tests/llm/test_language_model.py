@@ -84,7 +84,9 @@ def test_overlapping_windows_score_each_token_once():
 def test_subword_ids_spell_the_lower_cased_words(vocabulary):
     texts = [text or "" for _, text in ODD_ROWS] + ["Xy" * 50_000]
     subwords = subwords_for(vocabulary.value)
-    ids, offsets = unpack_ids(subwords.encode_texts(pa.array(texts)))
+    fresh, cached = (subwords.encode_texts(pa.array(texts)) for _ in range(2))
+    assert fresh == cached
+    ids, offsets = unpack_ids(cached)
     for text, own in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
         assert own[-1] == subwords.end_id
         assert words_of(b"".join(subwords.spellings[token] for token in own).decode()) == words_of(lower_ascii(text))

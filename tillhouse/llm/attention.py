@@ -78,7 +78,7 @@ class Pass:
         # A query meets a key only through this product, so the embeddings themselves can serve as keys.
         self._scaling = embedded.shape[-1] ** -0.5
         self._affinity, self._keys = self._scaling * weights.query @ weights.key.T, _transposed(embedded).copy()
-        queries = _project(embedded, LOG2_E * self._affinity)[:, skip:]
+        self._queries = queries = _project(embedded, LOG2_E * self._affinity)[:, skip:]
         ones, earlier = _ones_and_causal_mask(inputs.shape[1], embedded.dtype)
         self._attention, totals = _softmax_terms(lambda: queries @ self._keys, ones, earlier[skip:])
         self._attention /= totals
@@ -114,7 +114,8 @@ class Pass:
         affinity = self._scaling * _outer_sum(embedded, queries)
         hidden += _transposed(attention) @ attended
         hidden += _project(queries, self._affinity.T)
-        hidden += _project(_transposed(scores) @ embedded, self._affinity)
+        scores *= 1 / LOG2_E
+        hidden += _transposed(scores) @ self._queries
 
         parts = Weights(
             embedding=_sum_by_row(hidden, self._inputs, len(weights.embedding)),
@@ -142,11 +143,17 @@ class Adam:
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1
         # The moments of unused embeddings would otherwise decay into subnormal numbers, which are very slow.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        rate = self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        self._flat -= rate * self._mean / (np.sqrt(self._square) + 1e-6)
+        work = gradient + 1e-12
+        # The moments are kept as decayed sums; the factors that make them means go into the rate.
+        self._mean *= 0.9
+        self._mean += work
+        self._square *= 0.99
+        self._square += np.square(work, out=work)
+        np.sqrt(self._square, out=work)
+        work += 1e-5
+        np.divide(self._mean, work, out=work)
+        work *= self._learning_rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        self._flat -= work
 
 
 def _stacked(values: np.ndarray) -> np.ndarray:

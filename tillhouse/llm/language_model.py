@@ -68,7 +68,7 @@ class LanguageModel:
 
 def subword_ids(vocabulary: Broadcast) -> Column:
     """The packed ids of the text column under a shared file of BPE ranks. A null or empty text has only the end."""
-    encode = column_function(lambda texts: subwords_for(vocabulary.value).encode_texts(texts), "binary", ENCODE_BYTES)
+    encode = column_function(lambda texts: subwords_for(vocabulary.value).encode_texts(texts), "binary")
     return encode(whole_text())
 
 

@@ -12,24 +12,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import tiktoken
 
-from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.tokenizer import WordMemo
-from tillhouse.llm.words import lower_words, text_bytes
+from tillhouse.llm.arrays import offsets_of, ranges
+from tillhouse.llm.words import Words, lower_words, text_bytes
 
 # BPE is quadratic in the length of a piece, so an endless word is encoded in several.
 PIECES = r" ?[^ ]{1,256}| "
 
+# The cache of encoded words has 2**CACHE_BITS slots, each with a word's hash and room for so many ids.
+CACHE_BITS = 21
+IDS_PER_SLOT = 8
+UNUSED = 0xFFFF
+
 
 class Subwords:
     def __init__(self, rank_file: str):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, rank_file.splitlines())}
         self.end_id = len(ranks)
-        if self.end_id >= 1 << 16:
-            raise ValueError("the vocabulary must have fewer than 65,536 tokens")
+        if self.end_id >= UNUSED:
+            raise ValueError("the vocabulary must have fewer than 65,535 tokens")
         self.spellings = [*sorted(ranks, key=ranks.get), b""]
         self._lengths = np.array([len(spelling) for spelling in self.spellings])
         self._encoding = tiktoken.Encoding("subwords", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
-        self._memo = WordMemo(self.encode_words)
+        self._cached_words = np.zeros(1 << CACHE_BITS, np.uint64)
+        self._cached_ids = np.zeros((1 << CACHE_BITS, IDS_PER_SLOT), "<u2")
 
     def encode_words(self, words: pa.Array) -> pa.ListArray:
         data, bounds = text_bytes(pc.binary_join_element_wise("", words, " "))
@@ -38,12 +43,37 @@ class Subwords:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         words = lower_words(texts)
-        encoded = self._memo.encode(words.strings(), words.offsets)
-        offsets = encoded.offsets.to_numpy()
-        ids = np.insert(encoded.values.to_numpy().astype("<u2"), offsets[1:], self.end_id)
+        ids, word_offsets = self._encode_cached(words)
+        offsets = word_offsets[words.offsets]
+        ids = np.insert(ids, offsets[1:], self.end_id)
         bounds = (2 * (offsets + np.arange(len(offsets)))).astype(np.int32)
         return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
 
+    def _encode_cached(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and the offsets that divide them. A new word takes over the slot that it hashes to."""
+        hashes = words.hashes()
+        slots = (hashes >> (64 - CACHE_BITS)).view(np.int64)
+        new = np.flatnonzero(self._cached_words.take(slots) != hashes)
+        cached = self._cached_ids.take(slots, axis=0)
+        cached[new] = UNUSED
+        used = cached != UNUSED
+        # The eight flags of a slot are read as one number.
+        counts = np.bitwise_count(used.view(np.uint64)[:, 0]).astype(np.int64)
+
+        encoded = self.encode_words(words.strings(new))
+        fresh, fresh_offsets = encoded.values.to_numpy(), encoded.offsets.to_numpy()
+        sizes = np.diff(fresh_offsets)
+        ids = np.insert(cached.take(np.flatnonzero(used)), np.repeat(offsets_of(counts)[new], sizes), fresh)
+        counts[new] = sizes
+
+        fitting = np.flatnonzero(sizes <= IDS_PER_SLOT)
+        taken, first = np.unique(slots[new[fitting]], return_index=True)
+        stored = fitting[first]
+        self._cached_words[taken], self._cached_ids[taken] = hashes[new[stored]], UNUSED
+        places = ranges(taken * IDS_PER_SLOT, sizes[stored])
+        self._cached_ids.ravel()[places] = fresh[ranges(fresh_offsets[stored], sizes[stored])]
+        return ids, offsets_of(counts)
+
 
 @lru_cache(maxsize=1)
 def subwords_for(rank_file: str) -> Subwords:

@@ -12,8 +12,8 @@ from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.tasks import map_batches, sliced
 from tillhouse.llm.words import Words
 
-MAX_HELD_ROWS = 600_000
-COUNTED_BYTES = 4 << 20
+MAX_HELD_ROWS = 1_200_000
+COUNTED_BYTES = 8 << 20
 
 # No word is empty, so the empty word can stand for the end of a text.
 END_OF_TEXT = ""

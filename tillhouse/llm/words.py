@@ -71,10 +71,11 @@ class Words:
         hashes[longer] = np.array([xxh3_64_intdigest(self.passage(word, word + 1)) for word in longer], np.uint64)
         return hashes
 
-    def strings(self) -> pa.Array:
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data)).astype(np.int32)
-        words_and_gaps = pa.StringArray.from_buffers(2 * len(self), pa.py_buffer(edges), pa.py_buffer(self.data))
-        return words_and_gaps.take(np.arange(0, 2 * len(self), 2))
+    def strings(self, chosen: np.ndarray | slice = slice(None)) -> pa.Array:
+        """All words, or those at some ascending positions."""
+        edges = np.append(np.column_stack([self.starts[chosen], self.ends[chosen]]), len(self.data)).astype(np.int32)
+        words_and_gaps = pa.StringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(self.data))
+        return words_and_gaps.take(np.arange(0, len(edges) - 1, 2))
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
