@@ -91,13 +91,15 @@ def fit_references(
         lambda batches: summed(_tally(batches, rules), bins),
         "lang string, kind string, name string, total long",
     )
-    place = F.row_number().over(Window.partitionBy("lang", "kind").orderBy(F.desc("total"), "name"))
+    # Only words compete for places, so each task sends on just its few best. Every other bin is first in its own.
+    rivals = Window.partitionBy("lang", "kind", F.when(F.col("kind") != "word", F.col("name")))
+    place = F.row_number().over(rivals.orderBy(F.desc("total"), "name"))
     all_words = F.sum(F.when(F.col("kind") == "all", F.col("total")))
     languages = (
         tallies.groupBy(*bins)
         .agg(F.sum("total").alias("total"))
         .withColumn("place", place)
-        .where(F.col("place") <= max(common_words, SHARE_STEPS))
+        .where(F.col("place") <= common_words)
         .groupBy("lang")
         .agg(F.collect_list(F.struct("place", "kind", "name", "total")).alias("counts"), all_words.alias("all"))
         .where(F.col("all") >= max(min_words, 1))
