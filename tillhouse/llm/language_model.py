@@ -28,7 +28,10 @@ from tillhouse.llm.tallies import END_OF_TEXT
 from tillhouse.llm.tasks import column_function, map_batches, slices
 from tillhouse.llm.tokenizer import ENCODE_BYTES
 
-WINDOWS_AT_ONCE = 192
+# Windows are laid out many at a time, and go through the network in smaller batches.
+WINDOWS_AT_ONCE = 3072
+WINDOWS_PER_STEP = 192
+WINDOWS_PER_SCORING = 384
 
 # The phases of training: up to which share of the texts each one runs, and its learning rate.
 PHASES = ((1 / 8, 0.02), (1.0, 0.01))
@@ -60,8 +63,10 @@ class LanguageModel:
     def log10_probabilities(self, packed: pa.Array) -> np.ndarray:
         weights, totals = self.architecture.unpack(self.flat_weights), np.zeros(len(packed))
         for batch in context_windows(packed, self.architecture.context, self.architecture.overlap):
-            network = Pass(weights, self.embedding_rows.take(batch.previous), batch.skip)
-            scores = network.log_probabilities(self.classes.take(batch.tokens)) + self.log_shares.take(batch.tokens)
+            inputs, targets = self.embedding_rows.take(batch.previous), self.classes.take(batch.tokens)
+            scores = self.log_shares.take(batch.tokens)
+            for part in _parts(len(inputs), WINDOWS_PER_SCORING):
+                scores[part] += Pass(weights, inputs[part], batch.skip).log_probabilities(targets[part])
             totals += np.bincount(batch.texts, np.einsum("ij,ij->i", scores, batch.counted), len(packed))
         return totals / np.log(10)
 
@@ -110,14 +115,17 @@ def context_windows(packed: pa.Array, context: int, overlap: int, shuffle: bool
     skips = np.minimum(starts[order], overlap)
     for skip in sorted({0, overlap}):
         alike = order[skips == skip]
-        for first in range(0, len(alike), WINDOWS_AT_ONCE):
-            part = alike[first : first + WINDOWS_AT_ONCE]
-            own, start = texts[part], starts[part]
+        for part in _parts(len(alike), WINDOWS_AT_ONCE):
+            own, start = texts[alike[part]], starts[alike[part]]
             tokens = windows[offsets[own] + start]
             counted = np.arange(skip, context) < (lengths[own] - start)[:, None]
             yield Windows(own, tokens[:, :-1], skip, tokens[:, skip + 1 :], counted)
 
 
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(first, first + size) for first in range(0, count, size))
+
+
 def _subword_counts(word_counts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         subwords = subwords_for(vocabulary.value)
@@ -157,8 +165,9 @@ def _train_phase(encoded: DataFrame, model: LanguageModel, learning_rate: float)
         weights, optimiser = start.architecture.unpack(flat), Adam(flat, learning_rate)
         for packed in (rows["ids"][part] for rows in batches for part in slices(rows["ids"], ENCODE_BYTES)):
             for batch in context_windows(packed, start.architecture.context, overlap=0, shuffle=True):
-                network = Pass(weights, start.embedding_rows.take(batch.previous))
-                optimiser.step(network.gradient(start.classes.take(batch.tokens), batch.counted))
+                inputs, targets = start.embedding_rows.take(batch.previous), start.classes.take(batch.tokens)
+                for part in _parts(len(inputs), WINDOWS_PER_STEP):
+                    optimiser.step(Pass(weights, inputs[part]).gradient(targets[part], batch.counted[part]))
                 tokens += np.count_nonzero(batch.counted)
         if tokens:
             yield {"cell": np.arange(len(flat) + 1), "value": tokens * np.append(flat.astype(float), 1)}
