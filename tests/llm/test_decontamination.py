@@ -1,10 +1,13 @@
+import random
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose, reworded
 from tests.support.frames import frame
-from tillhouse.llm.decontamination import mark_contaminated
+from tillhouse.llm.decontamination import BenchmarkIndex, Matching, mark_contaminated
 from tillhouse.llm.simhash import HammingIndex, window_fingerprints
 
 ITEMS = {length: prose(length, length) for length in (3, 9, 14, 23, 37, 58, 120, 900)}
@@ -60,6 +63,41 @@ def test_light_edits_are_caught_and_other_texts_left_alone(spark):
     assert sorted(found, key=repr) == [(0, [120]), (0, [120]), (1, [14, 37]), (None, [9])]
 
 
+def best_of_all_windows(text, item):
+    def shingles(words):
+        return set(zip(*(words[skip:] for skip in range(min(5, len(item))))))
+
+    def weight(some):
+        return sum(weights[shingle] for shingle in some)
+
+    wanted = shingles(item)
+    weights = {shingle: sum(min(len(word.encode()), 12) for word in shingle) for shingle in wanted | shingles(text)}
+    windows = (shingles(text[max(at, 0) : at + len(item)]) for at in range(1 - len(item), len(text)))
+    return max(weight(wanted & held) / weight(wanted | held) for held in windows)
+
+
+def edited_quotation(item, seed):
+    """A made-up text that quotes an item with phrases replaced, added or left out, or with its ends cut off."""
+    draw, words = random.Random(seed), item.split()
+    if seed % 6 == 0:
+        return " ".join(words[draw.randint(0, len(words) // 8) : len(words) - draw.randint(0, len(words) // 8)])
+    for edit in range(draw.randint(1, 2)):
+        at, most = draw.randrange(len(words)), 1 + len(words) // 16
+        words[at : at + draw.randint(0, most)] = prose(7000 + seed + edit, draw.randint(0, most)).split()
+    return " ".join([prose(8000 + seed, seed % 19), *words, prose(9000 + seed, seed % 7)])
+
+
+@pytest.mark.parametrize("min_similarity", [0.6, 0.8, 1.0])
+@pytest.mark.parametrize("length", [3, 23, 58, 120])
+def test_edited_quotations_are_found_as_by_comparing_every_window(length, min_similarity):
+    texts = [edited_quotation(ITEMS[length], seed) for seed in range(60)]
+    similarities = [best_of_all_windows(text.split(), ITEMS[length].split()) for text in texts]
+    item = list(ITEMS).index(length)
+    expected = {(text, item): best for text, best in enumerate(similarities) if best >= min_similarity}
+    index = BenchmarkIndex(pa.array(list(ITEMS.values())), Matching(min_similarity=min_similarity))
+    assert expected and index.quotations(pa.array(texts)) == expected
+
+
 def test_a_long_line_of_an_item_counts_on_its_own(spark):
     lines = [prose(1, 13), prose(2, 12), prose(3, 30)]
     docs = documents(spark, [(n, f"{prose(10 + n, 40)} {line} {prose(20 + n, 40)}") for n, line in enumerate(lines)])

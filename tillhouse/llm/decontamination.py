@@ -4,10 +4,15 @@ Windows about as long as the items slide over each document. Those whose SimHash
 are candidates, and the exact weighted Jaccard similarity of shingles then decides. Case and punctuation are
 ignored. A word weighs its length, since short words tell little, and a shingle weighs the sum of its words.
 
-Items of similar length share one window width. An item is indexed by all of its windows of that width, so
-document windows can advance several words at a time and one of them still lies wholly inside any quotation.
+Items of similar length share one window width. An item is indexed by all of its windows of that width, and
+document windows advance one word at a time.
+
+The shingles that a window shares with an item bound their similarity from above. Stretches whose bound is too low
+need no fingerprints. Edits can carry a fingerprint beyond any useful radius, so a window whose bound exceeds the
+best candidate's similarity is compared too. The result is that of comparing every window with every item.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import ranges, rolling_hashes
+from tillhouse.llm.arrays import HashIndex, offsets_of, ranges, rolling_hashes, run_starts
 from tillhouse.llm.corpus import DOCUMENT, attach, identified, whole_text
 from tillhouse.llm.simhash import MAX_WINDOW_WORDS, HammingIndex, window_fingerprints
 from tillhouse.llm.tasks import map_batches, sliced
@@ -30,17 +35,22 @@ MAX_WORD_WEIGHT = 12
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window is a candidate, in bits of 64, and when a candidate is a quotation.
+    """When a window is a quotation.
 
     An item's lines of `min_line_words` words or more are also looked for on their own, because reformatting and
     line deduplication take quotations apart.
     """
 
-    radius: int = 7
     shingle_words: int = 5
     min_similarity: float = 0.8
     min_line_words: int = 13
 
+    @property
+    def radius(self) -> int:
+        """The bits of 64 in which the fingerprints of two texts at `min_similarity` are expected to differ."""
+        cosine = 2 * self.min_similarity / (1 + self.min_similarity)
+        return math.ceil(64 * math.acos(cosine) / math.pi)
+
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), shard_bytes: int = 4 << 20
@@ -80,53 +90,118 @@ class BenchmarkIndex:
             self._starts[width] = starts[widths[words.owners[starts]] == width]
         prints = window_fingerprints(self._hashes, self._weights, self._starts)
         self._indexes = {width: HammingIndex(own, matching.radius) for width, own in prints.items()}
+        self._shingle_widths = np.minimum(words.counts, matching.shingle_words)
+        self._rare = [
+            RareShingles(words, self._shingle_widths == width, width, matching.min_similarity)
+            for width in np.unique(self._shingle_widths[words.counts > 0]).tolist()
+        ]
 
     def quotations(self, texts: pa.Array) -> dict[tuple[int, int], float]:
         """The best similarity of each (position of a text, position of an item) that reaches the minimum."""
         words = plain_words(texts)
         hashes, weights = words.hashes(), _weights(words)
-        best = {}
-        for (text, item), starts in self._candidates(words, hashes, weights).items():
-            own, length = slice(*self._words.offsets[item : item + 2]), self._words.counts[item]
-            width = min(self._matching.shingle_words, length)
-            wanted = _shingles(self._hashes[own], self._weights[own], width)
-            windows = (slice(max(at, words.offsets[text]), min(at + length, words.offsets[text + 1])) for at in starts)
-            similarity = max(_weighted_jaccard(wanted, _shingles(hashes[at], weights[at], width)) for at in windows)
+        possible, in_reach = {}, np.zeros(len(words), bool)
+        for text, item in (pair for rare in self._rare for pair in rare.pairs(words, hashes)):
+            first, stop = words.offsets[text : text + 2]
+            begins, bounds = self._possible_begins(item, hashes[first:stop], weights[first:stop])
+            if len(begins):
+                possible[text, item] = first + begins, bounds
+            for at in (first + begins).tolist():
+                in_reach[max(at, first) : min(at + self._words.counts[item], stop)] = True
+
+        best, candidates = {}, self._candidates(words, hashes, weights, np.flatnonzero(in_reach))
+        for (text, item), (begins, bounds) in possible.items():
+            first, stop = words.offsets[text : text + 2]
+            wanted, similarity = self._item_shingles(item), 0.0
+            near_first = np.lexsort((-bounds, ~np.isin(begins, list(candidates[text, item]))))
+            for at, bound in zip(begins[near_first].tolist(), bounds[near_first].tolist()):
+                if bound > similarity:
+                    window = slice(max(at, first), min(at + self._words.counts[item], stop))
+                    held = _shingles(hashes[window], weights[window], self._shingle_widths[item])
+                    similarity = max(similarity, _weighted_jaccard(wanted, held))
             if similarity >= self._matching.min_similarity:
                 best[text, item] = similarity
         return best
 
-    def _candidates(self, words: Words, hashes: np.ndarray, weights: np.ndarray) -> dict[tuple[int, int], set[int]]:
-        """For each text and item, the words at which the item would begin if a near fingerprint is no accident."""
-        starts = {width: _strided_starts(words, width) for width in self._indexes}
+    def _item_shingles(self, item: int) -> dict[int, int]:
+        own = slice(*self._words.offsets[item : item + 2])
+        return _shingles(self._hashes[own], self._weights[own], self._shingle_widths[item])
+
+    def _possible_begins(self, item: int, hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of one text at which a quotation of an item may begin, and the most that its similarity can be.
+
+        A quotation may be cut off by either end of the text, and so begin before it.
+        """
+        wanted, width = self._item_shingles(item), self._shingle_widths[item]
+        shingle_weights = _shingle_weights(weights, width)
+        is_shared = np.isin(rolling_hashes(hashes, width)[: len(shingle_weights)], np.fromiter(wanted, np.uint64))
+        running, span = offsets_of(shingle_weights * is_shared), self._words.counts[item] - width + 1
+        begins = np.arange(1 - span, len(is_shared))
+        shared = running.take(begins + span, mode="clip") - running.take(begins, mode="clip")
+        bounds = np.minimum(shared / sum(wanted.values()), 1)
+        enough = bounds >= self._matching.min_similarity
+        return begins[enough], bounds[enough]
+
+    def _candidates(
+        self, words: Words, hashes: np.ndarray, weights: np.ndarray, chosen: np.ndarray
+    ) -> dict[tuple[int, int], set[int]]:
+        """For each text and item, the words at which the item would begin if a near fingerprint is no accident.
+
+        Every window that lies within the chosen words is looked up.
+        """
+        owners = np.searchsorted(words.offsets, chosen, "right") - 1
+        edges = np.append(run_starts(owners, chosen - np.arange(len(chosen))), len(chosen))
+        room = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(chosen))
+        starts = {width: np.flatnonzero(room >= width) for width in self._indexes}
         candidates = defaultdict(set)
-        for width, prints in window_fingerprints(hashes, weights, starts).items():
+        for width, prints in window_fingerprints(hashes[chosen], weights[chosen], starts).items():
             for windows, entries in self._indexes[width].search(prints):
                 in_text, in_item = starts[width][windows], self._starts[width][entries]
                 items = self._words.owners[in_item]
-                begins = in_text - (in_item - self._words.offsets[items])
-                for text, item, begin in zip(words.owners[in_text].tolist(), items.tolist(), begins.tolist()):
+                begins = chosen[in_text] - (in_item - self._words.offsets[items])
+                for text, item, begin in zip(owners[in_text].tolist(), items.tolist(), begins.tolist()):
                     candidates[text, item].add(begin)
         return candidates
 
 
+class RareShingles:
+    """The rarest shingles of the chosen items: so many of each that a text without any of them can't quote it."""
+
+    def __init__(self, items: Words, chosen: np.ndarray, width: int, min_similarity: float):
+        shingles, at = rolling_hashes(items.hashes(), width), items.window_starts(width)
+        at = at[chosen[items.owners[at]]]
+        at = at[np.argsort(shingles[at], kind="stable")]
+        at = at[run_starts(shingles[at], items.owners[at])]
+        _, holders = np.unique(shingles[at], return_counts=True)
+        at = at[np.lexsort((np.repeat(holders, holders), items.owners[at]))]
+        owners, weights = items.owners[at], _shingle_weights(_weights(items), width)[at]
+        totals = np.bincount(owners, weights)
+        from_here_on = np.cumsum(totals)[owners] - offsets_of(weights)[:-1]
+        at = at[from_here_on / totals[owners] >= min_similarity]
+        distinct, self._sizes = np.unique(shingles[at], return_counts=True)
+        self._width, self._index, self._offsets = width, HashIndex(distinct), offsets_of(self._sizes)
+        self._items = items.owners[at[np.argsort(shingles[at])]]
+
+    def pairs(self, words: Words, hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Each (position of a text, position of an item) that have one of these shingles in common."""
+        found = self._index.find(rolling_hashes(hashes, self._width))
+        at = np.flatnonzero(found >= 0)
+        texts = np.searchsorted(words.offsets, at, "right") - 1
+        inside = at + self._width <= words.offsets[texts + 1]
+        texts, firsts = np.unique(texts[inside], return_index=True)
+        for text, own in zip(texts.tolist(), map(np.unique, np.split(found[at[inside]], firsts[1:]))):
+            for item in np.unique(self._items[ranges(self._offsets[own], self._sizes[own])]).tolist():
+                yield text, item
+
+
 def window_width(item_words: int) -> int:
-    """The widest of a geometric series of widths at which a stride's worth of windows fits into an item."""
+    """The widest of a geometric series of widths that leaves a window a fifth of its width to move within an item."""
     width = 1
-    while (wider := width + max(1, width // 4)) + _stride(wider) - 1 <= item_words and wider <= MAX_WINDOW_WORDS:
+    while (wider := width + max(1, width // 4)) + wider // 5 <= item_words and wider <= MAX_WINDOW_WORDS:
         width = wider
     return width
 
 
-def _stride(width: int) -> int:
-    return 1 + width // 5
-
-
-def _strided_starts(words: Words, width: int) -> np.ndarray:
-    windows = np.maximum((words.counts - width) // _stride(width) + 1, 0)
-    return np.repeat(words.offsets[:-1], windows) + _stride(width) * ranges(np.zeros_like(windows), windows)
-
-
 def _weights(words: Words) -> np.ndarray:
     return np.minimum(words.lengths, MAX_WORD_WEIGHT)
 
@@ -135,9 +210,11 @@ def _shingles(hashes: np.ndarray, weights: np.ndarray, width: int) -> dict[int,
     """The weight of each distinct shingle."""
     if len(hashes) < width:
         return {}
-    return dict(
-        zip(rolling_hashes(hashes, width).tolist(), np.convolve(weights, np.ones(width, int), "valid").tolist())
-    )
+    return dict(zip(rolling_hashes(hashes, width).tolist(), _shingle_weights(weights, width).tolist()))
+
+
+def _shingle_weights(weights: np.ndarray, width: int) -> np.ndarray:
+    return np.convolve(weights, np.ones(width, int), "valid")
 
 
 def _weighted_jaccard(first: dict[int, int], second: dict[int, int]) -> float:

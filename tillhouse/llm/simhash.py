@@ -11,6 +11,7 @@ MAX_WINDOW_WORDS = 512
 WORDS_AT_ONCE = 4096
 
 BLOCKS, BLOCK_BITS = 4, 16
+PAIRS_AT_ONCE = 1 << 20
 
 
 def window_fingerprints(
@@ -41,27 +42,27 @@ def window_fingerprints(
 class HammingIndex:
     """Multi-index hashing: fingerprints within the radius differ in at most radius // 4 bits of one of four blocks.
 
-    Each fingerprint is filed under every such variant of each of its blocks, so a search misses none.
+    A search tries every such variant of each block, so it misses none, and the index doesn't grow with the radius.
     """
 
     def __init__(self, prints: np.ndarray, radius: int):
         self._prints, self._radius = prints, radius
         values = np.arange(1 << BLOCK_BITS).astype(np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // BLOCKS]
+        self._flips = values[np.bitwise_count(values) <= radius // BLOCKS]
         self._tables = []
-        for block in _blocks(prints):
-            keys = (block[:, None] ^ flips).ravel()
+        for keys in _blocks(prints):
             sizes = np.bincount(keys, minlength=len(values)).astype(np.int32)
-            filed = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
+            filed = np.argsort(keys, kind="stable").astype(np.int32)
             self._tables.append((sizes, offsets_of(sizes).astype(np.int32), filed))
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Batches of (position of a query, position of a fingerprint within its radius). Pairs may repeat."""
+        at_once = max(1, PAIRS_AT_ONCE // max(len(self._flips), len(self._prints)))
         for keys, (sizes, offsets, filed) in zip(_blocks(queries), self._tables):
-            at_once = max(1, (1 << 36) // max(len(filed), 1))
             for first in range(0, len(keys), at_once):
-                asking = first + np.flatnonzero(sizes.take(keys[first : first + at_once]))
-                slots = keys[asking].astype(np.int64)
+                variants = (keys[first : first + at_once, None] ^ self._flips).ravel()
+                filled = np.flatnonzero(sizes.take(variants))
+                asking, slots = first + filled // len(self._flips), variants[filled].astype(np.int64)
                 asked, entries = np.repeat(asking, sizes[slots]), filed[ranges(offsets[slots], sizes[slots])]
                 near = np.bitwise_count(queries[asked] ^ self._prints.take(entries)) <= self._radius
                 yield asked[near], entries[near]
