@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_ROWS, documents, prose, reworded
 from tests.support.frames import frame
 from tillhouse.llm.decontamination import BenchmarkIndex, Matching, mark_contaminated
+from tillhouse.llm.lines import remove_duplicate_lines
 from tillhouse.llm.simhash import HammingIndex, window_fingerprints
 
 ITEMS = {length: prose(length, length) for length in (3, 9, 14, 23, 37, 58, 120, 900)}
@@ -105,6 +106,19 @@ def test_a_long_line_of_an_item_counts_on_its_own(spark):
     assert [row.contaminated for row in marked] == [True, False, True]
 
 
+def test_what_line_deduplication_leaves_of_a_repeated_quotation_is_found(spark):
+    items = {
+        1: "\n".join([prose(1, 11), prose(2, 30), prose(3, 11)]),
+        2: "\n".join([prose(4, 1), prose(5, 20), "", prose(6, 8), prose(7, 5)]),
+        3: "\n".join(["Question:", prose(8, 20), "Answer:"]),
+    }
+    rows = [(n, f"{prose(100 + n, 40)} {items[n // 10]} {prose(200 + n, 40)}") for n in (10, 11, 20, 21)]
+    docs = remove_duplicate_lines(documents(spark, [*rows, (30, "a question, answer and remark")]))
+    marked = mark_contaminated(docs, benchmark(spark, items.items())).collect()
+    found = {row.doc_id: (row.n_removed_lines, [item for item, _ in row.quoted]) for row in marked}
+    assert found == {10: (0, [1]), 11: (1, [1]), 20: (0, [2]), 21: (2, [2]), 30: (0, [])}
+
+
 def test_empty_tables_and_clashing_columns(spark):
     assert mark_contaminated(documents(spark, []), benchmark(spark, ITEMS.items())).collect() == []
     docs = documents(spark, [(1, ITEMS[14])]).withColumns({"quoted": F.lit(1), "rank": F.lit(2), "_result": F.lit(3)})

@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import HashIndex, offsets_of, ranges, rolling_hashes, run_starts
@@ -38,7 +38,8 @@ class Matching:
     """When a window is a quotation.
 
     An item's lines of `min_line_words` words or more are also looked for on their own, because reformatting and
-    line deduplication take quotations apart.
+    line deduplication take quotations apart. So are its first and last line together, if they fill a shingle:
+    they share their lines with the quoting text, and are what line deduplication leaves of a repeated quotation.
     """
 
     shingle_words: int = 5
@@ -62,7 +63,7 @@ def mark_contaminated(
     shingle, and items that share an id count as one. Null and empty documents are clean, repeated rows get
     equal results, and input columns with these two names are replaced.
     """
-    shards = _shards(_passages(benchmark, matching.min_line_words), shard_bytes)
+    shards = _shards(_passages(benchmark, matching), shard_bytes)
     found = [_search(identified(docs), shard, matching) for shard in shards]
     quoted = (
         reduce(DataFrame.union, found)
@@ -221,10 +222,16 @@ def _weighted_jaccard(first: dict[int, int], second: dict[int, int]) -> float:
     return sum(first[shingle] for shingle in first.keys() & second.keys()) / sum((first | second).values())
 
 
-def _passages(benchmark: DataFrame, min_line_words: int) -> DataFrame:
-    """Each distinct item, and each of its long lines under the same id."""
-    lines = F.filter(F.split(whole_text(), "\n"), lambda line: F.regexp_count(line, F.lit(r"\S+")) >= min_line_words)
-    texts = F.explode(F.array_append(lines, whole_text()))
+def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct item, and under the same id each of its long lines and the item without its inner lines."""
+
+    def with_words(texts: Column, least: int) -> Column:
+        return F.filter(texts, lambda text: F.regexp_count(text, F.lit(r"\S+")) >= least)
+
+    lines = with_words(F.split(whole_text(), "\n"), 1)
+    ends = F.when(F.size(lines) > 2, F.concat_ws("\n", F.get(lines, 0), F.get(lines, F.size(lines) - 1)))
+    parts = F.concat(with_words(lines, matching.min_line_words), with_words(F.array(ends), matching.shingle_words))
+    texts = F.explode(F.array_append(parts, whole_text()))
     return benchmark.select(F.col("item_id").cast("long"), texts.alias("text")).distinct()
 
 
