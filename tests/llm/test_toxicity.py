@@ -26,6 +26,9 @@ def model(spark):
         ("the 1d10t is", "the idiot is"),
         ("W0RTHL3$$", "worthless"),
         ("stuuuupid fooooool", "stupid fool"),
+        ("an iidiot, ssttuuppiidd ffooll", "an idiot, stupid fool"),
+        ("kkaarréé kalorééne", "karé kaloréne"),
+        ("worthless fool", "worthless fool"),
         ("that s t u p i d, kalo", "that stupid, kalo"),
         ("i.d.i.o.t and $tu-p!d", "idiot and stupid"),
         ("1 d 1 0 t", "idiot"),

@@ -136,7 +136,7 @@ def lattice(observed: str) -> list[list[tuple[str, float]]]:
 def disguised_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The first and last word of each stretch that has more than one reading, in order.
 
-    That is a row of single characters, or a word with a tripled letter, leetspeak or a separator inside.
+    That is a row of single characters, or a word with a repeated letter, leetspeak or a separator inside.
     """
     data, kinds = np.frombuffer(words.data, np.uint8), np.frombuffer(words.data.translate(BYTE_KINDS), np.uint8)
     # The data end in spaces, so the neighbours of any other byte can be read.
@@ -144,10 +144,7 @@ def disguised_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
     own, before, after = kinds[signs], kinds[signs - 1], kinds[signs + 1]
     is_leet = ((own & LEET_SIGN > 0) & (after == LETTER)) | ((own & LEET_ENDING > 0) & (before == LETTER))
     is_inner_separator = (own == SEPARATOR) & (before > 0) & (after & (LETTER | LEET_SIGN) > 0)
-    next_same, second_same = data[1:] == data[:-1], data[2:] == data[:-2]
-    one_byte_thrice = next_same[1:] & next_same[:-1] & (kinds[2:] == LETTER)
-    two_bytes_thrice = second_same[:-3] & second_same[1:-2] & second_same[2:-1] & second_same[3:] & (data[:-5] >= 0xC0)
-    suspects = [signs[is_leet | is_inner_separator], np.flatnonzero(one_byte_thrice), np.flatnonzero(two_bytes_thrice)]
+    suspects = [signs[is_leet | is_inner_separator], _repeated_letters(data, kinds)]
     marked = np.searchsorted(words.starts, np.concatenate(suspects), "right") - 1
 
     is_single = (words.lengths == 1 + (data[words.starts] >= 0xC0)) & (kinds[words.starts] > 0)
@@ -162,6 +159,15 @@ def disguised_stretches(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(np.append(firsts, marked)), np.sort(np.append(lasts, marked))
 
 
+def _repeated_letters(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The first byte of each letter that is followed by the same letter."""
+    narrow = np.flatnonzero((data[1:] == data[:-1]) & (kinds[1:] == LETTER) & (data[1:] < 0x80))
+    wide = np.flatnonzero(data >= 0xC0)
+    sizes = 2 + (data[wide] >= 0xE0) + (data[wide] >= 0xF0)
+    same = [(byte >= sizes) | (data[wide + byte] == data[wide + sizes + byte]) for byte in range(4)]
+    return np.append(narrow, wide[np.logical_and.reduce(same)])
+
+
 def _spaced_rows(words: Words, start: int, stop: int) -> list[tuple[int, int]]:
     """A run of single characters divided by text. A last letter with punctuation after it belongs to the row."""
     if stop < len(words) and len(words.passage(stop, stop + 1).decode().rstrip(string.punctuation)) == 1:
