@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support.frames import frame
-from tillhouse.llm.character_model import WORD_START
+from tillhouse.llm.character_model import WORD_START, fit_character_model
 from tillhouse.llm.deobfuscation import Restorer, lattice
 from tillhouse.llm.toxicity import score_toxicity, train_toxicity_model
 
@@ -58,6 +58,13 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, observed):
     assert total(Restorer(model.spelling).restore(observed)) == pytest.approx(min(map(total, paths)))
 
 
+def test_pruning_leaves_the_chances_of_kept_ngrams_as_they_were(spark):
+    docs = documents(spark, [(1, "kalomi " * 20 + " ".join(f"kalo{letter}" for letter in "bcdfghjnpqrstvwxyz"))])
+    whole, pruned = fit_character_model(docs), fit_character_model(docs, max_ngrams=40)
+    assert pruned.probability("kalo", "m") == pytest.approx(whole.probability("kalo", "m"))
+    assert 0 < pruned.probability("kalo", "b") < whole.probability("kalo", "b")
+
+
 def test_unseen_texts_are_toxic_by_their_restored_words(spark, model):
     toxic = [f"{prose(500, 60)} {word}" for word in ("idiot", "1d10t", "s t u p i d", "fooool")]
     toxic.append(f"{prose(501, 150_000)} w0rthless")

@@ -17,14 +17,18 @@ UNSEEN_CHARACTER = 1e-3
 
 
 class CharacterModel:
-    """Predicts a character, or the end of the word, from up to four characters of the word before it."""
+    """Predicts a character, or the end of the word, from up to four characters of the word before it.
 
-    def __init__(self, ngrams: dict[str, int]):
+    `histories` has each history's total and number of continuations before pruning, so a kept n-gram is as likely
+    as in the whole model. The counts that were pruned go to the other characters by back-off.
+    """
+
+    def __init__(self, ngrams: dict[str, int], histories: dict[str, tuple[int, int]]):
         self._ngrams = ngrams
-        self._seen, self._kinds = Counter(), Counter()
+        kept = Counter()
         for ngram, count in ngrams.items():
-            self._seen[ngram[:-1]] += count
-            self._kinds[ngram[:-1]] += 1
+            kept[ngram[:-1]] += count
+        self._histories = {history: (seen, kinds, seen - kept[history]) for history, (seen, kinds) in histories.items()}
 
     def step(self, context: str, character: str) -> tuple[str, float]:
         """The next context, and the character's cost in nats. A run of non-word characters is one boundary."""
@@ -36,9 +40,10 @@ class CharacterModel:
         probability = UNSEEN_CHARACTER
         for skipped in reversed(range(len(context) + 1)):
             history = context[skipped:]
-            if kinds := self._kinds[history]:
-                count = self._ngrams.get(history + symbol, 0)
-                probability = (count + kinds * probability) / (self._seen[history] + kinds)
+            if history in self._histories:
+                seen, kinds, pruned = self._histories[history]
+                count = self._ngrams.get(history + symbol, pruned * probability)
+                probability = (count + kinds * probability) / (seen + kinds)
         return probability
 
 
@@ -52,5 +57,17 @@ def fit_character_model(docs: DataFrame, max_ngrams: int = 200_000) -> Character
     for ngrams in (longest, endings):
         counts = counts.withColumn("ngram", F.explode(ngrams)).groupBy("ngram").agg(F.sum("total").alias("total"))
     with LeanSteps(docs.sparkSession) as steps:
-        kept = most_frequent(steps.write(counts), max_ngrams)
-    return CharacterModel(dict(zip(kept["ngram"].to_pylist(), kept["total"].to_pylist())))
+        counts = steps.write(counts)
+        kept = most_frequent(counts, max_ngrams).to_pydict()
+        histories = _histories(counts, min(kept["total"])) if kept["total"] else {}
+    return CharacterModel(dict(zip(kept["ngram"], kept["total"])), histories)
+
+
+def _histories(counts: DataFrame, least_kept: int) -> dict[str, tuple[int, int]]:
+    """The total and the number of all continuations of each history that keeps at least one."""
+    history = F.left("ngram", F.length("ngram") - 1).alias("history")
+    totals = counts.groupBy(history).agg(
+        F.sum("total").alias("seen"), F.count("*").alias("kinds"), F.max("total").alias("most")
+    )
+    found = totals.where(F.col("most") >= least_kept).toArrow().to_pydict()
+    return dict(zip(found["history"], zip(found["seen"], found["kinds"])))
