@@ -10,6 +10,7 @@ from tests.support.extracts import write_extract
 from tests.support.work import measured_work
 from tillhouse import DateWindow, Mart, RunSettings
 from tillhouse.catalogs.documents import document_catalog_load
+from tillhouse.models.recommendations import recommend
 from tillhouse.operators.shapes import align_to
 from tillhouse.sales.fact import ec_sales_fact, sales_fact_ec_load, sales_fact_pe_load
 from tillhouse.sales.inputs import SalesInputs
@@ -103,3 +104,23 @@ def test_a_ticket_with_a_third_of_all_orders_in_one_hour_is_split(spark, many_ta
     with measured_work(spark) as work:
         match_payments(busy.toDF("code", "ticket_number", "created_ts"), payments).agg(F.sum("payments")).first()
     assert work["largest_task"] < rows / 5
+
+
+def test_offers_are_ranked_in_more_tasks_than_a_small_session_has(spark, configure, without_broadcast, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("tillhouse.session.ROWS_PER_PARTITION", 10_000, raising=False)
+    buyers, columns = 5000, ("src", "kunag", "matnr", "shelf", "invoices")
+    sold = spark.range(buyers).select(F.lit("EC"), "id", F.col("id") % 50, F.lit("A"), F.lit(1)).toDF(*columns)
+    with measured_work(spark) as work:
+        assert recommend(sold, sold, 10).count() == 10 * buyers
+    assert work["largest_task"] < 15_000
+
+
+def test_a_buyer_of_nearly_everything_is_split_and_offered_the_rest(spark, many_tasks):
+    products, columns = 120_000, ("src", "kunag", "matnr", "shelf", "invoices")
+    buyer = (F.col("id") >= products - 3).cast("int")
+    sold = spark.range(products).select(F.lit("EC"), buyer, "id", F.lit("A"), F.lit(1)).toDF(*columns)
+    with measured_work(spark) as work:
+        offered = {(row.kunag, row.place): row.matnr for row in recommend(sold, sold, 2).collect()}
+    assert offered == {(0, 1): products - 3, (0, 2): products - 2, (1, 1): 0, (1, 2): 1}
+    assert work["largest_task"] < products

@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day
 from tillhouse.functions.money import ratio
 from tillhouse.functions.text import UNDEFINED_LABEL
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import as_master, lookup
 from tillhouse.operators.ordered import numbered_up_to, running_totals
 from tillhouse.operators.picks import first_per_key, top_per_key
 from tillhouse.operators.shapes import stack
+from tillhouse.operators.skew import hot_keys
 from tillhouse.sales.costs import GOODS_GROUPS
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.parties import identified_buyers
+from tillhouse.session import partitions_for
 from tillhouse.sources.documents import billed_lines, invoice_headers
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import materialize, materialize_and_count
 
 # Activities are upper-cased, so none of them is named like the general shelf.
 GENERAL_SHELF = "best sellers"
@@ -30,6 +32,9 @@ GENERAL_SHELF = "best sellers"
 CUSTOMER = ("kunag", "src")
 SHELF = ("shelf", "src")
 
+# Nearly every customer is served from this many first ranks of a shelf.
+FRONT_RANKS = 256
+
 
 def _ranked_shelves(sold: DataFrame) -> DataFrame:
     """Each product's rank and share of sales on its activity's shelf, and on the general one."""
@@ -73,6 +78,38 @@ def _shelf_visits(purchases: DataFrame, mix: DataFrame) -> DataFrame:
     )
 
 
+def _offers(visits: DataFrame, shelves: DataFrame, count: int, partitions: int) -> DataFrame:
+    """The first products of each visited shelf with their scores: `count` more than the customer owns there.
+
+    A shuffle by rank would bring all customers together on the first few, so the shelves' fronts come to them.
+    """
+    rank, depth = F.col("rank"), F.col("owned") + count
+    fronts = as_master(materialize(shelves.where(rank <= FRONT_RANKS)))
+    in_front = numbered_up_to(visits.repartition(partitions, *CUSTOMER), F.least(depth, F.lit(FRONT_RANKS)), "rank")
+    behind = numbered_up_to(visits.where(depth > FRONT_RANKS), depth, "rank").where(rank > FRONT_RANKS)
+    offers = stack(
+        lookup(in_front, fronts, ["rank", *SHELF], how="inner"), lookup(behind, shelves, ["rank", *SHELF], how="inner")
+    )
+    score = F.col("chance") * F.col("share")
+    return offers.select(*CUSTOMER, "matnr", score.alias("score"), F.col("shelf").alias("reason"))
+
+
+def _best_unbought(offers: DataFrame, purchases: DataFrame, count: int, partitions: int) -> DataFrame:
+    """Each customer's `count` best offers. The products of a very large buyer are first dealt to lanes."""
+    contenders, group, order = stack(offers, purchases.select(*CUSTOMER, "matnr")), CUSTOMER, [F.desc("score"), "matnr"]
+    if (large_buyers := hot_keys(purchases.select("kunag"))) is not None:
+        lane = F.pmod(F.hash("matnr"), F.coalesce("_lanes", F.lit(1)))
+        contenders = lookup(contenders, large_buyers, {"_hot": "kunag"}).withColumn("_lane", lane)
+        group = (*CUSTOMER, "_lane")
+    contenders = contenders.repartition(partitions, *group)
+    # A purchase has no score, and so displaces every offer of its product.
+    unbought = first_per_key(contenders, [*group, "matnr"], [F.desc_nulls_first("score"), F.desc("reason")])
+    best = top_per_key(unbought.where(F.isnotnull("score")), group, order, count)
+    if large_buyers is None:
+        return best
+    return top_per_key(best.repartition(partitions, *CUSTOMER), CUSTOMER, order, count)
+
+
 def recommend(sold: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     """The `count` best products that each customer in `purchases` hasn't bought, with their shelf as the reason.
 
@@ -81,14 +118,11 @@ def recommend(sold: DataFrame, purchases: DataFrame, count: int) -> DataFrame:
     don't own can be among their best.
     """
     shelves = _ranked_shelves(sold)
-    places = numbered_up_to(_shelf_visits(purchases, _activity_mix(shelves)), F.col("owned") + count, "rank")
-    offers = lookup(places, shelves, ["rank", *SHELF], how="inner").select(
-        *CUSTOMER, "matnr", (F.col("chance") * F.col("share")).alias("score"), F.col("shelf").alias("reason")
-    )
-    # A purchase has no score, and so displaces every offer of its product.
-    contenders = stack(offers, purchases.select(*CUSTOMER, "matnr"))
-    unbought = first_per_key(contenders, [*CUSTOMER, "matnr"], [F.desc_nulls_first("score"), F.desc("reason")])
-    best = top_per_key(unbought.where(F.isnotnull("score")), CUSTOMER, [F.desc("score"), "matnr"], count)
+    purchases, bought = materialize_and_count(purchases)
+    visits, visited = materialize_and_count(_shelf_visits(purchases, _activity_mix(shelves)))
+    # A purchase is a contender itself, and adds an offer from its activity's shelf and one from the general shelf.
+    partitions = partitions_for(sold.sparkSession, 3 * bought + count * visited)
+    best = _best_unbought(_offers(visits, shelves, count, partitions), purchases, count, partitions)
     return best.select("src", "kunag", "place", "matnr", "score", "reason")
 
 
@@ -98,8 +132,9 @@ def product_recommendations(spark: SparkSession, raw_dir: str, count: int = 10,
     invoices = invoice_headers(inputs.raw).where(F.isnull("sale_date") | (F.col("sale_date") <= day(until)))
     shelf = F.coalesce(F.upper(F.trim("activity")), F.lit(UNDEFINED_LABEL)).alias("shelf")
     goods = inputs.products.where(F.col("product_group").isin(*GOODS_GROUPS)).select("matnr", "src", shelf)
+    partitions = partitions_for(spark, inputs.raw.read("billing_lines").count())
     sold = materialize(
-        billed_lines(inputs.raw.live("billing_lines"), invoices)
+        billed_lines(inputs.raw.live("billing_lines"), invoices, partitions=partitions)
         .select("vbeln", *CUSTOMER, "matnr")
         .distinct()
         .groupBy(*CUSTOMER, "matnr")

@@ -30,6 +30,7 @@ FITTED_PARTITIONS = "spark.tillhouse.fittedShufflePartitions"
 # Rows take ten to twenty times more room in a task than in a Parquet file.
 INPUT_BYTES_PER_PARTITION = 16 << 20
 MAX_SHUFFLE_PARTITIONS = 100_000
+ROWS_PER_PARTITION = 250_000
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -58,6 +59,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """Enough partitions to use every core, and for so many narrow rows to be sorted in little memory.
+
+    Adaptive execution goes by compressed bytes, and so gives one task millions of rows that are nearly alike.
+    """
+    return min(max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_PARTITION + 1), MAX_SHUFFLE_PARTITIONS)
+
+
 def fit_shuffles_to(table: DataFrame) -> DataFrame:
     """Give the session's shuffles enough partitions for a table, unless the caller has chosen their number.
 

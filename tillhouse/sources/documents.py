@@ -65,7 +65,9 @@ def billing_items(raw: RawTables, *sources: str) -> DataFrame:
     return with_condition_totals(raw.live("billing_lines", *sources))
 
 
-def billed_lines(items: DataFrame, headers: DataFrame, by_order: Transform | None = None) -> DataFrame:
+def billed_lines(
+    items: DataFrame, headers: DataFrame, by_order: Transform | None = None, partitions: int | None = None
+) -> DataFrame:
     """Each line that has one of the headers, once, with the header's columns.
 
     Usually a single shuffle by document serves both the join and the dropping of copies. If a document
@@ -73,7 +75,7 @@ def billed_lines(items: DataFrame, headers: DataFrame, by_order: Transform | Non
     most of them before any shuffle, and the document's lines are joined in many tasks.
 
     `by_order` adds what is looked up by a line's order. Till sales, which are most lines, name none;
-    they bypass its joins and get nulls.
+    they bypass its joins and get nulls. `partitions` fixes the size of the single shuffle.
     """
 
     def once(lines: DataFrame) -> DataFrame:
@@ -89,7 +91,9 @@ def billed_lines(items: DataFrame, headers: DataFrame, by_order: Transform | Non
         return with_orders(once).join(F.broadcast(headers), DOCUMENT_KEY)
     if (huge := hot_keys(items.select("vbeln"))) is not None:
         return lookup(with_orders(once), headers, DOCUMENT_KEY, spread=["posnr"], hot=huge, how="inner")
-    return once(with_orders(lambda lines: lines).repartition(*DOCUMENT_KEY)).join(headers, DOCUMENT_KEY)
+    lines = with_orders(lambda lines: lines)
+    by_document = lines.repartition(partitions, *DOCUMENT_KEY) if partitions else lines.repartition(*DOCUMENT_KEY)
+    return once(by_document).join(headers, DOCUMENT_KEY)
 
 
 def billed_totals(items: DataFrame, headers: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
