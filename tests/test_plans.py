@@ -5,7 +5,9 @@ from datetime import date
 
 import pytest
 
+from tests.support.billing import bills
 from tests.support.compare import final_plan
+from tests.support.extracts import write_extract
 from tillhouse import DateWindow, RawTables
 from tillhouse.sales.fact import ec_sales_fact, pe_sales_fact
 from tillhouse.sales.inputs import SalesInputs
@@ -70,3 +72,11 @@ def test_shuffles_grow_with_the_input_unless_their_size_was_chosen(spark):
     session.conf.set(SHUFFLE_PARTITIONS, "10")
     fit_shuffles_to(session.range(1 << 40))
     assert session.conf.get(SHUFFLE_PARTITIONS) == "10"
+
+
+@pytest.mark.parametrize(("source", "build"), [("EC", ec_sales_fact), ("PE", pe_sales_fact)])
+def test_a_window_with_most_sales_narrows_no_other_table(spark, tmp_path, without_broadcast, capsys, source, build):
+    order = {"src": source, "vbeln": "O1", "posnr": "10", "bstnk": "W1"}
+    raw = RawTables(spark, write_extract(tmp_path, **bills({"B1": {"vgbel": "O1"}}, src=source), order_lines=[order]))
+    fact = build(SalesInputs(raw, (source,), DateWindow(date(2020, 1, 1), date(2023, 4, 30))))
+    assert not re.findall(r"GreaterThanOrEqual\((?:vbeln|vbel2|code),", explained(fact, capsys, "formatted"))

@@ -29,9 +29,13 @@ def _current_orders(versions: DataFrame) -> DataFrame:
     return newest_versions(versions.withColumn("pickup", F.get(F.array_compact("entries.pickup"), 0)))
 
 
-def delivery_places(raw: RawTables, sources: Sequence[str], codes: DataFrame, levels: Sequence[str]) -> DataFrame:
-    """src, code and the place at each of some levels, for at least the web orders with the given codes."""
-    versions = WantedKeys(codes).narrow(raw.live("web_orders", *sources), "code")
+def delivery_places(
+    raw: RawTables, sources: Sequence[str], codes: DataFrame | None, levels: Sequence[str]
+) -> DataFrame:
+    """src, code and the place at each of some levels, for all web orders or at least those with the given codes."""
+    versions = raw.live("web_orders", *sources)
+    if codes is not None:
+        versions = WantedKeys(codes).narrow(versions, "code")
     orders = _current_orders(versions.withColumns({level: F.col(f"address.{level}") for level in levels}))
     orders = with_place_names(orders, raw, sources, {level: level for level in levels})
     return with_pickup_point(orders, raw, sources, levels).select("src", "code", *map(place_name, levels))

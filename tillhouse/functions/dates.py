@@ -81,10 +81,15 @@ def within(value: ColumnOrName, window: DateWindow) -> Column:
     return as_column(value).between(day(window.start), day(window.end))
 
 
+def erp_text_within(text: ColumnOrName, window: DateWindow) -> Column:
+    """Whether text sorts between a window's ends in yyyyMMdd form, be it a valid date or not."""
+    first, last = (bound.isoformat().replace("-", "") for bound in (window.start, window.end))
+    return as_column(text).between(first, last)
+
+
 def erp_date_within(text: ColumnOrName, window: DateWindow) -> Column:
     """Test yyyyMMdd text against a window. The bounds are compared as text, which reaches the scan."""
-    first, last = (bound.isoformat().replace("-", "") for bound in (window.start, window.end))
-    return as_column(text).between(first, last) & erp_date(text).isNotNull()
+    return erp_text_within(text, window) & erp_date(text).isNotNull()
 
 
 def dated_within(rows: DataFrame, column: str, window: DateWindow) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ColumnOrName, all_present, as_column
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.shapes import stack
-from tillhouse.session import broadcast_threshold, input_bytes
+from tillhouse.session import INPUT_BYTES_PER_PARTITION, broadcast_threshold, input_bytes, shuffle_partitions
 from tillhouse.storage.scratch import materialize
 
 # Shared column names, or each key column of the dimension with the fact expression that it must equal.
@@ -57,6 +57,7 @@ def lookup(
     spread: Sequence[str] = (),
     hot: DataFrame | None = None,
     how: str = "left",
+    hashed: bool = False,
 ) -> DataFrame:
     """Add the other columns of a dimension that has one row per key. Null keys match nothing.
 
@@ -65,6 +66,9 @@ def lookup(
     the `spread` columns instead of piling up in one partition. The lane also gives both sides an exchange
     of their own, without which adaptive execution can't split any other frequent key when the dimension
     comes straight from an aggregation.
+
+    `hashed` is for dimensions that grow with the facts. It spares the facts a sort, provided that the
+    dimension's partitions are checked to be small enough for a hash table.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     hidden = {name: f"_key_{name}" for name in pairs}
@@ -83,6 +87,8 @@ def lookup(
         helpers += ["_lanes", "_lane"]
     lanes = F.when(all_present(*pairs.values()), lanes).otherwise(NULL_KEY_LANES)
     matches.append(F.pmod(F.hash(*(spread or pairs.values())), lanes) == own_lane)
+    if hashed and input_bytes(dimension) <= INPUT_BYTES_PER_PARTITION * shuffle_partitions(facts.sparkSession):
+        dimension = dimension.hint("shuffle_hash")
     return facts.join(dimension, matches, how).drop(*helpers)
 
 
@@ -122,7 +128,7 @@ def lookup_with_series(
         maps = (F.map_from_entries(F.collect_list(name)).alias(name) for name in series)
         dimension = stack(dimension, *entries).groupBy(*keys).agg(*attributes, *maps)
     values = {name: F.try_element_at(name, as_column(one.at)) for name, one in series.items()}
-    return lookup(facts, dimension, keys, spread=spread, hot=hot).withColumns(values)
+    return lookup(facts, dimension, keys, spread=spread, hot=hot, hashed=True).withColumns(values)
 
 
 def lookup_roles(

@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import any_of
@@ -47,6 +47,14 @@ class WantedKeys:
         return sorted((first, last) for _, first, last in groups.collect())
 
 
+def worth_narrowing(documents: DataFrame, wanted: Column) -> bool:
+    """Whether to narrow other tables to the wanted documents. If most of many are, that costs more than it saves."""
+    if fits_broadcast(documents):
+        return True
+    chosen, total = documents.agg(F.count_if(wanted), F.count("*")).first()
+    return 2 * chosen < total
+
+
 def narrowed_to(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """At least the rows whose key occurs in `others`."""
     return WantedKeys(others.select(key)).narrow(rows, key)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.skew import hot_keys
 from tillhouse.sources.documents import LINE_KEY
 from tillhouse.storage.area import TableArea
@@ -28,5 +28,6 @@ def sales_with_dimensions(warehouse: TableArea) -> DataFrame:
     ):
         members = warehouse.read(f"{role}_catalog").groupBy(key, "src")
         named = members.agg(F.min_by("name", "code").alias(f"{role}_name"), F.count("*").alias(f"{role}_records"))
-        joined = lookup(joined, named, {key: column, "src": "src"}, spread=LINE_KEY, hot=hot_keys(sales.select(column)))
+        hot = None if fits_broadcast(named) else hot_keys(sales.select(column))
+        joined = lookup(joined, named, {key: column, "src": "src"}, spread=LINE_KEY, hot=hot, hashed=True)
     return joined.fillna({"customer_records": 0}).select(*COLUMNS)

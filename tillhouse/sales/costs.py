@@ -55,7 +55,7 @@ def with_booked_cost(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     postings = inputs.raw.live("ledger_lines", *inputs.sources).where(F.col("hkont").startswith(COST_ACCOUNT_PREFIX))
     postings = inputs.of_named_orders(postings, "vbel2")
     booked = postings.select(*keys, "hkont", "dmbtr").distinct().groupBy(*keys).agg(F.sum("dmbtr").alias("booked_cost"))
-    return lookup(lines, booked, keys, spread=LINE_KEY)
+    return lookup(lines, booked, keys, spread=LINE_KEY, hashed=True)
 
 
 def with_real_cost(lines: DataFrame) -> DataFrame:
@@ -101,10 +101,10 @@ def ec_day_cost(inputs: SalesInputs) -> Series:
     return Series(costs, "cost_date", "reprocess_cost", at="sale_date")
 
 
-def pe_day_cost(inputs: SalesInputs, sales: DataFrame, orders: DataFrame) -> Series:
+def pe_day_cost(inputs: SalesInputs, sales: DataFrame, orders: DataFrame, narrow: bool = True) -> Series:
     """The web unit cost of a PE product in the line's country, on the day that the line is booked on.
 
-    That is a sale_date among `sales` or an order date among the `orders`, so only the costs of those days are read.
+    That is a sale_date among `sales` or an order date among the `orders`. If `narrow`, only those days are read.
     """
 
     def country_day(column: str) -> Column:
@@ -113,7 +113,8 @@ def pe_day_cost(inputs: SalesInputs, sales: DataFrame, orders: DataFrame) -> Ser
 
     booked_on = sales.select("sale_date").union(orders.select(erp_date_or_unset("bstdk")))
     days = WantedKeys(booked_on.select(erp_date_text("sale_date")))
-    costs = inputs.web_costs(lambda feeds: days.narrow(feeds, "fecha")).where(F.col("land1").isin(PERU, BOLIVIA))
+    costs = inputs.web_costs(lambda feeds: days.narrow(feeds, "fecha") if narrow else feeds)
+    costs = costs.where(F.col("land1").isin(PERU, BOLIVIA))
     return Series(costs, country_day("cost_date"), "reprocess_cost", at=country_day("booked_on"))
 
 

@@ -101,7 +101,7 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
 def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
     """The fact rows of Peru and Bolivia, with Peru's dollar sales already restated."""
     headers = with_buyer(inputs.headers, inputs, "kunag")
-    day_cost = costs.pe_day_cost(inputs, inputs.headers, inputs.order_items)
+    day_cost = costs.pe_day_cost(inputs, inputs.headers, inputs.order_items, inputs.is_narrow)
     return (
         inputs.lines(headers, by_order=[costs.with_booked_cost, with_order, with_order_labels])
         .transform(with_signed_measures, inputs)

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.catalogs.rates import daily_rates, rate_catalog
 from tillhouse.catalogs.stores import store_catalog
+from tillhouse.functions.dates import erp_text_within
 from tillhouse.functions.text import UNDEFINED_LABEL, null_if
 from tillhouse.mart import Mart
 from tillhouse.operators.joins import as_master, with_keys_of
-from tillhouse.operators.narrowing import WantedKeys, narrowed_to
+from tillhouse.operators.narrowing import WantedKeys, narrowed_to, worth_narrowing
 from tillhouse.operators.shapes import Transform, stack
 from tillhouse.settings import PE, SOURCES, DateWindow, Mode
 from tillhouse.sources.documents import LINE_KEY, billed_lines, billing_headers, billing_items
@@ -33,8 +34,8 @@ Step = Callable[[DataFrame, "SalesInputs"], DataFrame]
 class SalesInputs:
     """What the sales steps read. Catalogs that aren't given are derived from the raw tables.
 
-    A window selects the headers. Their numbers then narrow the lines, and the orders that those name narrow
-    everything that is looked up by order. `only` limits a window further, to the lines whose keys it lists.
+    A window selects the headers. If they are few, their numbers narrow the lines, and the orders that those name
+    narrow everything that is looked up by order. `only` limits a window further, to the lines whose keys it lists.
     """
 
     raw: RawTables
@@ -59,6 +60,14 @@ class SalesInputs:
         }
         return cls(mart.raw, sources, mart.settings.window, mart.settings.mode, stored)
 
+    @cached_property
+    def is_narrow(self) -> bool:
+        """Whether the other tables are narrowed to these sales. The joins give the same rows either way."""
+        if not self.window:
+            return False
+        headers = self.raw.live("billing_headers", *self.sources)
+        return self.only is not None or worth_narrowing(headers, erp_text_within("fkdat", self.window))
+
     @cached_property
     def headers(self) -> DataFrame:
         headers = billing_headers(self.raw, *self.sources, window=self.window)
@@ -70,7 +79,7 @@ class SalesInputs:
     def items(self) -> DataFrame:
         """The billing lines as they were delivered: at least all that belong to the headers."""
         items = billing_items(self.raw, *self.sources)
-        if self.window:
+        if self.is_narrow:
             items = narrowed_to(items, self.headers, "vbeln")
         return items if self.only is None else with_keys_of(items, self.only, LINE_KEY)
 
@@ -81,7 +90,7 @@ class SalesInputs:
 
     def of_named_orders(self, rows: DataFrame, order_column: str) -> DataFrame:
         """At least the rows about the orders that the sales name, however old these are."""
-        return self._named_orders.narrow(rows, order_column) if self.window else rows
+        return self._named_orders.narrow(rows, order_column) if self.is_narrow else rows
 
     @cached_property
     def _named_orders(self) -> WantedKeys:

@@ -48,20 +48,22 @@ def with_order(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     details = order_details()
     orders = drop_copies(inputs.order_items, LINE_KEY).withColumns(details).select(*LINE_KEY, *details)
     billed = orders.select(*LINE_KEY, F.col("vbeln").alias("order_no"))
-    lines = lookup(lines, billed, {"vbeln": "vgbel", "posnr": "vgpos", "src": "src"}, spread=LINE_KEY)
+    lines = lookup(lines, billed, {"vbeln": "vgbel", "posnr": "vgpos", "src": "src"}, spread=LINE_KEY, hashed=True)
     lines = lines.withColumn("order_no", F.coalesce("order_no", F.when(F.col("src") == PE, F.col("aubel"))))
-    return lookup(lines, orders, {"vbeln": "order_no", "posnr": "posnr", "src": "src"}, spread=LINE_KEY)
+    return lookup(lines, orders, {"vbeln": "order_no", "posnr": "posnr", "src": "src"}, spread=LINE_KEY, hashed=True)
 
 
 def with_order_labels(lines: DataFrame, inputs: SalesInputs, orders: DataFrame | None = None) -> DataFrame:
     """Name the status, centre and place of delivery of each line's order, which is one of the `orders` if given."""
-    orders = inputs.order_items if orders is None else orders
+    if orders is None and inputs.is_narrow:
+        orders = inputs.order_items
+    codes = None if orders is None else orders.select("bstnk")
     labels = inputs.raw.lookup("label", *inputs.sources).where(F.col("domname") == "STATUS")
     statuses = labels.select("src", "code", F.col("ddtext").alias("order_status_text"))
     centres = inputs.centres.select("src", "werks", F.col("centre_name").alias("order_centre_name"))
-    places = delivery_places(inputs.raw, inputs.sources, orders.select("bstnk"), ("province", "district"))
+    places = delivery_places(inputs.raw, inputs.sources, codes, ("province", "district"))
     places = places.withColumnsRenamed({"province": "order_province", "district": "order_district"})
-    lines = lookup(lines, places, {"code": "web_code", "src": "src"}, spread=LINE_KEY)
+    lines = lookup(lines, places, {"code": "web_code", "src": "src"}, spread=LINE_KEY, hashed=True)
     lines = lookup(lines, as_master(statuses), {"code": "order_status", "src": "src"}, spread=LINE_KEY)
     return lookup(lines, centres, {"werks": "order_werks", "src": "src"}, spread=LINE_KEY)
 

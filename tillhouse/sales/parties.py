@@ -25,7 +25,7 @@ def with_ec_customer(headers: DataFrame, raw: RawTables) -> DataFrame:
     anonymous = F.col("ktokd").eqNullSafe(ANONYMOUS_GROUP)
     payers = customers.select("partner_no", anonymous.alias("_anonymous"), F.col("tax_id").alias("_payer_tax_id"))
     walk_ins = hot_keys(headers.select("kunrg"))
-    headers = lookup(headers, payers, {"partner_no": "kunrg"}, spread=DOCUMENT_KEY, hot=walk_ins)
+    headers = lookup(headers, payers, {"partner_no": "kunrg"}, spread=DOCUMENT_KEY, hot=walk_ins, hashed=True)
     headers = flag_members(headers, customers, {"tax_id": "till_tax_id"}, "_registered", spread=DOCUMENT_KEY)
     named = ~F.col("_anonymous").eqNullSafe(True)
     tax_id = F.when(F.col("_registered"), F.col("till_tax_id")).when(named, F.col("_payer_tax_id"))
@@ -37,15 +37,15 @@ def with_buyer(documents: DataFrame, inputs: SalesInputs, partner: str) -> DataF
     """Add the customer_id of the partner that a column names."""
     customers = inputs.raw.partners("CUSTOMER", *inputs.sources)
     tax_ids = customers.select("partner_no", "src", F.col("tax_id").alias("customer_id"))
-    walk_ins = hot_keys(documents.select(partner))
-    return lookup(documents, tax_ids, {"partner_no": partner, "src": "src"}, spread=DOCUMENT_KEY, hot=walk_ins)
+    buyer, walk_ins = {"partner_no": partner, "src": "src"}, hot_keys(documents.select(partner))
+    return lookup(documents, tax_ids, buyer, spread=DOCUMENT_KEY, hot=walk_ins, hashed=True)
 
 
 def with_order_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
     """Add order_seller to EC lines: the least tax id among the sellers of the originating order."""
     mentions = seller_mentions(inputs.order_items, inputs.raw)
     sellers = mentions.groupBy("vbeln").agg(F.min("tax_id").alias("order_seller"))
-    return lookup(lines, sellers, {"vbeln": "aubel"}, spread=LINE_KEY)
+    return lookup(lines, sellers, {"vbeln": "aubel"}, spread=LINE_KEY, hashed=True)
 
 
 def with_ec_seller(lines: DataFrame, inputs: SalesInputs) -> DataFrame:
