@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support.billing import bills
 from tests.support.extracts import write_extract
 from tests.support.work import measured_work
-from tillhouse import DateWindow, Mart, RunSettings
+from tillhouse import DateWindow, Mart, RawTables, RunSettings
 from tillhouse.catalogs.documents import document_catalog_load
 from tillhouse.models.recommendations import recommend
 from tillhouse.operators.shapes import align_to
@@ -124,3 +124,13 @@ def test_a_buyer_of_nearly_everything_is_split_and_offered_the_rest(spark, many_
         offered = {(row.kunag, row.place): row.matnr for row in recommend(sold, sold, 2).collect()}
     assert offered == {(0, 1): products - 3, (0, 2): products - 2, (1, 1): 0, (1, 2): 1}
     assert work["largest_task"] < products
+
+
+def test_the_lines_to_catch_up_are_picked_from_history_only_once(spark, tmp_path, without_broadcast):
+    raw = RawTables(spark, business(tmp_path, "EC", 1000))
+    only = raw.live("billing_lines").where(F.col("vbeln").isin("B000000", "B000500", "B001100"))
+    inputs = SalesInputs(raw, ("EC",), DateWindow(date(2020, 1, 1), APRIL.end), only=only)
+    items, headers = inputs.items, inputs.headers
+    with measured_work(spark) as work:
+        assert len(items.collect()) == len(headers.collect()) == 3
+    assert work["read"] == 6

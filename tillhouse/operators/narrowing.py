@@ -1,11 +1,11 @@
 """Sparing a large table the rows that a run can't need, before they reach a shuffle."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import any_of
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.storage.scratch import materialize
 
@@ -13,6 +13,18 @@ MAX_RANGES = 32
 LONGEST_PREFIX = 12
 
 
+def _in_ranges(key: Column, ranges: Sequence[tuple]) -> Column:
+    """Whether a key lies in one of some sorted ranges. A binary search, which a scan can still use as a filter."""
+
+    def search(part: Sequence[tuple]) -> Column:
+        if len(part) == 1:
+            return F.lit(True)
+        low, high = part[: len(part) // 2], part[len(part) // 2 :]
+        return ((key <= max(last for _, last in low)) & search(low)) | ((key >= high[0][0]) & search(high))
+
+    return key.between(ranges[0][0], max(last for _, last in ranges)) & search(ranges) if ranges else F.lit(False)
+
+
 class WantedKeys:
     """The non-null values of a frame's one column. They are worked out once, and only if a table needs narrowing."""
 
@@ -28,7 +40,7 @@ class WantedKeys:
         """
         if fits_broadcast(rows):
             return rows
-        rows = rows.where(any_of(F.col(column).between(first, last) for first, last in self._ranges))
+        rows = rows.where(_in_ranges(F.col(column), self._ranges))
         if fits_broadcast(self._distinct):
             return rows.join(F.broadcast(self._distinct), F.col(column) == F.col("_wanted"), "left_semi")
         return rows

@@ -6,13 +6,15 @@ a sale's date. The time up to which the fact is complete is committed together w
 
 import dataclasses
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.concurrency import run_together
 from tillhouse.mart import Mart
 from tillhouse.operators.joins import with_keys_of, without_keys_of
-from tillhouse.operators.narrowing import narrowed_to
+from tillhouse.operators.narrowing import WantedKeys
 from tillhouse.operators.shapes import stack
 from tillhouse.sales.fact import FACT_OF, INPUTS
 from tillhouse.sales.inputs import SalesInputs
@@ -25,13 +27,26 @@ WATCHED = ("billing_lines", "billing_headers", "order_lines")
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+@dataclasses.dataclass(frozen=True)
+class _Due:
+    """A source's fact rows to store, and how far they bring it. Only rows that replace single lines are counted."""
+
+    source: str
+    rows: DataFrame
+    until: int
+    count: int | None = None
+
+
 def affected_lines(raw: RawTables, source: str, is_new: Column) -> DataFrame:
     """The keys of the billing lines that are new, have a new header, or name an order with a new line."""
     lines, headers, orders = (raw.live(table, source) for table in WATCHED)
     found = [lines.where(is_new)]
-    for documents, column in ((headers, "vbeln"), (orders, "vgbel"), (orders, "aubel")):
-        new = documents.where(is_new).select(*DOCUMENT_KEY).toDF(column, "src")
-        found.append(narrowed_to(lines, new, column).join(new.distinct(), [column, "src"], "left_semi"))
+    for documents, columns in ((headers, ["vbeln"]), (orders, ["vgbel", "aubel"])):
+        new = documents.where(is_new).select(*DOCUMENT_KEY)
+        numbers = WantedKeys(new.select("vbeln"))
+        for column in columns:
+            named = new.toDF(column, "src").distinct()
+            found.append(numbers.narrow(lines, column).join(named, [column, "src"], "left_semi"))
     return stack(*(rows.select(*LINE_KEY) for rows in found)).distinct()
 
 
@@ -42,36 +57,54 @@ def catch_up_sales(mart: Mart, until: datetime | None = None) -> int:
     """
     mart.raw.check(*INPUTS)
     limit = until and (until - EPOCH) // timedelta(microseconds=1)
-    return sum(_catch_up(mart, source, limit) for source in mart.settings.sources)
+    jobs = {source: partial(_rows_due, mart, source, limit) for source in mart.settings.sources}
+    due = [one for one in run_together(mart.spark, jobs) if one]
+    loaded = _load_first(mart, [one for one in due if one.count is None])
+    return loaded + sum(_replace_lines(mart, one) for one in due if one.count is not None)
+
+
+def _feed(source: str) -> str:
+    return f"{source} arrivals before"
 
 
 def _arrived_from(micros: int) -> Column:
     return F.col("loaded_at") >= F.timestamp_micros(F.lit(micros))
 
 
-def _catch_up(mart: Mart, source: str, until: int | None) -> int:
-    fact, feed, share = mart.table("sales_fact"), f"{source} arrivals before", {"src": source}
-    since = fact.position(feed)
+def _rows_due(mart: Mart, source: str, until: int | None) -> _Due | None:
+    since = mart.table("sales_fact").position(_feed(source))
     is_new = F.lit(True) if since is None else _arrived_from(since)
     if until is None:
         arrivals = stack(*(mart.raw.live(table, source).where(is_new).select("loaded_at") for table in WATCHED))
         until = arrivals.agg(F.unix_micros(F.max("loaded_at")) + 1).first()[0] or 0
     if since is not None and until <= since:
-        return 0
+        return None
 
     raw = RawTables(mart.spark, mart.raw.folder, mart.raw.tenants, dict.fromkeys(WATCHED, ~_arrived_from(until)))
     only = None if since is None else materialize(affected_lines(raw, source, is_new))
     rows = mart.stamp(FACT_OF[source](dataclasses.replace(SalesInputs.from_mart(mart, source), raw=raw, only=only)))
     if since is None:
-        return fact.replace(rows, share, mart.settings.window, progress={feed: until})
-
+        return _Due(source, rows, until)
     rows, count = materialize_and_count(rows)
+    return _Due(source, rows, until, count)
+
+
+def _load_first(mart: Mart, due: list[_Due]) -> int:
+    """Store whole sources in one write, in which their steps run side by side."""
+    if not due:
+        return 0
+    rows, share = stack(*(one.rows for one in due)), {"src": [one.source for one in due]}
+    progress = {_feed(one.source): one.until for one in due}
+    return mart.table("sales_fact").replace(rows, share, mart.settings.window, progress=progress)
+
+
+def _replace_lines(mart: Mart, due: _Due) -> int:
     # A line's date is its header's, which never changes, so its old rows lie in the months of its new ones.
-    fact.rewrite(
-        affected=lambda stored: with_keys_of(stored, rows, LINE_KEY),
-        change=lambda stored: stack(without_keys_of(stored, rows, LINE_KEY), rows),
-        share=share,
-        window=days_spanned(rows, "sale_date"),
-        progress={feed: until},
+    mart.table("sales_fact").rewrite(
+        affected=lambda stored: with_keys_of(stored, due.rows, LINE_KEY),
+        change=lambda stored: stack(without_keys_of(stored, due.rows, LINE_KEY), due.rows),
+        share={"src": due.source},
+        window=days_spanned(due.rows, "sale_date"),
+        progress={_feed(due.source): due.until},
     )
-    return count
+    return due.count

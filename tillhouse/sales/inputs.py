@@ -14,11 +14,11 @@ from tillhouse.catalogs.stores import store_catalog
 from tillhouse.functions.dates import erp_text_within
 from tillhouse.functions.text import UNDEFINED_LABEL, null_if
 from tillhouse.mart import Mart
-from tillhouse.operators.joins import as_master, with_keys_of
+from tillhouse.operators.joins import as_master, measured, with_keys_of
 from tillhouse.operators.narrowing import WantedKeys, narrowed_to, worth_narrowing
 from tillhouse.operators.shapes import Transform, stack
 from tillhouse.settings import PE, SOURCES, DateWindow, Mode
-from tillhouse.sources.documents import LINE_KEY, billed_lines, billing_headers, billing_items
+from tillhouse.sources.documents import DOCUMENT_KEY, LINE_KEY, billed_lines, billing_headers, billing_items
 from tillhouse.sources.raw import RawTables
 from tillhouse.stock.valuation import web_costs
 
@@ -72,16 +72,24 @@ class SalesInputs:
     def headers(self) -> DataFrame:
         headers = billing_headers(self.raw, *self.sources, window=self.window)
         if self.only is not None:
-            headers = narrowed_to(headers, self.only, "vbeln")
+            headers = self._listed(headers, DOCUMENT_KEY)
         return headers.where((F.col("src") != PE) | F.col("land1").isin(PERU, BOLIVIA))
 
     @cached_property
     def items(self) -> DataFrame:
         """The billing lines as they were delivered: at least all that belong to the headers."""
         items = billing_items(self.raw, *self.sources)
-        if self.is_narrow:
-            items = narrowed_to(items, self.headers, "vbeln")
-        return items if self.only is None else with_keys_of(items, self.only, LINE_KEY)
+        if self.only is not None:
+            return self._listed(items, LINE_KEY)
+        return narrowed_to(items, self.headers, "vbeln") if self.is_narrow else items
+
+    def _listed(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows with a key among `only`. They are picked once, since many steps read them."""
+        return measured(with_keys_of(self._listed_documents.narrow(rows, "vbeln"), self.only, keys))
+
+    @cached_property
+    def _listed_documents(self) -> WantedKeys:
+        return WantedKeys(self.only.select("vbeln"))
 
     @cached_property
     def order_items(self) -> DataFrame:
