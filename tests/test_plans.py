@@ -80,3 +80,11 @@ def test_a_window_with_most_sales_narrows_no_other_table(spark, tmp_path, withou
     raw = RawTables(spark, write_extract(tmp_path, **bills({"B1": {"vgbel": "O1"}}, src=source), order_lines=[order]))
     fact = build(SalesInputs(raw, (source,), DateWindow(date(2020, 1, 1), date(2023, 4, 30))))
     assert not re.findall(r"GreaterThanOrEqual\((?:vbeln|vbel2|code),", explained(fact, capsys, "formatted"))
+
+
+@pytest.mark.parametrize(("source", "build"), [("EC", ec_sales_fact), ("PE", pe_sales_fact)])
+def test_the_jvm_can_compile_the_fact_when_products_are_too_many_to_broadcast(tiny, configure, capsys, source, build):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    fact = build(SalesInputs(RawTables(tiny.spark, tiny.folder), (source,)))
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(fact, capsys, "codegen"))
+    assert max(map(int, sizes)) < COMPILED_METHOD_BYTES

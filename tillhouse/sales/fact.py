@@ -1,9 +1,12 @@
 """The sales fact: one row per billing line of either source, and a second one for a cross-date return."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, DoubleType, IntegerType, StringType, StructField, StructType
 
+from tillhouse.concurrency import run_together
 from tillhouse.mart import Mart
 from tillhouse.operators.shapes import align_to, cast_columns, stack
 from tillhouse.sales import costs
@@ -87,6 +90,7 @@ def ec_sales_fact(inputs: SalesInputs) -> DataFrame:
         .transform(costs.with_real_cost)
         .transform(costs.with_ec_real_unit_cost)
         .transform(with_product, inputs, **costs.ec_fallback_costs(inputs), day_cost=costs.ec_day_cost(inputs))
+        .transform(_compiled_apart)
         .transform(with_ec_store, inputs)
         .transform(costs.with_ec_imputed_cost, inputs)
         .transform(_compiled_apart)
@@ -109,6 +113,7 @@ def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
         .transform(with_wholesale)
         .transform(book_returns)
         .transform(with_product, inputs, **costs.pe_fallback_costs(inputs), day_cost=day_cost)
+        .transform(_compiled_apart)
         .transform(with_pe_store, inputs)
         .transform(costs.with_pe_imputed_cost)
         .transform(costs.with_pe_web_cost)
@@ -125,11 +130,15 @@ def pe_sales_fact(inputs: SalesInputs) -> DataFrame:
 FACT_OF = {EC: ec_sales_fact, PE: pe_sales_fact}
 
 
-def load_sales(mart: Mart, source: str) -> DataFrame:
-    """Replace one source's rows of the sales fact within the run's window. Gives them with their ids as hex."""
+def load_sales(mart: Mart, *sources: str) -> DataFrame:
+    """Replace some sources' rows of the sales fact within the run's window. Gives them with their ids as hex.
+
+    The sources are built side by side and stored in one write.
+    """
     mart.raw.check(*INPUTS)
-    rows = FACT_OF[source](SalesInputs.from_mart(mart, source))
-    return with_readable_ids(mart.load("sales_fact", rows, source, window=mart.settings.window))
+    builds = {source: partial(FACT_OF[source], SalesInputs.from_mart(mart, source)) for source in sources}
+    rows = stack(*run_together(mart.spark, builds))
+    return with_readable_ids(mart.load("sales_fact", rows, *sources, window=mart.settings.window))
 
 
 def sales_fact_ec_load(
@@ -151,4 +160,4 @@ def sales_order_details(
 ) -> DataFrame:
     """Rebuild the chosen sources' window of the sales fact, and give what it says about each line's order."""
     mart = Mart(spark, raw_dir, mart_dir, settings)
-    return stack(*(load_sales(mart, source) for source in mart.settings.sources)).select(*ORDER_COLUMNS)
+    return load_sales(mart, *mart.settings.sources).select(*ORDER_COLUMNS)

@@ -36,8 +36,9 @@ def _condition_total(types: Sequence[str], reading: str) -> Column:
     """The sum of one reading over a line's conditions of the given types; null if there is none."""
 
     def add(so_far: Column, condition: Column) -> Column:
-        value = F.when(condition["kschl"].isin(*types), condition[reading])
-        return F.coalesce(so_far + value, so_far, value).cast(LINE_MONEY)
+        value = condition[reading]
+        added = F.coalesce(so_far + value, so_far, value).cast(LINE_MONEY)
+        return F.when(condition["kschl"].isin(*types), added).otherwise(so_far)
 
     return F.aggregate("conditions", F.lit(None).cast(LINE_MONEY), add)
 
