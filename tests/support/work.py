@@ -24,6 +24,10 @@ def measured_work(spark: SparkSession):
     first = next_stage()
     yield work
     for number in range(first + 1, next_stage()):
+        if context.statusTracker().getStageInfo(number) is None:
+            # Spark forgets skipped stages first and then the oldest, so none that ran is lost while the mark is known.
+            assert context.statusTracker().getStageInfo(first) is not None
+            continue
         stage = store.lastStageAttempt(number)
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
         if stage.shuffleReadRecords() > work["largest_task"]:

@@ -8,7 +8,8 @@ import pytest
 from tests.support.billing import bills
 from tests.support.compare import final_plan
 from tests.support.extracts import write_extract
-from tillhouse import DateWindow, RawTables
+from tillhouse import DateWindow, Mart, RawTables
+from tillhouse.catalogs.documents import document_catalog
 from tillhouse.sales.fact import ec_sales_fact, pe_sales_fact
 from tillhouse.sales.inputs import SalesInputs
 from tillhouse.sales.stores import store_assignment_pe
@@ -88,3 +89,10 @@ def test_the_jvm_can_compile_the_fact_when_products_are_too_many_to_broadcast(ti
     fact = build(SalesInputs(RawTables(tiny.spark, tiny.folder), (source,)))
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", explained(fact, capsys, "codegen"))
     assert max(map(int, sizes)) < COMPILED_METHOD_BYTES
+
+
+def test_a_window_with_most_documents_narrows_neither_lines_nor_links(spark, tmp_path, without_broadcast, capsys):
+    order = {"src": "EC", "vbeln": "O1", "posnr": "10", "bstdk": "20210310"}
+    mart = Mart(spark, write_extract(tmp_path, **bills({"B1": {}}), order_lines=[order]))
+    catalog = document_catalog(mart.raw, mart.cipher, mart.settings.window)
+    assert not re.findall(r"GreaterThanOrEqual\((?:vbeln|vbelv),", explained(catalog, capsys, "formatted"))

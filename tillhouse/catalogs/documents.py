@@ -11,10 +11,11 @@ from tillhouse.functions.dates import (
     erp_date,
     erp_date_or_unset,
     erp_date_within,
+    erp_text_within,
 )
 from tillhouse.mart import Mart
 from tillhouse.operators.joins import lookup, without_keys_of
-from tillhouse.operators.narrowing import narrowed_to
+from tillhouse.operators.narrowing import narrowed_to, worth_narrowing
 from tillhouse.operators.picks import first_per_key
 from tillhouse.operators.shapes import stack
 from tillhouse.orders.milestones import with_milestones
@@ -53,7 +54,9 @@ def _order_rows(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame
     in_window = erp_date_within("bstdk", window)
     if window.start <= UNSET_DATE <= window.end:
         in_window |= F.col("bstdk") == UNSET_DATE_TEXT
-    numbers = raw.live("order_lines", EC).where(in_window).select("vbeln")
+    orders = raw.live("order_lines", EC)
+    are_few = worth_narrowing(orders, erp_text_within("bstdk", window))
+    numbers = orders.where(in_window).select("vbeln") if are_few else None
     lines = with_milestones(order_lines(raw, EC, where=in_window), raw, cipher, numbers)
     return (
         _with_label(lines, raw, "STATUS", "zzestado", "status_text")
@@ -66,7 +69,9 @@ def _order_rows(raw: RawTables, cipher: Cipher, window: DateWindow) -> DataFrame
 def _invoice_rows(raw: RawTables, window: DateWindow) -> DataFrame:
     """Headers without lines are found apart, since an outer join couldn't split the lines of a huge document."""
     headers = billing_headers(raw, EC, window=window)
-    items = narrowed_to(raw.live("billing_lines", EC), headers, "vbeln")
+    items = raw.live("billing_lines", EC)
+    if worth_narrowing(raw.live("billing_headers", EC), erp_text_within("fkdat", window)):
+        items = narrowed_to(items, headers, "vbeln")
     return (
         stack(billed_lines(items, headers), without_keys_of(headers, items, DOCUMENT_KEY))
         .transform(_with_label, raw, "FKART", "fkart", "class_text")
